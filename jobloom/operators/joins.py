@@ -59,6 +59,14 @@ def one_row_per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFram
     return groups.agg(F.count("*"), *measures).select("_key.*", *aggregates)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's plain columns, by which rows that are alike in their key can be divided."""
+    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
+    names = [field.name for field in plain if not isinstance(field.dataType, VariantType)]
+    lower = [name.lower() for name in rows.columns]
+    return F.xxhash64(F.lit(0), *(identifier(name) for name in names if lower.count(name.lower()) == 1))
+
+
 def _spread_join(left: DataFrame, right: DataFrame, on: str, kind: str) -> DataFrame:
     """Lay the pairs of each heavy key out on a grid, and join on the key and the cell.
 
@@ -116,8 +124,4 @@ def _copied_to(rows: DataFrame, key: Column, grids: DataFrame, line: Column, mar
 
 def _salt(rows: DataFrame) -> Column:
     """A number that is the same when a lost task is repeated, yet differs between copies in different tasks."""
-    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
-    names = [field.name for field in plain if not isinstance(field.dataType, VariantType)]
-    lower = [name.lower() for name in rows.columns]
-    unambiguous = (F.col(identifier(name)) for name in names if lower.count(name.lower()) == 1)
-    return F.xxhash64(F.spark_partition_id(), *unambiguous)
+    return F.xxhash64(F.spark_partition_id(), row_hash(rows))

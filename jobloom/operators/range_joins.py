@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from jobloom.functions.times import epoch_seconds
+from jobloom.operators.joins import row_hash
 from jobloom.operators.windows import OrderedGroups, running_max
 from jobloom.workspace import pin
 
@@ -77,7 +78,7 @@ def asof_join(
     def timeline(frame: DataFrame) -> DataFrame:
         def marks(source: DataFrame, time: str, is_row: bool, content: Column) -> DataFrame:
             # The hash only lets a crowd of rows with the same time be divided.
-            place = {"_time": F.col(time), "_is_row": F.lit(is_row), "_spread": F.xxhash64(F.to_json(content))}
+            place = {"_time": F.col(time), "_is_row": F.lit(is_row), "_spread": row_hash(source)}
             present = source.where(_all_present([*keys, time])).withColumns(place)
             return present.select(*keys, *place, content.alias("_row" if is_row else "_event"))
 

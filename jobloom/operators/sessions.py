@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 START, END = "session_start", "session_end"
 
 
-def sessionize(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, sums: Mapping[str, Column]) -> DataFrame:
+def sessionize(
+    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, sums: Mapping[str, Column]
+) -> DataFrame:
     """One row per session: the keys, its first time, its last time plus ``gap``, and the ``sums`` of its rows.
 
     A pause of exactly ``gap`` continues a session. Rows without a time are left out.

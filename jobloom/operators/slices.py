@@ -8,6 +8,7 @@ sample and only balance the work: results are exact wherever they fall.
 import functools
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,49 +22,60 @@ _SAMPLES_PER_SLICE = 32
 _BEFORE_TIES, _AMONG_TIES, _AFTER_TIES = range(3)
 
 
-def with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame
-) -> tuple[DataFrame, bool]:
-    """Add the slice number, which is null in groups that stay whole, and say whether any group was cut.
+@dataclass(frozen=True)
+class Cuts:
+    """For each oversized group, the sorted positions at which a slice starts.
 
     ``order`` is a value followed by its tie-breakers, all ascending with nulls first. A slice holds either whole
     runs of equal values or a part of one run, so even a run that fills a whole group is divided.
     """
-    cuts, n_cut_groups = _choose_cuts(sample_from, keys, order)
-    if n_cut_groups == 0:
-        return rows.withColumn(SLICE, F.lit(None).cast("int")), False
-
-    located = look_up(rows, cuts, keys) if keys else rows.withColumn("_cuts", cuts.scalar())
-    # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    located = located.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    most_cuts = cuts.select(F.size("_cuts")).toArrow().column(0).to_numpy().max()
-    for bit in reversed(range(int(most_cuts).bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= _position(order, _AMONG_TIES)
-        located = located.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-    return located.drop("_cuts"), True
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach the columns of a table that has at most a few rows per slice. A null key is a key like any other."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    _table: DataFrame
+    _longest: int
+
+    @classmethod
+    def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
+        """Count and sample ``rows``. Returns None if no group is large enough to need a cut."""
+        spark, n_rows = rows.sparkSession, rows.count()
+        most = max_pieces(spark)
+        slice_rows = max(min_task_rows(spark), n_rows // most)
+        if n_rows <= slice_rows:
+            return None
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=1)
+        numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        around = F.array(*(_position(order, side) for side in (_BEFORE_TIES, _AMONG_TIES, _AFTER_TIES)))
+        chosen = numbered.where(f"_number % {stride} = 0").limit(most)
+        cuts = chosen.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(around))).alias("_cuts"))
+        table, _ = pin(cuts, most)
+        longest = max((size for (size,) in table.selectExpr("size(_cuts)").collect()), default=0)
+        return cls(keys, order, table, longest) if longest else None
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add the slice: how many cuts lie at or before the row. It is null in groups that stay whole."""
+        located = look_up(rows, self._table, self.keys) if self.keys else rows.withColumn("_cuts", self._table.scalar())
+        located = located.withColumns(
+            {SLICE: F.expr("if(_cuts IS NULL, NULL, 0)"), "_position": _position(self.order, _AMONG_TIES)}
+        )
+        # A binary search, unrolled so that it stays in generated code.
+        for bit in reversed(range(self._longest.bit_length())):
+            step = f"if(get(_cuts, {SLICE} + {(1 << bit) - 1}) <= _position, {1 << bit}, 0)"
+            located = located.withColumn(SLICE, F.expr(f"{SLICE} + {step}"))
+        # The generator keeps filters out: one pushed through the search would double in size at every step.
+        return located.withColumn(SLICE, F.expr(f"explode(array({SLICE}))")).drop("_cuts", "_position")
+
+    def of_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of groups that have cuts."""
+        return look_up(rows, self._table, self.keys, "semi") if self.keys else rows
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table that has at most one row per slice, by broadcast. A null key is a key like any other."""
     renamed = {key: f"_wanted_{index}" for index, key in enumerate(keys)}
     same = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return rows.join(F.broadcast(table.withColumnsRenamed(renamed)), same, "left").drop(*renamed.values())
-
-
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """For each oversized group, the sorted positions at which a slice starts; and the number of such groups."""
-    spark, n_rows = rows.sparkSession, rows.count()
-    slice_rows = max(min_task_rows(spark), n_rows // max_pieces(spark))
-    if n_rows <= slice_rows:
-        return None, 0
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=1)
-    numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    chosen = numbered.where(F.col("_number") % stride == 0).limit(max_pieces(spark))
-    around = F.array(*(_position(order, side) for side in (_BEFORE_TIES, _AMONG_TIES, _AFTER_TIES)))
-    cuts = chosen.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(around))).alias("_cuts"))
-    return pin(cuts, max_pieces(spark))
+    return rows.join(F.broadcast(table.withColumnsRenamed(renamed)), same, how).drop(*renamed.values())
 
 
 def _position(order: Sequence[str], side: int) -> Column:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobloom.operators.slices import SLICE, look_up, with_slices
+from jobloom.operators.slices import SLICE, Cuts, look_up
 
 _FIRST, _LAST, _CURRENT = Window.unboundedPreceding, Window.unboundedFollowing, Window.currentRow
 
@@ -35,18 +35,10 @@ def running_sum(value: Column | str, through: Through = Through.THIS_ROW) -> Acc
     return Accumulation(value, F.sum, lambda one, other: F.coalesce(one + other, one, other), through)
 
 
-def running_count(through: Through = Through.THIS_ROW) -> Accumulation:
-    return running_sum(F.lit(1), through)
-
-
 def running_max(value: Column | str, through: Through = Through.THIS_ROW) -> Accumulation:
     return Accumulation(value, F.max, F.greatest, through)
 
 
-def running_min(value: Column | str, through: Through = Through.THIS_ROW) -> Accumulation:
-    return Accumulation(value, F.min, F.least, through)
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, with oversized groups cut into slices.
@@ -61,7 +53,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     _source: DataFrame
     _rows: DataFrame
-    _is_cut: bool
+    _cuts: Cuts | None
 
     @classmethod
     def of(
@@ -72,8 +64,9 @@ class OrderedGroups:
         The cuts are chosen now, in two narrow passes. If ``rows`` is costly to compute, give a cheaper frame with
         a similar spread of these columns as ``sample_from``, such as the same rows before copies were removed.
         """
-        sliced, is_cut = with_slices(rows, keys, order, rows if sample_from is None else sample_from)
-        return cls(tuple(keys), tuple(order), sliced, sliced, is_cut)
+        cuts = Cuts.choose(rows if sample_from is None else sample_from, keys, order)
+        sliced = cuts.number(rows) if cuts else rows.withColumn(SLICE, F.lit(None).cast("int"))
+        return cls(tuple(keys), tuple(order), sliced, sliced, cuts)
 
     def result(self) -> DataFrame:
         return self._rows.drop(SLICE)
@@ -88,7 +81,7 @@ class OrderedGroups:
         rows = self._rows.withColumns(
             {name: spec.aggregate(spec.value).over(frames[spec.through]) for name, spec in columns.items()}
         )
-        if not self._is_cut:
+        if not self._cuts:
             return replace(self, _rows=rows)
 
         def from_other_slices(name: str, spec: Accumulation) -> Column:
@@ -120,7 +113,7 @@ class OrderedGroups:
             "last_tied": F.count("*").over(by_value),
         }
         rows = self._rows.withColumns({name: number.cast("bigint") for name, number in local.items()})
-        if not self._is_cut:
+        if not self._cuts:
             return replace(self, _rows=rows)
 
         def total(column: str, slices: WindowSpec) -> Column:
@@ -149,7 +142,7 @@ class OrderedGroups:
         lag, lead, moving aggregates, first and last values. Each slice borrows those rows from the others.
         """
         rows = self._rows.withColumn("_borrowed", F.lit(False))
-        if self._is_cut:
+        if self._cuts:
             rows = rows.unionByName(self._borrowed_rows(reach).withColumn("_borrowed", F.lit(True)))
         rows = rows.withColumns(dict(columns(self._in_slice(*self.order))))
         return replace(self, _rows=rows.where(~F.col("_borrowed")).drop("_borrowed"))
@@ -161,7 +154,7 @@ class OrderedGroups:
         """
         entry = F.when(F.col(value).isNotNull(), F.struct(*self.order, F.col(value).alias("_value")))
         lists = self._rows.groupBy(*self.keys, SLICE).agg(F.sort_array(F.collect_list(entry))["_value"].alias(name))
-        if not self._is_cut:
+        if not self._cuts:
             return lists.drop(SLICE)
         in_order = F.sort_array(F.collect_list(F.struct(SLICE, name)))[name]
         return lists.groupBy(*self.keys).agg(F.flatten(in_order).alias(name))
@@ -173,7 +166,7 @@ class OrderedGroups:
         def at_edge(window: WindowSpec) -> Column:
             return F.lag(SLICE, reach).over(window).isNull() | F.lead(SLICE, reach).over(window).isNull()
 
-        edges = self._rows.where(F.col(SLICE).isNotNull()).withColumn("_at_edge", at_edge(in_slice)).where("_at_edge")
+        edges = self._cuts.of_cut_groups(self._rows).withColumn("_at_edge", at_edge(in_slice)).where("_at_edge")
         near = F.collect_set(SLICE).over(in_group.rowsBetween(-reach, reach))
         every = F.sequence(F.lit(0), F.max(SLICE).over(in_group.rowsBetween(_FIRST, _LAST)))
         lent = edges.withColumn("_borrowers", F.when(at_edge(in_group), every).otherwise(near))
@@ -182,7 +175,7 @@ class OrderedGroups:
 
     def _summary(self, **aggregates: Column) -> DataFrame:
         """One row per slice of the cut groups. Slices with the same ``_lowest`` share a run of ties."""
-        slices = self._source.where(F.col(SLICE).isNotNull()).groupBy(*self.keys, SLICE)
+        slices = self._cuts.of_cut_groups(self._source).groupBy(*self.keys, SLICE)
         lowest = F.when(F.count(self.order[0]) == F.count("*"), F.min(self.order[0])).alias("_lowest")
         return slices.agg(lowest, *(column.alias(name) for name, column in aggregates.items()))
 
