@@ -67,6 +67,9 @@ def run_concurrently(
     """Submit one Spark action per item side by side, so that none leaves the cluster idle for the others.
 
     Results come in the order of ``items``. An error is raised only after every started action has ended.
+
+    Each action must build its own DataFrames. Spark's optimizer evaluates expressions that hold state, so frames
+    with a common ancestor can give wrong rows when they are planned at the same time.
     """
     with ThreadPoolExecutor(at_once) as pool:
         # Each action is wrapped on its own, so that it gets its own copy of the caller's job group and tags.

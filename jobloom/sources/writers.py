@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from jobloom.errors import InvalidDocument, InvalidPath, PublishFailed
-from jobloom.session import run_concurrently
 from jobloom.sources.endpoints import Sink
 from jobloom.storage import StagingFolder, StoragePath
 
@@ -33,19 +32,18 @@ def write_sink(rows: DataFrame, sink: Sink, job_id: str | None = None) -> Writte
 
 
 def write_sinks(results: Sequence[tuple[DataFrame, Sink]], job_id: str | None = None) -> list[Written]:
-    """Stage all results side by side, then publish them.
+    """Stage all results, one after another, then publish them.
 
     Staging folders are named after ``job_id``, so a rerun under the same id writes over whatever a killed run
     left behind.
     """
-    if not results:
-        return []
     job_id = job_id or uuid.uuid4().hex
     outputs = []
     for rows, sink in results:
         outputs.append(_plan_output(rows, sink, job_id, outputs, alone=len(results) == 1))
     try:
-        run_concurrently(results[0][0].sparkSession, lambda output: output.stage(), outputs)
+        for output in outputs:
+            output.stage()
     except BaseException:
         for output in outputs:
             output.staging.remove()
