@@ -41,7 +41,7 @@ def run_job(spark: SparkSession, job: Job | str, job_id: str | None = None) -> J
     job = Job.from_json(job) if isinstance(job, str) else job
     job_id = job_id or str(uuid.uuid4())
     shared = shared_steps(job)
-    with _running_as(spark, job_id), ExitStack() as cached:
+    with running_as(spark, job_id), ExitStack() as cached:
         datasets = _read_sources(spark, job)
         for index, step in enumerate(job.transformations):
             datasets = apply_steps([step], datasets)
@@ -94,7 +94,8 @@ def _tag(job_id: str) -> str:
 
 
 @contextmanager
-def _running_as(spark: SparkSession, job_id: str) -> Iterator[None]:
+def running_as(spark: SparkSession, job_id: str) -> Iterator[None]:
+    """Tag the Spark jobs of a block with ``job_id``, and report Spark's errors as that job's failure."""
     spark.sparkContext.addJobTag(_tag(job_id))
     try:
         yield
