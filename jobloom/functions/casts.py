@@ -3,27 +3,20 @@
 ``try_cast`` alone is too generous for typed-in data: it trims tabs, reads ``2025`` as a date and ``1d`` as a number.
 """
 
-from collections.abc import Sequence
-
 from jobloom.functions.sql_text import matches
 
-YES = ("t", "true", "y", "yes", "1")
-NO = ("f", "false", "n", "no", "0")
+WHOLE_NUMBER = "[+-]?[0-9]++"
+REAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def whole_number(text: str, sql_type: str = "INT") -> str:
     """An optional sign and ASCII digits, within the range of ``sql_type``."""
-    return _cast_if(text, "[+-]?[0-9]+", sql_type)
+    return _cast_if(text, WHOLE_NUMBER, sql_type)
 
 
 def decimal_number(text: str, precision: int, scale: int) -> str:
     """An optional sign, digits and an optional fraction, with halves going away from zero."""
-    return _cast_if(text, r"[+-]?[0-9]+(?:\.[0-9]+)?", f"DECIMAL({precision}, {scale})")
-
-
-def real_number(text: str) -> str:
-    """A number in plain or scientific notation."""
-    return _cast_if(text, r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", "DOUBLE")
+    return _cast_if(text, rf"{WHOLE_NUMBER}(?:\.[0-9]++)?", f"DECIMAL({precision}, {scale})")
 
 
 def iso_date(text: str) -> str:
@@ -31,9 +24,9 @@ def iso_date(text: str) -> str:
     return _cast_if(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")
 
 
-def yes_no(text: str, yes: Sequence[str] = YES, no: Sequence[str] = NO) -> str:
-    """One of the given words, in any ASCII case."""
-    is_yes, is_no = (matches(text, "(?i)" + "|".join(words)) for words in (yes, no))
+def yes_no(text: str) -> str:
+    """One of the usual words for yes and no, in any ASCII case."""
+    is_yes, is_no = matches(text, "(?i)t|true|y|yes|1"), matches(text, "(?i)f|false|n|no|0")
     return f"CASE WHEN {is_yes} THEN true WHEN {is_no} THEN false END"
 
 

@@ -16,6 +16,11 @@ def literals(texts: Iterable[str]) -> str:
     return "(" + ", ".join(map(literal, texts)) + ")"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however often the name is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of ``text`` matches a Java pattern. ``$`` would let a final line break through."""
     anchored = rf"\A(?:{pattern})\z"

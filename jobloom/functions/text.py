@@ -1,10 +1,10 @@
 """Cleaning text and taking file names and settings apart."""
 
-from jobloom.functions.sql_text import literal
+from jobloom.functions.sql_text import let, literal
 
 # Character ranges, as they stand between the brackets of a pattern.
 CONTROL_CHARACTERS = r"\x00-\x1F"
-NOT_IN_XML = CONTROL_CHARACTERS + r"￾￿"
+NOT_IN_XML = CONTROL_CHARACTERS + r"\x{FFFE}\x{FFFF}"
 
 
 def blank_out(text: str, characters: str) -> str:
@@ -45,5 +45,4 @@ def settings_map(text: str, between: str = ";", equals: str = "=") -> str:
     newest_first = f"sort_array(transform({pieces}, (piece, place) -> {entry}))"
     winners = "filter(entries, (entry, place) -> place = 0 OR entry.key <> get(entries, place - 1).key)"
     as_map = f"map_from_entries(transform({winners}, entry -> struct(entry.key, entry.value)))"
-    # Passing the entries through a one-element list names them, so that they are computed once.
-    return f"transform(array({newest_first}), entries -> {as_map})[0]"
+    return let("entries", newest_first, as_map)

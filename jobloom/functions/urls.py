@@ -15,20 +15,30 @@ def web_url(text: str) -> str:
 
 def host(url: str) -> str:
     """In lower case, without the port."""
-    return f"lower(regexp_extract({url}, '://([^/:?#]*)'))"
+    return f"lower(substring_index(substring_index({_origin(url)}, '/', -1), ':', 1))"
 
 
 def path(url: str) -> str:
     """Empty if the address has none."""
-    return f"regexp_extract({url}, '://[^/?#]*([^?#]*)')"
+    return f"substr({_before_query(url)}, length({_origin(url)}) + 1)"
 
 
 def parameter(url: str, name: str) -> str:
     """The first value of a query parameter, not decoded; null if the address has no such parameter."""
     pattern = rf"\A[^?#]*+\?(?:(?!\Q{name}\E=)[^&#]*+&)*+\Q{name}\E=([^&#]*)"
-    return f"get(regexp_extract_all({url}, {literal(pattern)}), 0)"
+    value = f"get(regexp_extract_all({url}, {literal(pattern)}), 0)"
+    return f"CASE WHEN contains({url}, {literal(name + '=')}) THEN {value} END"
 
 
 def fragment(url: str) -> str:
     """Null if the address has none."""
     return f"CASE WHEN contains({url}, '#') THEN substring_index({url}, '#', -1) END"
+
+
+def _before_query(url: str) -> str:
+    return f"substring_index(substring_index({url}, '#', 1), '?', 1)"
+
+
+def _origin(url: str) -> str:
+    """Scheme, host and port."""
+    return f"substring_index({_before_query(url)}, '/', 3)"

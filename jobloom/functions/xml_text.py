@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql.types import StructType
 
-from jobloom.functions.sql_text import identifier, literal
+from jobloom.functions.sql_text import identifier, let, literal
 
 ATTRIBUTE_PREFIX = "_"
 
@@ -25,7 +25,7 @@ def element(text: str, tag: str, fields: StructType) -> str:
     only = f"if(line.__broken IS NULL AND size(line.{identifier(tag)}) = 1, line.{identifier(tag)}[0], NULL)"
     name = re.escape(tag)
     outline = literal(rf"(?s)\A\s*+<{name}(?:(?:\s[^<]*)?/>|[\s>].*</{name}\s*>)\s*\z")
-    return f"CASE WHEN {text} RLIKE {outline} THEN transform(array({parsed}), line -> {only})[0] END"
+    return f"CASE WHEN {text} RLIKE {outline} THEN {let('line', parsed, only)} END"
 
 
 def field_text(parsed: str, name: str) -> str:

@@ -132,13 +132,15 @@ def amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     A measure that needs a column to vary is null where it does not.
     """
     amount_varies, quantity_varies = "min(amount) < max(amount)", "min(quantity) < max(quantity)"
+    # Spark's corr fails the job on a constant column, even inside a CASE that would not use it.
+    correlation = "try_divide(covar_samp(quantity, amount), stddev_samp(quantity) * stddev_samp(amount))"
     statistics = ACTIVITY.filter("quantity IS NOT NULL AND amount IS NOT NULL").reduce(
         "channel",
         n="count(*)",
         amount_variance="var_samp(amount)",
         amount_deviation="stddev_samp(amount)",
         covariance="covar_samp(quantity, amount)",
-        correlation=f"CASE WHEN {amount_varies} AND {quantity_varies} THEN corr(quantity, amount) END",
+        correlation=f"CASE WHEN {amount_varies} AND {quantity_varies} THEN {correlation} END",
         slope=f"CASE WHEN {quantity_varies} THEN regr_slope(amount, quantity) END",
         amount_skew=f"CASE WHEN {amount_varies} THEN skewness(amount) END",
         amount_excess_kurtosis=f"CASE WHEN {amount_varies} THEN kurtosis(amount) END",

@@ -82,10 +82,11 @@ def people_through_xml(spark: SparkSession, data_dir: str, output_dir: str | Non
     names = {name: tidy(blank_out(name, NOT_IN_XML)) for name in ("first_name", "last_name")}
     export = PEOPLE.map(**names).select("person_id", *names, "age", "balance")
     path = f"{output_dir or new_folder(spark, 'export')}/people.xml"
-    sink = Sink("export", "xml", path, {"rootTag": "people", "rowTag": "person"})
+    sink = Sink("export", "xml", path, {"rootTag": "people", "rowTag": "person", "ignoreSurroundingSpaces": "false"})
     write_flows(spark, data_dir, (export, sink))
-    columns = "person_id bigint, first_name string, last_name string, age int, balance decimal(12,2)"
-    return read_back(spark, sink, columns)
+    # Spark's XML reader takes a number's sign off first, and so cannot read the smallest int as an int.
+    columns = "person_id bigint, first_name string, last_name string, age bigint, balance decimal(12,2)"
+    return read_back(spark, sink, columns).withColumn("age", F.col("age").cast("int"))
 
 
 PEOPLE_THROUGH_XML_SQL = r"""

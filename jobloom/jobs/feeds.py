@@ -7,11 +7,10 @@ from jobloom.functions import casts
 from jobloom.functions.sql_text import matches
 from jobloom.operators.column_types import describe_columns, infer_types
 from jobloom.plans.flow import Flow
-from jobloom.sources.deliveries import by_extension, other_files
+from jobloom.sources.deliveries import by_extension, other_files, read_tree
 from jobloom.sources.endpoints import Sink, Source
 from jobloom.sources.readers import JSON_LINES, XML_LINES, read_source
 from jobloom.sources.writers import write_sink
-from jobloom.storage import escape_wildcards
 from jobloom.workspace import materialize, new_folder
 
 CSV_HEADER = ("person_id", "first_name", "last_name", "age", "joined_on", "balance", "active", "postal_code")
@@ -83,13 +82,11 @@ def mixed_records(spark: SparkSession, root: str, output_dir: str | None = None)
 
 def records_per_office_and_day(spark: SparkSession, root: str) -> DataFrame:
     """CSV records, and those of people over 18, per office and day as the folder names give them."""
-    pattern = f"{escape_wildcards(root)}/feeds/office=?*/day=?*/*.csv"
-    options = _CSV | {"basePath": f"{root}/feeds"}
-    source = Source("csv", "csv", pattern, options, f"{_CSV_CELLS}, office string, day string")
+    source = Source("csv", "csv", root, _CSV, f"{_CSV_CELLS}, office string, day string")
     over_18 = f"CASE WHEN {matches('age', '[0-9]+')} THEN double(age) > 18 END"
     counts = (
         _CSV_RECORDS.map(day=casts.iso_date("day"))
         .filter(f"{matches('office', '[a-z]+')} AND day IS NOT NULL")
         .reduce("office", "day", n_records="count(*)", n_over_18=f"count_if({over_18})")
     )
-    return counts.apply({"csv": read_source(spark, source)})
+    return counts.apply({"csv": read_tree(spark, source, "feeds/office=?*/day=?*/*.csv")})

@@ -1,20 +1,15 @@
 """Finding the types of text columns from all their values, and describing typed columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from jobloom.functions import casts
-from jobloom.functions.sql_text import identifier
+from jobloom.functions.sql_text import identifier, matches
 
-# The candidate types, narrowest first, with the conversion that gives null for text that does not fit.
-_CONVERSIONS = {
-    "int": lambda text: casts.whole_number(text, "INT"),
-    "bigint": lambda text: casts.whole_number(text, "BIGINT"),
-    "double": casts.real_number,
-    "date": casts.iso_date,
-    "boolean": lambda text: casts.yes_no(text, ("true",), ("false",)),
-}
+# The candidate types, narrowest first. A set of them is a number with one bit for each.
+_TYPES = ("int", "bigint", "double", "date", "boolean")
+_INT, _BIGINT, _DOUBLE, _DATE, _BOOLEAN = (1 << position for position in range(len(_TYPES)))
 
 
 def infer_types(cells: DataFrame) -> DataFrame:
@@ -23,24 +18,21 @@ def infer_types(cells: DataFrame) -> DataFrame:
     A column that none fits, or that holds only nulls, stays text. Unlike the CSV reader's own inference this works
     on any frame, so stray header lines can be removed first, and it takes no ``1d`` or ``2025-1`` for a value.
     """
-
-    def fits(name: str, candidate: str) -> str:
-        text = identifier(name)
-        return f"bool_and(CASE WHEN {text} IS NOT NULL THEN {_CONVERSIONS[candidate](text)} IS NOT NULL END)"
-
-    def first_fit(name: str) -> str:
-        return "CASE " + " ".join(f"WHEN {fits(name, kind)} THEN '{kind}'" for kind in _CONVERSIONS) + " END"
-
-    found = zip(cells.columns, cells.selectExpr(*map(first_fit, cells.columns)).first(), strict=True)
-    return cells.withColumns({name: F.expr(_CONVERSIONS[kind](identifier(name))) for name, kind in found if kind})
+    common = cells.selectExpr(*(f"bit_and({_fitting_types(identifier(name))})" for name in cells.columns)).first()
+    narrowest = {
+        name: next(candidate for position, candidate in enumerate(_TYPES) if bits >> position & 1)
+        for name, bits in zip(cells.columns, common, strict=True)
+        if bits
+    }
+    return cells.withColumns({name: F.col(identifier(name)).cast(found) for name, found in narrowest.items()})
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its position, name and type, its nulls and distinct values, and its numeric extremes."""
 
-    def description(position: int, field) -> F.Column:
+    def description(position: int, field: StructField) -> Column:
         values = F.col(identifier(field.name))
-        numbers = values.cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        numbers = (values if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
         return F.struct(
             F.lit(position).alias("position"),
             F.lit(field.name).alias("column_name"),
@@ -52,4 +44,15 @@ def describe_columns(rows: DataFrame) -> DataFrame:
         )
 
     descriptions = F.array(*(description(position, field) for position, field in enumerate(rows.schema, 1)))
-    return rows.agg(descriptions.alias("columns")).select(F.inline("columns"))
+    return rows.agg(descriptions.alias("columns")).select(F.inline_outer("columns"))
+
+
+def _fitting_types(text: str) -> str:
+    whole = f"""CASE try_cast({text} AS BIGINT) BETWEEN {-(1 << 31)} AND {(1 << 31) - 1}
+        WHEN true THEN {_INT | _BIGINT | _DOUBLE} WHEN false THEN {_BIGINT | _DOUBLE} ELSE {_DOUBLE} END"""
+    return f"""CASE
+        WHEN {matches(text, casts.WHOLE_NUMBER)} THEN {whole}
+        WHEN {matches(text, casts.REAL_NUMBER)} THEN {_DOUBLE}
+        WHEN {casts.iso_date(text)} IS NOT NULL THEN {_DATE}
+        WHEN {matches(text, "(?i)true|false")} THEN {_BOOLEAN}
+        WHEN {text} IS NOT NULL THEN 0 END"""

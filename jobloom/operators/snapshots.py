@@ -55,5 +55,8 @@ class Snapshot:
             pooled = self.read().withColumn("_is_delivered", F.lit(False)).unionByName(pooled)
         merged = latest_versions(pooled, self._key, self._precedence).drop("_is_delivered")
         shard = F.pmod(F.xxhash64(F.col(self._key).cast("string")), F.lit(self._shards))
-        sink = Sink("snapshot", "parquet", str(self._path), {"partitionOverwriteMode": "dynamic"}, partition_by=(_SHARD,))
-        write_sink(merged.withColumn(_SHARD, shard), sink)
+        options = {"partitionOverwriteMode": "dynamic"}
+        sink = Sink("snapshot", "parquet", str(self._path), options, partition_by=(_SHARD,))
+        if write_sink(merged.withColumn(_SHARD, shard), sink).n_rows == 0:
+            # Without rows Spark writes no shard, and readers would not learn the columns.
+            write_sink(merged.limit(0), Sink("snapshot", "parquet", str(self._path / f"{_SHARD}=0")))

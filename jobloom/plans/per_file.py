@@ -62,7 +62,9 @@ def read_each_file(files: DataFrame, columns: str) -> tuple[DataFrame, DataFrame
     # A file is judged within its own row, without a shuffle. The generator keeps filters from repeating the parse.
     judged = headed.selectExpr(FILENAME, "header", "body", f"explode(array({reason})) AS reason")
 
-    rows = judged.where("reason IS NULL").select(FILENAME, "header", F.explode("body").alias("cells"))
+    readable = judged.where("reason IS NULL")
+    # For a plain explode Spark would add a test for empty lists before the scan, and parse each file again for it.
+    rows = readable.select(FILENAME, "header", F.explode_outer("body").alias("cells")).where("cells IS NOT NULL")
     values = (f"try_cast({_cell(f)} AS {f.dataType.simpleString()}) AS {identifier(f.name)}" for f in schema)
     return rows.selectExpr(FILENAME, *values), judged.where("reason IS NOT NULL").select(FILENAME, "reason")
 

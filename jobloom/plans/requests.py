@@ -130,4 +130,5 @@ def _run_queued(spark: SparkSession, entry: Row, root: str, output_root: str) ->
 
 
 def _complete_bindings(files: Iterable[Row | None] | None) -> tuple[FileBinding, ...]:
-    return tuple(FileBinding(file.path, file.dataset) for file in files or () if file and None not in file)
+    pairs = ((file.path, file.dataset) for file in files or () if file)
+    return tuple(FileBinding(*pair) for pair in pairs if None not in pair)

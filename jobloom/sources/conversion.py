@@ -47,7 +47,9 @@ def convert_stored_files(files: DataFrame, json_path: str, rejected_path: str) -
     """
     rejected = files.selectExpr("filename", f"{_REJECTION} AS reason").where("reason IS NOT NULL")
     lines = _json_lines(_numbered_records(files.where(f"{_REJECTION} IS NULL")))
-    return write_sinks([(lines, Sink("records", "text", json_path)), (rejected, Sink("rejected", "json", rejected_path))])
+    return write_sinks(
+        [(lines, Sink("records", "text", json_path)), (rejected, Sink("rejected", "json", rejected_path))]
+    )
 
 
 def read_converted_values(spark: SparkSession, json_path: str) -> DataFrame:
@@ -58,7 +60,7 @@ def read_converted_values(spark: SparkSession, json_path: str) -> DataFrame:
     lines = spark.read.schema("filename string, record_no bigint, record map<string, variant>").json(json_path)
     members = lines.selectExpr("filename", "record_no", "explode(record) AS (field, content)")
     listed = members.withColumn("surplus", F.col("content").try_cast("array<string>"))
-    values = F.posexplode(F.coalesce("surplus", F.array(F.col("content").cast("string")))).alias("index", "value")
+    values = F.posexplode_outer(F.coalesce("surplus", F.array(F.col("content").cast("string")))).alias("index", "value")
     item = F.col("index") + F.col("surplus").isNotNull().cast("int")
     return listed.select("*", values).select("filename", "record_no", "field", item.alias("item"), "value")
 
@@ -75,14 +77,16 @@ def _numbered_records(files: DataFrame) -> DataFrame:
         f"if(has_names, {csv_text.cells('get(records, 0)')}, array()) AS header",
         "slice(records, if(has_names, 2, 1), size(records)) AS body",
     )
+    last_column = "int(size(header) - array_position(reverse(header), name))"
     keyed = headed.selectExpr(
         "filename",
         "body",
         "size(header) AS width",
         "array_distinct(header) AS names",
-        "transform(array_distinct(header), name -> int(size(header) - array_position(reverse(header), name))) AS columns",
+        f"transform(array_distinct(header), name -> {last_column}) AS columns",
     )
-    records = keyed.select("*", F.posexplode("body").alias("index", "record"))
+    # For a plain explode Spark would add a test for empty lists before the scan, and parse each file again for it.
+    records = keyed.select("*", F.posexplode_outer("body").alias("index", "record")).where("record IS NOT NULL")
     return records.selectExpr(
         "filename", "index + 1 AS record_no", "width", "names", "columns", f"{csv_text.cells('record')} AS cells"
     )

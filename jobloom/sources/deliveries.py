@@ -3,12 +3,15 @@
 from collections.abc import Iterable
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import file_extension, file_name
 from jobloom.sources.endpoints import Source
 from jobloom.sources.file_store import read_files
+from jobloom.sources.readers import read_source
+from jobloom.storage import StoragePath, escape_wildcards
 
 
 def by_extension(source: Source, extension: str, *, any_case: bool = False) -> Source:
@@ -17,6 +20,20 @@ def by_extension(source: Source, extension: str, *, any_case: bool = False) -> S
     return replace(source, options=source.options | {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{ending}"})
 
 
+def read_tree(spark: SparkSession, source: Source, pattern: str) -> DataFrame:
+    """The files that match ``pattern`` below the source's path, with their ``key=value`` folder names as columns.
+
+    The source's schema lists those columns too. A tree without such files is an empty dataset.
+    """
+    path = f"{escape_wildcards(source.path)}/{pattern}"
+    try:
+        return read_source(spark, replace(source, path=path, options=source.options | {"basePath": source.path}))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not StoragePath(spark, source.path).exists():
+            raise
+        return spark.createDataFrame([], source.schema)
+
+
 def other_files(spark: SparkSession, root: str, extensions: Iterable[str]) -> DataFrame:
     """``filename`` and ``format`` of the files below ``root`` that have none of the extensions. None is opened."""
     files = read_files(spark, root).selectExpr("filename", f"{file_extension(file_name('filename'))} AS format")

@@ -9,7 +9,7 @@ import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,12 +60,22 @@ class SessionStore:
         pieces = session_pieces(batch, self.keys, self.time, self.gap, self.sums)
         if stored is None:
             return self._with_period(merge_sessions(pieces, self.keys))
-        # A session that ended before the batch's earliest time cannot change.
-        earliest = batch.agg(self._period_of(F.min(self.time))).first()[0]
-        reachable = stored.where(F.col(_PERIOD) >= F.lit(earliest))
+        reachable = stored.where(F.col(_PERIOD).isin(self._reachable_periods(batch, stored)))
         merged = self._with_period(merge_sessions(pieces.unionByName(reachable.drop(_PERIOD)), self.keys))
         return merged.unionByName(reachable.select(_PERIOD).distinct(), allowMissingColumns=True)
 
+    def _reachable_periods(self, batch: DataFrame, stored: DataFrame) -> list[datetime.date]:
+        """The periods that the batch's rows cover, and those of the stored sessions that reach back into them."""
+
+        def spans(rows: DataFrame, start: Column, end: Column) -> list[Row]:
+            return rows.select(self._period_of(start), self._period_of(end)).dropna().distinct().collect()
+
+        covered = spans(batch, F.col(self.time), F.col(self.time) + F.lit(self.gap))
+        if not covered:
+            return []
+        held = spans(stored.where(F.col(_PERIOD) >= min(first for first, _ in covered)), F.col(START), F.col(END))
+        return [end for start, end in held if any(start <= last and first <= end for first, last in covered)]
+
     def _publish(self, outcome: DataFrame, sessions: StoragePath) -> None:
         current = outcome.where(F.col(START).isNotNull())
         writer = current.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD)
