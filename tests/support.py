@@ -6,15 +6,24 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def sample_tables(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows held in the plan itself, which spares every action a trip through Python."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
