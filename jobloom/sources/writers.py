@@ -7,7 +7,8 @@ published. So a failed run leaves earlier outputs as they were, and a sink may r
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
@@ -17,6 +18,8 @@ from jobloom.errors import InvalidDocument, InvalidPath, PublishFailed
 from jobloom.sources.endpoints import Sink
 from jobloom.storage import StagingFolder, StoragePath
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -34,20 +37,20 @@ def write_sink(rows: DataFrame, sink: Sink, job_id: str | None = None) -> Writte
 def write_sinks(results: Sequence[tuple[DataFrame, Sink]], job_id: str | None = None) -> list[Written]:
     """Stage all results, one after another, then publish them.
 
-    Staging folders are named after ``job_id``, so a rerun under the same id writes over whatever a killed run
-    left behind.
+    Staging folders are named after ``job_id``, so a rerun under the same id writes over what a run that was killed
+    while staging left behind.
     """
     job_id = job_id or uuid.uuid4().hex
     outputs = []
     for rows, sink in results:
         outputs.append(_plan_output(rows, sink, job_id, outputs, alone=len(results) == 1))
-    try:
+    with ExitStack() as on_failure:
         for output in outputs:
+            # A folder that a killed run left becomes this run's own only once Spark has written over it.
+            if not output.staging.exists():
+                on_failure.callback(output.staging.remove)
             output.stage()
-    except BaseException:
-        for output in outputs:
-            output.staging.remove()
-        raise
+        on_failure.pop_all()
     _publish(outputs)
     return [output.written() for output in outputs]
 
@@ -59,7 +62,7 @@ def _publish(outputs: Sequence["_Output"]) -> None:
         try:
             output.publish()
         except Exception as error:
-            kept = ", ".join(f"{left.sink.input} in {left.staged}" for left in waiting[index:])
+            kept = ", ".join(f"{left.sink.input} in {left.staging}" for left in waiting[index:])
             raise PublishFailed(f"could not publish {output.target}; complete results are kept: {kept}") from error
         output.staging.remove()
 
@@ -76,10 +79,10 @@ def _plan_output(rows: DataFrame, sink: Sink, job_id: str, earlier: Sequence["_O
     if sink.single_file:
         if target.is_folder():
             raise InvalidPath(f"{target} is a folder and cannot be replaced by a single file")
-        kind = _JoinedFile if _JoinedFile.supports(sink) else _ContainerFile
+        kind = _SingleFile
     elif not target.exists() and all(str(other.target) != str(target) for other in earlier):
         kind = _NewFolder
-    elif alone and sink.partition_by and sink.option("partitionOverwriteMode", "").lower() == "dynamic":
+    elif alone and sink.partition_by and sink.option(_OVERWRITE_MODE, "").lower() == "dynamic":
         kind = _ReplacedPartitions
     else:
         kind = _RewrittenFolder
@@ -92,7 +95,6 @@ class _Output(ABC):
 
     def __init__(self, rows: DataFrame, sink: Sink, target: StoragePath, staging: StagingFolder):
         self.rows, self.sink, self.target, self.staging = rows, sink, target, staging
-        self.staged = staging / "data"
         self._counter = Observation()
 
     @abstractmethod
@@ -110,25 +112,23 @@ class _Output(ABC):
         return rows.observe(self._counter, F.count("*").alias("n_rows"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format(self.sink.format).mode("overwrite").option("partitionOverwriteMode", "static")
+        """Replaces the whole output, whatever the session's default, unless the sink's own options say otherwise."""
+        writer = rows.write.format(self.sink.format).mode("overwrite").option(_OVERWRITE_MODE, "static")
         writer = writer.options(**self.sink.options)
         return writer.partitionBy(*self.sink.partition_by) if self.sink.partition_by else writer
 
     def _staging_writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._writer(rows).option("partitionOverwriteMode", "static")
-
-    def _parts(self) -> list[str]:
-        return [name for name, size in self.staged.sizes().items() if name.startswith("part-") and size]
+        return self._writer(rows).option(_OVERWRITE_MODE, "static")
 
 
 class _NewFolder(_Output):
     """A folder at a free path: written in parallel and renamed."""
 
     def stage(self) -> None:
-        self._staging_writer(self._counted(self.rows)).save(str(self.staged))
+        self._staging_writer(self._counted(self.rows)).save(str(self.staging))
 
     def publish(self) -> None:
-        self.staged.move_to(self.target)
+        self.staging.move_to(self.target)
 
 
 class _RewrittenFolder(_Output):
@@ -140,16 +140,23 @@ class _RewrittenFolder(_Output):
 
     def stage(self) -> None:
         # Writing no rows shows whether the format accepts these columns and options.
-        self._staging_writer(self.rows.limit(0)).save(str(self.staged))
-        self._counted(self._numbered()).write.mode("overwrite").parquet(str(self.staged))
+        self._staging_writer(self.rows.limit(0)).save(str(self.staging))
+        self._counted(self._storable()).write.mode("overwrite").parquet(str(self.staging))
 
     def publish(self) -> None:
-        copy = self.rows.sparkSession.read.schema(self._numbered().schema).parquet(self.staged.as_pattern())
+        # From here on the copy may be all that is left of the data, so it takes a name that no rerun writes over.
+        safe = StagingFolder(self.target, uuid.uuid4().hex)
+        self.staging.move_to(safe)
+        self.staging = safe
+        copy = self.rows.sparkSession.read.schema(self._storable().schema).parquet(safe.as_pattern())
         self._writer(copy.toDF(*self.rows.columns)).save(str(self.target))
 
-    def _numbered(self) -> DataFrame:
+    def _storable(self) -> DataFrame:
         """Parquet refuses the repeated column names that a join can leave and that CSV allows."""
-        return self.rows.toDF(*(f"{position}_{name}" for position, name in enumerate(self.rows.columns)))
+        names = self.rows.columns
+        if len({name.lower() for name in names}) == len(names):
+            return self.rows
+        return self.rows.toDF(*(f"{name}_{position}" for position, name in enumerate(names)))
 
 
 class _ReplacedPartitions(_Output):
@@ -162,42 +169,40 @@ class _ReplacedPartitions(_Output):
         """Spark's commit has published the partitions."""
 
 
-class _JoinedFile(_Output):
-    """One CSV, JSON or text file. All tasks compute and encode parts, which are then joined as bytes."""
+class _SingleFile(_Output):
+    """One file. All tasks compute, encode and compress parts, which are then joined without being decoded."""
 
-    JOINED = "joined"
-
-    @staticmethod
-    def supports(sink: Sink) -> bool:
-        encoding = sink.option("encoding") or sink.option("charset", "utf-8")
-        return (
-            sink.is_format("csv", "json", "text")
-            and encoding.lower() in ("utf-8", "us-ascii", "iso-8859-1")
-            and sink.option("compression", "none").lower() in ("none", "uncompressed", "gzip")
-        )
+    _JOINED = "joined"
 
     def stage(self) -> None:
-        body, header = self._staging_writer(self._counted(self.rows)), []
-        if self.sink.is_format("csv") and self.sink.option("header", "false").lower() == "true":
-            self._staging_writer(self.rows.limit(0)).save(str(self.staged))
+        join, header = self._way_to_join(), []
+        # Where parts cannot be joined, a shuffle still keeps all but the encoding on many tasks.
+        body = self._staging_writer(self._counted(self.rows if join else self.rows.repartition(1)))
+        if join and self.sink.is_format("csv") and self.sink.option("header", "false").lower() == "true":
+            self._staging_writer(self.rows.limit(0)).save(str(self.staging))
             body, header = body.option("header", "false").mode("append"), self._parts()
-        body.save(str(self.staged))
-        (self.staged / self.JOINED).join_from(header + [name for name in self._parts() if name not in header])
-
-    def publish(self) -> None:
-        (self.staged / self.JOINED).replace(self.target)
+        body.option("maxRecordsPerFile", "0").save(str(self.staging))
 
+        parts, joined = header + [name for name in self._parts() if name not in header], self.staging / self._JOINED
+        if len(parts) == 1:
+            (self.staging / parts[0]).move_to(joined)
+        else:
+            (join or StoragePath.join_bytes)(joined, parts)
 
-class _ContainerFile(_Output):
-    """One file of a format whose parts cannot be joined as bytes, such as Parquet, ORC or XML.
-
-    The shuffle keeps the computation on all tasks; only the encoding is left to the one that owns the file.
-    """
+    def publish(self) -> None:
+        (self.staging / self._JOINED).replace(self.target)
 
-    def stage(self) -> None:
-        writer = self._staging_writer(self._counted(self.rows.repartition(1)))
-        writer.option("maxRecordsPerFile", "0").save(str(self.staged))
+    def _way_to_join(self) -> Callable[[StoragePath, Sequence[str]], None] | None:
+        """None for files with a frame or a byte-order mark around their records, such as XML and UTF-16."""
+        sink = self.sink
+        encoding = sink.option("encoding") or sink.option("charset", "utf-8")
+        if (
+            sink.is_format("csv", "json", "text")
+            and encoding.lower() in ("utf-8", "us-ascii", "iso-8859-1")
+            and sink.option("compression", "none").lower() in ("none", "uncompressed", "gzip")
+        ):
+            return StoragePath.join_bytes
+        return {"parquet": StoragePath.join_parquet, "orc": StoragePath.join_orc}.get(sink.format.lower())
 
-    def publish(self) -> None:
-        (part,) = (name for name in self.staged.sizes() if name.startswith("part-"))
-        (self.staged / part).replace(self.target)
+    def _parts(self) -> list[str]:
+        return [name for name, size in self.staging.sizes().items() if name.startswith("part-") and size]

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        unqualified = self._hadoop("fs.Path")(path)
+        unqualified = self._java("hadoop.fs.Path")(path)
         self._files = unqualified.getFileSystem(self._configuration)
         self._path = self._files.makeQualified(unqualified)
         self._text = self._path.toString()
@@ -30,10 +31,6 @@ class StoragePath:
     def name(self) -> str:
         return self._path.getName()
 
-    @property
-    def parent(self) -> "StoragePath":
-        return StoragePath(self._spark, self._path.getParent().toString())
-
     def as_pattern(self) -> str:
         """The path for a Spark reader, which would otherwise take brackets and stars in it as wildcards."""
         return escape_wildcards(self._text)
@@ -54,36 +51,13 @@ class StoragePath:
 
     def read_text(self) -> str:
         """The content of a small file, such as a job document."""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create a small file. Fails if the path is taken."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
-
-    def join_from(self, names: Sequence[str]) -> None:
-        """Create this file from the named files beside it, in order.
-
-        HDFS relinks their blocks and moves no data. Other stores stream the bytes through a fixed buffer.
-        """
-        path_class, folder = self._hadoop("fs.Path"), self._path.getParent()
-        parts = [path_class(folder, name) for name in names]
-        relinks = self._files.hasPathCapability(self._path, _CONCAT_CAPABILITY)
-        joined = self._files.create(self._path, False)
-        try:
-            for part in () if relinks else parts:
-                self._copy(part, joined)
-        finally:
-            joined.close()
-        if relinks and parts:
-            self._files.concat(self._path, self._java_array(path_class, parts))
 
     def move_to(self, target: "StoragePath") -> None:
         """Rename to a path that is free."""
@@ -92,9 +66,9 @@ class StoragePath:
 
     def replace(self, target: "StoragePath") -> None:
         """Rename this file over ``target``, in one step wherever the file system can."""
-        if not self._hadoop("fs.ChecksumFileSystem")._java_lang_class.isInstance(self._files):
-            rename = self._hadoop("fs.Options$Rename")
-            context = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._configuration)
+        if not self._java("hadoop.fs.ChecksumFileSystem")._java_lang_class.isInstance(self._files):
+            rename = self._java("hadoop.fs.Options$Rename")
+            context = self._java("hadoop.fs.FileContext").getFileContext(self._files.getUri(), self._configuration)
             context.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
             return
         # On a local disk the checksum file stays behind: it would make the output unreadable to Spark as soon as
@@ -105,15 +79,39 @@ class StoragePath:
         if disk.exists(checksum := self._files.getChecksumFile(target._path)):
             disk.rename(self._files.getChecksumFile(self._path), checksum)
 
-    def _copy(self, part, destination) -> None:
-        stream = self._files.open(part)
-        try:
-            self._hadoop("io.IOUtils").copyBytes(stream, destination, _COPY_BUFFER_BYTES)
-        finally:
-            stream.close()
+    def join_bytes(self, names: Sequence[str]) -> None:
+        """Create this file from the named files beside it, in order.
+
+        HDFS relinks their blocks and moves no data. Other stores stream the bytes through a fixed buffer.
+        """
+        parts = self._siblings(names)
+        relinks = self._files.hasPathCapability(self._path, _CONCAT_CAPABILITY)
+        with closing(self._files.create(self._path, False)) as joined:
+            for part in () if relinks else parts:
+                with closing(self._files.open(part)) as stream:
+                    self._java("hadoop.io.IOUtils").copyBytes(stream, joined, _COPY_BUFFER_BYTES)
+        if relinks and parts:
+            self._files.concat(self._path, self._java_array(self._java("hadoop.fs.Path"), parts))
+
+    def join_parquet(self, names: Sequence[str]) -> None:
+        """Create this file from the row groups of the named files beside it, without decoding them."""
+        builder = self._java("parquet.hadoop.rewrite.RewriteOptions$Builder")
+        options = builder(self._configuration, self._siblings(names), self._path).build()
+        with closing(self._java("parquet.hadoop.rewrite.ParquetRewriter")(options)) as rewriter:
+            rewriter.processBlocks()
+
+    def join_orc(self, names: Sequence[str]) -> None:
+        """Create this file from the stripes of the named files beside it, without decoding them."""
+        orc = self._java("orc.OrcFile")
+        if len(orc.mergeFiles(self._path, orc.writerOptions(self._configuration), self._siblings(names))) < len(names):
+            raise OSError(f"the parts of {self} do not fit together")
+
+    def _siblings(self, names: Sequence[str]) -> list:
+        path_class, folder = self._java("hadoop.fs.Path"), self._path.getParent()
+        return [path_class(folder, name) for name in names]
 
-    def _hadoop(self, class_name: str):
-        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.{class_name}")
 
     def _java_array(self, element_class, items: Sequence):
         array = self._spark.sparkContext._gateway.new_array(element_class, len(items))
@@ -126,7 +124,8 @@ class StagingFolder(StoragePath):
     """A hidden folder that a run writes beside its output. No other kind of path can be removed."""
 
     def __init__(self, beside: StoragePath, token: str):
-        super().__init__(beside._spark, f"{beside.parent}/.jobloom-staging-{token}")
+        (path,) = beside._siblings([f".jobloom-staging-{token}"])
+        super().__init__(beside._spark, path.toString())
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
