@@ -70,9 +70,7 @@ def _request(spark: SparkSession, options: argparse.Namespace) -> dict:
 def _to_json(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Convert a CSV file to JSON Lines whose values are all text."""
     with running_as(spark, "to-json"):
-        written = convert_csv_file(
-            spark, options.csv, options.json, multiline=not options.single_line, encoding=options.encoding
-        )
+        written = convert_csv_file(spark, options.csv, options.json, encoding=options.encoding)
     return {"path": written.sink.path, "n_rows": written.n_rows}
 
 
@@ -131,6 +129,5 @@ def _parser() -> argparse.ArgumentParser:
     to_json = command("to-json", _to_json)
     to_json.add_argument("csv")
     to_json.add_argument("json")
-    to_json.add_argument("--encoding", default="UTF-8")
-    to_json.add_argument("--single-line", action="store_true", help="no cell holds a line break: split the file")
+    to_json.add_argument("--encoding", default="UTF-8", choices=("UTF-8", "ISO-8859-1", "US-ASCII"))
     return parser

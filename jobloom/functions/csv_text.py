@@ -5,7 +5,7 @@ expressions can. A cell that opens with a double quote may hold commas, line bre
 quote and every backslash is literal. All quantifiers are possessive, so matching is linear at any length.
 """
 
-from jobloom.functions.sql_text import literal, matches
+from jobloom.functions.sql_text import let, literal, matches
 
 LF_OR_CRLF = r"\r?\n"
 # Also takes in further CRs before a line feed, and those that end the text.
@@ -25,12 +25,19 @@ def records(text: str, line_end: str = LF_OR_CRLF) -> str:
 def cells(record: str) -> str:
     """The list of a record's cells, with their quoting undone."""
     raw = f"regexp_extract_all(concat(',', {record}), {literal(f',({_OPENING}[^,]*+)')})"
-    inside, opening = literal(f'^"({_QUOTED_TEXT})'), literal(f"^{_OPENING}")
-    unquoted = f"""concat(replace(regexp_extract(cell, {inside}), '""', '"'), regexp_replace(cell, {opening}, ''))"""
+    quoted = literal(f'^"({_QUOTED_TEXT})')
+    rejoined = """concat(replace(inside, '""', '"'), substr(cell, length(inside) + 3))"""
+    unquoted = let("inside", f"regexp_extract(cell, {quoted})", rejoined)
     undone = f"""transform({raw}, cell -> if(startswith(cell, '"'), {unquoted}, cell))"""
     return f"""if(contains({record}, '"'), {undone}, split({record}, ','))"""
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line that begins a record leaves a quoted cell open."""
+    still_open = matches(line, f'(?:{_OPENING}[^,]*+,)*+"{_QUOTED_TEXT}')
+    return f"""(contains({line}, '"') AND {still_open})"""
+
+
 def has_stray_carriage_return(text: str) -> str:
     """Whether a CR stands outside quotes and in the middle of a line."""
     cell = rf"{_OPENING}[^,\r\n]*+"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions import casts
-from jobloom.functions.sql_text import matches
+from jobloom.functions.sql_text import identifier, matches
 from jobloom.operators.column_types import describe_columns, infer_types
 from jobloom.plans.flow import Flow
 from jobloom.sources.deliveries import by_extension, other_files, read_tree
@@ -57,9 +57,12 @@ def xml_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_column_report(spark: SparkSession, root: str) -> DataFrame:
-    """The type that each column of the ``.csv`` files turns out to have, with its nulls, values and extremes."""
-    cells = read_source(spark, by_extension(Source("csv", "csv", root, _CSV, _CSV_CELLS), "csv"))
-    records = cells.where(F.array(*CSV_HEADER) != F.lit(list(CSV_HEADER)))
+    """The type that each column of the ``.csv`` files turns out to have, with its nulls, values and extremes.
+
+    Nothing is declared: the names come from the files' header, and lines that repeat it are no records.
+    """
+    cells = read_source(spark, by_extension(Source("csv", "csv", root, _CSV | {"header": "true"}), "csv"))
+    records = cells.where(F.array(*map(identifier, cells.columns)) != F.lit(cells.columns))
     return describe_columns(infer_types(records)).withColumnRenamed("column_type", "inferred_type")
 
 

@@ -13,13 +13,14 @@ from jobloom.jobs.tables import (
     PEOPLE_EXTRA,
     TIMED_ACTIVITY,
     read_back,
+    read_table,
     run_flow,
     write_flows,
 )
 from jobloom.operators.snapshots import Snapshot
 from jobloom.plans.flow import Flow
 from jobloom.sources.endpoints import Sink
-from jobloom.workspace import new_folder
+from jobloom.workspace import materialize, new_folder
 
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +28,11 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = Flow("orders")
     counted = orders.filter("o_orderstatus = 'F'").merge(orders.filter("o_orderstatus = 'P'"))
     revenue = (
-        counted.map(c_custkey="o_custkey")
+        counted.map(c_custkey="o_custkey", price=f"CASE WHEN {is_finite('o_totalprice')} THEN o_totalprice END")
+        # Totals per customer make the join small, and a busy customer no heavier than any other.
+        .reduce("c_custkey", n_orders="count(*)", revenue="sum(price)")
         .join(Flow("customer").select("c_custkey", "c_mktsegment"), "c_custkey")
-        .reduce(
-            "c_mktsegment",
-            n_orders="count(*)",
-            revenue=f"sum(o_totalprice) FILTER (WHERE {is_finite('o_totalprice')})",
-        )
+        .reduce("c_mktsegment", n_orders="sum(n_orders)", revenue="sum(revenue)")
     )
     return run_flow(spark, data_dir, revenue)
 
@@ -181,8 +180,12 @@ def predicted_amounts(spark: SparkSession, data_dir: str, cutoff: str = "2025-05
         intercept="CASE WHEN min(quantity) < max(quantity) THEN regr_intercept(amount, quantity) END",
     )
     later = orders.filter(f"received_at >= TIMESTAMP_NTZ '{cutoff}'").distinct(*columns)
-    scored = later.join(lines, "channel", "left").map(predicted="intercept + slope * quantity")
-    return run_flow(spark, data_dir, scored.select(*columns, "slope", "intercept", "predicted"))
+    scored = later.join(Flow("model"), "channel", "left").derive(
+        *columns, "slope", "intercept", predicted="intercept + slope * quantity"
+    )
+    # Once the model is stored, Spark sees how small it is and does not shuffle the orders by their few channels.
+    model = materialize(run_flow(spark, data_dir, lines), "model")
+    return scored.apply({"activity": read_table(spark, data_dir, "activity"), "model": model})
 
 
 PREDICTED_AMOUNTS_SQL = """

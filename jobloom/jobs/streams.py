@@ -14,7 +14,8 @@ from jobloom.jobs.windows import PERSON_SESSIONS_SQL, SESSION_GAP
 from jobloom.plans.job import Template
 from jobloom.sources.endpoints import Sink, Source
 from jobloom.sources.readers import stream_source
-from jobloom.streaming.runner import append_to, for_each_batch, keep_current, stream_template
+from jobloom.streaming.distinct_store import DistinctStore
+from jobloom.streaming.runner import for_each_batch, keep_current, stream_template
 from jobloom.streaming.session_store import SessionStore
 from jobloom.workspace import new_folder
 
@@ -45,18 +46,16 @@ FROM people WHERE age > 18
 
 
 def streamed_activity_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each arriving activity once, however far apart its copies come, with the region of its city.
-
-    As no copy may ever be too late, every id is remembered, in state on disk.
-    """
+    """Each arriving activity once, however far apart its copies come, with the region of its city."""
     folder = output_dir or new_folder(spark, "activity")
-    columns = ("activity_id", "person_id", "received_at", "amount")
-    arriving = stream_source(spark, _arriving(data_dir, "activity")).select(*columns, "city_code")
-    frames = {"activity": arriving.dropDuplicates(["activity_id"]), "cities": read_table(spark, data_dir, "cities")}
-    enriched = ACTIVITY.join(CITIES, "city_code", "left").select(*columns, "region_name").apply(frames)
-    sink = Sink("activity", "parquet", f"{folder}/activity")
-    append_to(enriched, sink, f"{folder}/checkpoint").awaitTermination()
-    return read_back(spark, sink, enriched.schema.toDDL())
+    located = ACTIVITY.join(CITIES, "city_code", "left").select(
+        "activity_id", "person_id", "received_at", "amount", "region_name"
+    )
+    arriving = stream_source(spark, _arriving(data_dir, "activity"))
+    rows = located.apply({"activity": arriving, "cities": read_table(spark, data_dir, "cities")})
+    store = DistinctStore(f"{folder}/activity", "activity_id", "received_at")
+    for_each_batch(rows, store.add, f"{folder}/checkpoint").awaitTermination()
+    return store.read(spark, like=rows)
 
 
 STREAMED_ACTIVITY_ONCE_SQL = """

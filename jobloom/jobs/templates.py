@@ -101,8 +101,8 @@ def adults_as_json(spark: SparkSession, data_dir: str, output_dir: str | None =
     request = RunRequest((FileBinding("people.parquet", "roster"),), (FileBinding("adults.csv", "adults"),))
     folder = output_dir or new_folder(spark, "adults")
     (published,) = run_request(spark, template, request, data_dir, output_root=folder).outputs
-    converted = convert_csv_file(spark, published.sink.path, f"{folder}/adults.json", multiline=False)
-    return read_back(spark, converted.sink, ", ".join(f"{name} string" for name in columns))
+    converted = convert_csv_file(spark, published.sink.path, f"{folder}/adults.json")
+    return spark.read.json(converted.sink.path, ", ".join(f"{name} string" for name in columns))
 
 
 ADULTS_AS_JSON_SQL = """

@@ -9,7 +9,7 @@ from jobloom.sources.endpoints import Sink
 from jobloom.sources.writers import write_sink
 from jobloom.storage import StoragePath
 
-_SHARD = "shard"
+_PARTITION, _CURRENT = "snapshot", "current"
 
 
 def latest_versions(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
@@ -25,38 +25,36 @@ def latest_versions(rows: DataFrame, key: str, precedence: Sequence[str]) -> Dat
 
 
 class Snapshot:
-    """A Parquet table with one row per ``key``, divided into a fixed number of ``shards`` by the key's hash.
+    """A Parquet table with one row per ``key``.
 
     The row with the greatest ``version`` wins. On a tie a delivered row beats a stored one, and then the greatest
     ``tie_breakers`` decide.
+
+    All part files lie in one partition folder. Spark replaces a partition by writing it aside and swapping it in
+    on commit, so the snapshot is rewritten from itself in a single pass, and a failed pass leaves it as it was.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: str, version: str, tie_breakers: Sequence[str] = (), shards: int = 8
-    ):
-        self._spark, self._path = spark, StoragePath(spark, path)
-        self._key, self._shards = key, shards
+    def __init__(self, spark: SparkSession, path: str, key: str, version: str, tie_breakers: Sequence[str] = ()):
+        self._spark, self._path, self._key = spark, path, key
+        self._parts = StoragePath(spark, f"{path}/{_PARTITION}={_CURRENT}")
         self._precedence = [version, "_is_delivered", *tie_breakers]
 
     def exists(self) -> bool:
-        return self._path.exists() and any(name.startswith(f"{_SHARD}=") for name in self._path.sizes())
+        return self._parts.exists()
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(self._path.as_pattern()).drop(_SHARD)
+        return self._spark.read.parquet(self._parts.as_pattern())
 
     def fold_in(self, delivery: DataFrame) -> None:
-        """Add new keys and replace outdated rows. If the run fails, the stored snapshot stays as it was.
-
-        Spark writes the new shards aside and swaps them in when all are complete. No key is ever removed, so
-        every stored shard has a successor.
-        """
-        pooled = delivery.withColumn("_is_delivered", F.lit(True))
-        if self.exists():
-            pooled = self.read().withColumn("_is_delivered", F.lit(False)).unionByName(pooled)
-        merged = latest_versions(pooled, self._key, self._precedence).drop("_is_delivered")
-        shard = F.pmod(F.xxhash64(F.col(self._key).cast("string")), F.lit(self._shards))
+        """Add new keys and replace outdated rows. The first delivery creates the snapshot."""
+        delivered = delivery.withColumn("_is_delivered", F.lit(True))
+        if not self.exists():
+            write_sink(self._latest(delivered), Sink("snapshot", "parquet", str(self._parts)))
+            return
+        merged = self._latest(self.read().withColumn("_is_delivered", F.lit(False)).unionByName(delivered))
         options = {"partitionOverwriteMode": "dynamic"}
-        sink = Sink("snapshot", "parquet", str(self._path), options, partition_by=(_SHARD,))
-        if write_sink(merged.withColumn(_SHARD, shard), sink).n_rows == 0:
-            # Without rows Spark writes no shard, and readers would not learn the columns.
-            write_sink(merged.limit(0), Sink("snapshot", "parquet", str(self._path / f"{_SHARD}=0")))
+        sink = Sink("snapshot", "parquet", self._path, options, partition_by=(_PARTITION,))
+        write_sink(merged.withColumn(_PARTITION, F.lit(_CURRENT)), sink)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, self._key, self._precedence).drop("_is_delivered")

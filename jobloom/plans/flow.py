@@ -68,7 +68,7 @@ class Flow:
     def top(self, count: int, order_by: str, *, per: Iterable[str] = (), position: str = "position") -> "Flow":
         """The first ``count`` rows of each group, numbered from 1.
 
-        Spark applies the limit within each task before the shuffle, so the size of a group does not matter.
+        Up to a ``count`` of 1,000 Spark applies the limit within each task, so the size of a group does not matter.
         """
         keys = ", ".join(per)
         window = f"PARTITION BY {keys} ORDER BY {order_by}" if keys else f"ORDER BY {order_by}"

@@ -1,52 +1,50 @@
-"""CSV to JSON Lines, with every value left as the text that it is."""
+"""CSV to JSON Lines, with every value left as the text that it is.
+
+A record becomes an object keyed by its file's header. An empty cell is empty text and a missing one null, of repeated
+header names the last column counts, and cells beyond the header are listed under the member ``null``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.errors import InvalidPath
 from jobloom.functions import csv_text
-from jobloom.functions.sql_text import identifier
+from jobloom.functions.sql_text import let
+from jobloom.sources.csv_records import read_records
 from jobloom.sources.endpoints import Sink
 from jobloom.sources.file_store import IS_UTF8, TEXT
 from jobloom.sources.writers import Written, write_sink, write_sinks
 from jobloom.storage import StoragePath
 
-# The member under which a record lists the cells that its header has no names for.
-SURPLUS_MEMBER = "null"
-
+_IS_FILLED = r"text RLIKE '[^\\r]'"
+_STRAY_RETURN = "'unquoted carriage return inside a line'"
 _REJECTION = f"""CASE
     WHEN NOT {IS_UTF8} THEN 'not valid UTF-8'
-    WHEN {csv_text.has_stray_carriage_return(TEXT)} THEN 'unquoted carriage return inside a line'
+    WHEN {csv_text.has_stray_carriage_return(TEXT)} THEN {_STRAY_RETURN}
 END"""
 
 
-def convert_csv_file(
-    spark: SparkSession, csv_path: str, json_path: str, *, multiline: bool = True, encoding: str = "UTF-8"
-) -> Written:
-    """Convert one CSV file of any size to a folder of JSON objects keyed by its header.
-
-    An empty cell becomes empty text. A record with more or fewer cells than the header fails the run; such files
-    are for :func:`convert_stored_files`. Turn ``multiline`` off if no cell holds a line break, so that the file
-    can be split between tasks.
-    """
+def convert_csv_file(spark: SparkSession, csv_path: str, json_path: str, *, encoding: str = "UTF-8") -> Written:
+    """Convert one CSV file of any size to a folder with one object per line, in the file's order."""
     file = StoragePath(spark, csv_path)
-    if not file.exists():
+    if not file.exists() or file.is_folder():
         raise InvalidPath(f"there is no file {csv_path}")
-    cells = spark.read.csv(
-        file.as_pattern(), header=True, escape='"', multiLine=multiline, encoding=encoding, mode="FAILFAST"
-    )
-    texts = cells.select([F.coalesce(identifier(name), F.lit("")).alias(name) for name in cells.columns])
-    return write_sink(texts, Sink("records", "json", json_path))
+    checked = f"if({csv_text.has_stray_carriage_return('text')}, raise_error({_STRAY_RETURN}), text)"
+    text = rf"trim(TRAILING '\r' FROM {checked}) AS text"
+    first, others = (part.where(_IS_FILLED).selectExpr(text) for part in read_records(spark, file, encoding))
+    (names,) = first.selectExpr(csv_text.cells("text")).first() or ([],)
+    records = _with_header_columns(others.withColumn("header", F.lit(names).cast("array<string>")))
+    return write_sink(_with_objects(records).select("object"), Sink("records", "text", json_path))
 
 
 def convert_stored_files(files: DataFrame, json_path: str, rejected_path: str) -> list[Written]:
-    """Convert many CSV files, each by its own header, and report those that cannot be read.
+    """Convert many CSV files, given as ``filename`` and ``content``, and report those that cannot be read.
 
-    Each output line is ``{"filename": ..., "record_no": ..., "record": {...}}``. In a record an empty cell is empty
-    text, a missing cell is null, and of repeated header names the last column counts.
+    Each output line is ``{"filename": ..., "record_no": ..., "record": {...}}``.
     """
     rejected = files.selectExpr("filename", f"{_REJECTION} AS reason").where("reason IS NOT NULL")
-    lines = _json_lines(_numbered_records(files.where(f"{_REJECTION} IS NULL")))
+    objects = _with_objects(_numbered_records(files.where(f"{_REJECTION} IS NULL")))
+    lines = objects.selectExpr(_with_member("to_json(struct(filename, record_no))", "record", "object") + " AS line")
     return write_sinks(
         [(lines, Sink("records", "text", json_path)), (rejected, Sink("rejected", "json", rejected_path))]
     )
@@ -60,13 +58,14 @@ def read_converted_values(spark: SparkSession, json_path: str) -> DataFrame:
     lines = spark.read.schema("filename string, record_no bigint, record map<string, variant>").json(json_path)
     members = lines.selectExpr("filename", "record_no", "explode(record) AS (field, content)")
     listed = members.withColumn("surplus", F.col("content").try_cast("array<string>"))
-    values = F.posexplode_outer(F.coalesce("surplus", F.array(F.col("content").cast("string")))).alias("index", "value")
+    values = F.coalesce("surplus", F.array(F.col("content").cast("string")))
     item = F.col("index") + F.col("surplus").isNotNull().cast("int")
-    return listed.select("*", values).select("filename", "record_no", "field", item.alias("item"), "value")
+    each = listed.select("*", F.posexplode_outer(values).alias("index", "value"))
+    return each.select("filename", "record_no", "field", item.alias("item"), "value")
 
 
 def _numbered_records(files: DataFrame) -> DataFrame:
-    """The cells of each data record, with its file's distinct header ``names`` and the ``columns`` they stand for."""
+    """``filename``, ``record_no`` and ``text`` of each data record, with the header columns of its file."""
     # An empty first line is a header without names, which makes every later cell a surplus one.
     has_names = rf"{TEXT} NOT RLIKE '\\A[\\r\\n]'"
     split = files.selectExpr(
@@ -77,30 +76,27 @@ def _numbered_records(files: DataFrame) -> DataFrame:
         f"if(has_names, {csv_text.cells('get(records, 0)')}, array()) AS header",
         "slice(records, if(has_names, 2, 1), size(records)) AS body",
     )
-    last_column = "int(size(header) - array_position(reverse(header), name))"
-    keyed = headed.selectExpr(
-        "filename",
-        "body",
-        "size(header) AS width",
-        "array_distinct(header) AS names",
-        f"transform(array_distinct(header), name -> {last_column}) AS columns",
-    )
     # For a plain explode Spark would add a test for empty lists before the scan, and parse each file again for it.
-    records = keyed.select("*", F.posexplode_outer("body").alias("index", "record")).where("record IS NOT NULL")
-    return records.selectExpr(
-        "filename", "index + 1 AS record_no", "width", "names", "columns", f"{csv_text.cells('record')} AS cells"
-    )
+    records = _with_header_columns(headed).select("*", F.posexplode_outer("body").alias("index", "text"))
+    return records.where("text IS NOT NULL").withColumn("record_no", F.col("index") + 1)
 
 
-def _json_lines(records: DataFrame) -> DataFrame:
-    """A map holds values of one type only, so the list of surplus cells is spliced into the object's text."""
-    named = F.map_from_arrays("names", F.transform("columns", lambda column: F.get("cells", column)))
-    lines = records.withColumn("line", F.to_json(F.struct("filename", "record_no", named.alias("record"))))
-    with_surplus = F.concat(
-        F.left("line", F.length("line") - len("}}")),
-        F.when(F.col("width") > 0, ",").otherwise(""),
-        F.lit(f'"{SURPLUS_MEMBER}":'),
-        F.to_json(F.slice("cells", F.col("width") + 1, F.size("cells"))),
-        F.lit("}}"),
-    )
-    return lines.select(F.when(F.size("cells") > F.col("width"), with_surplus).otherwise(F.col("line")).alias("line"))
+def _with_header_columns(rows: DataFrame) -> DataFrame:
+    """Add the header's ``width``, its distinct ``names``, and the ``columns`` that those stand for."""
+    last_column = "int(width - array_position(reverse(header), name))"
+    named = rows.withColumns({"width": F.size("header"), "names": F.array_distinct("header")})
+    return named.withColumn("columns", F.expr(f"transform(names, name -> {last_column})"))
+
+
+def _with_objects(records: DataFrame) -> DataFrame:
+    """Add ``object``, the JSON text of each record."""
+    named = "to_json(map_from_arrays(names, transform(columns, place -> get(cells, place))))"
+    with_surplus = _with_member(named, "null", "to_json(slice(cells, width + 1, size(cells)))")
+    split = records.withColumn("cells", F.expr(csv_text.cells("text")))
+    return split.withColumn("object", F.expr(f"if(size(cells) > width, {with_surplus}, {named})"))
+
+
+def _with_member(json_object: str, name: str, json_value: str) -> str:
+    """An object's text with one more member. A map cannot do this, as it holds values of one type only."""
+    opened = "left(closed, length(closed) - 1), if(closed = '{}', '', ',')"
+    return let("closed", json_object, f"""concat({opened}, '"{name}":', {json_value}, '}}')""")

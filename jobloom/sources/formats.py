@@ -40,6 +40,7 @@ _FORMATS = {
     "text": FileFormat("text"),
     "parquet": FileFormat("parquet"),
     "orc": FileFormat("orc"),
+    "avro": FileFormat("avro"),
 }
 
 _COMPRESSIONS = {"gz": "gzip", "bz2": "bzip2"}

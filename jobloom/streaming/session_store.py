@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from jobloom.operators.sessions import END, START, merge_sessions, session_pieces
 from jobloom.storage import StoragePath
-
-_PERIOD = "period"
+from jobloom.streaming.periods import PERIOD, partition, period_of, read_table
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class SessionStore:
 
     def read(self, spark: SparkSession, like: DataFrame) -> DataFrame:
         """The current sessions. ``like`` is any frame with the columns of the arriving rows."""
-        return _read(StoragePath(spark, self.folder) / "sessions", spark, self._schema(like)).drop(_PERIOD)
+        return read_table(spark, StoragePath(spark, self.folder) / "sessions", self._schema(like)).drop(PERIOD)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch into the stored sessions. Adding the same batch again changes nothing."""
@@ -46,11 +45,11 @@ class SessionStore:
         outcome = pending / f"batch={batch_id}"
 
         if not (outcome.exists() and (pending / "_SUCCESS").exists()):
-            merged = self._merged(batch, _read(sessions, spark, schema) if sessions.exists() else None)
+            merged = self._merged(batch, read_table(spark, sessions, schema) if sessions.exists() else None)
             writer = merged.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
             writer.option("partitionOverwriteMode", "static").parquet(str(pending), mode="overwrite")
         if outcome.exists():
-            self._publish(_read(outcome, spark, schema), sessions)
+            self._publish(read_table(spark, outcome, schema), sessions)
 
     def _merged(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         """The new content of every period that the batch can change.
@@ -60,41 +59,34 @@ class SessionStore:
         pieces = session_pieces(batch, self.keys, self.time, self.gap, self.sums)
         if stored is None:
             return self._with_period(merge_sessions(pieces, self.keys))
-        reachable = stored.where(F.col(_PERIOD).isin(self._reachable_periods(batch, stored)))
-        merged = self._with_period(merge_sessions(pieces.unionByName(reachable.drop(_PERIOD)), self.keys))
-        return merged.unionByName(reachable.select(_PERIOD).distinct(), allowMissingColumns=True)
+        reachable = stored.where(F.col(PERIOD).isin(self._reachable_periods(batch, stored)))
+        merged = self._with_period(merge_sessions(pieces.unionByName(reachable.drop(PERIOD)), self.keys))
+        return merged.unionByName(reachable.select(PERIOD).distinct(), allowMissingColumns=True)
 
     def _reachable_periods(self, batch: DataFrame, stored: DataFrame) -> list[datetime.date]:
         """The periods that the batch's rows cover, and those of the stored sessions that reach back into them."""
 
         def spans(rows: DataFrame, start: Column, end: Column) -> list[Row]:
-            return rows.select(self._period_of(start), self._period_of(end)).dropna().distinct().collect()
+            periods = rows.select(period_of(start, self.period), period_of(end, self.period))
+            return periods.dropna().distinct().collect()
 
         covered = spans(batch, F.col(self.time), F.col(self.time) + F.lit(self.gap))
         if not covered:
             return []
-        held = spans(stored.where(F.col(_PERIOD) >= min(first for first, _ in covered)), F.col(START), F.col(END))
+        held = spans(stored.where(F.col(PERIOD) >= min(first for first, _ in covered)), F.col(START), F.col(END))
         return [end for start, end in held if any(start <= last and first <= end for first, last in covered)]
 
     def _publish(self, outcome: DataFrame, sessions: StoragePath) -> None:
         current = outcome.where(F.col(START).isNotNull())
-        writer = current.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD)
+        writer = current.hint("rebalance", PERIOD).write.partitionBy(PERIOD)
         writer.option("partitionOverwriteMode", "dynamic").parquet(str(sessions), mode="overwrite")
         # A period is left empty when all its sessions have grown into a later one.
-        emptied = outcome.groupBy(_PERIOD).agg(F.count(START).alias("n_sessions")).where("n_sessions = 0")
+        emptied = outcome.groupBy(PERIOD).agg(F.count(START).alias("n_sessions")).where("n_sessions = 0")
         for period, _ in emptied.collect():
-            current.drop(_PERIOD).limit(0).write.parquet(str(sessions / f"{_PERIOD}={period}"), mode="overwrite")
+            current.drop(PERIOD).limit(0).write.parquet(str(partition(sessions, period)), mode="overwrite")
 
     def _schema(self, rows: DataFrame) -> StructType:
         return self._with_period(session_pieces(rows, self.keys, self.time, self.gap, self.sums)).schema
 
     def _with_period(self, sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn(_PERIOD, self._period_of(F.col(END)))
-
-    def _period_of(self, time: Column) -> Column:
-        day = time.cast("date")
-        return day if self.period == "day" else F.trunc(day, self.period)
-
-
-def _read(table: StoragePath, spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*([table.as_pattern()] if table.exists() else []))
+        return sessions.withColumn(PERIOD, period_of(F.col(END), self.period))

@@ -1,9 +1,9 @@
 import pytest
 
 from jobloom import build_session
-from jobloom.session import MIN_TASK_ROWS, settings_applied
+from jobloom.session import MIN_TASK_ROWS
 from tests.awkward_tables import write_awkward_tables
-from tests.support import sample_tables
+from tests.support import sample_tables, settings_applied
 
 # Under these, groups of a few rows count as hot and nothing is small enough for Spark to broadcast. The zone has
 # daylight saving, so times that pass through it by mistake come out shifted.

@@ -9,15 +9,10 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from pathlib import Path
 
 from jobloom.jobs import aggregates, expressions, nested, networks, reports, uploads
 from tests import plain_python as plain
-from tests.support import assert_same_rows, database, sample_tables, table_rows
-
-
-def json_lines(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
+from tests.support import assert_same_rows, database, json_lines, sample_tables, table_rows
 
 
 def test_device_attributes(spark, data_dir):

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.operators import range_joins
 from jobloom.operators.joins import keyed_join
 from jobloom.operators.range_joins import asof_join, range_join
-from jobloom.session import settings_applied
-from tests.support import assert_same_rows, plan_of, small_table
+from tests.support import assert_same_rows, plan_of, settings_applied, small_table
 
 # Zero in every row, in a way that Spark cannot fold into a constant.
 ONE_KEY = "id DIV 1000000000 AS key"

@@ -106,13 +106,14 @@ def test_the_sample_requests(spark, tmp_path):
     tables = sample_tables("sf0.001")
     spenders = "SELECT person_id FROM activity WHERE kind = 'order' GROUP BY 1 HAVING sum(amount) >= 166"
     elders = "SELECT 1 FROM {} WHERE age BETWEEN 64 AND 120 GROUP BY city_code HAVING count(*) > 1"
+    everyone = "FROM people UNION BY NAME FROM people_extra"
     sql_of_output = {
         (2, "elders.csv"): elders.format("people"),
         (3, "elders.v2.json"): elders.format("people_extra"),
         (4, "cities_copy.json"): "FROM cities",
         (9, "spenders.parquet"): f"FROM people SEMI JOIN ({spenders}) USING (person_id)",
         (9, "others.orc"): f"FROM people ANTI JOIN ({spenders}) USING (person_id)",
-        (11, "pairs.parquet"): "SELECT DISTINCT person_id, city_code FROM (FROM people UNION BY NAME FROM people_extra)",
+        (11, "pairs.parquet"): f"SELECT DISTINCT person_id, city_code FROM ({everyone})",
         (12, "leaders.csv"): """FROM people LEFT JOIN cities USING (city_code)
                                 QUALIFY rank() OVER (PARTITION BY region_name ORDER BY balance DESC NULLS LAST) <= 2""",
         (14, "tags.json"): "SELECT DISTINCT unnest(tags) FROM profiles",

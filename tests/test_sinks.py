@@ -12,10 +12,9 @@ from jobloom import Flow, Job, Sink, Source, run_job, template_of
 from jobloom.errors import InvalidDocument, InvalidPath, JobFailed, PublishFailed, UnknownDataset
 from jobloom.jobs.exports import archive_inactive_people
 from jobloom.jobs.tables import read_back
-from jobloom.session import settings_applied
 from jobloom.sources.writers import write_sink, write_sinks
 from jobloom.storage import StagingFolder, StoragePath
-from tests.support import assert_same_rows, small_table
+from tests.support import assert_same_rows, settings_applied, small_table
 
 SCHEMA = "id bigint, name string"
 FORMATS = {"csv": {"header": "true"}, "json": {}, "parquet": {}, "orc": {}, "xml": {"rowTag": "row"}}

@@ -11,8 +11,8 @@ from jobloom.operators.percentiles import order_statistics
 from jobloom.operators.sessions import sessionize
 from jobloom.operators.slices import SLICE, Cuts
 from jobloom.operators.windows import OrderedGroups, Through, running_max, running_sum, tile, trailing_sums
-from jobloom.session import MIN_TASK_ROWS, settings_applied
-from tests.support import assert_same_rows, plan_of, small_table
+from jobloom.session import MIN_TASK_ROWS
+from tests.support import assert_same_rows, plan_of, settings_applied, small_table
 
 FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
