@@ -1,7 +1,7 @@
 """Jobs that match tables.
 
-One person may hold much of the activity log. Where the log is the kept side of a join, adaptive execution splits
-that key at no extra cost; the other joins are marked as ``skewed``. No side is broadcast unless Spark finds it small.
+One person may hold much of any table, so the joins are marked as ``skewed`` and their inputs narrowed first. No
+table is broadcast unless Spark finds it small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ _ACTIVITY_TIMES = ACTIVITY.select("activity_id", "person_id", "occurred_at")
 
 def activity_with_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity row with the name and age from each register row of its person."""
-    matched = ACTIVITY.join(PEOPLE, "person_id", "inner")
-    return run_flow(spark, data_dir, matched.select("person_id", "activity_id", "kind", "amount", "last_name", "age"))
+    log = ACTIVITY.select("person_id", "activity_id", "kind", "amount")
+    details = PEOPLE.select("person_id", "last_name", "age")
+    return run_flow(spark, data_dir, log.join(details, "person_id", "inner", skewed=True))
 
 
 ACTIVITY_WITH_PEOPLE_SQL = """
@@ -27,7 +28,7 @@ SELECT person_id, activity_id, kind, amount, last_name, age FROM activity JOIN p
 def activity_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity row, with its person's postal code where there is a profile."""
     addresses = PROFILES.derive("person_id", postal_code="address.postal_code", found="true")
-    enriched = ACTIVITY.join(addresses, "person_id", "left").derive(
+    enriched = _ACTIVITY_TIMES.join(addresses, "person_id", "left", skewed=True).derive(
         "person_id", "activity_id", "occurred_at", "postal_code", has_profile="found IS NOT NULL"
     )
     return run_flow(spark, data_dir, enriched)
@@ -70,8 +71,8 @@ FROM people p FULL JOIN people_extra e ON p.person_id = e.person_id
 
 def people_who_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register rows of people with at least one order, not multiplied by their orders."""
-    buyers = PEOPLE.join(ORDER_ACTIVITY, "person_id", "semi")
-    return run_flow(spark, data_dir, buyers.select("person_id", "last_name", "age"))
+    details = PEOPLE.select("person_id", "last_name", "age")
+    return run_flow(spark, data_dir, details.join(ORDER_ACTIVITY, "person_id", "semi", skewed=True))
 
 
 PEOPLE_WHO_ORDERED_SQL = """
@@ -81,8 +82,8 @@ SELECT person_id, last_name, age FROM people WHERE person_id IN (SELECT person_i
 
 def unowned_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity rows of no registered person, those without a person included."""
-    unowned = ACTIVITY.join(PEOPLE, "person_id", "anti")
-    return run_flow(spark, data_dir, unowned.select("person_id", "activity_id", "kind", "received_at"))
+    log = ACTIVITY.select("person_id", "activity_id", "kind", "received_at")
+    return run_flow(spark, data_dir, log.join(PEOPLE, "person_id", "anti", skewed=True))
 
 
 UNOWNED_ACTIVITY_SQL = """
@@ -145,7 +146,7 @@ SELECT person_id, age, band FROM people JOIN age_bands ON age BETWEEN coalesce(m
 def memberships_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity row with every membership of its person that had begun and not yet ended at the time."""
     times = run_flow(spark, data_dir, _ACTIVITY_TIMES)
-    periods = run_flow(spark, data_dir, MEMBERSHIPS.filter("valid_from IS NOT NULL"))
+    periods = run_flow(spark, data_dir, MEMBERSHIPS.filter("valid_from IS NOT NULL")).drop("monthly_fee")
     matched = range_join(times, periods, keys=["person_id"], at="occurred_at", low="valid_from", high="valid_to")
     return matched.select("activity_id", "person_id", "occurred_at", "membership_id", "tier")
 

@@ -6,7 +6,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import one_row_per_key
+from jobloom.operators.keys import one_row_per_key
 from jobloom.workspace import materialize
 
 

@@ -1,13 +1,10 @@
-"""Joins on one shared column, in forms that keep a hot key from landing on one task."""
+"""Joins on one shared column."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql import DataFrame
 
 from jobloom.errors import InvalidDocument
-from jobloom.functions.sql_text import identifier
-from jobloom.session import max_pieces, min_task_rows
-from jobloom.workspace import pin
+from jobloom.operators.keys import one_row_per_key
+from jobloom.operators.spread import spread_join
 
 # Every accepted spelling, in lower case and without underscores. With a key, a cross join is an inner join.
 _KINDS = {
@@ -32,96 +29,17 @@ def keyed_join(left: DataFrame, right: DataFrame, on: str, how: str, *, skewed:
 
     The result has the key, the other left columns and, except for semi and anti joins, the other right columns.
 
-    Spark's adaptive execution splits a hot key by itself on either side of an inner join and on the kept side of
-    a left, right, semi or anti join. It cannot do so on the optional side of an outer join, and it does not notice
-    keys that are small in both inputs but multiply. For those cases ``skewed`` counts the keys first and spreads
-    the heavy ones. Narrow the inputs before such a join, because all their columns are read.
+    Adaptive execution splits a hot key by itself on either side of an inner join and on the kept side of the
+    others. It cannot do so on the optional side of an outer join, and as it goes by compressed bytes it overlooks
+    copies of one row and keys that multiply. ``skewed`` covers all these, for one more scan of the keys.
     """
     kind = _KINDS.get(how.lower().replace("_", ""))
     if kind is None:
         raise InvalidDocument(f"unknown kind of join {how!r}; use one of {sorted(set(_KINDS.values()))}")
-    joined = left.join(right, on, kind)
-    if right.isStreaming:
-        return joined
+    # The plain join comes first, so that a bad key is reported in Spark's own words.
+    plain = left.join(right, on, kind)
+    if left.isStreaming or right.isStreaming:
+        return plain
     if kind in ("semi", "anti"):
-        return left.join(one_row_per_key(right, on), on, kind)
-    return _spread_join(left, right, on, kind) if skewed and not left.isStreaming else joined
-
-
-def one_row_per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Each value of ``key`` once, with ``aggregates``, as the other side of a join with skewed rows.
-
-    Adaptive execution splits a hot key only when both sides of the join come straight from a shuffle. Grouping by
-    a struct of the key makes Spark shuffle the already reduced rows once more instead of joining them in place.
-    """
-    groups = rows.groupBy(F.struct(F.col(identifier(key)).alias(key)).alias("_key"))
-    measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return groups.agg(F.count("*"), *measures).select("_key.*", *aggregates)
-
-
-def row_hash(rows: DataFrame) -> Column:
-    """A hash of a row's plain columns, by which rows that are alike in their key can be divided."""
-    plain = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
-    names = [field.name for field in plain if not isinstance(field.dataType, VariantType)]
-    lower = [name.lower() for name in rows.columns]
-    return F.xxhash64(F.lit(0), *(identifier(name) for name in names if lower.count(name.lower()) == 1))
-
-
-def _spread_join(left: DataFrame, right: DataFrame, on: str, kind: str) -> DataFrame:
-    """Lay the pairs of each heavy key out on a grid, and join on the key and the cell.
-
-    A left row belongs to one row of its key's grid and a right row to one column; each is copied to the cells
-    along its line, so every pair meets in exactly one cell.
-    """
-    key = F.col(identifier(on))
-    grids, n_heavy = _plan_grids(left, right, key)
-    if n_heavy == 0:
-        return left.join(right, on, kind)
-
-    height, width = F.col("_height"), F.col("_width")
-    row, column = F.pmod(_salt(left), height), F.pmod(_salt(right), width)
-    left = _copied_to(left, key, grids, F.sequence(row * width, (row + 1) * width - 1), "_left_has_partner")
-    right = _copied_to(right, key, grids, F.sequence(column, height * width - 1, width), "_right_has_partner")
-    if not grids.where((height > 1) & (width > 1)).isEmpty():
-        # A broadcast would leave keys that multiply in the few tasks that read them.
-        right = right.hint("merge")
-
-    # A copy that finds its cell empty is no unmatched row if the key's partners are in other cells.
-    stray_left = F.col("_left_has_partner") & F.col("_right_has_partner").isNull()
-    stray_right = F.col("_right_has_partner") & F.col("_left_has_partner").isNull()
-    joined = left.join(right, [on, "_cell"], kind).where(~(stray_left | stray_right))
-    return joined.drop("_cell", "_left_has_partner", "_right_has_partner")
-
-
-def _plan_grids(left: DataFrame, right: DataFrame, key: Column) -> tuple[DataFrame, int]:
-    """The heaviest keys, each with a grid whose area follows its work and whose shape follows its two sides."""
-    spark = left.sparkSession
-    sides = left.select(key.alias("_heavy"), F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    pairs = F.when(F.col("_heavy").isNotNull(), n_left.cast("double") * n_right).otherwise(0)
-    work = n_left + n_right + pairs
-    cells = F.least(F.ceil(work / min_task_rows(spark)), F.lit(max_pieces(spark)))
-    height = F.least(cells, F.greatest(F.lit(1), F.ceil(F.sqrt(cells * n_left / F.greatest(n_right, F.lit(1))))))
-    grids = sides.groupBy("_heavy").agg(
-        work.alias("work"),
-        height.alias("_height"),
-        F.ceil(cells / height).alias("_width"),
-        (pairs > 0).alias("_matches"),
-    )
-    heavy = grids.where(F.col("work") > min_task_rows(spark)).orderBy(F.desc("work"))
-    pinned, n_heavy = pin(heavy, max_pieces(spark))
-    return pinned.drop("work"), n_heavy
-
-
-def _copied_to(rows: DataFrame, key: Column, grids: DataFrame, line: Column, marker: str) -> DataFrame:
-    """Rows of a heavy key that matches nothing, such as null, need no copies and are only scattered."""
-    scattered = F.array(F.coalesce(F.pmod(_salt(rows), F.col("_height") * F.col("_width")), F.lit(0)))
-    placed = rows.join(grids, key.eqNullSafe(F.col("_heavy")), "left").withColumns(
-        {"_cell": F.when(F.col("_matches"), line).otherwise(scattered), marker: F.coalesce("_matches", F.lit(False))}
-    )
-    return placed.withColumn("_cell", F.explode("_cell")).drop(*grids.columns)
-
-
-def _salt(rows: DataFrame) -> Column:
-    """A number that is the same when a lost task is repeated, yet differs between copies in different tasks."""
-    return F.xxhash64(F.spark_partition_id(), row_hash(rows))
+        right = one_row_per_key(right, on)
+    return spread_join(left, right, [on], kind) if skewed else left.join(right, on, kind)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from jobloom.functions.times import epoch_seconds
-from jobloom.operators.joins import row_hash
+from jobloom.operators.keys import all_present, row_hash
+from jobloom.operators.spread import spread_join
 from jobloom.operators.windows import OrderedGroups, running_max
 from jobloom.workspace import pin
 
@@ -33,27 +34,27 @@ def range_join(
 
     A null bound is open, while a null key or ``at`` matches nothing. The result has the columns of both inputs.
 
-    This is an equality join on cells of a grid. A range is placed on the scale at which it covers at most nine
-    cells, so neither very long nor very short ranges cause waste, and a point visits one cell on each scale that
-    its key uses. Keys with few ranges have a single cell, so their rows are not copied at all.
+    This is an equality join on buckets. A range is placed on the scale at which it covers at most nine buckets,
+    so neither very long nor very short ranges cause waste, and a point visits one bucket on each scale that its
+    key uses. Keys with few ranges have a single bucket, so their rows are not copied. Hot buckets are spread.
     """
     lower, upper, value = F.col(low), F.col(high), F.col(at)
 
     def below_upper(column: Column) -> Column:
         return upper.isNull() | (column <= upper if include_high else column < upper)
 
-    points = points.where(_all_present([*keys, at]))
-    ranges = ranges.where(_all_present(keys) & (lower.isNull() | below_upper(lower)))
+    points = points.where(all_present([*keys, at]))
+    ranges = ranges.where(all_present(keys) & (lower.isNull() | below_upper(lower)))
     start, end = _coordinate(ranges, low), _coordinate(ranges, high)
     bits = F.log2(F.greatest(end.cast("double") - start, F.lit(1)))
     scale = (F.floor(bits / _BITS_PER_SCALE) * _BITS_PER_SCALE).cast("int")
     ranges = ranges.withColumn("_scale", F.when(lower.isNull() | upper.isNull(), _UNDIVIDED).otherwise(scale))
     points, ranges = _with_scales(points, ranges, keys)
 
-    visits = points.withColumn("_scale", F.explode("_scales")).withColumn("_cell", _cell(_coordinate(points, at)))
-    covers = ranges.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
-    pairs = visits.drop("_scales").join(covers, [*keys, "_scale", "_cell"])
-    return pairs.where((lower.isNull() | (lower <= value)) & below_upper(value)).drop("_scale", "_cell")
+    visits = points.withColumn("_scale", F.explode("_scales")).withColumn("_bucket", _bucket(_coordinate(points, at)))
+    covers = ranges.withColumn("_bucket", F.explode(F.sequence(_bucket(start), _bucket(end))))
+    pairs = spread_join(visits.drop("_scales"), covers, [*keys, "_scale", "_bucket"])
+    return pairs.where((lower.isNull() | (lower <= value)) & below_upper(value)).drop("_scale", "_bucket")
 
 
 def asof_join(
@@ -79,7 +80,7 @@ def asof_join(
         def marks(source: DataFrame, time: str, is_row: bool, content: Column) -> DataFrame:
             # The hash only lets a crowd of rows with the same time be divided.
             place = {"_time": F.col(time), "_is_row": F.lit(is_row), "_spread": row_hash(source)}
-            present = source.where(_all_present([*keys, time])).withColumns(place)
+            present = source.where(all_present([*keys, time])).withColumns(place)
             return present.select(*keys, *place, content.alias("_row" if is_row else "_event"))
 
         both = marks(frame, at, True, F.struct(*own)), marks(events, since, False, F.struct(*details))
@@ -92,7 +93,7 @@ def asof_join(
 
 
 def _with_scales(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each point the list of scales to visit, and move the ranges of uncrowded keys to a single cell."""
+    """Give each point the list of scales to visit, and move the ranges of uncrowded keys to a single bucket."""
     in_use = ranges.groupBy(*keys).agg(F.collect_set("_scale").alias("_scales"), F.count("*").alias("_n_ranges"))
     if not keys:
         return points.withColumn("_scales", F.lit(sorted(in_use.first()["_scales"])).cast("array<int>")), ranges
@@ -119,13 +120,6 @@ def _coordinate(rows: DataFrame, column: str) -> Column:
     return F.floor(F.greatest(F.least(F.col(column).cast("double"), F.lit(limit)), F.lit(-limit)))
 
 
-def _cell(coordinate: Column) -> Column:
+def _bucket(coordinate: Column) -> Column:
     scale = F.col("_scale")
     return F.when(scale == _UNDIVIDED, 0).otherwise(F.call_function("shiftright", coordinate, scale))
-
-
-def _all_present(columns: Sequence[str]) -> Column:
-    present = F.lit(True)
-    for column in columns:
-        present &= F.col(column).isNotNull()
-    return present

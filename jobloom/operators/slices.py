@@ -5,14 +5,13 @@ share, and :mod:`jobloom.operators.windows` carries what a slice must know about
 sample and only balance the work: results are exact wherever they fall.
 """
 
-import functools
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.keys import look_up
 from jobloom.session import max_pieces, min_task_rows
 from jobloom.workspace import pin
 
@@ -71,13 +70,6 @@ class Cuts:
         return look_up(rows, self._table, self.keys, "semi") if self.keys else rows
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table that has at most one row per slice, by broadcast. A null key is a key like any other."""
-    renamed = {key: f"_wanted_{index}" for index, key in enumerate(keys)}
-    same = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return rows.join(F.broadcast(table.withColumnsRenamed(renamed)), same, how).drop(*renamed.values())
-
-
 def _position(order: Sequence[str], side: int) -> Column:
     value, *tie_breakers = order
     return F.struct(value, F.lit(side).alias("_side"), *tie_breakers)

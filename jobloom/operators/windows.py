@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobloom.operators.slices import SLICE, Cuts, look_up
+from jobloom.operators.keys import look_up
+from jobloom.operators.slices import SLICE, Cuts
 
 _FIRST, _LAST, _CURRENT = Window.unboundedPreceding, Window.unboundedFollowing, Window.currentRow
 

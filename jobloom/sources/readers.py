@@ -13,6 +13,9 @@ from jobloom.sources.line_records import json_records, xml_records
 JSON_LINES = "json_lines"
 XML_LINES = "xml_lines"
 
+# By default a stream silently skips a file that was last changed a week before the newest one it has seen.
+_NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """Read any format that the session knows, or one of the two strict line formats.
@@ -28,7 +31,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
 def stream_source(spark: SparkSession, source: Source) -> DataFrame:
     """Read the files of a folder as they arrive. The source must declare its schema."""
     _require(source.schema, source, "a schema")
-    return _load(spark.readStream, source)
+    return _load(spark.readStream, replace(source, options=_NO_FILE_IS_TOO_OLD | source.options))
 
 
 def _load(reader, source: Source) -> DataFrame:

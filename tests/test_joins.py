@@ -19,7 +19,7 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
 def test_a_spread_join_equals_the_plain_one(spark, as_if_large, how):
     hot = {1: (40, 30), 2: (50, 1), 3: (1, 50), 4: (50, 0), 5: (0, 50), None: (30, 30)}
     sizes = hot | {6: (1, 1), 7: (1, 0), 8: (3, 3)}
@@ -44,6 +44,17 @@ def test_a_spread_join_gives_no_task_a_hot_key(spark, left_key, n_right):
         assert largest_task_share(keyed_join(left, right, "key", "full", skewed=True)) < 0.15
 
 
+@pytest.mark.parametrize("how", ["inner", "full", "anti"])
+def test_copies_of_one_row_are_spread_although_the_sample_misses_their_partner(spark, how):
+    left = spark.range(0, 300_000, 1, 32).selectExpr("if(id % 3 = 0, -1, if(id % 3 = 1, -2, id)) AS key")
+    right = spark.range(-1, 300_000).toDF("key").where("key % 2 <> 0")
+    whole_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings_applied(spark, whole_shuffles | {"spark.sql.shuffle.partitions": "32"}):
+        spread, plain = keyed_join(left, right, "key", how, skewed=True), left.join(right, "key", how)
+        assert largest_task_share(spread) < largest_task_share(plain) / 2
+        assert spread.exceptAll(plain).isEmpty() and spread.count() == plain.count()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_adaptive_execution_can_split_a_hot_left_key(spark, as_if_large, how):
     left = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
