@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
@@ -18,7 +18,7 @@ from jobloom.functions.sql_text import identifier, literal, matches
 from jobloom.plans.job import Template
 from jobloom.plans.steps import Join, Map, Reduce, Select, Step, apply_steps, check_names
 from jobloom.sources.endpoints import Sink
-from jobloom.sources.file_store import IS_UTF8, TEXT_WITHOUT_BYTE_ORDER_MARK
+from jobloom.sources.file_store import IS_UTF8, TEXT_WITHOUT_BYTE_ORDER_MARK, cut_into_batches
 from jobloom.sources.writers import Written, write_sinks
 
 FILENAME = "filename"
@@ -50,23 +50,19 @@ def read_each_file(files: DataFrame, columns: str) -> tuple[DataFrame, DataFrame
     all their cells fit the types. Empty and missing cells are null; nothing is trimmed.
     """
     schema = StructType.fromDDL(columns)
-    text = f"CASE WHEN {IS_UTF8} THEN {TEXT_WITHOUT_BYTE_ORDER_MARK} END"
-    split = files.selectExpr(FILENAME, f"{csv_text.records(text)} AS records")
-    headed = split.selectExpr(
-        FILENAME,
-        "records IS NOT NULL AS is_text",
-        f"transform(coalesce({csv_text.cells('get(records, 0)')}, array()), name -> lower(name)) AS header",
-        f"transform(slice(records, 2, size(records)), record -> {csv_text.cells('record')}) AS body",
-    )
-    reason = " ".join(["CASE WHEN NOT is_text THEN 'not valid UTF-8'", *map(_refusals, schema), "END"])
-    # A file is judged within its own row, without a shuffle. The generator keeps filters from repeating the parse.
-    judged = headed.selectExpr(FILENAME, "header", "body", f"explode(array({reason})) AS reason")
+    small, batches = map(_with_cells, cut_into_batches(files, _header_and_body))
+    # A small file is judged within its own row. The generator keeps filters on the reason from repeating the parse.
+    small = small.withColumn("reason", F.expr(f"explode(array({_reason(schema)}))"))
+    # A large file fails if any batch does. Only the verdicts meet in one task; the batches stay where they are.
+    verdicts = batches.selectExpr(FILENAME, "offset", f"{_reason(schema)} AS reason")
+    verdicts = verdicts.withColumn("reason", F.min("reason").over(Window.partitionBy(FILENAME)))
+    readable = small.unionByName(batches.join(verdicts, [FILENAME, "offset"])).where("reason IS NULL")
+    failed = small.select(verdicts.columns).unionByName(verdicts).where("reason IS NOT NULL AND offset = 0")
 
-    readable = judged.where("reason IS NULL")
     # For a plain explode Spark would add a test for empty lists before the scan, and parse each file again for it.
     rows = readable.select(FILENAME, "header", F.explode_outer("body").alias("cells")).where("cells IS NOT NULL")
     values = (f"try_cast({_cell(f)} AS {f.dataType.simpleString()}) AS {identifier(f.name)}" for f in schema)
-    return rows.selectExpr(FILENAME, *values), judged.where("reason IS NOT NULL").select(FILENAME, "reason")
+    return rows.selectExpr(FILENAME, *values), failed.drop("offset")
 
 
 def within_files(steps: Iterable[Step]) -> list[Step]:
@@ -92,6 +88,25 @@ def _expressions(step: Step) -> list[str]:
     return list(step.aggregation.values()) if isinstance(step, Reduce) and step.enabled else []
 
 
+def _header_and_body(files: DataFrame) -> DataFrame:
+    """The header's names in lower case, and the other records; ``body`` is null if the file is not text."""
+    text = f"CASE WHEN {IS_UTF8} THEN {TEXT_WITHOUT_BYTE_ORDER_MARK} END"
+    return files.selectExpr(FILENAME, f"{csv_text.records(text)} AS records").selectExpr(
+        FILENAME,
+        f"transform(coalesce({csv_text.cells('get(records, 0)')}, array()), name -> lower(name)) AS header",
+        "slice(records, 2, size(records)) AS body",
+    )
+
+
+def _with_cells(batches: DataFrame) -> DataFrame:
+    return batches.withColumn("body", F.expr(f"transform(body, record -> {csv_text.cells('record')})"))
+
+
+def _reason(schema: StructType) -> str:
+    """Why a ``header`` and the cells of a ``body`` cannot be used; null if they can."""
+    return " ".join(["CASE WHEN body IS NULL THEN 'not valid UTF-8'", *map(_refusals, schema), "END"])
+
+
 def _cell(field: StructField) -> str:
     return f"nullif(get(cells, int(array_position(header, {literal(field.name.lower())})) - 1), '')"
 

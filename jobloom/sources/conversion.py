@@ -12,7 +12,7 @@ from jobloom.functions import csv_text
 from jobloom.functions.sql_text import let
 from jobloom.sources.csv_records import read_records
 from jobloom.sources.endpoints import Sink
-from jobloom.sources.file_store import IS_UTF8, TEXT
+from jobloom.sources.file_store import IS_UTF8, TEXT, cut_into_batches
 from jobloom.sources.writers import Written, write_sink, write_sinks
 from jobloom.storage import StoragePath
 
@@ -66,19 +66,21 @@ def read_converted_values(spark: SparkSession, json_path: str) -> DataFrame:
 
 def _numbered_records(files: DataFrame) -> DataFrame:
     """``filename``, ``record_no`` and ``text`` of each data record, with the header columns of its file."""
+    batches = _with_header_columns(DataFrame.unionByName(*cut_into_batches(files, _header_and_body)))
+    # For a plain explode Spark would add a test for empty lists before the scan, and parse each file again for it.
+    records = batches.select("*", F.posexplode_outer("body").alias("index", "text")).where("text IS NOT NULL")
+    return records.withColumn("record_no", F.col("offset") + F.col("index") + 1)
+
+
+def _header_and_body(files: DataFrame) -> DataFrame:
     # An empty first line is a header without names, which makes every later cell a surplus one.
-    has_names = rf"{TEXT} NOT RLIKE '\\A[\\r\\n]'"
-    split = files.selectExpr(
-        "filename", f"{csv_text.records(TEXT, csv_text.LENIENT_LINE_END)} AS records", f"{has_names} AS has_names"
-    )
-    headed = split.selectExpr(
+    has_names = "substr(content, 1, 1) NOT IN (X'0A', X'0D') AS has_names"
+    split = files.selectExpr("filename", f"{csv_text.records(TEXT, csv_text.LENIENT_LINE_END)} AS records", has_names)
+    return split.selectExpr(
         "filename",
         f"if(has_names, {csv_text.cells('get(records, 0)')}, array()) AS header",
         "slice(records, if(has_names, 2, 1), size(records)) AS body",
     )
-    # For a plain explode Spark would add a test for empty lists before the scan, and parse each file again for it.
-    records = _with_header_columns(headed).select("*", F.posexplode_outer("body").alias("index", "text"))
-    return records.where("text IS NOT NULL").withColumn("record_no", F.col("index") + 1)
 
 
 def _with_header_columns(rows: DataFrame) -> DataFrame:

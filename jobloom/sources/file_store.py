@@ -1,10 +1,13 @@
 """Stored files as rows of ``filename`` and ``content``, whether they lie in a folder or in a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.sql_text import literal
 from jobloom.functions.text import file_extension, file_name, file_stem
+from jobloom.session import min_task_rows
 from jobloom.storage import StoragePath
 
 # SQL over a file's content.
@@ -12,6 +15,8 @@ TEXT = "CAST(content AS STRING)"
 IS_UTF8 = f"is_valid_utf8({TEXT})"
 TEXT_WITHOUT_BYTE_ORDER_MARK = "CAST(if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content) AS STRING)"
 
+_BYTES_PER_RECORD = 100
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty file below ``folder``, named by its path from there. Content is read only if it is used."""
@@ -24,6 +29,21 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cut_into_batches(files: DataFrame, to_records: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The small files with one row each, and the large ones in batches of records that are spread over all tasks.
+
+    ``to_records`` gives each file a list of records, ``body``. Both results also have ``offset``, the number of the
+    file's records before the row's own. Small files, which are the rule, are not shuffled.
+    """
+    size = min_task_rows(files.sparkSession)
+    is_large = F.length("content") > size * _BYTES_PER_RECORD
+    offsets = f"sequence(0, greatest(array_size(body) - 1, 0), {size})"
+    batches = f"transform({offsets}, offset -> named_struct('offset', offset, 'body', slice(body, offset + 1, {size})))"
+    large = to_records(files.where(is_large)).withColumn("batch", F.expr(f"explode_outer({batches})"))
+    large = large.withColumns({"body": F.col("batch.body"), "offset": F.col("batch.offset")}).drop("batch")
+    return to_records(files.where(~is_large)).withColumn("offset", F.lit(0)), large.repartition("filename", "offset")
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Name, stem, format, size and SHA-256 of each non-empty file. The bytes are never decoded."""
     name = file_name("filename")

@@ -37,9 +37,10 @@ class DistinctStore:
         spark, arrived = batch.sparkSession, self._placed(batch, batch_id)
         table, fresh = StoragePath(spark, self.folder), arrived.distinct()
         if table.exists():
-            periods = [period for (period,) in arrived.select(PERIOD).distinct().collect()]
-            known = read_table(spark, table, arrived.schema, periods).where(F.col(_BATCH) < batch_id)
-            fresh = fresh.join(known, self.key, "anti")
+            periods, lowest, highest = arrived.agg(F.collect_set(PERIOD), F.min(self.key), F.max(self.key)).first()
+            earlier = read_table(spark, table, arrived.schema, periods).where(F.col(_BATCH) < batch_id)
+            # Where keys rise with time, their range lets the scan skip most earlier files.
+            fresh = fresh.join(earlier.where(F.col(self.key).between(lowest, highest)), self.key, "anti")
         writer = fresh.write.partitionBy(PERIOD, _BATCH).option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(table), mode="overwrite")
 

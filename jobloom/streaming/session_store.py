@@ -42,14 +42,12 @@ class SessionStore:
         spark, schema = batch.sparkSession, self._schema(batch)
         root = StoragePath(spark, self.folder)
         sessions, pending = root / "sessions", root / "pending"
-        outcome = pending / f"batch={batch_id}"
-
-        if not (outcome.exists() and (pending / "_SUCCESS").exists()):
+        merged_mark = pending / f"_merged-batch-{batch_id}"
+        if not merged_mark.exists():
             merged = self._merged(batch, read_table(spark, sessions, schema) if sessions.exists() else None)
-            writer = merged.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-            writer.option("partitionOverwriteMode", "static").parquet(str(pending), mode="overwrite")
-        if outcome.exists():
-            self._publish(read_table(spark, outcome, schema), sessions)
+            merged.write.parquet(str(pending), mode="overwrite")
+            merged_mark.write_text("")
+        self._publish(read_table(spark, pending, schema), sessions)
 
     def _merged(self, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         """The new content of every period that the batch can change.

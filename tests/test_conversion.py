@@ -68,9 +68,10 @@ def test_an_absent_file_is_refused(spark, tmp_path):
         convert_csv_file(spark, str(tmp_path / "absent.csv"), str(tmp_path / "out"))
 
 
-def test_thousands_of_small_jumbled_files(spark, tmp_path):
+def test_thousands_of_small_jumbled_files_and_some_that_are_cut_into_batches(spark, as_if_large, tmp_path):
     chance = random.Random(4)
     texts = {str(number): jumble(chance, number % 25, "\r", "\\") for number in range(3000)}
+    texts |= {f"large {number}": jumble(chance, 600) for number in range(40)}
     expected, rejected = {}, set()
     for name, text in texts.items():
         try:

@@ -5,7 +5,8 @@ import pytest
 from jobloom import Flow, template_of
 from jobloom.errors import InvalidDocument
 from jobloom.plans.per_file import run_on_each_file
-from tests.support import assert_same_rows, small_table
+from jobloom.session import MIN_TASK_ROWS
+from tests.support import assert_same_rows, settings_applied, small_table
 
 DATA = Flow("data")
 FILES = [
@@ -13,6 +14,9 @@ FILES = [
     ("b", b"AGE,note,City\n4,,X\n"),
     ("c", b"city,age\nX,1.5\n"),
     ("d", b"city\n"),
+    ("large", b"city,age\n" + b'"Z\nZ",1\n' * 101),
+    ("large, bad at the end", b"city,age\n" + b"X,1\n" * 200 + b"X,ten"),
+    ("large, no text", b"city,age\n" + b"X,1\n" * 200 + b"\xff"),
 ]
 
 
@@ -27,10 +31,18 @@ def run(spark, tmp_path):
     return run_flow
 
 
-def test_groups_stay_within_their_file(run):
-    totals, failures = run(DATA.select("age", "city").reduce("city", total="sum(age)"))
-    assert_same_rows(totals, [("a", "X", 3), ("a", "Y", None), ("b", "X", 4)])
-    assert_same_rows(failures, [("c", "a value of age is no int"), ("d", "the header does not have age exactly once")])
+@pytest.mark.parametrize("batch_rows", ["4", "10000"])
+def test_groups_and_failures_stay_within_their_file(spark, run, batch_rows):
+    with settings_applied(spark, {MIN_TASK_ROWS: batch_rows}):
+        totals, failures = run(DATA.select("age", "city").reduce("city", total="sum(age)"))
+    assert_same_rows(totals, [("a", "X", 3), ("a", "Y", None), ("b", "X", 4), ("large", "Z\nZ", 101)])
+    reasons = {
+        "c": "a value of age is no int",
+        "d": "the header does not have age exactly once",
+        "large, bad at the end": "a value of age is no int",
+        "large, no text": "not valid UTF-8",
+    }
+    assert_same_rows(failures, reasons.items())
 
 
 @pytest.mark.parametrize(

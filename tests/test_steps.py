@@ -67,6 +67,10 @@ def test_a_disabled_step_is_not_looked_at(frames, kind, fields):
         (B.map(m="map('key', k)").select("m.key"), ["key"], [(2,), (3,), (None,)]),
         (B.map(**{"a.b": "k"}).select("`a.b`"), ["a.b"], [(2,), (3,), (None,)]),
         (A.derive(r="rank() OVER (ORDER BY x DESC)"), ["r"], [(1,), (1,), (3,), (4,)]),
+        (B.derive(p="lag(w) OVER (ORDER BY k)"), ["p"], [(None,), ("N",), ("B",)]),
+        (A.derive(s="sum(x) OVER (ORDER BY k ROWS 1 PRECEDING)"), ["s"], [(None,), (10,), (30,), (40,)]),
+        (A.derive(s="sum(x) OVER (ORDER BY k RANGE 1 PRECEDING)"), ["s"], [(None,), (10,), (50,), (50,)]),
+        (A.reduce("v", r="rank() OVER (ORDER BY sum(x) DESC)"), ["v", "r"], [("b", 1), ("a", 2), ("n", 3)]),
         (A.reduce("k", z="count(*)", y="max(v)"), ["k", "z", "y"], [(1, 1, "a"), (2, 2, "b"), (None, 1, "n")]),
         (A.filter("false").reduce(n="count(*)", total="sum(x)"), ["n", "total"], [(0, None)]),
         (A.reduce(m="median(x)", s="sort_array(collect_set(v))"), ["m", "s"], [(20.0, ["a", "b", "n"])]),
