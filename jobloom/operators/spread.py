@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from jobloom.functions.sql_text import identifier
 from jobloom.operators.keys import all_present, look_up, row_hash
 from jobloom.session import max_pieces, min_task_rows
-from jobloom.workspace import pin
+from jobloom.workspace import fits_broadcast, pin
 
 _FEWEST_SAMPLES = 8
+# Cells are hashed to tasks, so they are kept small enough for a few to meet in one.
+_CELLS_PER_TASK = 4
 
 # The cells along a row's line; cells are numbered row by row.
 _GRID_ROW = "sequence(pmod(_salt, _height) * _width, (pmod(_salt, _height) + 1) * _width - 1)"
@@ -28,20 +30,23 @@ _GRID_COLUMN = "sequence(pmod(_salt, _width), _height * _width - 1, _width)"
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The same as ``left.join(right, keys, how)`` for inner, left, right, full, semi and anti joins.
 
-    The keys of both inputs are scanned now. Filter and narrow the inputs first, because Spark cannot move later
-    filters and column choices past the salt.
+    Unless one side is a small lookup, the keys of both are scanned now. Filter and narrow the inputs first, because
+    Spark cannot move later filters and column choices past the salt.
     """
     only_left = how in ("semi", "anti")
+    if how not in ("right", "full") and fits_broadcast(right) and (only_left or not _multiplies(right, keys)):
+        return left.join(F.broadcast(right), list(keys), how)
+    if how in ("inner", "right") and fits_broadcast(left) and not _multiplies(left, keys):
+        return F.broadcast(left).join(right, list(keys), how)
+
     grids, n_heavy = _plan_grids(left, right.limit(0) if only_left else right, keys)
     if n_heavy == 0:
         return left.join(right, list(keys), how)
 
     left = _copied_along(left, keys, grids, _GRID_ROW, "_left_is_copy")
     right = _copied_along(right, keys, grids, _GRID_COLUMN, "_right_is_copy")
-    if grids.where("_height > 1 AND _width > 1").select("_height").collect():
-        # A broadcast would leave keys that multiply in the few tasks that read them.
-        right = right.hint("merge")
-    joined = left.join(right, [*keys, "_cell"], how)
+    # Spark's size estimates do not count the copies, and a broadcast would leave the cells where they were read.
+    joined = left.join(right.hint("merge"), [*keys, "_cell"], how)
     if not only_left:
         # Rows are copied only if the other side has their key. So a copy that finds its cell empty is not unmatched.
         stray = "(_left_is_copy AND _right_is_copy IS NULL) OR (_right_is_copy AND _left_is_copy IS NULL)"
@@ -49,6 +54,12 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_cell", "_left_is_copy", "_right_is_copy")
 
 
+def _multiplies(lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key has so many rows in a small table that even a broadcast join could overload a task."""
+    sizes = lookup.where(all_present(keys)).groupBy([identifier(key) for key in keys]).agg(F.count("*").alias("_size"))
+    return not sizes.where(F.col("_size") ** 2 > min_task_rows(lookup.sparkSession)).isEmpty()
+
+
 def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """The heaviest keys, each with a grid whose area follows its work and whose shape follows its two sides."""
     task_rows, most = min_task_rows(left.sparkSession), max_pieces(left.sparkSession)
@@ -64,11 +75,11 @@ def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple
     grids = counts.where(f"_samples >= {_FEWEST_SAMPLES}").selectExpr(
         *names,
         "_n_left + _n_right + _n_left * _n_right AS _work",
-        f"least(ceil(_work / {task_rows}), {most}) AS _cells",
-        "least(_cells, greatest(1, ceil(sqrt(_cells * _n_left / greatest(_n_right, 1))))) AS _height",
+        f"least(ceil({_CELLS_PER_TASK} * _work / {task_rows}), {most}) AS _cells",
+        "if(_n_right = 0, _cells, least(_cells, greatest(1, ceil(sqrt(_cells * _n_left / _n_right))))) AS _height",
         "ceil(_cells / _height) AS _width",
     )
-    return pin(grids.where("_cells > 1").orderBy(F.desc("_work")).drop("_work", "_cells"), most)
+    return pin(grids.where(f"_work > {task_rows}").orderBy(F.desc("_work")).drop("_work", "_cells"), most)
 
 
 def _copied_along(rows: DataFrame, keys: Sequence[str], grids: DataFrame, line: str, is_copy: str) -> DataFrame:

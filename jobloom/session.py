@@ -8,8 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MIN_TASK_ROWS = "spark.jobloom.minTaskRows"
-_DEFAULT_MIN_TASK_ROWS = 10_000
-_PIECES_PER_PARTITION = 4
+_DEFAULT_MIN_TASK_ROWS = 25_000
+_PIECES_PER_PARTITION = 16
 _MAX_PIECES = 50_000
 
 RECOMMENDED_SETTINGS = {
@@ -40,7 +40,7 @@ def min_task_rows(spark: SparkSession) -> int:
 
 
 def max_pieces(spark: SparkSession) -> int:
-    """How many pieces hot groups are split into at most: a few for each shuffle partition."""
+    """How many pieces hot groups are split into at most: enough for hashing to fill all partitions evenly."""
     return min(_PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
 
 

@@ -44,6 +44,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(StoragePath(spark, path).as_pattern())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark expects of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def pin(rows: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
     """Evaluate the first ``max_rows`` rows now. Returns them, marked for broadcast, and their number.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.operators import range_joins
 from jobloom.operators.joins import keyed_join
 from jobloom.operators.range_joins import asof_join, range_join
+from jobloom.session import MIN_TASK_ROWS
 from tests.support import assert_same_rows, plan_of, settings_applied, small_table
 
 # Zero in every row, in a way that Spark cannot fold into a constant.
@@ -20,7 +21,8 @@ def largest_task_share(rows) -> float:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
-def test_a_spread_join_equals_the_plain_one(spark, as_if_large, how):
+@pytest.mark.parametrize("task_rows", ["1", "4"])
+def test_a_spread_join_equals_the_plain_one(spark, as_if_large, how, task_rows):
     hot = {1: (40, 30), 2: (50, 1), 3: (1, 50), 4: (50, 0), 5: (0, 50), None: (30, 30)}
     sizes = hot | {6: (1, 1), 7: (1, 0), 8: (3, 3)}
 
@@ -30,7 +32,8 @@ def test_a_spread_join_equals_the_plain_one(spark, as_if_large, how):
         return small_table(spark, content, f"value int, `the key` {key_type}, settings{index} map<string, int>")
 
     left, right = side(0, "int"), side(1, "bigint")
-    spread, plain = keyed_join(left, right, "the key", how, skewed=True), left.join(right, "the key", how)
+    with settings_applied(spark, {MIN_TASK_ROWS: task_rows}):
+        spread, plain = keyed_join(left, right, "the key", how, skewed=True), left.join(right, "the key", how)
     assert "_cell" in plan_of(spread) and spread.dtypes == plain.dtypes
     assert_same_rows(spread, plain)
 
@@ -132,3 +135,9 @@ def test_an_asof_join_takes_the_latest_earlier_event(points_and_ranges, as_if_la
         expected += [(*point, *max(earlier))] if earlier else []
     assert result.columns == ["key", "at", "point", "low", "id", "high"]
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(("partners", "is_spread"), [(3, False), (3000, True)])
+def test_a_small_lookup_is_broadcast_unless_its_keys_multiply(spark, partners, is_spread):
+    joined = keyed_join(*(spark.range(n).selectExpr(ONE_KEY) for n in (500_000, partners)), "key", "left", skewed=True)
+    assert ("SortMergeJoin" in plan_of(joined)) == ("_cell" in plan_of(joined)) == is_spread

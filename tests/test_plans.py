@@ -7,7 +7,7 @@ import pytest
 
 from jobloom.errors import JobError
 from jobloom.jobs import aggregates, joins, nested, projections, reports, sets, uploads, windows
-from jobloom.workspace import materialize, shared_folder
+from jobloom.workspace import fits_broadcast, materialize, shared_folder
 from tests.support import plan_of, sample_tables
 
 
@@ -57,6 +57,12 @@ def test_one_shuffle_is_enough(plan, job):
     assert plan(job).count("Exchange") == 1
 
 
+def test_only_what_is_known_to_be_small_fits_a_broadcast(spark):
+    huge, of_unknown_size = spark.range(1 << 60), spark.createDataFrame([(1,)], "id bigint")
+    frames = (spark.range(1000), huge, huge.join(huge, "id"), of_unknown_size)
+    assert list(map(fits_broadcast, frames)) == [True, False, False, False]
+
+
 def test_stored_results_lie_in_the_sessions_shared_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
