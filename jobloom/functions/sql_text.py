@@ -8,7 +8,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL value. ``${`` is escaped too, as Spark would put a setting's value in its place."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

@@ -9,20 +9,20 @@ from jobloom.operators.column_types import describe_columns, infer_types
 from jobloom.plans.flow import Flow
 from jobloom.sources.deliveries import by_extension, other_files, read_tree
 from jobloom.sources.endpoints import Sink, Source
+from jobloom.sources.formats import DOUBLED_QUOTES
 from jobloom.sources.readers import JSON_LINES, XML_LINES, read_source
 from jobloom.sources.writers import write_sink
 from jobloom.workspace import materialize, new_folder
 
 CSV_HEADER = ("person_id", "first_name", "last_name", "age", "joined_on", "balance", "active", "postal_code")
 
-# Header lines recur inside the files, so they are read as records and removed afterwards.
-_CSV = {"escape": '"'}
 _CSV_CELLS = ", ".join(f"{name} string" for name in CSV_HEADER)
+# Header lines recur inside the files, so they are read as records and removed afterwards.
 _CSV_RECORDS = Flow("csv").filter("person_id IS DISTINCT FROM 'person_id'")
 
 _LEGACY_DIALECT = {
     "sep": ";",
-    "escape": '"',
+    **DOUBLED_QUOTES,
     "comment": "#",
     "nullValue": "NA",
     "emptyValue": "NA",
@@ -61,7 +61,7 @@ def csv_column_report(spark: SparkSession, root: str) -> DataFrame:
 
     Nothing is declared: the names come from the files' header, and lines that repeat it are no records.
     """
-    cells = read_source(spark, by_extension(Source("csv", "csv", root, _CSV | {"header": "true"}), "csv"))
+    cells = read_source(spark, by_extension(Source("csv", "csv", root, DOUBLED_QUOTES | {"header": "true"}), "csv"))
     records = cells.where(F.array(*map(identifier, cells.columns)) != F.lit(cells.columns))
     return describe_columns(infer_types(records)).withColumnRenamed("column_type", "inferred_type")
 
@@ -69,7 +69,7 @@ def csv_column_report(spark: SparkSession, root: str) -> DataFrame:
 def mixed_records(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """The people in all CSV and JSON files, each read as its extension says. All other files are reported."""
     sources = (
-        Source("csv", "csv", root, _CSV, _CSV_CELLS),
+        Source("csv", "csv", root, DOUBLED_QUOTES, _CSV_CELLS),
         Source("json", JSON_LINES, root, schema="person_id bigint, last_name string, age int"),
     )
     frames = {source.name: read_source(spark, by_extension(source, source.name, any_case=True)) for source in sources}
@@ -85,7 +85,7 @@ def mixed_records(spark: SparkSession, root: str, output_dir: str | None = None)
 
 def records_per_office_and_day(spark: SparkSession, root: str) -> DataFrame:
     """CSV records, and those of people over 18, per office and day as the folder names give them."""
-    source = Source("csv", "csv", root, _CSV, f"{_CSV_CELLS}, office string, day string")
+    source = Source("csv", "csv", root, DOUBLED_QUOTES, f"{_CSV_CELLS}, office string, day string")
     over_18 = f"CASE WHEN {matches('age', '[0-9]+')} THEN double(age) > 18 END"
     counts = (
         _CSV_RECORDS.map(day=casts.iso_date("day"))

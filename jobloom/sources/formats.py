@@ -14,13 +14,16 @@ class FileFormat:
     options: dict[str, str] = field(default_factory=dict)
 
 
+# Quotes inside a cell are doubled. Without the second option, the reader drops a NUL that stands beside one.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Options under which any text and time survives CSV, when both the sink and the source use them. By default Spark
 # trims cells, cuts times to milliseconds and ends a record at every line break.
 LOSSLESS_CSV = {
     "header": "true",
     "multiLine": "true",
     "lineSep": "\n",
-    "escape": '"',
+    **DOUBLED_QUOTES,
     "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

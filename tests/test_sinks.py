@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import random
 from dataclasses import replace
 from pathlib import Path
 from xml.etree import ElementTree
@@ -12,6 +13,7 @@ from jobloom import Flow, Job, Sink, Source, run_job, template_of
 from jobloom.errors import InvalidDocument, InvalidPath, JobFailed, PublishFailed, UnknownDataset
 from jobloom.jobs.exports import archive_inactive_people
 from jobloom.jobs.tables import read_back
+from jobloom.sources.formats import LOSSLESS_CSV
 from jobloom.sources.writers import write_sink, write_sinks
 from jobloom.storage import StagingFolder, StoragePath
 from tests.support import assert_same_rows, settings_applied, small_table
@@ -58,6 +60,16 @@ def test_an_output_replaces_the_earlier_one(spark, rows, tmp_path, name, single_
         assert os.listdir(tmp_path / "new") == ["out"] and Path(sink.path).is_file() == single_file
 
 
+@each_layout
+def test_any_text_survives_lossless_csv(spark, tmp_path, single_file):
+    # Jumbled on purpose for this test.
+    chance, pieces = random.Random(1), [*'"\\,\n\r\t #a\0\x1a\x85😀', "\r\n", "\N{BOM}", "\N{LINE SEPARATOR}"]
+    texts = [["".join(chance.choices(pieces, k=chance.randrange(6))) or None for _ in "ab"] for _ in range(5000)]
+    sink = Sink("out", "csv", str(tmp_path / "out"), LOSSLESS_CSV, single_file)
+    write_sink(small_table(spark, texts, "a string, b string"), sink)
+    assert_same_rows(read_back(spark, sink), texts)
+
+
 def test_a_single_csv_file_has_one_header_even_without_rows(rows, tmp_path):
     sink = Sink("out", "CSV", str(tmp_path / "out [1].csv"), {"HEADER": "true", "sep": ";"}, single_file=True)
     write_sink(rows.where("id IN (3, 25)"), sink)
