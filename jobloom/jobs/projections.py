@@ -86,12 +86,13 @@ def wealthy_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     people, cities, activity = (
         f"parquet.{identifier(table_source(data_dir, table).path)}" for table in ("people", "cities", "activity")
     )
+    # DISTINCT folds a busy person's orders before the shuffle. Behind the struct, the join gets a shuffle of its
+    # own, which adaptive execution can split.
     buyers = f"SELECT DISTINCT struct(person_id AS id) AS buyer FROM {activity} WHERE kind = 'order'"
     wealthy = (
         # Multiplying by the count keeps the comparison exact; a decimal mean would be rounded.
         PEOPLE.filter(f"balance * (SELECT count(balance) FROM {people}) > (SELECT sum(balance) FROM {people})")
         .filter(f"city_code IN (SELECT city_code FROM {cities} WHERE region_name IS NOT NULL)")
-        # A busy person's orders are folded before the shuffle; see one_row_per_key for the struct.
         .filter(f"EXISTS (SELECT 1 FROM ({buyers}) WHERE buyer.id = person_id)")
     )
     return run_flow(spark, data_dir, wealthy.select("person_id", "city_code", "balance"))

@@ -6,7 +6,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobloom.operators.keys import one_row_per_key
+from jobloom.operators.spread import spread_lookup
 from jobloom.workspace import materialize
 
 
@@ -42,7 +42,7 @@ def chain_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
             break
         finished.append(pointers.where("ended"))
         onward = everyone.selectExpr("id AS ancestor", "ancestor AS next", "depth AS further", "ended")
-        jumps = pointers.where(~F.col("ended")).drop("ended").join(onward, "ancestor")
+        jumps = spread_lookup(pointers.where(~F.col("ended")).drop("ended"), onward, "ancestor")
         pointers = jumps.selectExpr("id", "listed", "next AS ancestor", "depth + further AS depth", "ended")
 
     return everyone.where("listed").select(
@@ -60,10 +60,11 @@ def linked_groups(members: DataFrame, node: str, value: str) -> DataFrame:
     holder of a value is linked only to that value's smallest holder, so n holders give n links and not n squared.
     """
     held = members.select(F.col(node).alias("a"), F.col(value).alias("value")).dropna()
-    shared = one_row_per_key(held, "value", b=F.min("a"), last=F.max("a")).where("b < last")
-    labels = _component_labels(held.join(shared, "value").select("a", "b"))
-    groups = one_row_per_key(labels, "label", group_id=F.min("id"), group_size=F.count("*"))
-    return labels.join(groups, "label").select(F.col("id").alias(node), "group_id", "group_size")
+    holders = held.groupBy("value").agg(F.min("a").alias("b"), F.max("a").alias("last"))
+    shared = materialize(holders.where("b < last").drop("last"), "shared-values")
+    labels = _component_labels(spread_lookup(held, shared, "value").select("a", "b"))
+    groups = labels.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    return spread_lookup(labels, groups, "label").select(F.col("id").alias(node), "group_id", "group_size")
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:
@@ -80,18 +81,18 @@ def _component_labels(edges: DataFrame) -> DataFrame:
         if counts["total"] == 0:
             break
         # Keeping a hash for two passes lets a hub's lowest neighbour, which takes the hub's place, gather the rest.
+        lowest = F.min_by("near", F.xxhash64(F.lit(number // 2), "near")).alias("label")
         neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (id, near)")
-        move = one_row_per_key(neighbours, "id", label=F.min_by("near", F.xxhash64(F.lit(number // 2), "near")))
-        moves.append(move)
-        for _ in range(2):
-            edges = edges.withColumnRenamed("a", "id").join(move, "id").selectExpr("b AS a", "label AS b")
+        moves.append(neighbours.groupBy("id").agg(lowest))
+        ends = spread_lookup(edges.selectExpr("a", "b", "explode(array(a, b)) AS id"), moves[-1], "id")
+        edges = ends.groupBy("a", "b").agg(F.min("label"), F.max("label")).drop("a", "b").toDF("a", "b")
 
     if not moves:
         return edges.toDF("id", "label")
     # From the last pass backwards, so that every join but the final one is small.
     labels = moves.pop()
     for move in reversed(moves):
-        followed = move.join(labels.toDF("label", "later"), "label", "left")
+        followed = spread_lookup(move, labels.toDF("label", "later"), "label", "left")
         labels = followed.select("id", F.coalesce("later", "label").alias("label"))
     return materialize(labels, "labels")
 

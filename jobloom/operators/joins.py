@@ -1,10 +1,11 @@
 """Joins on one shared column."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.errors import InvalidDocument
-from jobloom.operators.keys import one_row_per_key
-from jobloom.operators.spread import spread_join
+from jobloom.functions.sql_text import identifier
+from jobloom.operators.spread import spread_join, spread_lookup
 
 # Every accepted spelling, in lower case and without underscores. With a key, a cross join is an inner join.
 _KINDS = {
@@ -41,5 +42,15 @@ def keyed_join(left: DataFrame, right: DataFrame, on: str, how: str, *, skewed:
     if left.isStreaming or right.isStreaming:
         return plain
     if kind in ("semi", "anti"):
-        right = one_row_per_key(right, on)
-    return spread_join(left, right, [on], kind) if skewed else left.join(right, on, kind)
+        keys = _distinct_keys(right, on)
+        return spread_lookup(left, keys, on, kind) if skewed else left.join(keys, on, kind)
+    return spread_join(left, right, [on], kind) if skewed else plain
+
+
+def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` once, which folds a hot key before the shuffle.
+
+    Adaptive execution splits the other side only when both come straight from a shuffle. Grouping by a struct of
+    the key makes Spark shuffle the already reduced rows once more instead of joining them in place.
+    """
+    return rows.select(F.struct(F.col(identifier(key)).alias(key)).alias("_key")).distinct().select("_key.*")

@@ -33,16 +33,5 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(F.broadcast(table.withColumnsRenamed(renamed)), same, how).drop(*renamed.values())
 
 
-def one_row_per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Each value of ``key`` once, with ``aggregates``, as the other side of a join with skewed rows.
-
-    Adaptive execution splits a hot key only when both sides of the join come straight from a shuffle. Grouping by
-    a struct of the key makes Spark shuffle the already reduced rows once more instead of joining them in place.
-    """
-    groups = rows.groupBy(F.struct(F.col(identifier(key)).alias(key)).alias("_key"))
-    measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return groups.agg(F.count("*"), *measures).select("_key.*", *aggregates)
-
-
 def _every(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))

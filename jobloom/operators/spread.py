@@ -28,26 +28,35 @@ _GRID_COLUMN = "sequence(pmod(_salt, _width), _height * _width - 1, _width)"
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """The same as ``left.join(right, keys, how)`` for inner, left, right, full, semi and anti joins.
+    """The same as ``left.join(right, keys, how)`` for inner, left, right and full joins.
 
     Unless one side is a small lookup, the keys of both are scanned now. Filter and narrow the inputs first, because
     Spark cannot move later filters and column choices past the salt.
     """
-    only_left = how in ("semi", "anti")
-    if how not in ("right", "full") and fits_broadcast(right) and (only_left or not _multiplies(right, keys)):
+    if how in ("inner", "left") and fits_broadcast(right) and not _multiplies(right, keys):
         return left.join(F.broadcast(right), list(keys), how)
     if how in ("inner", "right") and fits_broadcast(left) and not _multiplies(left, keys):
         return F.broadcast(left).join(right, list(keys), how)
+    return _join_on_grids(left, right, keys, how, _plan_grids(left, right, keys))
 
-    grids, n_heavy = _plan_grids(left, right.limit(0) if only_left else right, keys)
-    if n_heavy == 0:
-        return left.join(right, list(keys), how)
 
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti :func:`spread_join` with a table that has each key once, and so needs no sample."""
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return rows.join(table, key, how)
+    return _join_on_grids(rows, table, [key], how, _plan_grids(rows, table.limit(0), [key]))
+
+
+def _join_on_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame | None
+) -> DataFrame:
+    if grids is None:
+        return left.join(right, list(keys), how)
     left = _copied_along(left, keys, grids, _GRID_ROW, "_left_is_copy")
     right = _copied_along(right, keys, grids, _GRID_COLUMN, "_right_is_copy")
     # Spark's size estimates do not count the copies, and a broadcast would leave the cells where they were read.
     joined = left.join(right.hint("merge"), [*keys, "_cell"], how)
-    if not only_left:
+    if how not in ("semi", "anti"):
         # Rows are copied only if the other side has their key. So a copy that finds its cell empty is not unmatched.
         stray = "(_left_is_copy AND _right_is_copy IS NULL) OR (_right_is_copy AND _left_is_copy IS NULL)"
         joined = joined.where(f"NOT ({stray})")
@@ -60,8 +69,8 @@ def _multiplies(lookup: DataFrame, keys: Sequence[str]) -> bool:
     return not sizes.where(F.col("_size") ** 2 > min_task_rows(lookup.sparkSession)).isEmpty()
 
 
-def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The heaviest keys, each with a grid whose area follows its work and whose shape follows its two sides."""
+def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The heaviest keys, if any, each with a grid whose area follows its work and whose shape follows its two sides."""
     task_rows, most = min_task_rows(left.sparkSession), max_pieces(left.sparkSession)
     # The smallest key whose pairs fill a task has the square root of that many rows on each side.
     rate = min(1.0, _FEWEST_SAMPLES / (2 * math.sqrt(task_rows)))
@@ -79,7 +88,8 @@ def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple
         "if(_n_right = 0, _cells, least(_cells, greatest(1, ceil(sqrt(_cells * _n_left / _n_right))))) AS _height",
         "ceil(_cells / _height) AS _width",
     )
-    return pin(grids.where(f"_work > {task_rows}").orderBy(F.desc("_work")).drop("_work", "_cells"), most)
+    heavy, n_heavy = pin(grids.where(f"_work > {task_rows}").orderBy(F.desc("_work")).drop("_work", "_cells"), most)
+    return heavy if n_heavy else None
 
 
 def _copied_along(rows: DataFrame, keys: Sequence[str], grids: DataFrame, line: str, is_copy: str) -> DataFrame:
