@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobloom.operators.spread import spread_lookup
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, temporary_folder
 
 
 def chain_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -61,13 +61,15 @@ def linked_groups(members: DataFrame, node: str, value: str) -> DataFrame:
     """
     held = members.select(F.col(node).alias("a"), F.col(value).alias("value")).dropna()
     holders = held.groupBy("value").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    shared = materialize(holders.where("b < last").drop("last"), "shared-values")
-    labels = _component_labels(spread_lookup(held, shared, "value").select("a", "b"))
+    with temporary_folder(members.sparkSession) as scratch:
+        shared = materialize(holders.where("b < last").drop("last"), "shared-values", scratch)
+        links = spread_lookup(held, shared, "value").select("a", "b")
+        labels = materialize(_component_labels(links, scratch), "labels")
     groups = labels.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return spread_lookup(labels, groups, "label").select(F.col("id").alias(node), "group_id", "group_size")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
+def _component_labels(edges: DataFrame, scratch: str) -> DataFrame:
     """``id`` and ``label`` of every node with an edge; connected nodes have equal labels.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each node
@@ -77,7 +79,7 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     moves: list[DataFrame] = []
     for number in itertools.count():
         between = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, counts = _store(between.distinct(), total=F.count("*"))
+        edges, counts = _store(between.distinct(), scratch, total=F.count("*"))
         if counts["total"] == 0:
             break
         # Keeping a hash for two passes lets a hub's lowest neighbour, which takes the hub's place, gather the rest.
@@ -94,11 +96,11 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     for move in reversed(moves):
         followed = spread_lookup(move, labels.toDF("label", "later"), "label", "left")
         labels = followed.select("id", F.coalesce("later", "label").alias("label"))
-    return materialize(labels, "labels")
+    return labels
 
 
-def _store(rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+def _store(rows: DataFrame, within: str | None = None, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
     """Store a pass, and count while writing it."""
     observed = Observation()
-    stored = materialize(rows.observe(observed, *(count.alias(name) for name, count in counts.items())), "pass")
-    return stored, observed.get
+    counted = rows.observe(observed, *(count.alias(name) for name, count in counts.items()))
+    return materialize(counted, "pass", within), observed.get

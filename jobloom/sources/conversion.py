@@ -15,6 +15,7 @@ from jobloom.sources.endpoints import Sink
 from jobloom.sources.file_store import IS_UTF8, TEXT, cut_into_batches
 from jobloom.sources.writers import Written, write_sink, write_sinks
 from jobloom.storage import StoragePath
+from jobloom.workspace import temporary_folder
 
 _IS_FILLED = r"text RLIKE '[^\\r]'"
 _STRAY_RETURN = "'unquoted carriage return inside a line'"
@@ -31,10 +32,12 @@ def convert_csv_file(spark: SparkSession, csv_path: str, json_path: str, *, enco
         raise InvalidPath(f"there is no file {csv_path}")
     checked = f"if({csv_text.has_stray_carriage_return('text')}, raise_error({_STRAY_RETURN}), text)"
     text = rf"trim(TRAILING '\r' FROM {checked}) AS text"
-    first, others = (part.where(_IS_FILLED).selectExpr(text) for part in read_records(spark, file, encoding))
-    (names,) = first.selectExpr(csv_text.cells("text")).first() or ([],)
-    records = _with_header_columns(others.withColumn("header", F.lit(names).cast("array<string>")))
-    return write_sink(_with_objects(records).select("object"), Sink("records", "text", json_path))
+    with temporary_folder(spark) as scratch:
+        parts = read_records(spark, file, encoding, scratch)
+        first, others = (part.where(_IS_FILLED).selectExpr(text) for part in parts)
+        (names,) = first.selectExpr(csv_text.cells("text")).first() or ([],)
+        records = _with_header_columns(others.withColumn("header", F.lit(names).cast("array<string>")))
+        return write_sink(_with_objects(records).select("object"), Sink("records", "text", json_path))
 
 
 def convert_stored_files(files: DataFrame, json_path: str, rejected_path: str) -> list[Written]:

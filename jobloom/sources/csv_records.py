@@ -20,10 +20,11 @@ _OPEN_IF_BEGUN_INSIDE = f"""(NOT contains(text, '"') OR {csv_text.ends_inside_qu
 _HANDOVERS = pa.schema({"split": pa.int32(), "last_position": pa.int64(), "owner": pa.int32()})
 
 
-def read_records(spark: SparkSession, file: StoragePath, encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+def read_records(spark: SparkSession, file: StoragePath, encoding: str, scratch: str) -> tuple[DataFrame, DataFrame]:
     """The ``text`` of the first record, and that of all others in file order, empty ones included.
 
     A text lacks only its final LF. The encoding must write ASCII as ASCII; bytes that break it fail the job.
+    The frames may read from the folder ``scratch``.
     """
     lines = spark.read.text(file.as_pattern(), lineSep="\n").select(
         F.spark_partition_id().alias("split"),
@@ -31,16 +32,16 @@ def read_records(spark: SparkSession, file: StoragePath, encoding: str = "UTF-8"
         F.decode(F.col("value").cast("binary"), encoding).alias("text"),
     )
     first_open = lines.where(_OPEN_IF_BEGUN_OUTSIDE).select("position").first()
-    records = _joined_lines(lines) if first_open else lines
+    records = _joined_lines(lines, scratch) if first_open else lines
     header = records if first_open and first_open.position == 0 else lines
     return header.where("position = 0").select("text"), records.where("position > 0").select("text")
 
 
-def _joined_lines(numbered: DataFrame) -> DataFrame:
+def _joined_lines(numbered: DataFrame, scratch: str) -> DataFrame:
     """``position`` and ``text`` of the records that the lines make up."""
     effects = f"int({_OPEN_IF_BEGUN_OUTSIDE}) AS from_outside", f"int({_OPEN_IF_BEGUN_INSIDE}) AS from_inside"
     # Stored, because Spark would split the file differently the second time if executors had come or gone.
-    lines = materialize(numbered.selectExpr("*", *effects), "lines")
+    lines = materialize(numbered.selectExpr("*", *effects), "lines", scratch)
     n_splits = lines.agg(F.max("split")).first()[0] + 1
     handed = lines.join(F.broadcast(_handovers(lines, n_splits)), "split", "left")
     owned = handed.withColumn("split", F.expr("if(position <= last_position, owner, split)")).select(lines.columns)

@@ -87,7 +87,7 @@ def _plan_output(rows: DataFrame, sink: Sink, job_id: str, earlier: Sequence["_O
     else:
         kind = _RewrittenFolder
     token = hashlib.sha256(f"{job_id}/{len(earlier)}/{target.name}".encode()).hexdigest()[:24]
-    return kind(rows, sink, target, StagingFolder(target, token))
+    return kind(rows, sink, target, StagingFolder(target.parent, token))
 
 
 class _Output(ABC):
@@ -145,7 +145,7 @@ class _RewrittenFolder(_Output):
 
     def publish(self) -> None:
         # From here on the copy may be all that is left of the data, so it takes a name that no rerun writes over.
-        safe = StagingFolder(self.target, uuid.uuid4().hex)
+        safe = StagingFolder(self.target.parent, uuid.uuid4().hex)
         self.staging.move_to(safe)
         self.staging = safe
         copy = self.rows.sparkSession.read.schema(self._storable().schema).parquet(safe.as_pattern())

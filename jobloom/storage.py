@@ -31,6 +31,10 @@ class StoragePath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> "StoragePath":
+        return StoragePath(self._spark, self._path.getParent().toString())
+
     def as_pattern(self) -> str:
         """The path for a Spark reader, which would otherwise take brackets and stars in it as wildcards."""
         return escape_wildcards(self._text)
@@ -121,11 +125,10 @@ class StoragePath:
 
 
 class StagingFolder(StoragePath):
-    """A hidden folder that a run writes beside its output. No other kind of path can be removed."""
+    """A hidden folder that a run makes for itself inside ``parent``. No other kind of path can be removed."""
 
-    def __init__(self, beside: StoragePath, token: str):
-        (path,) = beside._siblings([f".jobloom-staging-{token}"])
-        super().__init__(beside._spark, path.toString())
+    def __init__(self, parent: StoragePath, token: str):
+        super().__init__(parent._spark, f"{parent}/.jobloom-staging-{token}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

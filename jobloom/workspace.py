@@ -4,12 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.errors import JobError
-from jobloom.storage import StoragePath
+from jobloom.storage import StagingFolder, StoragePath
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -27,19 +29,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """A path that no other run uses, by default in the shared folder."""
+    return f"{(within or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table in the shared folder, and continue from that table.
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, for tables that nothing reads after the block. It is removed at the end."""
+    folder = StagingFolder(StoragePath(spark, shared_folder(spark)), uuid.uuid4().hex)
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table in the shared folder or ``within`` another, and continue from that.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also gives the
     optimizer the true size, where estimates would multiply with every join of a loop.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = new_folder(spark, purpose, within)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(StoragePath(spark, path).as_pattern())
 

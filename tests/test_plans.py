@@ -1,13 +1,14 @@
 """Properties of physical plans that decide whether a job holds up on large tables."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from jobloom.errors import JobError
 from jobloom.jobs import aggregates, joins, nested, projections, reports, sets, uploads, windows
-from jobloom.workspace import fits_broadcast, materialize, shared_folder
+from jobloom.workspace import fits_broadcast, materialize, shared_folder, temporary_folder
 from tests.support import plan_of, sample_tables
 
 
@@ -68,6 +69,14 @@ def test_stored_results_lie_in_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_temporary_tables_are_removed_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with temporary_folder(spark) as scratch:
+        assert materialize(spark.range(3), "test", scratch).count() == 3 and set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
