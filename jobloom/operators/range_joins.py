@@ -10,10 +10,9 @@ from jobloom.functions.times import epoch_seconds
 from jobloom.operators.keys import all_present, row_hash
 from jobloom.operators.spread import spread_join
 from jobloom.operators.windows import OrderedGroups, running_max
+from jobloom.session import few_partners
 from jobloom.workspace import pin
 
-# A key with no more ranges than this is matched by trying each of them.
-FEW_RANGES = 32
 MAX_BROADCAST_KEYS = 100_000
 
 _BITS_PER_SCALE = 3
@@ -48,13 +47,16 @@ def range_join(
     start, end = _coordinate(ranges, low), _coordinate(ranges, high)
     bits = F.log2(F.greatest(end.cast("double") - start, F.lit(1)))
     scale = (F.floor(bits / _BITS_PER_SCALE) * _BITS_PER_SCALE).cast("int")
-    ranges = ranges.withColumn("_scale", F.when(lower.isNull() | upper.isNull(), _UNDIVIDED).otherwise(scale))
-    points, ranges = _with_scales(points, ranges, keys)
+    scaled = ranges.withColumn("_scale", F.when(lower.isNull() | upper.isNull(), _UNDIVIDED).otherwise(scale))
+    holds = (lower.isNull() | (lower <= value)) & below_upper(value)
+    if not (with_scales := _with_scales(points, scaled, keys)):
+        return spread_join(points, ranges, keys).where(holds)
 
+    points, ranges = with_scales
     visits = points.withColumn("_scale", F.explode("_scales")).withColumn("_bucket", _bucket(_coordinate(points, at)))
     covers = ranges.withColumn("_bucket", F.explode(F.sequence(_bucket(start), _bucket(end))))
     pairs = spread_join(visits.drop("_scales"), covers, [*keys, "_scale", "_bucket"])
-    return pairs.where((lower.isNull() | (lower <= value)) & below_upper(value)).drop("_scale", "_bucket")
+    return pairs.where(holds).drop("_scale", "_bucket")
 
 
 def asof_join(
@@ -92,14 +94,16 @@ def asof_join(
     return carried.where(F.col("_is_row") & F.col("_latest").isNotNull()).select(*keys, "_row.*", "_latest.*")
 
 
-def _with_scales(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each point the list of scales to visit, and move the ranges of uncrowded keys to a single bucket."""
+def _with_scales(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+    """Give each point the scales to visit, and uncrowded keys a single bucket. None if no key is crowded."""
     in_use = ranges.groupBy(*keys).agg(F.collect_set("_scale").alias("_scales"), F.count("*").alias("_n_ranges"))
     if not keys:
         return points.withColumn("_scales", F.lit(sorted(in_use.first()["_scales"])).cast("array<int>")), ranges
 
-    crowded = in_use.where(F.col("_n_ranges") > FEW_RANGES).drop("_n_ranges")
+    crowded = in_use.where(F.col("_n_ranges") > few_partners(ranges.sparkSession)).drop("_n_ranges")
     pinned, n_crowded = pin(crowded, MAX_BROADCAST_KEYS + 1)
+    if n_crowded == 0:
+        return None
     crowded = pinned if n_crowded <= MAX_BROADCAST_KEYS else crowded
     points, ranges = points.join(crowded, list(keys), "left"), ranges.join(crowded, list(keys), "left")
     scale = F.when(F.col("_scales").isNull(), _UNDIVIDED).otherwise(F.col("_scale"))

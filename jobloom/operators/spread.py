@@ -7,7 +7,6 @@ on one side only has a grid of one line: that side is salted, and the few rows o
 Heavy keys are found in a sample. That only balances the work: the result is exact whichever keys are found.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.sql_text import identifier
 from jobloom.operators.keys import all_present, look_up, row_hash
-from jobloom.session import max_pieces, min_task_rows
+from jobloom.session import few_partners, max_pieces, min_task_rows
 from jobloom.workspace import fits_broadcast, pin
 
 _FEWEST_SAMPLES = 8
@@ -66,14 +65,14 @@ def _join_on_grids(
 def _multiplies(lookup: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a key has so many rows in a small table that even a broadcast join could overload a task."""
     sizes = lookup.where(all_present(keys)).groupBy([identifier(key) for key in keys]).agg(F.count("*").alias("_size"))
-    return not sizes.where(F.col("_size") ** 2 > min_task_rows(lookup.sparkSession)).isEmpty()
+    return not sizes.where(F.col("_size") > few_partners(lookup.sparkSession)).isEmpty()
 
 
 def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The heaviest keys, if any, each with a grid whose area follows its work and whose shape follows its two sides."""
     task_rows, most = min_task_rows(left.sparkSession), max_pieces(left.sparkSession)
-    # The smallest key whose pairs fill a task has the square root of that many rows on each side.
-    rate = min(1.0, _FEWEST_SAMPLES / (2 * math.sqrt(task_rows)))
+    # Dense enough to notice the smallest key whose pairs fill a task.
+    rate = min(1.0, _FEWEST_SAMPLES / (2 * few_partners(left.sparkSession)))
     names = [identifier(key) for key in keys]
     sides = left.selectExpr(*names, "true AS _is_left").union(right.selectExpr(*names, "false"))
     counts = sides.sample(rate, seed=1).groupBy(names).agg(

@@ -73,7 +73,7 @@ class OrderedGroups:
         return self._rows.drop(SLICE)
 
     def accumulate(self, **columns: Accumulation) -> "OrderedGroups":
-        """Add running aggregates."""
+        """Add running aggregates. Their values may use the input's columns, but not those that a method added."""
         frames = {
             Through.THIS_ROW: self._in_slice(*self.order).rowsBetween(_FIRST, _CURRENT),
             Through.TIED_ROWS: self._in_slice(self.order[0]).rangeBetween(_FIRST, _CURRENT),

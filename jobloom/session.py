@@ -1,5 +1,6 @@
 """Session settings. Library functions use the caller's session and never stop it."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -39,6 +40,11 @@ def min_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_TASK_ROWS, str(_DEFAULT_MIN_TASK_ROWS)))
 
 
+def few_partners(spark: SparkSession) -> int:
+    """A key needs more rows than this on each side of a join for its pairs to be worth splitting."""
+    return math.isqrt(min_task_rows(spark))
+
+
 def max_pieces(spark: SparkSession) -> int:
     """How many pieces hot groups are split into at most: enough for hashing to fill all partitions evenly."""
     return min(_PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)

@@ -31,7 +31,7 @@ def read_tree(spark: SparkSession, source: Source, pattern: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND" or not StoragePath(spark, source.path).exists():
             raise
-        return spark.createDataFrame([], source.schema)
+        return spark.read.format(source.format).schema(source.schema).load([])
 
 
 def other_files(spark: SparkSession, root: str, extensions: Iterable[str]) -> DataFrame:

@@ -92,6 +92,14 @@ def points_and_ranges(spark):
     )
 
 
+@pytest.fixture
+def some_keys_crowded(spark):
+    """Keys with more than 32 ranges get buckets."""
+    with settings_applied(spark, {MIN_TASK_ROWS: "1024"}):
+        yield
+
+
+@pytest.mark.usefixtures("some_keys_crowded")
 @pytest.mark.parametrize("include_high", [False, True])
 @pytest.mark.parametrize(("keys", "broadcast_limit"), [([], 9), (["key"], 9), (["key"], 1)])
 def test_a_range_join_equals_filtering_all_pairs(points_and_ranges, monkeypatch, keys, broadcast_limit, include_high):
@@ -109,6 +117,7 @@ def test_a_range_join_equals_filtering_all_pairs(points_and_ranges, monkeypatch,
     assert_same_rows(result.select("point", "at", "id"), expected)
 
 
+@pytest.mark.usefixtures("some_keys_crowded")
 @pytest.mark.parametrize("converted", ["{} / 7", "date_from_unix_date(int({}))", "timestamp_millis({} * 300)"])
 def test_range_joins_on_other_types(points_and_ranges, converted):
     def retyped(rows, *names):

@@ -3,13 +3,14 @@
 import gzip
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
-from jobloom import Flow, Job, Sink, Source, run_job, template_of
+from jobloom import Flow, Job, Sink, Source, cancel_job, run_job, template_of
 from jobloom.errors import InvalidDocument, InvalidPath, JobFailed, PublishFailed, UnknownDataset
 from jobloom.jobs.exports import archive_inactive_people
 from jobloom.jobs.tables import read_back
@@ -157,6 +158,15 @@ def test_a_rerun_writes_over_what_a_killed_run_left(spark, job_of, tmp_path, mon
     assert os.listdir(tmp_path / "out") == ["result"] and read_back(spark, sink).count() == 40
 
 
+def test_a_job_can_be_cancelled_by_its_id(spark, job_of, tmp_path):
+    slow = ROWS.map(pause="reflect('java.lang.Thread', 'sleep', 2000L)")
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(run_job, spark, job_of((slow, Sink("out", "json", str(tmp_path / "out")))), "slow")
+        while not wait([run], timeout=0.2).done:
+            cancel_job(spark, "slow")
+    assert isinstance(run.exception(), JobFailed) and not (tmp_path / "out").exists()
+
+
 def test_a_result_that_cannot_be_published_is_kept(spark, rows, tmp_path, monkeypatch):
     def refuse(path, target):
         raise OSError("made to fail")
