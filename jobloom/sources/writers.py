@@ -5,6 +5,7 @@ published. So a failed run leaves earlier outputs as they were, and a sink may r
 """
 
 import hashlib
+import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -20,6 +21,9 @@ from jobloom.storage import StagingFolder, StoragePath
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 
+# What Spark leaves in an output folder: parts, partition folders, checksums and bookkeeping.
+_OUTPUT_ENTRY = re.compile(r"\.?part-|\.?_|\.spark-staging-|[^=]+=")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -85,11 +89,19 @@ def _plan_output(rows: DataFrame, sink: Sink, job_id: str, earlier: Sequence["_O
     elif alone and sink.partition_by and sink.option(_OVERWRITE_MODE, "").lower() == "dynamic":
         kind = _ReplacedPartitions
     else:
+        _refuse_foreign_files(target)
         kind = _RewrittenFolder
     token = hashlib.sha256(f"{job_id}/{len(earlier)}/{target.name}".encode()).hexdigest()[:24]
     return kind(rows, sink, target, StagingFolder(target.parent, token))
 
 
+def _refuse_foreign_files(target: StoragePath) -> None:
+    """Only an earlier output is overwritten, so that a mistaken path cannot cost a folder of other files."""
+    for name in target.sizes() if target.is_folder() else ():
+        if not _OUTPUT_ENTRY.match(name):
+            raise InvalidPath(f"{target} is not overwritten, because {name} in it is no part of an earlier output")
+
+
 class _Output(ABC):
     """One sink on its way to its path."""
 

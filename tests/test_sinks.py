@@ -177,6 +177,16 @@ def test_a_result_that_cannot_be_published_is_kept(spark, rows, tmp_path, monkey
     assert_same_rows(spark.read.parquet(str(failure.value).split(" in ")[-1]), rows)
 
 
+def test_a_rerun_spares_the_copy_that_a_failed_rewrite_has_kept(spark, rows, tmp_path, monkeypatch):
+    sink = Sink("out", "json", str(tmp_path / "out"))
+    write_sink(rows.limit(1), sink)
+    with monkeypatch.context() as broken, pytest.raises(PublishFailed) as failure:
+        broken.setattr(StagingFolder, "as_pattern", lambda folder: "/made/to/fail")
+        write_sink(rows, sink, "nightly")
+    write_sink(rows.limit(2), sink, "nightly")
+    assert_same_rows(spark.read.parquet(str(failure.value).split(" in ")[-1]), rows)
+
+
 def test_a_job_can_replace_its_own_source(spark, tmp_path):
     register = str(tmp_path / "register")
     spark.sql("FROM VALUES (1, true), (1, true), (2, false), (3, NULL) t(id, active)").write.parquet(register)
@@ -210,9 +220,12 @@ def test_one_bad_sink_keeps_the_good_ones_from_being_written(spark, job_of, tmp_
     assert os.listdir(tmp_path) == ["rows"]
 
 
-def test_a_single_file_never_replaces_a_folder(rows, tmp_path):
+@each_layout
+def test_a_folder_of_other_files_is_never_replaced(rows, tmp_path, single_file):
+    (tmp_path / "accounts.csv").write_text("kept")
     with pytest.raises(InvalidPath):
-        write_sink(rows, Sink("out", "csv", str(tmp_path), single_file=True))
+        write_sink(rows, Sink("out", "csv", str(tmp_path), single_file=single_file))
+    assert everything_under(tmp_path) == {tmp_path / "accounts.csv": b"kept"}
 
 
 def test_a_shared_result_is_computed_once_and_released(spark, job_of, tmp_path):
