@@ -4,10 +4,16 @@ import re
 
 from pyspark.sql.types import StructType
 
-from jobloom.functions.sql_text import identifier, let, literal
+from jobloom.functions.sql_text import identifier, let, literal, matches
 
 ATTRIBUTE_PREFIX = "_"
 
+_NOTHING = "(?!)"
+_AFTER_TAG_NAME = r"[\s/>]"
+_AFTER_ATTRIBUTE_NAME = r"""\s*=\s*["'][^<]*>"""
+# Holds unless the next CDATA bracket is a closing one.
+_OUTSIDE_CDATA = r"(?!(?:(?!<!\[CDATA\[|\]\]>).)*+\]\]>)"
+
 _OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '__broken', 'valueTag', '__text')"
 
 
@@ -20,12 +26,15 @@ def element(text: str, tag: str, fields: StructType) -> str:
     shapes = (f"{identifier(name)}: {'string' if _is_attribute(name) else 'array<string>'}" for name in fields.names)
     schema = f"{identifier(tag)} array<struct<{', '.join(shapes)}>>, __broken string"
     # Inside an outer element, anything that follows the record is parsed too and no longer ignored.
-    exact = _hide_other_cases(text, fields.names)
-    parsed = f"from_xml(concat('<__line>', {exact}, '</__line>'), {literal(schema)}, {_OPTIONS})"
-    only = f"if(line.__broken IS NULL AND size(line.{identifier(tag)}) = 1, line.{identifier(tag)}[0], NULL)"
+    wrapped = f"concat('<__line>', {_hide_other_cases(text, fields.names)}, '</__line>')"
+    found = f"wrapper.{identifier(tag)}"
+    only = f"if(wrapper.__broken IS NULL AND size({found}) = 1, {found}[0], NULL)"
+    parsed = let("wrapper", f"from_xml({wrapped}, {literal(schema)}, {_OPTIONS})", only)
+
     name = re.escape(tag)
-    outline = literal(rf"(?s)\A\s*+<{name}(?:(?:\s[^<]*)?/>|[\s>].*</{name}\s*>)\s*\z")
-    return f"CASE WHEN {text} RLIKE {outline} THEN {let('line', parsed, only)} END"
+    empty, filled = rf"<{name}(?:\s[^<]*)?/>", rf"<{name}[\s>].*</{name}\s*>"
+    begins_and_ends_with_tag = matches(text, rf"(?s)\s*+(?:{empty}|{filled})\s*")
+    return f"CASE WHEN {begins_and_ends_with_tag} THEN {parsed} END"
 
 
 def field_text(parsed: str, name: str) -> str:
@@ -40,13 +49,13 @@ def _is_attribute(name: str) -> bool:
 def _hide_other_cases(text: str, names: list[str]) -> str:
     """Spark matches names in any case, so those that differ from a wanted one only in case are given a prefix."""
 
-    def other_case(wanted: list[str], end: str) -> str:
-        choice = "|".join(map(re.escape, wanted)) or "(?!)"
-        return f"(?=(?i:{choice}){end})(?!(?:{choice}){end})"
+    def before_other_case(wanted: list[str], followed_by: str) -> str:
+        choice = "|".join(map(re.escape, wanted)) or _NOTHING
+        return f"(?=(?i:{choice}){followed_by})(?!(?:{choice}){followed_by})"
 
     children = [name for name in names if not _is_attribute(name)]
     attributes = [name.removeprefix(ATTRIBUTE_PREFIX) for name in names if _is_attribute(name)]
-    in_tag = r"""\s*=\s*["'][^<]*>"""
-    start = "</?" + other_case(children, r"[\s/>]") + r"|\s" + other_case(attributes, in_tag)
-    outside_cdata = r"(?!(?:(?!<!\[CDATA\[|\]\]>).)*+\]\]>)"
-    return f"regexp_replace({text}, {literal(f'(?s)({start}){outside_cdata}')}, '$1other-')"
+    tag = "</?" + before_other_case(children, _AFTER_TAG_NAME)
+    attribute = r"\s" + before_other_case(attributes, _AFTER_ATTRIBUTE_NAME)
+    pattern = f"(?s)({tag}|{attribute}){_OUTSIDE_CDATA}"
+    return f"regexp_replace({text}, {literal(pattern)}, '$1other-')"

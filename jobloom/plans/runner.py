@@ -2,9 +2,8 @@
 
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.errors import JobFailed
 from jobloom.plans.job import Job
+from jobloom.plans.sharing import shared_datasets
 from jobloom.plans.steps import apply_steps
 from jobloom.sources.readers import read_source
 from jobloom.sources.writers import Written, write_sinks
@@ -40,13 +40,7 @@ def run_job(spark: SparkSession, job: Job | str, job_id: str | None = None) -> J
     """
     job = Job.from_json(job) if isinstance(job, str) else job
     job_id = job_id or str(uuid.uuid4())
-    shared = shared_steps(job)
-    with running_as(spark, job_id), ExitStack() as cached:
-        datasets = _read_sources(spark, job)
-        for index, step in enumerate(job.transformations):
-            datasets = apply_steps([step], datasets)
-            if index in shared:
-                cached.callback(datasets[step.output].persist().unpersist)
+    with running_as(spark, job_id), shared_datasets(job, _read_sources(spark, job)) as datasets:
         outputs = write_sinks([(datasets[sink.input], sink) for sink in job.sinks], job_id)
     for output in outputs:
         _log.info("job %s wrote %d rows to %s", job_id, output.n_rows, output.sink.path)
@@ -58,32 +52,6 @@ def cancel_job(spark: SparkSession, job_id: str) -> None:
     spark.sparkContext.cancelJobsWithTag(_tag(job_id))
 
 
-def shared_steps(job: Job) -> set[int]:
-    """The positions of the steps whose results are worth keeping while the sinks are written.
-
-    These are the points where the ways to different sinks part, after a Join or Reduce. Before any shuffle it is
-    cheaper to scan again, with each sink's own filters and columns, than to store everything.
-    """
-    shuffled: dict[str, bool] = defaultdict(bool)
-    follows_shuffle = []
-    for step in job.transformations:
-        shuffled[step.output] = step.shuffles or any(shuffled[name] for name in step.inputs)
-        follows_shuffle.append(shuffled[step.output])
-
-    # Walking backwards: for each name, the sinks that are served by each of its readers.
-    readers: dict[str, set[frozenset[int]]] = defaultdict(set)
-    for position, sink in enumerate(job.sinks):
-        readers[sink.input].add(frozenset([position]))
-    shared = set()
-    for index, step in reversed(list(enumerate(job.transformations))):
-        served = readers.pop(step.output, set())
-        if len(served) > 1 and follows_shuffle[index]:
-            shared.add(index)
-        for name in step.inputs if served else ():
-            readers[name].add(frozenset().union(*served))
-    return shared
-
-
 def _read_sources(spark: SparkSession, job: Job) -> dict[str, DataFrame]:
     job.check()
     return {source.name: read_source(spark, source) for source in job.sources}

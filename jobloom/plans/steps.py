@@ -30,10 +30,6 @@ class Step(Document, ABC):
     def apply(self, *frames: DataFrame) -> DataFrame:
         """The result, given one frame for each of ``inputs``."""
 
-    @property
-    def shuffles(self) -> bool:
-        return False
-
     @classmethod
     def from_dict(cls, content: Any, where: str | None = None) -> "Step":
         """``operation`` names the kind of step. Without it, the kind follows from the other fields."""
@@ -123,10 +119,6 @@ class Reduce(OneInputStep):
     group_by: tuple[str, ...]
     aggregation: dict[str, str]
 
-    @property
-    def shuffles(self) -> bool:
-        return self.enabled
-
     def transform(self, rows: DataFrame) -> DataFrame:
         if not self.aggregation:
             raise InvalidDocument(f"the Reduce step that gives {self.output!r} has no aggregation")
@@ -142,10 +134,6 @@ class Join(TwoInputStep):
     how: str
     skewed: bool = False
 
-    @property
-    def shuffles(self) -> bool:
-        return True
-
     def apply(self, left: DataFrame, right: DataFrame) -> DataFrame:
         return keyed_join(left, right, self.on, self.how, skewed=self.skewed)
 

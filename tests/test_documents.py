@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 from jobloom import Filter, Flow, Job, Join, Map, Merge, Reduce, Select, Sink, Source, Step, Template, template_of
 from jobloom.errors import InvalidDocument, InvalidPath, MissingSink, MissingSource, UnknownDataset
 from jobloom.jobs.tables import document
-from jobloom.plans.runner import shared_steps
 from jobloom.sources.formats import format_of, under_root
 
 texts = st.text(max_size=6)
@@ -138,18 +137,6 @@ class TestFlows:
         with pytest.raises(InvalidDocument):
             template_of(people.filter("active").named("x"), people.select("age").named("x"))
 
-    def test_only_costly_results_on_the_way_to_several_sinks_are_kept(self):
-        def kept(*flows: Flow) -> list[str]:
-            steps = template_of(*flows).transformations
-            job = Job((), steps, tuple(Sink(flow.name, "csv", "path") for flow in flows))
-            return [steps[index].output for index in shared_steps(job)]
-
-        orders = Flow("log").filter("kind = 'order'")
-        totals = orders.reduce("person", n="count(*)").map(twice="2 * n")
-        assert kept(orders, totals) == []
-        assert kept(totals.filter("n > 1").merge(totals)) == []
-        assert kept(orders, totals, totals.filter("n > 1")) == [totals.name]
-
 
 @pytest.mark.parametrize(
     ("path", "name", "options"),

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from jobloom import Flow, Job, Sink, template_of
 from jobloom.errors import JobError
 from jobloom.jobs import aggregates, joins, nested, projections, reports, sets, uploads, windows
+from jobloom.plans.sharing import shared_datasets
 from jobloom.workspace import fits_broadcast, materialize, shared_folder, temporary_folder
 from tests.support import plan_of, sample_tables
 
@@ -58,6 +60,23 @@ def test_one_shuffle_is_enough(plan, job):
     assert plan(job).count("Exchange") == 1
 
 
+def test_only_costly_results_on_the_way_to_several_sinks_are_cached(spark):
+    log = spark.range(1 << 40).selectExpr("id AS person", "id % 2 AS kind")
+    sources = {"log": log, "kinds": spark.range(2).toDF("kind")}
+
+    def cached(*flows: Flow) -> list[str]:
+        job = Job((), template_of(*flows).transformations, tuple(Sink(flow.name, "csv", "path") for flow in flows))
+        with shared_datasets(job, sources) as datasets:
+            return [name for name, rows in datasets.items() if rows.is_cached]
+
+    orders = Flow("log").filter("kind = 1")
+    totals = orders.reduce("person", n="count(*)").map(twice="2 * n")
+    looked_up, paired = orders.join(Flow("kinds"), "kind"), orders.join(Flow("log"), "person", "semi")
+    assert cached(orders, totals) == cached(totals.filter("n > 1").merge(totals)) == []
+    assert cached(orders, totals, totals.filter("n > 1")) == [totals.name]
+    assert cached(looked_up, looked_up.select("kind"), paired, paired.select("kind")) == [paired.name]
+
+
 def test_only_what_is_known_to_be_small_fits_a_broadcast(spark):
     huge, of_unknown_size = spark.range(1 << 60), spark.createDataFrame([(1,)], "id bigint")
     frames = (spark.range(1000), huge, huge.join(huge, "id"), of_unknown_size)
