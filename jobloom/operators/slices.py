@@ -18,12 +18,12 @@ from jobloom.workspace import pin
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 32
-_BEFORE_TIES, _AMONG_TIES, _AFTER_TIES = range(3)
+_SIDES = _BEFORE_TIES, _AMONG_TIES, _AFTER_TIES = range(3)
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """For each oversized group, the sorted positions at which a slice starts.
+    """The positions inside oversized groups at which a new slice starts, as a binary search tree.
 
     ``order`` is a value followed by its tie-breakers, all ascending with nulls first. A slice holds either whole
     runs of equal values or a part of one run, so even a run that fills a whole group is divided.
@@ -31,8 +31,8 @@ class Cuts:
 
     keys: Sequence[str]
     order: Sequence[str]
-    _table: DataFrame
-    _longest: int
+    _tree: DataFrame
+    _levels: Sequence[str]
 
     @classmethod
     def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
@@ -45,31 +45,37 @@ class Cuts:
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=1)
         numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        around = F.array(*(_position(order, side) for side in (_BEFORE_TIES, _AMONG_TIES, _AFTER_TIES)))
         chosen = numbered.where(f"_number % {stride} = 0").limit(most)
-        cuts = chosen.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(around))).alias("_cuts"))
-        table, _ = pin(cuts, most)
-        longest = max((size for (size,) in table.selectExpr("size(_cuts)").collect()), default=0)
-        return cls(keys, order, table, longest) if longest else None
+        around = F.array(*(_position(keys, order, side) for side in _SIDES))
+        in_order = chosen.agg(F.sort_array(F.flatten(F.collect_list(around))).alias("cuts"))
+
+        # Counted from 1, the cuts on one level of the tree are the odd multiples of a power of two.
+        powers = [1 << bit for bit in reversed(range((most * len(_SIDES)).bit_length()))]
+        levels = {f"level_{power}": f"filter(cuts, (cut, i) -> (i + 1) % {2 * power} = {power})" for power in powers}
+        tree, _ = pin(in_order.selectExpr("cuts", *(f"{sql} AS {name}" for name, sql in levels.items())), 1)
+        sizes = tree.selectExpr(*(f"size({name})" for name in levels)).first()
+        in_use = [name for name, size in zip(levels, sizes, strict=True) if size]
+        return cls(keys, order, tree, in_use) if in_use else None
 
     def number(self, rows: DataFrame) -> DataFrame:
-        """Add the slice: how many cuts lie at or before the row. It is null in groups that stay whole."""
-        located = look_up(rows, self._table, self.keys) if self.keys else rows.withColumn("_cuts", self._table.scalar())
-        located = located.withColumns(
-            {SLICE: F.expr("if(_cuts IS NULL, NULL, 0)"), "_position": _position(self.order, _AMONG_TIES)}
-        )
-        # A binary search, unrolled so that it stays in generated code.
-        for bit in reversed(range(self._longest.bit_length())):
-            step = f"if(get(_cuts, {SLICE} + {(1 << bit) - 1}) <= _position, {1 << bit}, 0)"
-            located = located.withColumn(SLICE, F.expr(f"{SLICE} + {step}"))
-        # The generator keeps filters out: one pushed through the search would double in size at every step.
-        return located.withColumn(SLICE, F.expr(f"explode(array({SLICE}))")).drop("_cuts", "_position")
+        """Add the slice: how many cuts lie at or before the row. It is the same throughout a group without cuts."""
+        located = rows.withColumns({"_position": _position(self.keys, self.order, _AMONG_TIES), SLICE: F.lit(0)})
+        # Each level is a constant of the query. As a column it would be copied into every row of a wide table.
+        for level in self._levels:
+            is_past = F.get(self._tree.select(level).scalar(), SLICE) <= F.col("_position")
+            child = 2 * F.col(SLICE) + F.when(is_past, 1).otherwise(0)
+            # The generator keeps each level a small method of its own, and keeps filters out: one that was pushed
+            # through the search would double in size at every level.
+            located = located.withColumn(SLICE, F.explode(F.array(child)))
+        return located.drop("_position")
 
     def of_cut_groups(self, rows: DataFrame) -> DataFrame:
         """Only the rows of groups that have cuts."""
-        return look_up(rows, self._table, self.keys, "semi") if self.keys else rows
+        if not self.keys:
+            return rows
+        return look_up(rows, self._tree.select(F.inline("cuts")).select(*self.keys), self.keys, "semi")
 
 
-def _position(order: Sequence[str], side: int) -> Column:
+def _position(keys: Sequence[str], order: Sequence[str], side: int) -> Column:
     value, *tie_breakers = order
-    return F.struct(value, F.lit(side).alias("_side"), *tie_breakers)
+    return F.struct(*keys, value, F.lit(side).alias("_side"), *tie_breakers)

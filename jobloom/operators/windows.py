@@ -169,7 +169,7 @@ class OrderedGroups:
 
         edges = self._cuts.of_cut_groups(self._rows).withColumn("_at_edge", at_edge(in_slice)).where("_at_edge")
         near = F.collect_set(SLICE).over(in_group.rowsBetween(-reach, reach))
-        every = F.sequence(F.lit(0), F.max(SLICE).over(in_group.rowsBetween(_FIRST, _LAST)))
+        every = F.sequence(*(end(SLICE).over(in_group.rowsBetween(_FIRST, _LAST)) for end in (F.min, F.max)))
         lent = edges.withColumn("_borrowers", F.when(at_edge(in_group), every).otherwise(near))
         others = F.array_remove("_borrowers", F.col(SLICE))
         return lent.withColumn(SLICE, F.explode(others)).drop("_at_edge", "_borrowers")

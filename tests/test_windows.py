@@ -122,7 +122,8 @@ def test_a_key_with_a_third_of_all_rows_is_spread_evenly(spark, value):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", f"{value} AS value", "id")
     sliced = Cuts.choose(rows, ["key"], ["value", "id"]).number(rows)
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 900_000 / 16
-    assert sliced.where(f"key <> -1 AND {SLICE} IS NOT NULL").isEmpty()
+    divided = sliced.groupBy("key").agg(F.count_distinct(SLICE).alias("slices")).where("slices > 1")
+    assert_same_rows(divided.select("key"), [(-1,)])
 
 
 def test_thousands_of_cuts_keep_the_plan_small_under_a_filter(spark):
@@ -130,3 +131,12 @@ def test_thousands_of_cuts_keep_the_plan_small_under_a_filter(spark):
     with settings_applied(spark, {MIN_TASK_ROWS: "10", "spark.sql.shuffle.partitions": "2000"}):
         sliced = Cuts.choose(rows, ["key"], ["id"]).number(rows).where(f"{SLICE} > 6000")
     assert len(plan_of(sliced)) < 10_000 and not sliced.isEmpty()
+
+
+def test_thousands_of_cuts_are_not_copied_into_rows_without_generated_code(spark):
+    """With a copy of the cuts in every row, this would move hundreds of gigabytes."""
+    rows = spark.range(200_000)
+    many_cuts = {MIN_TASK_ROWS: "10", "spark.sql.shuffle.partitions": "2000"}
+    with settings_applied(spark, many_cuts | {"spark.sql.codegen.wholeStage": "false"}):
+        slices = Cuts.choose(rows, [], ["id"]).number(rows).toArrow()[SLICE].to_pylist()
+    assert slices == sorted(slices) and len(set(slices)) > 20_000
