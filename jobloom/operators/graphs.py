@@ -1,13 +1,16 @@
-"""Joins that are repeated until nothing changes. Each pass is stored, so a lost executor costs one pass at most."""
+"""Joins that are repeated until nothing changes.
+
+Each pass is stored, so a lost executor costs one pass at most. Only the result stays in the shared folder.
+"""
 
 import functools
 import itertools
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.spread import spread_lookup
-from jobloom.workspace import materialize, temporary_folder
+from jobloom.workspace import materialize, materialize_counted, temporary_folder
 
 
 def chain_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -28,29 +31,35 @@ def chain_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     smallest = F.min("parent")
     pointers = ids.groupBy("id").agg(
         F.bool_or("listed").alias("listed"),
+        F.bool_or(~F.col("listed")).alias("is_parent"),
         F.coalesce(smallest, "id").alias("ancestor"),
         smallest.isNotNull().cast("bigint").alias("depth"),
         smallest.isNull().alias("ended"),
     )
 
     finished: list[DataFrame] = []
-    while True:
-        pointers, counts = _store(pointers, ended=F.count_if("ended"), total=F.count("*"))
-        everyone = functools.reduce(DataFrame.unionByName, finished, pointers)
-        # The open node nearest to a root always ends in the next pass. So if none did, none ever will.
-        if counts["ended"] in (0, counts["total"]):
-            break
-        finished.append(pointers.where("ended"))
-        onward = everyone.selectExpr("id AS ancestor", "ancestor AS next", "depth AS further", "ended")
-        jumps = spread_lookup(pointers.where(~F.col("ended")).drop("ended"), onward, "ancestor")
-        pointers = jumps.selectExpr("id", "listed", "next AS ancestor", "depth + further AS depth", "ended")
-
-    return everyone.where("listed").select(
-        F.col("id").alias(node),
-        F.when(F.col("ended"), F.col("ancestor")).alias("root"),
-        F.when(F.col("ended"), F.col("depth")).alias("depth"),
-        (~F.col("ended")).alias("endless"),
-    )
+    with temporary_folder(links.sparkSession) as scratch:
+        while True:
+            pointers, counts = materialize_counted(pointers, "pass", scratch, ended=F.count_if("ended"), n=F.count("*"))
+            everyone = functools.reduce(DataFrame.unionByName, finished, pointers)
+            # The open node nearest to a root always ends in the next pass. So if none did, none ever will.
+            if counts["ended"] in (0, counts["n"]):
+                break
+            finished.append(pointers.where("ended"))
+            ancestors = everyone.where("is_parent")
+            onward = ancestors.selectExpr("id AS ancestor", "ancestor AS next", "depth AS further", "ended")
+            jumps = spread_lookup(pointers.where(~F.col("ended")).drop("ended"), onward, "ancestor")
+            pointers = jumps.selectExpr(
+                "id", "listed", "is_parent", "next AS ancestor", "depth + further AS depth", "ended"
+            )
+
+        roots = everyone.where("listed").select(
+            F.col("id").alias(node),
+            F.when(F.col("ended"), F.col("ancestor")).alias("root"),
+            F.when(F.col("ended"), F.col("depth")).alias("depth"),
+            (~F.col("ended")).alias("endless"),
+        )
+        return materialize(roots, "roots")
 
 
 def linked_groups(members: DataFrame, node: str, value: str) -> DataFrame:
@@ -64,43 +73,32 @@ def linked_groups(members: DataFrame, node: str, value: str) -> DataFrame:
     with temporary_folder(members.sparkSession) as scratch:
         shared = materialize(holders.where("b < last").drop("last"), "shared-values", scratch)
         links = spread_lookup(held, shared, "value").select("a", "b")
-        labels = materialize(_component_labels(links, scratch), "labels")
-    groups = labels.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return spread_lookup(labels, groups, "label").select(F.col("id").alias(node), "group_id", "group_size")
+        labels = materialize(connected_components(links, scratch), "labels")
+    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
+    sized = spread_lookup(labels, sizes, "label")
+    return sized.select(F.col("id").alias(node), F.col("label").alias("group_id"), "group_size")
 
 
-def _component_labels(edges: DataFrame, scratch: str) -> DataFrame:
-    """``id`` and ``label`` of every node with an edge; connected nodes have equal labels.
+def connected_components(links: DataFrame, scratch: str) -> DataFrame:
+    """``id`` and ``label``, the smallest id it is connected with, for each end of the two-column ``links``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each node
-    moves into whichever of itself and its neighbours has the lowest hash. The graph shrinks by a constant factor
-    per pass whatever its shape, and a finished component has no edges left to take part in later passes.
+    Large-star and small-star passes alternate until every component is a star around its smallest node (Kiveris et
+    al., "Connected components in MapReduce and beyond", 2014). Links never multiply, and a node's neighbours are only
+    aggregated, never gathered. The result reads a table in the folder ``scratch``.
     """
-    moves: list[DataFrame] = []
     for number in itertools.count():
-        between = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, counts = _store(between.distinct(), scratch, total=F.count("*"))
-        if counts["total"] == 0:
-            break
-        # Keeping a hash for two passes lets a hub's lowest neighbour, which takes the hub's place, gather the rest.
-        lowest = F.min_by("near", F.xxhash64(F.lit(number // 2), "near")).alias("label")
-        neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (id, near)")
-        moves.append(neighbours.groupBy("id").agg(lowest))
-        ends = spread_lookup(edges.selectExpr("a", "b", "explode(array(a, b)) AS id"), moves[-1], "id")
-        edges = ends.groupBy("a", "b").agg(F.min("label"), F.max("label")).drop("a", "b").toDF("a", "b")
-
-    if not moves:
-        return edges.toDF("id", "label")
-    # From the last pass backwards, so that every join but the final one is small.
-    labels = moves.pop()
-    for move in reversed(moves):
-        followed = spread_lookup(move, labels.toDF("label", "later"), "label", "left")
-        labels = followed.select("id", F.coalesce("later", "label").alias("label"))
-    return labels
-
-
-def _store(rows: DataFrame, within: str | None = None, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Store a pass, and count while writing it."""
-    observed = Observation()
-    counted = rows.observe(observed, *(count.alias(name) for name, count in counts.items()))
-    return materialize(counted, "pass", within), observed.get
+        ordered = links.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
+        edges = materialize(ordered.distinct(), "edges", scratch)
+        neighbours = edges.selectExpr("stack(2, low, high, high, low) AS (id, near)")
+        nodes = neighbours.groupBy("id").agg(
+            F.least(F.min("near"), "id").alias("label"),
+            F.expr("min(near) < id AND min(near) < max(near)").alias("unsettled"),
+        )
+        nodes, counts = materialize_counted(nodes, "nodes", scratch, unsettled=F.count_if("unsettled"))
+        labels = nodes.select("id", "label")
+        if counts["unsettled"] == 0:
+            return labels
+        if number % 2:
+            links = spread_lookup(edges.toDF("id", "near"), labels, "id").select("near", "label")
+        else:
+            links = spread_lookup(edges.toDF("near", "id"), labels, "id").select("near", "label").union(labels)

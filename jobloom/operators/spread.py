@@ -39,11 +39,12 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return _join_on_grids(left, right, keys, how, _plan_grids(left, right, keys))
 
 
-def spread_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti :func:`spread_join` with a table that has each key once, and so needs no sample."""
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, key, how)
-    return _join_on_grids(rows, table, [key], how, _plan_grids(rows, table.limit(0), [key]))
+        return rows.join(table, keys, how)
+    return _join_on_grids(rows, table, keys, how, _plan_grids(rows, table.limit(0), keys))
 
 
 def _join_on_grids(

@@ -35,6 +35,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def min_task_rows(spark: SparkSession) -> int:
     """Groups with fewer rows than this are never split."""
     return int(spark.conf.get(MIN_TASK_ROWS, str(_DEFAULT_MIN_TASK_ROWS)))
@@ -47,7 +51,7 @@ def few_partners(spark: SparkSession) -> int:
 
 def max_pieces(spark: SparkSession) -> int:
     """How many pieces hot groups are split into at most: enough for hashing to fill all partitions evenly."""
-    return min(_PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PIECES)
+    return min(_PIECES_PER_PARTITION * shuffle_partitions(spark), _MAX_PIECES)
 
 
 def run_concurrently(

@@ -1,13 +1,14 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import atexit
+import functools
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.errors import JobError
@@ -23,10 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise JobError(f"set {SHARED_FOLDER} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="jobloom-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions()
+
+
+@functools.cache
+def _folder_of_local_sessions() -> str:
+    folder = tempfile.mkdtemp(prefix="jobloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
@@ -56,10 +61,24 @@ def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> Dat
     return spark.read.schema(rows.schema).parquet(StoragePath(spark, path).as_pattern())
 
 
+def materialize_counted(
+    rows: DataFrame, purpose: str, within: str | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """Like :func:`materialize`, and evaluates the aggregates ``totals`` while writing."""
+    observed = Observation()
+    counted = rows.observe(observed, *(total.alias(name) for name, total in totals.items()))
+    return materialize(counted, purpose, within), observed.get
+
+
+def expected_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of ``rows``, without running anything."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark expects of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return expected_bytes(rows) <= limit
 
 
 def pin(rows: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
