@@ -13,5 +13,5 @@ from pyspark import cloudpickle
 
 import jobloom
 
-# Tasks carry the code they run, so executors need NumPy and PyArrow but no installed copy of this library.
+# Tasks carry the code they run, so executors need this library's dependencies but no installed copy of it.
 cloudpickle.register_pickle_by_value(jobloom)

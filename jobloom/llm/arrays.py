@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -91,6 +92,11 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, offsets_of(pc.utf8_length(strings).to_numpy())
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     """64-bit hashes of sequences that are one item longer: ``hashes`` of the sequences so far, then ``more``."""
     value = hashes.astype(np.uint64) * _GOLDEN + more.astype(np.uint64, copy=False)

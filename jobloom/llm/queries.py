@@ -1,12 +1,26 @@
 """Ready-made jobs over the tables ``documents``, ``labels`` and ``pages``: one report per operator."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.jobs.tables import read_table
+from jobloom.llm.byte_pairs import BytePairCodec
+from jobloom.llm.classifier import SubwordClassifier
+from jobloom.llm.corpus import on_all_cores
 from jobloom.llm.exact_dedup import find_exact_copies, without_whitespace
+from jobloom.llm.examples import in_fold
 from jobloom.llm.line_dedup import LineRule, deduplicate_lines
+from jobloom.llm.near_dedup import find_near_copies
+from jobloom.llm.packing import VectorFit, pack_documents
+from jobloom.llm.page_archive import archive_pages, list_archived_pages
 from jobloom.llm.quality_rules import apply_quality_rules
+from jobloom.llm.suffix_tree import SuffixTreeModel
+from jobloom.llm.tokenizer_files import tokenizer_path
+from jobloom.llm.toxicity import ToxicityModel
+from jobloom.workspace import new_folder
+
+GOOD_QUALITY = 0.7
+TOXIC = 0.3
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +52,60 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> owner) AS n_dropp
 FROM keyed LEFT JOIN repeated USING (key) GROUP BY doc_id"""
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum of its ids."""
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids, each ended by the id 2, packed into sequences of 1,024 tokens."""
+    packed = pack_documents(docs, tokenizer_path("byte_bpe_50k.json", tokenizer_dir), 2, VectorFit(tokens=1024))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree and under its root, learned from six of seven folds."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = SuffixTreeModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    codec = BytePairCodec.from_file(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    return codec.encode(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that a similarity of 0.85 in their three-word shingles links. The smallest id stays."""
+    return find_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from the labels of three of four folds."""
+    score = quality_classifier(spark, data_dir).probability("text").alias("score")
+    return _predictions(on_all_cores(read_table(spark, data_dir, "documents")).select("doc_id", score), GOOD_QUALITY)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    return SubwordClassifier.fit(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and for which terms, learned from the labels of three of four folds."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(model.score(docs), TOXIC, "terms")
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that differ in whitespace at most. The longest stays, and of those the smallest id."""
     docs = read_table(spark, data_dir, "documents")
@@ -53,3 +121,24 @@ WITH bare AS (
 SELECT doc_id, first(doc_id) OVER (PARTITION BY text ORDER BY n_chars DESC, doc_id) AS keep_id,
     count(*) OVER (PARTITION BY text) AS group_size, doc_id = keep_id AS kept, sha256(text) AS text_sha256
 FROM bare"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with each payload stored once, read the archives back and list what they hold."""
+    folder = new_folder(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_intact"]
+    return list_archived_pages(spark, folder).select(columns)
+
+
+def _label_is_held_out() -> Column:
+    return in_fold(2, 4)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_label_is_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scores: DataFrame, threshold: float, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _label_is_held_out().alias("held_out"), "score", predicted, *more)
