@@ -16,7 +16,7 @@ from jobloom.llm.page_archive import archive_pages, list_archived_pages
 from jobloom.llm.quality_rules import apply_quality_rules
 from jobloom.llm.suffix_tree import SuffixTreeModel
 from jobloom.llm.tokenizer_files import tokenizer_path
-from jobloom.llm.toxicity import ToxicityModel
+from jobloom.llm.toxicity import learn_lexicon, score_toxicity
 from jobloom.workspace import new_folder
 
 GOOD_QUALITY = 0.7
@@ -102,8 +102,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> SubwordClassifier:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and for which terms, learned from the labels of three of four folds."""
     docs = read_table(spark, data_dir, "documents")
-    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
-    return _predictions(model.score(docs), TOXIC, "terms")
+    lexicon = learn_lexicon(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, lexicon), TOXIC, "terms")
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
