@@ -1,5 +1,7 @@
 """Declarative data jobs on Apache Spark: named sources, six kinds of step, and safely published sinks."""
 
+from jobloom.operators.window_functions import WindowFunction
+from jobloom.plans.clauses import Latest, Lists, Percentiles, Sessions, Within
 from jobloom.plans.flow import Flow, template_of
 from jobloom.plans.job import Job, Template
 from jobloom.plans.requests import FileBinding, RunRequest, run_queued_requests, run_request
@@ -16,16 +18,22 @@ __all__ = [
     "Job",
     "JobResult",
     "Join",
+    "Latest",
+    "Lists",
     "Map",
     "Merge",
+    "Percentiles",
     "Reduce",
     "RunRequest",
     "Select",
+    "Sessions",
     "Sink",
     "Source",
     "Step",
     "Template",
     "TemplateStore",
+    "WindowFunction",
+    "Within",
     "apply_steps",
     "build_datasets",
     "build_session",

@@ -81,6 +81,9 @@ def _convert(value: Any, hint: Any, where: str) -> Any:
         word = str(value).lower()
         _expect(word in _TRUE_WORDS + _FALSE_WORDS, where, "true or false")
         return word in _TRUE_WORDS
+    if hint is float:
+        _expect(type(value) in (int, float), where, "a number")
+        return float(value)
     _expect(type(value) is hint, where, "text" if hint is str else "a whole number")
     return value
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.functions.casts import is_finite
 from jobloom.jobs.tables import ACTIVITY, MEMBERSHIPS, ORDER_ACTIVITY, run_flow
-from jobloom.operators.percentiles import order_statistics
-from jobloom.operators.windows import OrderedGroups
+from jobloom.plans.clauses import Lists, Percentiles
 from jobloom.plans.flow import Flow
 
 _MEASURED = ACTIVITY.filter(is_finite("duration_s"))
@@ -163,7 +162,8 @@ GROUP BY channel
 
 def exact_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, tail percentiles and most common value of the finite durations of each kind."""
-    return order_statistics(run_flow(spark, data_dir, _MEASURED), ["kind"], "duration_s", _PERCENTILES)
+    statistics = Percentiles("duration_s", _PERCENTILES, count="n", mode="most_common")
+    return run_flow(spark, data_dir, _MEASURED.summarise(["kind"], statistics))
 
 
 EXACT_DURATIONS_SQL = """
@@ -199,11 +199,10 @@ def estimated_reach_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's tiers as a list in order of their start, as a sorted set and as one text."""
-    owned = MEMBERSHIPS.filter("person_id IS NOT NULL").select("person_id", "valid_from", "membership_id", "tier")
-    periods = OrderedGroups.of(run_flow(spark, data_dir, owned), ["person_id"], ["valid_from", "membership_id"])
-    return periods.to_lists("tier", "tier_history").selectExpr(
-        "*", "sort_array(array_distinct(tier_history)) AS tier_set", "array_join(tier_history, '>') AS tier_path"
-    )
+    owned = MEMBERSHIPS.filter("person_id IS NOT NULL")
+    histories = owned.summarise(["person_id"], Lists(("valid_from", "membership_id"), {"tier_history": "tier"}))
+    forms = {"tier_set": "sort_array(array_distinct(tier_history))", "tier_path": "array_join(tier_history, '>')"}
+    return run_flow(spark, data_dir, histories.map(**forms))
 
 
 TIER_HISTORIES_SQL = """

@@ -7,7 +7,7 @@ table is broadcast unless Spark finds it small.
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.jobs.tables import ACTIVITY, MEMBERSHIPS, ORDER_ACTIVITY, PEOPLE, PEOPLE_EXTRA, PROFILES, run_flow
-from jobloom.operators.range_joins import asof_join, range_join
+from jobloom.plans.clauses import Latest, Within
 from jobloom.plans.flow import Flow
 
 _ACTIVITY_TIMES = ACTIVITY.select("activity_id", "person_id", "occurred_at")
@@ -133,9 +133,9 @@ FROM people p JOIN people_extra e
 
 def people_in_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each register row with every age band that holds its age. Bands may overlap and be open on either side."""
-    ages, bands = (run_flow(spark, data_dir, flow) for flow in (PEOPLE.select("person_id", "age"), Flow("age_bands")))
-    matched = range_join(ages, bands, at="age", low="min_age", high="max_age", include_high=True)
-    return matched.select("person_id", "age", "band")
+    in_band = Within("age", "min_age", "max_age", include_high=True)
+    matched = PEOPLE.select("person_id", "age").match(Flow("age_bands"), in_band)
+    return run_flow(spark, data_dir, matched.select("person_id", "age", "band"))
 
 
 PEOPLE_IN_AGE_BANDS_SQL = """
@@ -145,10 +145,10 @@ SELECT person_id, age, band FROM people JOIN age_bands ON age BETWEEN coalesce(m
 
 def memberships_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity row with every membership of its person that had begun and not yet ended at the time."""
-    times = run_flow(spark, data_dir, _ACTIVITY_TIMES)
-    periods = run_flow(spark, data_dir, MEMBERSHIPS.filter("valid_from IS NOT NULL")).drop("monthly_fee")
-    matched = range_join(times, periods, keys=["person_id"], at="occurred_at", low="valid_from", high="valid_to")
-    return matched.select("activity_id", "person_id", "occurred_at", "membership_id", "tier")
+    begun = MEMBERSHIPS.filter("valid_from IS NOT NULL")
+    periods = begun.select("person_id", "membership_id", "tier", "valid_from", "valid_to")
+    matched = _ACTIVITY_TIMES.match(periods, Within("occurred_at", "valid_from", "valid_to"), on="person_id")
+    return run_flow(spark, data_dir, matched.select("activity_id", "person_id", "occurred_at", "membership_id", "tier"))
 
 
 MEMBERSHIPS_IN_FORCE_SQL = """
@@ -159,18 +159,10 @@ WHERE valid_from <= occurred_at AND (valid_to IS NULL OR occurred_at < valid_to)
 
 def latest_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity, once, with the membership that its person had started last, whether it has ended or not."""
-    times = run_flow(spark, data_dir, _ACTIVITY_TIMES)
-    starts = run_flow(spark, data_dir, MEMBERSHIPS.select("person_id", "membership_id", "tier", "valid_from"))
-    matched = asof_join(
-        times.distinct(),
-        starts,
-        keys=["person_id"],
-        at="occurred_at",
-        since="valid_from",
-        tie_breaker="membership_id",
-        sample_from=times,
-    )
-    return matched.select("activity_id", "person_id", "occurred_at", "membership_id", "tier", "valid_from")
+    starts = MEMBERSHIPS.select("person_id", "membership_id", "tier", "valid_from")
+    started_last = Latest("occurred_at", "valid_from", tie_breaker="membership_id", distinct=True)
+    columns = ("activity_id", "person_id", "occurred_at", "membership_id", "tier", "valid_from")
+    return run_flow(spark, data_dir, _ACTIVITY_TIMES.match(starts, started_last, on="person_id").select(*columns))
 
 
 LATEST_MEMBERSHIP_SQL = """

@@ -5,14 +5,13 @@ The log delivers some rows twice. Where an activity must count once, copies are
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.functions.times import microseconds_between
 from jobloom.jobs.tables import ACTIVITY, ORDER_ACTIVITY, TIMED_ACTIVITY, run_flow
-from jobloom.operators.sessions import sessionize
-from jobloom.operators.windows import OrderedGroups, Through, running_sum, tile, trailing_sums
-from jobloom.workspace import materialize
+from jobloom.operators.window_functions import WindowFunction
+from jobloom.plans.clauses import Sessions
+from jobloom.plans.flow import Flow
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -21,28 +20,26 @@ _TIMED_ONCE = "(SELECT DISTINCT * FROM activity WHERE person_id IS NOT NULL AND
 _PRICED_ORDERS = ORDER_ACTIVITY.filter("amount IS NOT NULL").distinct("activity_id", "person_id", "amount")
 
 
-def _timelines(spark: SparkSession, data_dir: str, *columns: str) -> OrderedGroups:
-    logged = run_flow(spark, data_dir, TIMED_ACTIVITY.select("person_id", *_IN_TIME, *columns))
-    return OrderedGroups.of(logged.distinct(), ["person_id"], _IN_TIME, sample_from=logged)
+def _along_timelines(*columns: str, **functions: WindowFunction) -> Flow:
+    logged = TIMED_ACTIVITY.select("activity_id", "person_id", "occurred_at", *columns)
+    return logged.window(["person_id"], _IN_TIME, distinct=True, **functions)
 
 
 def amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each activity stands among its person's, by falling amount, in all the usual senses of rank."""
     priced = ACTIVITY.filter("person_id IS NOT NULL AND amount IS NOT NULL")
-    logged = run_flow(spark, data_dir, priced.derive("activity_id", "person_id", falling="-amount"))
-    groups = OrderedGroups.of(logged.distinct(), ["person_id"], ["falling", "activity_id"], sample_from=logged)
-    ranked, size = groups.rank().result(), F.col("group_size")
-    return ranked.select(
-        "activity_id",
-        "person_id",
-        (-F.col("falling")).alias("amount"),
-        "position",
-        "place",
-        "dense_place",
-        ((F.col("place") - 1) / F.greatest(size - 1, F.lit(1))).alias("relative_place"),
-        (F.col("last_tied") / size).alias("share_at_or_above"),
-        tile(F.col("position"), size, 4).alias("quartile"),
+    ranked = priced.select("activity_id", "person_id", "amount").window(
+        ["person_id"],
+        ["-amount", "activity_id"],
+        distinct=True,
+        position=WindowFunction("row_number"),
+        place=WindowFunction("rank"),
+        dense_place=WindowFunction("dense_rank"),
+        relative_place=WindowFunction("percent_rank"),
+        share_at_or_above=WindowFunction("cume_dist"),
+        quartile=WindowFunction("ntile", n=4),
     )
+    return run_flow(spark, data_dir, ranked)
 
 
 AMOUNT_RANKS_SQL = """
@@ -57,14 +54,14 @@ WINDOW by_row AS (PARTITION BY person_id ORDER BY amount DESC, activity_id),
 
 def buyer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buyers ranked by their order total, with a running total down the ranking. Ties share both."""
-    per_buyer = (
-        ORDER_ACTIVITY.filter("person_id IS NOT NULL AND amount IS NOT NULL")
-        .reduce("person_id", total_amount="sum(amount)")
-        .map(falling="-total_amount")
+    orders = ORDER_ACTIVITY.filter("person_id IS NOT NULL AND amount IS NOT NULL")
+    ranked = orders.reduce("person_id", total_amount="sum(amount)").window(
+        [],
+        ["-total_amount", "person_id"],
+        place=WindowFunction("rank"),
+        cumulative_amount=WindowFunction("sum", "total_amount", through="ties"),
     )
-    buyers = OrderedGroups.of(materialize(run_flow(spark, data_dir, per_buyer), "totals"), [], ["falling", "person_id"])
-    ranked = buyers.rank().accumulate(cumulative_amount=running_sum("total_amount", Through.TIED_ROWS))
-    return ranked.result().select("person_id", "total_amount", "place", "cumulative_amount")
+    return run_flow(spark, data_dir, ranked)
 
 
 BUYER_RANKING_SQL = """
@@ -77,23 +74,17 @@ GROUP BY person_id WINDOW down AS (ORDER BY sum(amount) DESC)
 
 def neighbouring_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each activity, what its person did before and after, how long ago, and at the start and end of all."""
-
-    def neighbours(timeline: WindowSpec) -> dict[str, Column]:
-        whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {
-            "previous_kind": F.lag("kind").over(timeline),
-            "next_kind": F.lead("kind").over(timeline),
-            "previous_at": F.lag("occurred_at").over(timeline),
-            "first_kind": F.first("kind").over(whole),
-            "second_kind": F.nth_value("kind", 2).over(whole),
-            "final_kind": F.last("kind").over(whole),
-        }
-
-    around = _timelines(spark, data_dir, "kind").look_around(2, neighbours).result()
-    gap = F.expr(microseconds_between("previous_at", "occurred_at")).alias("gap_micros")
-    return around.select(
-        "activity_id", "person_id", "previous_kind", "next_kind", gap, "first_kind", "second_kind", "final_kind"
-    )
+    around = _along_timelines(
+        "kind",
+        previous_kind=WindowFunction("lag", "kind"),
+        next_kind=WindowFunction("lead", "kind"),
+        previous_at=WindowFunction("lag", "occurred_at"),
+        first_kind=WindowFunction("first_value", "kind"),
+        second_kind=WindowFunction("nth_value", "kind", n=2),
+        final_kind=WindowFunction("last_value", "kind"),
+    ).map(gap_micros=microseconds_between("previous_at", "occurred_at"))
+    kinds = ("previous_kind", "next_kind", "gap_micros", "first_kind", "second_kind", "final_kind")
+    return run_flow(spark, data_dir, around.select("activity_id", "person_id", *kinds))
 
 
 NEIGHBOURING_ACTIVITY_SQL = f"""
@@ -109,17 +100,13 @@ WINDOW whole AS (PARTITION BY person_id ORDER BY occurred_at, activity_id
 
 def running_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's running total, with the mean quantity and greatest amount of their last three activities."""
-
-    def moving(timeline: WindowSpec) -> dict[str, Column]:
-        last_three = timeline.rowsBetween(-2, Window.currentRow)
-        return {
-            "moving_quantity": F.avg("quantity").over(last_three),
-            "moving_max_amount": F.max("amount").over(last_three),
-        }
-
-    timelines = _timelines(spark, data_dir, "quantity", "amount")
-    totals = timelines.look_around(2, moving).accumulate(running_amount=running_sum("amount")).result()
-    return totals.select("activity_id", "person_id", "running_amount", "moving_quantity", "moving_max_amount")
+    functions = {
+        "running_amount": WindowFunction("sum", "amount"),
+        "moving_quantity": WindowFunction("avg", "quantity", last_rows=3),
+        "moving_max_amount": WindowFunction("max", "amount", last_rows=3),
+    }
+    totals = _along_timelines("quantity", "amount", **functions)
+    return run_flow(spark, data_dir, totals.select("activity_id", "person_id", *functions))
 
 
 RUNNING_AMOUNTS_SQL = f"""
@@ -132,16 +119,13 @@ FROM {_TIMED_ONCE} WINDOW timeline AS (PARTITION BY person_id ORDER BY occurred_
 
 def last_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each activity, its person's count and amount over the 24 hours up to it, and their count so far."""
-    logged = run_flow(spark, data_dir, TIMED_ACTIVITY.select("activity_id", "person_id", "occurred_at", "amount"))
-    return trailing_sums(
-        logged.distinct(),
-        ["person_id"],
-        _IN_TIME,
-        timedelta(hours=24),
-        recent={"n_last_day": F.lit(1), "amount_last_day": F.col("amount")},
-        overall={"n_so_far": F.lit(1)},
-        sample_from=logged,
-    ).drop("amount")
+    functions = {
+        "n_last_day": WindowFunction("count", last_seconds=24 * 3600),
+        "amount_last_day": WindowFunction("sum", "amount", last_seconds=24 * 3600),
+        "n_so_far": WindowFunction("count", through="ties"),
+    }
+    sums = _along_timelines("amount", **functions)
+    return run_flow(spark, data_dir, sums.select("activity_id", "person_id", "occurred_at", *functions))
 
 
 LAST_DAY_ACTIVITY_SQL = f"""
@@ -190,8 +174,8 @@ GROUP BY window_start, channel
 
 def person_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's activity cut into sessions at pauses of more than half an hour. Repeated rows count."""
-    sums = {"n_rows": F.lit(1), "total_amount": F.col("amount")}
-    return sessionize(run_flow(spark, data_dir, TIMED_ACTIVITY), ["person_id"], "occurred_at", SESSION_GAP, sums)
+    sessions = Sessions("occurred_at", SESSION_GAP.seconds, {"n_rows": "1", "total_amount": "amount"})
+    return run_flow(spark, data_dir, TIMED_ACTIVITY.summarise(["person_id"], sessions))
 
 
 PERSON_SESSIONS_SQL = """

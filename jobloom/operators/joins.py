@@ -25,6 +25,13 @@ _KINDS = {
 }
 
 
+def join_kind(how: str) -> str:
+    kind = _KINDS.get(how.lower().replace("_", ""))
+    if kind is None:
+        raise InvalidDocument(f"unknown kind of join {how!r}; use one of {sorted(set(_KINDS.values()))}")
+    return kind
+
+
 def keyed_join(left: DataFrame, right: DataFrame, on: str, how: str, *, skewed: bool = False) -> DataFrame:
     """Match rows whose column ``on`` is equal; nulls never match.
 
@@ -34,9 +41,7 @@ def keyed_join(left: DataFrame, right: DataFrame, on: str, how: str, *, skewed:
     others. It cannot do so on the optional side of an outer join, and as it goes by compressed bytes it overlooks
     copies of one row and keys that multiply. ``skewed`` covers all these, for one more scan of the keys.
     """
-    kind = _KINDS.get(how.lower().replace("_", ""))
-    if kind is None:
-        raise InvalidDocument(f"unknown kind of join {how!r}; use one of {sorted(set(_KINDS.values()))}")
+    kind = join_kind(how)
     # The plain join comes first, so that a bad key is reported in Spark's own words.
     plain = left.join(right, on, kind)
     if left.isStreaming or right.isStreaming:

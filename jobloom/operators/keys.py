@@ -1,4 +1,4 @@
-"""Small tools for key columns that several operators share."""
+"""Small tools for key columns and helper columns that several operators share."""
 
 import functools
 import operator
@@ -11,6 +11,11 @@ from pyspark.sql.types import AtomicType, VariantType
 from jobloom.functions.sql_text import identifier
 
 
+def helper_prefix(*names: Iterable[str]) -> str:
+    """More underscores than any of the names starts with. Columns named with it cannot clash with a user's."""
+    return "_" * (1 + max((len(name) - len(name.lstrip("_")) for some in names for name in some), default=0))
+
+
 def all_present(names: Iterable[str]) -> Column:
     return _every(F.col(identifier(name)).isNotNull() for name in names)
 
@@ -23,14 +28,17 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *(identifier(name) for name in names if lower.count(name.lower()) == 1))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table about the pieces of hot groups, by broadcast. A null key is a key like any other.
+def salt(rows: DataFrame) -> Column:
+    """A number that is the same when a lost task is repeated, yet differs between copies in different tasks."""
+    return F.xxhash64(F.spark_partition_id(), row_hash(rows))
 
-    Such a table has a few rows per piece at most, and :func:`jobloom.session.max_pieces` bounds their number.
-    """
-    renamed = {key: f"_wanted_{index}" for index, key in enumerate(keys)}
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table in which a null key is a key like any other."""
+    own = helper_prefix(rows.columns, table.columns)
+    renamed = {key: f"{own}wanted_{index}" for index, key in enumerate(keys)}
     same = _every(F.col(identifier(key)).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(F.broadcast(table.withColumnsRenamed(renamed)), same, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def _every(conditions: Iterable[Column]) -> Column:

@@ -5,33 +5,48 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.windows import OrderedGroups, Through, running_sum
-from jobloom.workspace import materialize
+from jobloom.errors import InvalidDocument
+from jobloom.functions.sql_text import identifier
+from jobloom.operators.window_functions import WindowFunction
+from jobloom.operators.windows import with_windows
 
+_LADDER = {"end": WindowFunction("sum", "copies"), "n": WindowFunction("sum", "copies", through="end")}
 
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """Per group of non-null values: ``n``, an interpolated percentile for each fraction, and ``most_common``.
+
+def order_statistics(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    count: str | None = "n",
+    mode: str | None = "most_common",
+) -> DataFrame:
+    """Per group, the ``count``, interpolated percentiles and ``mode`` of the non-null values of the SQL ``value``.
 
     Of equally common values the smallest counts. Spark's own ``percentile`` and ``mode`` hold all distinct values
     of a group in one task's memory. Here the values are counted, the counts are accumulated in slices, and each
     percentile is read from the one or two values that cover its position.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ladder = OrderedGroups.of(materialize(counts, "value-counts"), keys, [value]).accumulate(
-        _end=running_sum("_copies"), _n=running_sum("_copies", Through.LAST_ROW)
-    )
+    if not all(0 <= fraction <= 1 for fraction in fractions.values()):
+        raise InvalidDocument(f"percentiles are given as fractions from 0 to 1, not as {list(fractions.values())}")
+    places = [f"key_{index}" for index in range(len(keys))]
+    values = rows.selectExpr(*map(identifier, keys), value).toDF(*places, "value")
+    counts = values.groupBy(*places, "value").agg(F.count("value").alias("copies"))
+    ladder = with_windows(counts, places, ["value"], _LADDER)
 
     def value_at(index: Column) -> Column:
-        covers = (F.col("_end") - F.col("_copies") <= index) & (index < F.col("_end"))
-        return F.max(F.when(covers, F.col(value).cast("double")))
+        covers = (F.col("end") - F.col("copies") <= index) & (index < F.col("end"))
+        return F.max(F.when(covers, F.col("value").cast("double")))
 
     def percentile(fraction: float) -> Column:
-        position = (F.col("_n") - 1) * fraction
+        position = (F.col("n") - 1) * float(fraction)
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return F.when(below == above, below).otherwise(below + (above - below) * F.max(position - F.floor(position)))
 
-    return ladder.result().groupBy(*keys).agg(
-        F.max("_n").alias("n"),
-        *(percentile(fraction).alias(name) for name, fraction in fractions.items()),
-        F.min_by(value, F.struct(-F.col("_copies"), value)).alias("most_common"),
-    )
+    measures = [
+        (count, F.max("n")),
+        *((name, percentile(fraction)) for name, fraction in fractions.items()),
+        (mode, F.min_by("value", F.struct(-F.col("copies"), "value"))),
+    ]
+    names, columns = zip(*(measure for measure in measures if measure[0]), strict=True)
+    return ladder.groupBy(places).agg(*(column.alias("measure") for column in columns)).toDF(*keys, *names)

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from jobloom.estimates import fits_broadcast
+from jobloom.functions.sql_text import identifier
 from jobloom.functions.times import epoch_seconds
-from jobloom.operators.keys import all_present, row_hash
-from jobloom.operators.spread import spread_join
-from jobloom.operators.windows import OrderedGroups, running_max
-from jobloom.session import few_partners
-from jobloom.workspace import pin
+from jobloom.operators.keys import all_present, helper_prefix, row_hash, salt
+from jobloom.operators.spread import spread_join, spread_lookup
+from jobloom.operators.window_functions import WindowFunction
+from jobloom.operators.windows import with_windows
+from jobloom.session import few_partners, shuffle_partitions
+from jobloom.workspace import cheap_to_reread, fetch
 
 MAX_BROADCAST_KEYS = 100_000
 
@@ -37,26 +40,43 @@ def range_join(
     so neither very long nor very short ranges cause waste, and a point visits one bucket on each scale that its
     key uses. Keys with few ranges have a single bucket, so their rows are not copied. Hot buckets are spread.
     """
-    lower, upper, value = F.col(low), F.col(high), F.col(at)
+    keys, own = list(keys), helper_prefix(points.columns, ranges.columns)
+    scale, scales, bucket = f"{own}scale", f"{own}scales", f"{own}bucket"
+    lower, upper, value = (F.col(identifier(name)) for name in (low, high, at))
 
     def below_upper(column: Column) -> Column:
         return upper.isNull() | (column <= upper if include_high else column < upper)
 
+    def bucket_of(coordinate: Column) -> Column:
+        return F.when(F.col(scale) == _UNDIVIDED, 0).otherwise(F.call_function("shiftright", coordinate, F.col(scale)))
+
     points = points.where(all_present([*keys, at]))
-    ranges = ranges.where(all_present(keys) & (lower.isNull() | below_upper(lower)))
-    start, end = _coordinate(ranges, low), _coordinate(ranges, high)
-    bits = F.log2(F.greatest(end.cast("double") - start, F.lit(1)))
-    scale = (F.floor(bits / _BITS_PER_SCALE) * _BITS_PER_SCALE).cast("int")
-    scaled = ranges.withColumn("_scale", F.when(lower.isNull() | upper.isNull(), _UNDIVIDED).otherwise(scale))
-    holds = (lower.isNull() | (lower <= value)) & below_upper(value)
-    if not (with_scales := _with_scales(points, scaled, keys)):
-        return spread_join(points, ranges, keys).where(holds)
-
-    points, ranges = with_scales
-    visits = points.withColumn("_scale", F.explode("_scales")).withColumn("_bucket", _bucket(_coordinate(points, at)))
-    covers = ranges.withColumn("_bucket", F.explode(F.sequence(_bucket(start), _bucket(end))))
-    pairs = spread_join(visits.drop("_scales"), covers, [*keys, "_scale", "_bucket"])
-    return pairs.where(holds).drop("_scale", "_bucket")
+    ranges = cheap_to_reread(ranges.where(all_present(keys) & (lower.isNull() | below_upper(lower))))
+    is_lookup, start, end = fits_broadcast(ranges), _coordinate(ranges, low), _coordinate(ranges, high)
+    bits = F.floor(F.log2(F.greatest(end.cast("double") - start, F.lit(1))) / _BITS_PER_SCALE) * _BITS_PER_SCALE
+    own_scale = F.when(lower.isNull() | upper.isNull(), _UNDIVIDED).otherwise(bits.cast("int"))
+
+    on, crowded = keys, _crowded_keys(ranges, keys, own_scale, scales)
+    if crowded is not None:
+        on = [*keys, scale, bucket]
+        if keys:
+            points, ranges = points.join(crowded, keys, "left"), ranges.join(crowded, keys, "left")
+        else:
+            points, ranges = (rows.withColumn(scales, crowded.scalar()) for rows in (points, ranges))
+        points = points.withColumn(scale, F.explode(F.coalesce(scales, F.array(F.lit(_UNDIVIDED))))).drop(scales)
+        points = points.withColumn(bucket, bucket_of(_coordinate(points, at)))
+        ranges = ranges.withColumn(scale, F.when(F.col(scales).isNull(), _UNDIVIDED).otherwise(own_scale)).drop(scales)
+        ranges = ranges.withColumn(bucket, F.explode(F.sequence(bucket_of(start), bucket_of(end))))
+
+    if not is_lookup:
+        pairs = spread_join(points, ranges, on)
+    elif crowded is not None and keys:
+        # The points of a crowded key may multiply, so they are not left where they were read.
+        dealt = points.withColumn(scales, salt(points)).repartition(shuffle_partitions(points.sparkSession), scales)
+        pairs = dealt.drop(scales).join(F.broadcast(ranges), on)
+    else:
+        pairs = points.join(F.broadcast(ranges), on)
+    return pairs.where((lower.isNull() | (lower <= value)) & below_upper(value)).drop(scale, bucket)
 
 
 def asof_join(
@@ -67,54 +87,84 @@ def asof_join(
     at: str,
     since: str,
     tie_breaker: str,
-    sample_from: DataFrame | None = None,
+    keep_unmatched: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Give each row the columns of its keys' latest event with ``since <= at``; rows without one drop out.
+    """Give each row the columns of its keys' latest event with ``since <= at``.
+
+    Among events of the same time the greatest ``tie_breaker`` wins. Rows without an event drop out, or get nulls with
+    ``keep_unmatched``. With ``distinct``, repeated rows count once.
 
-    Among events of the same time the greatest ``tie_breaker`` wins. Both inputs are put on one timeline, along
-    which the latest event is carried forward, so no pairs are formed. ``sample_from`` is an optional cheaper frame
-    with the columns of ``rows``; see :meth:`OrderedGroups.of`.
+    Both inputs are put on one timeline, along which the latest event is carried forward, so no pairs are formed.
     """
-    own = [name for name in rows.columns if name not in keys]
-    details = dict.fromkeys([since, tie_breaker, *(name for name in events.columns if name not in keys)])
-
-    def timeline(frame: DataFrame) -> DataFrame:
-        def marks(source: DataFrame, time: str, is_row: bool, content: Column) -> DataFrame:
-            # The hash only lets a crowd of rows with the same time be divided.
-            place = {"_time": F.col(time), "_is_row": F.lit(is_row), "_spread": row_hash(source)}
-            present = source.where(all_present([*keys, time])).withColumns(place)
-            return present.select(*keys, *place, content.alias("_row" if is_row else "_event"))
-
-        both = marks(frame, at, True, F.struct(*own)), marks(events, since, False, F.struct(*details))
-        return DataFrame.unionByName(*both, allowMissingColumns=True)
-
-    sample = None if sample_from is None else timeline(sample_from)
-    groups = OrderedGroups.of(timeline(rows), keys, ["_time", "_is_row", "_spread"], sample)
-    carried = groups.accumulate(_latest=running_max("_event")).result()
-    return carried.where(F.col("_is_row") & F.col("_latest").isNotNull()).select(*keys, "_row.*", "_latest.*")
-
-
-def _with_scales(points: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
-    """Give each point the scales to visit, and uncrowded keys a single bucket. None if no key is crowded."""
-    in_use = ranges.groupBy(*keys).agg(F.collect_set("_scale").alias("_scales"), F.count("*").alias("_n_ranges"))
-    if not keys:
-        return points.withColumn("_scales", F.lit(sorted(in_use.first()["_scales"])).cast("array<int>")), ranges
-
-    crowded = in_use.where(F.col("_n_ranges") > few_partners(ranges.sparkSession)).drop("_n_ranges")
-    pinned, n_crowded = pin(crowded, MAX_BROADCAST_KEYS + 1)
-    if n_crowded == 0:
-        return None
-    crowded = pinned if n_crowded <= MAX_BROADCAST_KEYS else crowded
-    points, ranges = points.join(crowded, list(keys), "left"), ranges.join(crowded, list(keys), "left")
-    scale = F.when(F.col("_scales").isNull(), _UNDIVIDED).otherwise(F.col("_scale"))
-    return (
-        points.withColumn("_scales", F.coalesce("_scales", F.array(F.lit(_UNDIVIDED)))),
-        ranges.withColumn("_scale", scale).drop("_scales"),
+    places = [f"key_{index}" for index in range(len(keys))]
+    own, details = _other_columns(rows, keys), _other_columns(events, keys, first=[since, tie_breaker])
+
+    def marks(source: DataFrame, time: str, content: Sequence[str], kind: str) -> DataFrame:
+        # The hash only lets a crowd of rows with the same time be divided.
+        place = *map(identifier, [*keys, time]), F.lit(kind == "row"), row_hash(source)
+        marked = source.select(*place, F.struct(*map(identifier, content)))
+        return marked.toDF(*places, "moment", "is_row", "spread", kind)
+
+    timeline = DataFrame.unionByName(
+        marks(rows if keep_unmatched else rows.where(all_present([*keys, at])), at, own, "row"),
+        marks(events.where(all_present([*keys, since])), since, details, "event"),
+        allowMissingColumns=True,
     )
+    latest = {"latest": WindowFunction("max", "event")}
+    carried = with_windows(timeline, places, ["moment", "is_row", "spread"], latest, distinct=distinct)
+    matched = carried.where(F.col("is_row") & (F.lit(keep_unmatched) | F.col("latest").isNotNull()))
+    return matched.select(*places, "row.*", "latest.*").toDF(*keys, *own, *details)
 
 
-def _coordinate(rows: DataFrame, column: str) -> Column:
+def latest_range_join(
+    rows: DataFrame,
+    ranges: DataFrame,
+    *,
+    keys: Sequence[str],
+    at: str,
+    since: str,
+    until: str,
+    tie_breaker: str,
+    keep_unmatched: bool = False,
+) -> DataFrame:
+    """Like :func:`asof_join`, among the ranges that have not ended: ``since <= at < until``, where null is open.
+
+    Only ranges with an end are paired with the distinct moments inside them. Open ones would pile up.
+    """
+    details = _other_columns(ranges, keys, first=[since, tie_breaker])
+    places, names = [f"key_{index}" for index in range(len(keys))], [identifier(key) for key in keys]
+    rows, best = cheap_to_reread(rows), f"{helper_prefix(rows.columns)}best"
+    moments = cheap_to_reread(rows.select(*names, identifier(at)).toDF(*places, "at").distinct())
+    spans = ranges.select(*names, identifier(since), identifier(until), F.struct(*map(identifier, details)))
+    spans = spans.toDF(*places, "since", "until", "details").where("since IS NOT NULL")
+    ending = range_join(moments, spans.where("until IS NOT NULL"), keys=places, at="at", low="since", high="until")
+    lasting = asof_join(moments, spans.where("until IS NULL"), keys=places, at="at", since="since", tie_breaker="details")
+    chosen = ending.unionByName(lasting).groupBy(*places, "at").agg(F.max("details")).toDF(*keys, at, best)
+    matched = spread_lookup(rows, chosen, [*keys, at], "left" if keep_unmatched else "inner")
+    return matched.select(*names, *map(identifier, _other_columns(rows, keys)), f"{best}.*")
+
+
+def _other_columns(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> list[str]:
+    names = {name.lower(): name for name in (*first, *rows.columns)}
+    return [name for lower, name in names.items() if lower not in map(str.lower, keys)]
+
+
+def _crowded_keys(ranges: DataFrame, keys: Sequence[str], scale: Column, name: str) -> DataFrame | None:
+    """The keys that need buckets, with the scales that their ranges use. Without keys, buckets are the only key."""
+    spark, places = ranges.sparkSession, [f"key_{index}" for index in range(len(keys))]
+    scaled = ranges.select(*map(identifier, keys), scale).toDF(*places, "scale")
+    in_use = scaled.groupBy(places).agg(F.collect_set("scale").alias("scales"), F.count("*").alias("n"))
+    crowded = in_use.where(F.col("n") > (few_partners(spark) if keys else -1)).drop("n").toDF(*keys, name)
+    table = fetch(crowded, MAX_BROADCAST_KEYS + 1)
+    if table.num_rows > MAX_BROADCAST_KEYS:
+        return crowded
+    return F.broadcast(spark.createDataFrame(table, crowded.schema)) if table.num_rows else None
+
+
+def _coordinate(rows: DataFrame, name: str) -> Column:
     """A whole number that never falls when the column rises."""
+    column = identifier(name)
     data_type = rows.select(column).schema[0].dataType
     if isinstance(data_type, TimestampNTZType | DateType):
         return F.expr(epoch_seconds(f"CAST({column} AS TIMESTAMP_NTZ)"))
@@ -122,8 +172,3 @@ def _coordinate(rows: DataFrame, column: str) -> Column:
         return F.unix_seconds(column)
     limit = float(1 << 62)
     return F.floor(F.greatest(F.least(F.col(column).cast("double"), F.lit(limit)), F.lit(-limit)))
-
-
-def _bucket(coordinate: Column) -> Column:
-    scale = F.col("_scale")
-    return F.when(scale == _UNDIVIDED, 0).otherwise(F.call_function("shiftright", coordinate, scale))

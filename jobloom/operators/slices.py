@@ -1,81 +1,108 @@
 """Cutting oversized groups into consecutive slices of their order.
 
-A window gives a whole group to one task. Partitioning by the key and the slice instead gives each task a bounded
-share, and :mod:`jobloom.operators.windows` carries what a slice must know about the others. The cuts come from a
-sample and only balance the work: results are exact wherever they fall.
+A window gives a whole group to one task. Partitioning by the slice instead gives each task a bounded share, and
+:mod:`jobloom.operators.sliced_windows` carries what a slice must know about the others. The cuts come from a sample
+and only balance the work: results are exact wherever they fall.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from jobloom.operators.keys import look_up
+from jobloom.operators.keys import helper_prefix
 from jobloom.session import max_pieces, min_task_rows
-from jobloom.workspace import pin
+from jobloom.workspace import fetch, materialize_counted, temporary_folder
 
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 32
+_STEPS_PER_METHOD = 4
 _SIDES = _BEFORE_TIES, _AMONG_TIES, _AFTER_TIES = range(3)
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """The positions inside oversized groups at which a new slice starts, as a binary search tree.
+    """The positions inside oversized groups at which a new slice starts.
 
-    ``order`` is a value followed by its tie-breakers, all ascending with nulls first. A slice holds either whole
-    runs of equal values or a part of one run, so even a run that fills a whole group is divided.
+    ``keys`` and ``order`` are SQL. The order is a value followed by its tie-breakers, all ascending with nulls first.
+    A slice holds either whole runs of equal values or a part of one run, so even a run that fills a group is divided.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    _tree: DataFrame
-    _levels: Sequence[str]
+    _positions: DataFrame
+    _groups: DataFrame
+    _most_per_group: int
 
     @classmethod
     def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
-        """Count and sample ``rows``. Returns None if no group is large enough to need a cut."""
-        spark, n_rows = rows.sparkSession, rows.count()
-        most = max_pieces(spark)
-        slice_rows = max(min_task_rows(spark), n_rows // most)
-        if n_rows <= slice_rows:
+        """Sample the keys and order of ``rows`` in one pass. Returns None if no group is large enough to need a cut."""
+        spark = rows.sparkSession
+        stride, most = min(_SAMPLES_PER_SLICE, min_task_rows(spark)), max_pieces(spark)
+        sample = rows.select(_group(keys).alias("key"), _position(order).alias("position"))
+        with temporary_folder(spark) as scratch:
+            sample = sample.sample(stride / min_task_rows(spark), seed=1)
+            sample, totals = materialize_counted(sample, "sample", scratch, n=F.count("*"))
+            if totals["n"] < stride:
+                return None
+            # Thinning makes slices grow with the data, so that their number stays within the bound.
+            thinned = sample.sample(min(1.0, stride * most / totals["n"]), seed=2)
+            in_group = Window.partitionBy("key").orderBy("position")
+            chosen = thinned.withColumn("number", F.row_number().over(in_group)).where(f"number % {stride} = 0")
+            around = F.explode(F.array(*(F.col("position").withField("side", F.lit(side)) for side in _SIDES)))
+            cuts = chosen.select("key", around.alias("position")).withColumn("number", F.row_number().over(in_group))
+            table = fetch(cuts.orderBy("key", "number"), most * len(_SIDES))
+        if not table.num_rows:
             return None
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*keys, *order).sample(stride / slice_rows, seed=1)
-        numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        chosen = numbered.where(f"_number % {stride} = 0").limit(most)
-        around = F.array(*(_position(keys, order, side) for side in _SIDES))
-        in_order = chosen.agg(F.sort_array(F.flatten(F.collect_list(around))).alias("cuts"))
-
-        # Counted from 1, the cuts on one level of the tree are the odd multiples of a power of two.
-        powers = [1 << bit for bit in reversed(range((most * len(_SIDES)).bit_length()))]
-        levels = {f"level_{power}": f"filter(cuts, (cut, i) -> (i + 1) % {2 * power} = {power})" for power in powers}
-        tree, _ = pin(in_order.selectExpr("cuts", *(f"{sql} AS {name}" for name, sql in levels.items())), 1)
-        sizes = tree.selectExpr(*(f"size({name})" for name in levels)).first()
-        in_use = [name for name, size in zip(levels, sizes, strict=True) if size]
-        return cls(keys, order, tree, in_use) if in_use else None
-
-    def number(self, rows: DataFrame) -> DataFrame:
-        """Add the slice: how many cuts lie at or before the row. It is the same throughout a group without cuts."""
-        located = rows.withColumns({"_position": _position(self.keys, self.order, _AMONG_TIES), SLICE: F.lit(0)})
-        # Each level is a constant of the query. As a column it would be copied into every row of a wide table.
-        for level in self._levels:
-            is_past = F.get(self._tree.select(level).scalar(), SLICE) <= F.col("_position")
-            child = 2 * F.col(SLICE) + F.when(is_past, 1).otherwise(0)
-            # The generator keeps each level a small method of its own, and keeps filters out: one that was pushed
-            # through the search would double in size at every level.
-            located = located.withColumn(SLICE, F.explode(F.array(child)))
-        return located.drop("_position")
-
-    def of_cut_groups(self, rows: DataFrame) -> DataFrame:
-        """Only the rows of groups that have cuts."""
-        if not self.keys:
-            return rows
-        return look_up(rows, self._tree.select(F.inline("cuts")).select(*self.keys), self.keys, "semi")
-
-
-def _position(keys: Sequence[str], order: Sequence[str], side: int) -> Column:
-    value, *tie_breakers = order
-    return F.struct(*keys, value, F.lit(side).alias("_side"), *tie_breakers)
+
+        firsts = [index for index, number in enumerate(table["number"].to_pylist()) if number == 1]
+        ends = [*firsts[1:], table.num_rows]
+        groups = pa.table({"key": table["key"].take(firsts), "first": firsts, "end": ends})
+        positions = pa.ListArray.from_arrays([0, table.num_rows], table["position"].combine_chunks())
+        positions_type = StructType().add("cuts", ArrayType(cuts.schema["position"].dataType))
+        groups_type = StructType([cuts.schema["key"]]).add("first", "integer").add("end", "integer")
+        return cls(
+            keys,
+            order,
+            spark.createDataFrame(pa.table({"cuts": positions}), positions_type),
+            spark.createDataFrame(groups, groups_type),
+            max(end - first for first, end in zip(firsts, ends, strict=True)),
+        )
+
+    def number(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
+        """Add the slice. Those of a cut group have rising numbers from 0 up that no other group has.
+
+        All rows of any other group get the same negative number, a hash of their key, and skip the search.
+        """
+        own = helper_prefix(rows.columns)
+        helpers = key, first, end, position = [f"{own}{word}" for word in ("key", "from", "to", "at")]
+        located = rows.join(F.broadcast(self._groups.toDF(key, first, end)), _group(self.keys) == F.col(key), "left")
+        is_cut = F.col(first).isNotNull()
+        located = located.withColumns({name: F.col(first), position: F.when(is_cut, _position(self.order))})
+
+        # A binary search. The cuts are a constant of the query; as a column they would be copied into every row.
+        steps = [1 << bit for bit in reversed(range(self._most_per_group.bit_length()))]
+        for some_steps in itertools.batched(steps, _STEPS_PER_METHOD):
+            for step in some_steps:
+                further = F.col(name) + step
+                cut = F.try_element_at(self._positions.scalar(), further)
+                is_past = (further <= F.col(end)) & (cut <= F.col(position))
+                located = located.withColumn(name, F.when(is_past, further).otherwise(F.col(name)))
+            # A generator starts a new compiled method and keeps filters out, which would double in size at each step.
+            located = located.withColumn(name, F.explode(F.array(name)))
+        uncut = -1 - F.pmod(F.xxhash64(_group(self.keys)), F.lit(1 << 62))
+        return located.withColumn(name, F.coalesce(F.col(first) + F.col(name), uncut)).drop(*helpers)
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.struct(*(F.expr(key).alias(f"key_{index}") for index, key in enumerate(keys or ["0"])))
+
+
+def _position(order: Sequence[str]) -> Column:
+    value, *tie_breakers = (F.expr(sql).alias(f"order_{index}") for index, sql in enumerate(order))
+    return F.struct(value, F.lit(_AMONG_TIES).alias("side"), *tie_breakers)

@@ -7,24 +7,25 @@ on one side only has a grid of one line: that side is salted, and the few rows o
 Heavy keys are found in a sample. That only balances the work: the result is exact whichever keys are found.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.estimates import fits_broadcast, task_rows
 from jobloom.functions.sql_text import identifier
-from jobloom.operators.keys import all_present, look_up, row_hash
-from jobloom.session import few_partners, max_pieces, min_task_rows
-from jobloom.workspace import fits_broadcast, pin
+from jobloom.operators.keys import all_present, helper_prefix, look_up, salt
+from jobloom.session import few_partners, max_pieces
+from jobloom.workspace import pin
+
+_log = logging.getLogger(__name__)
 
 _FEWEST_SAMPLES = 8
 # Cells are hashed to tasks, so they are kept small enough for a few to meet in one.
 _CELLS_PER_TASK = 4
 
-# The cells along a row's line; cells are numbered row by row.
-_GRID_ROW = "sequence(pmod(_salt, _height) * _width, (pmod(_salt, _height) + 1) * _width - 1)"
-_GRID_COLUMN = "sequence(pmod(_salt, _width), _height * _width - 1, _width)"
-
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The same as ``left.join(right, keys, how)`` for inner, left, right and full joins.
@@ -36,71 +37,81 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         return left.join(F.broadcast(right), list(keys), how)
     if how in ("inner", "right") and fits_broadcast(left) and not _multiplies(left, keys):
         return F.broadcast(left).join(right, list(keys), how)
-    return _join_on_grids(left, right, keys, how, _plan_grids(left, right, keys))
+    heavy_from, own = task_rows(left, right), helper_prefix(left.columns, right.columns)
+    # Dense enough to notice the smallest key whose pairs fill a task.
+    grids = _plan_grids(left, right, keys, own, heavy_from, _FEWEST_SAMPLES / (2 * math.isqrt(heavy_from)))
+    return _join_on_grids(left, right, keys, how, own, grids)
 
 
 def spread_lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti :func:`spread_join` with a table that has each key once, and so needs no sample."""
+    """An inner, left, semi or anti :func:`spread_join` with a table that has each key once.
+
+    Keys cannot multiply, so a small sample of ``rows`` alone is enough.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
-    return _join_on_grids(rows, table, keys, how, _plan_grids(rows, table.limit(0), keys))
-
-
-def _join_on_grids(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame | None
-) -> DataFrame:
-    if grids is None:
-        return left.join(right, list(keys), how)
-    left = _copied_along(left, keys, grids, _GRID_ROW, "_left_is_copy")
-    right = _copied_along(right, keys, grids, _GRID_COLUMN, "_right_is_copy")
-    # Spark's size estimates do not count the copies, and a broadcast would leave the cells where they were read.
-    joined = left.join(right.hint("merge"), [*keys, "_cell"], how)
-    if how not in ("semi", "anti"):
-        # Rows are copied only if the other side has their key. So a copy that finds its cell empty is not unmatched.
-        stray = "(_left_is_copy AND _right_is_copy IS NULL) OR (_right_is_copy AND _left_is_copy IS NULL)"
-        joined = joined.where(f"NOT ({stray})")
-    return joined.drop("_cell", "_left_is_copy", "_right_is_copy")
+    heavy_from, own = task_rows(rows), helper_prefix(rows.columns, table.columns)
+    grids = _plan_grids(rows, table.limit(0), keys, own, heavy_from, _FEWEST_SAMPLES**2 / heavy_from)
+    return _join_on_grids(rows, table, keys, how, own, grids)
 
 
 def _multiplies(lookup: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a key has so many rows in a small table that even a broadcast join could overload a task."""
-    sizes = lookup.where(all_present(keys)).groupBy([identifier(key) for key in keys]).agg(F.count("*").alias("_size"))
-    return not sizes.where(F.col("_size") > few_partners(lookup.sparkSession)).isEmpty()
+    sizes = lookup.where(all_present(keys)).groupBy(F.struct(*map(identifier, keys)).alias("key")).count()
+    return not sizes.where(F.col("count") > few_partners(lookup.sparkSession)).isEmpty()
 
 
-def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _plan_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], own: str, heavy_from: int, rate: float
+) -> DataFrame | None:
     """The heaviest keys, if any, each with a grid whose area follows its work and whose shape follows its two sides."""
-    task_rows, most = min_task_rows(left.sparkSession), max_pieces(left.sparkSession)
-    # Dense enough to notice the smallest key whose pairs fill a task.
-    rate = min(1.0, _FEWEST_SAMPLES / (2 * few_partners(left.sparkSession)))
-    names = [identifier(key) for key in keys]
-    sides = left.selectExpr(*names, "true AS _is_left").union(right.selectExpr(*names, "false"))
-    counts = sides.sample(rate, seed=1).groupBy(names).agg(
-        F.count("*").alias("_samples"),
-        (F.count_if("_is_left") / rate).alias("_n_left"),
-        (F.count_if(~F.col("_is_left")) / rate).alias("_n_right"),
+    rate, most = min(1.0, rate), max_pieces(left.sparkSession)
+    names, places = [identifier(key) for key in keys], [f"key_{index}" for index in range(len(keys))]
+    sides = left.selectExpr(*names, "true").union(right.selectExpr(*names, "false")).toDF(*places, "is_left")
+    counts = sides.sample(rate, seed=1).groupBy(places).agg(
+        F.count("*").alias("samples"),
+        (F.count_if("is_left") / rate).alias("n_left"),
+        (F.count_if(~F.col("is_left")) / rate).alias("n_right"),
     )
-    grids = counts.where(f"_samples >= {_FEWEST_SAMPLES}").selectExpr(
-        *names,
-        "_n_left + _n_right + _n_left * _n_right AS _work",
-        f"least(ceil({_CELLS_PER_TASK} * _work / {task_rows}), {most}) AS _cells",
-        "if(_n_right = 0, _cells, least(_cells, greatest(1, ceil(sqrt(_cells * _n_left / _n_right))))) AS _height",
-        "ceil(_cells / _height) AS _width",
+    grids = counts.where(f"samples >= {_FEWEST_SAMPLES}").selectExpr(
+        *places,
+        "n_left + n_right + n_left * n_right AS work",
+        f"least(ceil({_CELLS_PER_TASK} * work / {heavy_from}), {most}) AS cells",
+        "if(n_right = 0, cells, least(cells, greatest(1, ceil(sqrt(cells * n_left / n_right))))) AS height",
+        "ceil(cells / height) AS width",
     )
-    heavy, n_heavy = pin(grids.where(f"_work > {task_rows}").orderBy(F.desc("_work")).drop("_work", "_cells"), most)
+    heaviest = grids.where(f"work > {heavy_from}").orderBy(F.desc("work")).select(*places, "height", "width")
+    heavy, n_heavy = pin(heaviest.toDF(*keys, f"{own}height", f"{own}width"), most)
+    if n_heavy == most:
+        _log.warning("only the %d heaviest keys of a join are split; more shuffle partitions allow more", most)
     return heavy if n_heavy else None
 
 
-def _copied_along(rows: DataFrame, keys: Sequence[str], grids: DataFrame, line: str, is_copy: str) -> DataFrame:
-    """Add ``_cell``. Rows with a null key match nothing, so they are scattered and never copied."""
-    cells = F.when(all_present(keys), F.expr(line)).otherwise(F.expr("array(pmod(_salt, _height * _width))"))
-    placed = look_up(rows.withColumn("_salt", _salt(rows)), grids, keys)
-    placed = placed.withColumn("_cells", F.when(F.col("_height").isNull(), F.array(F.lit(0))).otherwise(cells))
-    copies = placed.selectExpr("*", f"size(_cells) > 1 AS {is_copy}", "explode_outer(_cells) AS _cell")
-    return copies.drop("_salt", "_height", "_width", "_cells")
-
-
-def _salt(rows: DataFrame) -> Column:
-    """A number that is the same when a lost task is repeated, yet differs between copies in different tasks."""
-    return F.xxhash64(F.spark_partition_id(), row_hash(rows))
+def _join_on_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, own: str, grids: DataFrame | None
+) -> DataFrame:
+    if grids is None:
+        return left.join(right, list(keys), how)
+    line, height, width, cells, cell = (f"{own}{name}" for name in ("line", "height", "width", "cells", "cell"))
+    left_is_copy, right_is_copy = f"{own}left_is_copy", f"{own}right_is_copy"
+
+    def copied_along(rows: DataFrame, its_cells: str, is_copy: str) -> DataFrame:
+        """Rows with a null key match nothing, so they are scattered and never copied."""
+        scattered = F.expr(f"array(pmod({line}, {height} * {width}))")
+        chosen = F.when(F.col(height).isNull(), F.array(F.lit(0))).when(all_present(keys), F.expr(its_cells))
+        placed = look_up(rows.withColumn(line, salt(rows)), grids, keys).withColumn(cells, chosen.otherwise(scattered))
+        copies = placed.selectExpr("*", f"size({cells}) > 1 AS {is_copy}", f"explode_outer({cells}) AS {cell}")
+        return copies.drop(line, height, width, cells)
+
+    # Cells are numbered row by row.
+    row_start = f"pmod({line}, {height}) * {width}"
+    left = copied_along(left, f"sequence({row_start}, {row_start} + {width} - 1)", left_is_copy)
+    right = copied_along(right, f"sequence(pmod({line}, {width}), {height} * {width} - 1, {width})", right_is_copy)
+    # Spark's size estimates do not count the copies, and a broadcast would leave the cells where they were read.
+    joined = left.join(right.hint("merge"), [*keys, cell], how)
+    if how not in ("semi", "anti"):
+        # Rows are copied only if the other side has their key. So a copy that finds its cell empty is not unmatched.
+        stray = f"({left_is_copy} AND {right_is_copy} IS NULL) OR ({right_is_copy} AND {left_is_copy} IS NULL)"
+        joined = joined.where(f"NOT ({stray})")
+    return joined.drop(cell, left_is_copy, right_is_copy)

@@ -1,238 +1,102 @@
-"""Exact window computations in which no task receives a whole hot group."""
+"""Exact window computations and ordered lists in which no task sorts a whole hot group."""
 
-import enum
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.keys import look_up
-from jobloom.operators.slices import SLICE, Cuts
+from jobloom.errors import InvalidDocument
+from jobloom.estimates import fits_one_task
+from jobloom.functions.sql_text import identifier
+from jobloom.operators.keys import helper_prefix
+from jobloom.operators.sliced_windows import sliced_windows, undivided
+from jobloom.operators.slices import Cuts
+from jobloom.operators.window_functions import WindowFunction
+from jobloom.workspace import cheap_to_reread
 
-_FIRST, _LAST, _CURRENT = Window.unboundedPreceding, Window.unboundedFollowing, Window.currentRow
-
-
-class Through(enum.Enum):
-    """How far an accumulation reaches, starting at the first row of the group."""
-
-    THIS_ROW = enum.auto()
-    TIED_ROWS = enum.auto()
-    LAST_ROW = enum.auto()
-
-
-@dataclass(frozen=True)
-class Accumulation:
-    """An aggregate whose results for two slices ``combine`` into its result for both. Nulls are ignored."""
-
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    through: Through
 
+def with_windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    functions: Mapping[str, WindowFunction],
+    *,
+    distinct: bool = False,
+) -> DataFrame:
+    """Add a column for each function, over the rows with equal ``keys`` in the given ``order``.
 
-def running_sum(value: Column | str, through: Through = Through.THIS_ROW) -> Accumulation:
-    return Accumulation(value, F.sum, lambda one, other: F.coalesce(one + other, one, other), through)
+    Both are SQL. The order is ascending with nulls first, so write ``-amount`` for the largest first; where it leaves
+    ties, the place of a row among them is arbitrary. ``distinct`` first drops repeated rows, in the same shuffle.
 
+    Unless the input is small, its keys are sampled now. Groups that would overload a task are then cut into slices.
+    """
+    if not order or not functions:
+        raise InvalidDocument("a window needs an order and at least one column")
+    if any(function.last_seconds for function in functions.values()):
+        return _with_trailing_sums(rows, keys, order, functions, distinct)
+    rows, cuts = _cut(rows, keys, order)
+    if cuts:
+        return sliced_windows(rows, cuts, functions, distinct)
+    if distinct:
+        rows = (rows.repartition(*map(F.expr, keys)) if keys else rows).distinct()
+    return rows.withColumns({name: undivided(function, keys, order) for name, function in functions.items()})
+
+
+def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lists: Mapping[str, str]) -> DataFrame:
+    """One row per group: the columns ``keys``, and for each ``name: SQL`` of ``lists`` its non-null values in order.
+
+    Slices are sorted on their own, so the task that ends up with a long list only has to string them together.
+    """
 
-def running_max(value: Column | str, through: Through = Through.THIS_ROW) -> Accumulation:
-    return Accumulation(value, F.max, F.greatest, through)
+    def in_order(value: Column, by: Sequence[str]) -> Column:
+        places = (F.expr(sql).alias(f"order_{index}") for index, sql in enumerate(by))
+        return F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct(*places, value.alias("value")))))["value"]
 
+    keys, part = [identifier(key) for key in keys], f"{helper_prefix(rows.columns, lists)}slice"
+    gathered = [in_order(F.expr(sql), order).alias(name) for name, sql in lists.items()]
+    rows, cuts = _cut(rows, keys, order)
+    if not cuts:
+        return rows.groupBy(keys).agg(*gathered)
+    joined = (F.flatten(in_order(F.col(identifier(name)), [part])).alias(name) for name in lists)
+    return cuts.number(rows, part).groupBy(*keys, part).agg(*gathered).groupBy(keys).agg(*joined)
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, with oversized groups cut into slices.
 
-    Each method adds columns from a window over the slice, corrected by a summary with one row per slice. Only the
-    rows of cut groups are read for the summaries, and all methods of one chain share one shuffle of the rest::
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Cuts | None]:
+    rows = cheap_to_reread(rows)
+    return rows, None if fits_one_task(rows) else Cuts.choose(rows, keys, order)
 
-        OrderedGroups.of(rows, ["person_id"], ["at", "id"]).accumulate(spent=running_sum("amount")).result()
-    """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    _source: DataFrame
-    _rows: DataFrame
-    _cuts: Cuts | None
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
-    ) -> "OrderedGroups":
-        """``order`` names a value and then its tie-breakers, all ascending with nulls first.
-
-        The cuts are chosen now, in two narrow passes. If ``rows`` is costly to compute, give a cheaper frame with
-        a similar spread of these columns as ``sample_from``, such as the same rows before copies were removed.
-        """
-        cuts = Cuts.choose(rows if sample_from is None else sample_from, keys, order)
-        sliced = cuts.number(rows) if cuts else rows.withColumn(SLICE, F.lit(None).cast("int"))
-        return cls(tuple(keys), tuple(order), sliced, sliced, cuts)
-
-    def result(self) -> DataFrame:
-        return self._rows.drop(SLICE)
-
-    def accumulate(self, **columns: Accumulation) -> "OrderedGroups":
-        """Add running aggregates. Their values may use the input's columns, but not those that a method added."""
-        frames = {
-            Through.THIS_ROW: self._in_slice(*self.order).rowsBetween(_FIRST, _CURRENT),
-            Through.TIED_ROWS: self._in_slice(self.order[0]).rangeBetween(_FIRST, _CURRENT),
-            Through.LAST_ROW: self._in_slice(*self.order).rowsBetween(_FIRST, _LAST),
-        }
-        rows = self._rows.withColumns(
-            {name: spec.aggregate(spec.value).over(frames[spec.through]) for name, spec in columns.items()}
-        )
-        if not self._cuts:
-            return replace(self, _rows=rows)
-
-        def from_other_slices(name: str, spec: Accumulation) -> Column:
-            earlier = spec.aggregate(name).over(self._earlier_slices())
-            if spec.through is Through.THIS_ROW:
-                return earlier
-            later = self._later_slices(tied=spec.through is Through.TIED_ROWS)
-            return spec.combine(earlier, spec.aggregate(name).over(later))
-
-        summary = self._summary(**{name: spec.aggregate(spec.value) for name, spec in columns.items()})
-        carried = {f"_carried_{name}": from_other_slices(name, spec) for name, spec in columns.items()}
-        totals = {
-            name: spec.combine(F.col(name), F.col(f"_carried_{name}")).cast(rows.schema[name].dataType)
-            for name, spec in columns.items()
-        }
-        return self._corrected(rows, summary, carried, totals)
-
-    def rank(self) -> "OrderedGroups":
-        """Add ``position`` (the row number), ``place`` (the rank), ``dense_place``, ``last_tied`` and ``group_size``.
-
-        Rows are tied when their first order column is equal; ``last_tied`` is the position of the last such row.
-        """
-        by_row, by_value = self._in_slice(*self.order), self._in_slice(self.order[0])
-        local = {
-            "position": F.row_number().over(by_row),
-            "group_size": F.count("*").over(by_row.rowsBetween(_FIRST, _LAST)),
-            "place": F.rank().over(by_value),
-            "dense_place": F.dense_rank().over(by_value),
-            "last_tied": F.count("*").over(by_value),
-        }
-        rows = self._rows.withColumns({name: number.cast("bigint") for name, number in local.items()})
-        if not self._cuts:
-            return replace(self, _rows=rows)
-
-        def total(column: str, slices: WindowSpec) -> Column:
-            return F.coalesce(F.sum(column).over(slices), F.lit(0))
-
-        # A slice that continues a run of ties holds nothing else, so it brings no new value.
-        summary = self._summary(_size=F.count("*"), _values=F.count_distinct(F.struct(self.order[0])))
-        summary = summary.withColumn("_tied_before", total("_size", self._earlier_slices(tied=True)))
-        continues_run = (F.col("_tied_before") > 0).cast("int")
-        summary = summary.withColumn("_new_values", F.col("_values") - continues_run)
-        rows_before = total("_size", self._earlier_slices())
-        carried = {
-            "_carried_position": rows_before,
-            "_carried_group_size": rows_before + total("_size", self._later_slices()),
-            "_carried_place": rows_before - F.col("_tied_before"),
-            "_carried_dense_place": total("_new_values", self._earlier_slices()) - continues_run,
-            "_carried_last_tied": rows_before + total("_size", self._later_slices(tied=True)),
-        }
-        numbers = {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in local}
-        return self._corrected(rows, summary, carried, numbers)
-
-    def look_around(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> "OrderedGroups":
-        """Add the columns that ``columns`` builds over the ordered window.
-
-        They may use the ``reach`` rows before and after each row, and the group's first and last ``reach`` rows:
-        lag, lead, moving aggregates, first and last values. Each slice borrows those rows from the others.
-        """
-        rows = self._rows.withColumn("_borrowed", F.lit(False))
-        if self._cuts:
-            rows = rows.unionByName(self._borrowed_rows(reach).withColumn("_borrowed", F.lit(True)))
-        rows = rows.withColumns(dict(columns(self._in_slice(*self.order))))
-        return replace(self, _rows=rows.where(~F.col("_borrowed")).drop("_borrowed"))
-
-    def to_lists(self, value: str, name: str) -> DataFrame:
-        """One row per group: its keys and the list of its non-null values in order.
-
-        Slices are sorted on their own, so the task that ends up with a long list only has to string them together.
-        """
-        entry = F.when(F.col(value).isNotNull(), F.struct(*self.order, F.col(value).alias("_value")))
-        lists = self._rows.groupBy(*self.keys, SLICE).agg(F.sort_array(F.collect_list(entry))["_value"].alias(name))
-        if not self._cuts:
-            return lists.drop(SLICE)
-        in_order = F.sort_array(F.collect_list(F.struct(SLICE, name)))[name]
-        return lists.groupBy(*self.keys).agg(F.flatten(in_order).alias(name))
-
-    def _borrowed_rows(self, reach: int) -> DataFrame:
-        """Copies of the rows at the edges of slices, each labelled with another slice that needs it."""
-        in_slice, in_group = self._in_slice(*self.order), Window.partitionBy(*self.keys).orderBy(SLICE, *self.order)
-
-        def at_edge(window: WindowSpec) -> Column:
-            return F.lag(SLICE, reach).over(window).isNull() | F.lead(SLICE, reach).over(window).isNull()
-
-        edges = self._cuts.of_cut_groups(self._rows).withColumn("_at_edge", at_edge(in_slice)).where("_at_edge")
-        near = F.collect_set(SLICE).over(in_group.rowsBetween(-reach, reach))
-        every = F.sequence(*(end(SLICE).over(in_group.rowsBetween(_FIRST, _LAST)) for end in (F.min, F.max)))
-        lent = edges.withColumn("_borrowers", F.when(at_edge(in_group), every).otherwise(near))
-        others = F.array_remove("_borrowers", F.col(SLICE))
-        return lent.withColumn(SLICE, F.explode(others)).drop("_at_edge", "_borrowers")
-
-    def _summary(self, **aggregates: Column) -> DataFrame:
-        """One row per slice of the cut groups. Slices with the same ``_lowest`` share a run of ties."""
-        slices = self._cuts.of_cut_groups(self._source).groupBy(*self.keys, SLICE)
-        lowest = F.when(F.count(self.order[0]) == F.count("*"), F.min(self.order[0])).alias("_lowest")
-        return slices.agg(lowest, *(column.alias(name) for name, column in aggregates.items()))
-
-    def _corrected(
-        self, rows: DataFrame, summary: DataFrame, carried: Mapping[str, Column], final: dict[str, Column]
-    ) -> "OrderedGroups":
-        table = summary.select(*self.keys, SLICE, *(column.alias(name) for name, column in carried.items()))
-        return replace(self, _rows=look_up(rows, table, [*self.keys, SLICE]).withColumns(final).drop(*carried))
-
-    def _in_slice(self, *order: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
-
-    def _earlier_slices(self, tied: bool = False) -> WindowSpec:
-        return self._other_slices(tied).orderBy(F.asc(SLICE))
-
-    def _later_slices(self, tied: bool = False) -> WindowSpec:
-        return self._other_slices(tied).orderBy(F.desc(SLICE))
-
-    def _other_slices(self, tied: bool) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *(["_lowest"] if tied else [])).rowsBetween(_FIRST, -1)
-
-
-def trailing_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    span: timedelta,
-    recent: Mapping[str, Column],
-    overall: Mapping[str, Column] | None = None,
-    sample_from: DataFrame | None = None,
+def _with_trailing_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], functions: Mapping[str, WindowFunction], distinct: bool
 ) -> DataFrame:
-    """Add sums over the rows of the group from ``span`` before each row's time up to it, both ends included.
-
-    ``order`` is the time, which must not be null, and its tie-breakers. ``recent`` values are summed over the
-    span and ``overall`` values since the beginning. A sum of nothing but nulls is null.
+    """Spark's sliding frames add up the whole frame again for every row, which is quadratic in a busy group.
 
-    Spark's sliding frames add up the whole frame again for every row, which is quadratic in a busy group. Here a
-    value enters a running sum at its time and leaves it just after the span, so the work is linear. That is exact
-    for whole numbers and decimals.
+    Here a value enters a running sum at its time and leaves it just after the span, so the work is linear. That is
+    exact for whole numbers and decimals. A row without a time has an empty frame.
     """
-    time, sign = order[0], F.col("_sign")
-    leaves_at = F.col(time) + F.lit(span + timedelta(microseconds=1))
-    changes = rows.withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1))))
-    changes = changes.withColumn(time, F.when(sign > 0, F.col(time)).otherwise(leaves_at))
-
-    present = {f"_present_{name}": F.when(value.isNotNull(), sign) for name, value in recent.items()}
-    terms = {name: F.when(sign > 0, value).otherwise(-value) for name, value in recent.items()}
-    terms |= present | {name: F.when(sign > 0, value) for name, value in (overall or {}).items()}
-    groups = OrderedGroups.of(changes, keys, order, rows if sample_from is None else sample_from)
-    summed = groups.accumulate(**{name: running_sum(term, Through.TIED_ROWS) for name, term in terms.items()}).result()
-    sums = {name: F.when(F.col(f"_present_{name}") > 0, F.col(name)) for name in recent}
-    return summed.where(sign > 0).withColumns(sums).drop("_sign", *present)
-
-
-def tile(position: Column, size: Column, tiles: int) -> Column:
-    """SQL's ``ntile`` from a row's position and its group's size: near-equal runs, the larger ones first."""
-    small, n_large = F.floor(size / tiles), size % tiles
-    in_large = F.ceil(position / (small + 1))
-    return F.when(in_large <= n_large, in_large).otherwise(F.ceil(F.try_divide(position - n_large, small))).cast("int")
+    own = helper_prefix(rows.columns, functions)
+    span, running, finished = f"{own}span", {}, {}
+
+    def change(value: str, seconds: int) -> WindowFunction:
+        return WindowFunction("sum", f"CASE {span} WHEN 0 THEN {value} WHEN {seconds} THEN -({value}) END", 1, "ties")
+
+    for index, (name, function) in enumerate(functions.items()):
+        result, present = f"{own}result_{index}", f"{own}present_{index}"
+        if function.last_seconds:
+            running[present] = change(f"int(({function.of}) IS NOT NULL)", function.last_seconds)
+            running[result] = change(function.of, function.last_seconds) if function.function == "sum" else None
+            finished[name] = F.when(F.col(present) > 0, F.col(result)) if running[result] else F.col(present)
+        elif function.through != "row":
+            running[result] = replace(function, of=f"CASE WHEN {span} = 0 THEN {function.of} END")
+            finished[name] = F.col(result)
+        else:
+            raise InvalidDocument(f"{name!r} counts rows, so it needs another window than the one with last_seconds")
+
+    running = {name: function for name, function in running.items() if function}
+    spans = sorted({0, *(function.last_seconds or 0 for function in functions.values())})
+    delays = " ".join(f"WHEN {seconds} THEN INTERVAL '{seconds}.000001' SECOND" for seconds in spans[1:])
+    time = f"({order[0]}) + CASE {span} {delays} ELSE INTERVAL '0' SECOND END"
+    changes = rows.withColumn(span, F.explode(F.lit(spans)))
+    summed = with_windows(changes, keys, [time, *order[1:]], running, distinct=distinct)
+    return summed.where(F.col(span) == 0).withColumns(finished).drop(span, *running)

@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from jobloom.errors import InvalidDocument
+from jobloom.operators.window_functions import WindowFunction
+from jobloom.plans.clauses import Latest, Lists, Percentiles, Sessions, Window, Within
 from jobloom.plans.job import Slot, Template
 from jobloom.plans.steps import Filter, Join, Map, Merge, Reduce, Select, Step, apply_steps, free_names
 
@@ -47,6 +49,20 @@ class Flow:
     def reduce(self, /, *keys: str, **aggregates: str) -> "Flow":
         return self._then(Reduce, input=self.name, group_by=keys, aggregation=aggregates)
 
+    def window(
+        self, per: Iterable[str], order_by: Iterable[str], /, *, distinct: bool = False, **columns: WindowFunction
+    ) -> "Flow":
+        """Window functions that divide hot groups."""
+        return self._then(Map, input=self.name, window=Window(tuple(order_by), columns, tuple(per), distinct))
+
+    def summarise(self, per: Iterable[str], clause: Percentiles | Lists | Sessions) -> "Flow":
+        return self._then(Reduce, input=self.name, group_by=tuple(per), **{type(clause).__name__.lower(): clause})
+
+    def match(self, other: "Flow", clause: Within | Latest, on: str | None = None, how: str = "inner") -> "Flow":
+        """A join by a value's place in an order."""
+        fields = {"on": on, "how": how, type(clause).__name__.lower(): clause}
+        return self._beside(other)._then(Join, left=self.name, right=other.name, **fields)
+
     def join(self, other: "Flow", on: str, how: str = "inner", *, skewed: bool = False) -> "Flow":
         return self._beside(other)._then(Join, left=self.name, right=other.name, on=on, how=how, skewed=skewed)
 

@@ -3,27 +3,32 @@
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from jobloom.estimates import has_operator, is_deterministic
+from jobloom.plans.clock import at_time
 from jobloom.plans.job import Job
-from jobloom.plans.steps import Join, Reduce, Step, apply_steps
-from jobloom.workspace import fits_broadcast
+from jobloom.plans.steps import apply_steps
 
 
 @contextmanager
 def shared_datasets(job: Job, sources: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
-    """All datasets of a job. For the length of the block, those at a fork that follow a shuffle are cached.
+    """All datasets of a job. Its sinks see the same data, whatever the size of the inputs:
 
-    Before any shuffle it is cheaper to scan again, with each sink's own filters and columns, than to store all rows.
+    - every reading of the clock gives the time at which the block began;
+    - a dataset at a fork is cached for the length of the block if a join, aggregate, window or random value went
+      into it. Any other is cheaper to scan again, with each sink's own filters and columns.
+
+    Should an executor be lost, Spark computes its part of a cached dataset again, which may draw new random values.
     """
-    fork_positions, datasets, is_costly = forks(job), dict(sources), defaultdict(bool)
+    fork_positions, datasets, now = forks(job), dict(sources), datetime.now(UTC)
     with ExitStack() as cached:
         for position, step in enumerate(job.transformations):
-            if fork_positions:
-                is_costly[step.output] = any(is_costly[name] for name in step.inputs) or _shuffles(step, datasets)
-            datasets = apply_steps([step], datasets)
-            if position in fork_positions and is_costly[step.output]:
+            columns = (column for name in step.inputs for column in datasets[name].columns)
+            datasets = apply_steps([at_time(step, now, columns)], datasets)
+            if position in fork_positions and _is_worth_keeping(datasets[step.output]):
                 cached.callback(datasets[step.output].persist().unpersist)
         yield datasets
 
@@ -44,7 +49,5 @@ def forks(job: Job) -> set[int]:
     return positions
 
 
-def _shuffles(step: Step, datasets: Mapping[str, DataFrame]) -> bool:
-    if isinstance(step, Join):
-        return not any(fits_broadcast(datasets[name]) for name in step.inputs)
-    return isinstance(step, Reduce) and step.enabled
+def _is_worth_keeping(rows: DataFrame) -> bool:
+    return has_operator(rows, "JOIN", "AGGREGATE", "WINDOW") or not is_deterministic(rows)

@@ -1,16 +1,23 @@
 """The six kinds of step. Each turns one or two named datasets into a new, lazy one."""
 
+import functools
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.documents import Document
 from jobloom.errors import InvalidDocument, UnknownDataset
-from jobloom.operators.joins import keyed_join
+from jobloom.operators.joins import join_kind, keyed_join
+from jobloom.operators.keys import helper_prefix, look_up
+from jobloom.plans.clauses import Latest, Lists, Percentiles, Sessions, Window, Within
+from jobloom.workspace import cheap_to_reread
+
+# The fields that go beyond the basic format of a step. All of them divide the work of hot keys.
+EXTENDED_FIELDS = frozenset({"window", "percentiles", "lists", "sessions", "skewed", "within", "latest"})
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -18,6 +25,8 @@ class Step(Document, ABC):
     """A step binds its result to the dataset name ``output``, which may replace an earlier one."""
 
     refuses_unknown_fields = True
+    # Fields that may be missing only if one of the fields listed with them is given.
+    needed_unless: ClassVar[Mapping[str, tuple[str, ...]]] = {}
 
     output: str
 
@@ -48,6 +57,12 @@ class Step(Document, ABC):
             raise InvalidDocument(f"{where}: {problem}")
         return super(Step, fitting[0]).from_dict(fields, where)
 
+    @classmethod
+    def field_problem(cls, content: Mapping[str, Any]) -> str | None:
+        given = {name for name, value in content.items() if value is not None}
+        missing = [name for name, others in cls.needed_unless.items() if given.isdisjoint([name, *others])]
+        return super().field_problem(content) or (f"missing fields {missing}" if missing else None)
+
     def to_dict(self) -> dict[str, Any]:
         return {"operation": type(self).__name__, **super().to_dict()}
 
@@ -103,38 +118,82 @@ class Filter(OneInputStep):
 
 @dataclass(frozen=True, kw_only=True)
 class Map(OneInputStep):
-    """Append a computed column, or replace in place the one that has this name in any case."""
+    """Append a computed column, or replace in place the one that has this name in any case.
+
+    With a ``window`` instead of the two other fields, it adds that window's columns.
+    """
+
+    needed_unless = {"new_column": ("window",), "expression": ("window",)}
 
-    new_column: str
-    expression: str
+    new_column: str | None = None
+    expression: str | None = None
+    window: Window | None = None
+
+    def __post_init__(self) -> None:
+        if self.window and (self.new_column or self.expression):
+            raise InvalidDocument(f"the Map step that gives {self.output!r} has both a window and an expression")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.new_column, F.expr(self.expression))
+        return self.window.apply(rows) if self.window else rows.withColumn(self.new_column, F.expr(self.expression))
 
 
 @dataclass(frozen=True, kw_only=True)
 class Reduce(OneInputStep):
-    """One row per group: the keys, then a column for each ``name: SQL aggregate`` entry."""
+    """One row per group: the keys, a column for each ``name: SQL aggregate``, then ``percentiles`` and ``lists``.
+
+    With ``sessions`` instead, there is one row for each session of a group.
+    """
+
+    needed_unless = {"aggregation": ("percentiles", "lists", "sessions")}
 
     group_by: tuple[str, ...]
-    aggregation: dict[str, str]
+    aggregation: dict[str, str] | None = None
+    percentiles: Percentiles | None = None
+    lists: Lists | None = None
+    sessions: Sessions | None = None
+
+    def __post_init__(self) -> None:
+        if self.sessions and (self.aggregation or self.percentiles or self.lists):
+            raise InvalidDocument(f"the Reduce step that gives {self.output!r} can have nothing beside its sessions")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        if not self.aggregation:
+        measures = [F.expr(sql).alias(name) for name, sql in (self.aggregation or {}).items()]
+        clauses = [clause for clause in (self.percentiles, self.lists, self.sessions) if clause]
+        if not measures and not clauses:
             raise InvalidDocument(f"the Reduce step that gives {self.output!r} has no aggregation")
-        measures = (F.expr(sql).alias(name) for name, sql in self.aggregation.items())
-        return rows.groupBy(list(self.group_by)).agg(*measures)
+        if not clauses:
+            return rows.groupBy(list(self.group_by)).agg(*measures)
+
+        keys = {f"{helper_prefix(rows.columns)}key_{n}": F.col(key) for n, key in enumerate(self.group_by)}
+        keyed = (cheap_to_reread(rows) if measures or len(clauses) > 1 else rows).withColumns(keys)
+        parts = [keyed.groupBy(*keys).agg(*measures)] if measures else []
+        parts += [clause.apply(keyed, list(keys)) for clause in clauses]
+        result = functools.reduce(functools.partial(look_up, keys=list(keys)), parts)
+        return result.toDF(*rows.select(list(self.group_by)).columns, *result.columns[len(keys) :])
 
 
 @dataclass(frozen=True, kw_only=True)
 class Join(TwoInputStep):
-    """Match rows on one column that both sides have. See :func:`jobloom.operators.joins.keyed_join`."""
+    """Match rows on one column that both sides have. See :func:`jobloom.operators.joins.keyed_join`.
 
-    on: str
+    ``within`` or ``latest`` narrows the matches by a value's place in an order, and ``on`` may then be left out.
+    """
+
+    needed_unless = {"on": ("within", "latest")}
+
+    on: str | None = None
     how: str
     skewed: bool = False
+    within: Within | None = None
+    latest: Latest | None = None
+
+    def __post_init__(self) -> None:
+        if self.within and self.latest:
+            raise InvalidDocument(f"the Join step that gives {self.output!r} has both within and latest")
 
     def apply(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        if clause := self.within or self.latest:
+            return clause.apply(left, right, [self.on] if self.on else [], join_kind(self.how))
         return keyed_join(left, right, self.on, self.how, skewed=self.skewed)
 
 

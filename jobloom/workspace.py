@@ -2,20 +2,25 @@
 
 import atexit
 import functools
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.errors import JobError
+from jobloom.estimates import fits_one_task, has_operator
 from jobloom.storage import StagingFolder, StoragePath
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_MAX_FETCHED_ROW_BYTES = 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -70,22 +75,26 @@ def materialize_counted(
     return materialize(counted, purpose, within), observed.get
 
 
-def expected_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects of ``rows``, without running anything."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """``rows``, stored first if they are many and every further pass over them would repeat a shuffle."""
+    if not has_operator(rows, "JOIN", "AGGREGATE", "WINDOW", "DISTINCT_LIKE") or fits_one_task(rows):
+        return rows
+    # Parquet takes neither repeated names nor these types.
+    if any(re.search(r"\bvoid\b|\binterval\b|struct<>", data_type) for _, data_type in rows.dtypes):
+        return rows
+    return materialize(rows.toDF(*(f"column_{n}" for n in range(len(rows.columns)))), "input").toDF(*rows.columns)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark expects of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return expected_bytes(rows) <= limit
+def fetch(rows: DataFrame, max_rows: int) -> pa.Table:
+    """The first ``max_rows`` rows, less those of more than about a kilobyte, which bounds the bytes as well.
 
+    For tables that only steer how work is divided, so that the result is the same whichever rows they have.
+    """
+    is_short = F.octet_length(F.struct("*").cast("string")) <= _MAX_FETCHED_ROW_BYTES
+    return rows.where(is_short).limit(max_rows).toArrow()
 
-def pin(rows: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
-    """Evaluate the first ``max_rows`` rows now. Returns them, marked for broadcast, and their number.
 
-    For tables that only steer how work is divided: every branch of a plan must see the same rows, and the
-    result is the same whichever rows those are.
-    """
-    table = rows.limit(max_rows).toArrow()
+def pin(rows: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+    """What :func:`fetch` gives, marked for broadcast, and its number of rows. Every branch of a plan sees the same."""
+    table = fetch(rows, max_rows)
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema)), table.num_rows

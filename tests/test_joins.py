@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators import range_joins
 from jobloom.operators.joins import keyed_join
-from jobloom.operators.range_joins import asof_join, range_join
+from jobloom.operators.range_joins import asof_join, latest_range_join, range_join
 from jobloom.session import MIN_TASK_ROWS
 from tests.support import assert_same_rows, plan_of, settings_applied, small_table
 
@@ -146,6 +146,33 @@ def test_an_asof_join_takes_the_latest_earlier_event(points_and_ranges, as_if_la
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("until", [None, "high"])
+def test_rows_without_a_latest_match_can_be_kept(points_and_ranges, as_if_large, until):
+    points, ranges = points_and_ranges
+    match = {"keys": ["key"], "at": "at", "since": "low", "tie_breaker": "id", "keep_unmatched": True}
+    result = latest_range_join(points, ranges, until=until, **match) if until else asof_join(points, ranges, **match)
+    known, expected = ranges.dropna(subset=["key", "low"]).collect(), []
+    for point in points.collect():
+        begun = [(r.low, r.id, r.high) for r in known if point.at is not None and r.key == point.key and r.low <= point.at]
+        holding = [entry for entry in begun if not until or entry[2] is None or point.at < entry[2]]
+        expected.append((*point, *max(holding, default=[None] * 3)))
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_columns_named_like_helpers_survive_every_plan(spark, points_and_ranges, broadcast_bytes):
+    points, ranges = points_and_ranges
+    points = points.withColumns({name: F.col("point") for name in ("_salt", "_line", "_cell", "_scale", "_position")})
+    ranges = ranges.dropna().withColumns({name: F.col("id") for name in ("_width", "_height", "_bucket", "__scales")})
+    with settings_applied(spark, {MIN_TASK_ROWS: "400", "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        spread = keyed_join(points, ranges, "key", "inner", skewed=True)
+        within = range_join(points, ranges, keys=["key"], at="at", low="low", high="high")
+        plain = points.join(ranges, "key")
+        assert spread.columns == within.columns == plain.columns
+        assert_same_rows(spread, plain)
+        assert_same_rows(within, plain.where("low <= at AND at < high"))
+
+
 @pytest.mark.parametrize(("partners", "is_spread"), [(3, False), (3000, True)])
 def test_a_small_lookup_is_broadcast_unless_its_keys_multiply(spark, partners, is_spread):
     joined = keyed_join(*(spark.range(n).selectExpr(ONE_KEY) for n in (500_000, partners)), "key", "left", skewed=True)

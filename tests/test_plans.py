@@ -6,11 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from jobloom import Flow, Job, Sink, template_of
+from jobloom import Flow, Job, Sink, Template, apply_steps, template_of
 from jobloom.errors import JobError
-from jobloom.jobs import aggregates, joins, nested, projections, reports, sets, uploads, windows
+from jobloom.estimates import fits_broadcast
+from jobloom.jobs import aggregates, joins, nested, networks, projections, reports, sets, uploads, windows
+from jobloom.jobs.tables import read_table
 from jobloom.plans.sharing import shared_datasets
-from jobloom.workspace import fits_broadcast, materialize, shared_folder, temporary_folder
+from jobloom.workspace import fetch, materialize, shared_folder, temporary_folder
 from tests.support import plan_of, sample_tables
 
 
@@ -50,6 +52,48 @@ def test_ordered_jobs_shuffle_their_rows_by_slice(plan, job):
     assert "_slice" in re.search(r"Exchange hashpartitioning\(.*", plan(job))[0]
 
 
+@pytest.mark.parametrize(
+    ("job", "divided_by"),
+    [
+        *((job, "_slice") for job in (windows.amount_ranks, windows.buyer_ranking, windows.neighbouring_activity)),
+        *((job, "_slice") for job in (windows.running_amounts, windows.last_day_activity, joins.latest_membership)),
+        *((job, "_slice") for job in (aggregates.exact_durations, aggregates.tier_histories)),
+        *((job, "_bucket") for job in (joins.people_in_age_bands, joins.memberships_in_force)),
+        (windows.person_sessions, "window"),
+    ],
+)
+def test_a_job_read_back_from_json_still_divides_hot_keys(plan, monkeypatch, job, divided_by):
+    def through_json(spark, data_dir, flow):
+        steps = Template.from_json(template_of(flow).to_json()).transformations
+        assert steps == flow.steps
+        return apply_steps(steps, {table: read_table(spark, data_dir, table) for table in flow.inputs})[flow.name]
+
+    monkeypatch.setitem(job.__globals__, "run_flow", through_json)
+    assert re.search(rf"Exchange hashpartitioning\(.*{divided_by}", plan(job))
+
+
+def test_a_sliced_window_and_its_summary_share_one_scan_and_shuffle(spark, as_if_large):
+    result = windows.running_amounts(spark, sample_tables("sf0.001"))
+    result.collect()
+    assert plan_of(result).count("FileScan") == 1 and "ReusedExchange" in plan_of(result)
+
+
+def test_json_attributes_are_parsed_once(plan):
+    assert plan(nested.device_attributes).count("from_json") == 1
+
+
+def test_following_chains_stores_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    networks.referral_roots(spark, sample_tables("sf0.001"))
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["roots"]
+
+
+def test_fetched_tables_are_bounded_in_rows_and_bytes(spark):
+    keys = spark.range(100).selectExpr("repeat('x', if(id % 2 = 0, 100000, 10)) AS key")
+    assert fetch(keys, 20)["key"].to_pylist() == ["x" * 10] * 20
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(windows.largest_orders_per_person))
     assert "TakeOrderedAndProject(limit=100" in plan(windows.largest_orders)
@@ -74,7 +118,8 @@ def test_only_costly_results_on_the_way_to_several_sinks_are_cached(spark):
     looked_up, paired = orders.join(Flow("kinds"), "kind"), orders.join(Flow("log"), "person", "semi")
     assert cached(orders, totals) == cached(totals.filter("n > 1").merge(totals)) == []
     assert cached(orders, totals, totals.filter("n > 1")) == [totals.name]
-    assert cached(looked_up, looked_up.select("kind"), paired, paired.select("kind")) == [paired.name]
+    assert cached(looked_up, looked_up.select("kind"), paired, paired.select("kind")) == [looked_up.name, paired.name]
+    assert cached(drawn := orders.map(lot="rand()"), drawn.select("lot")) == [drawn.name]
 
 
 def test_only_what_is_known_to_be_small_fits_a_broadcast(spark):

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from jobloom import Flow, Lists, Percentiles, Reduce, Sessions, WindowFunction
+from jobloom.errors import InvalidDocument
 from jobloom.operators.percentiles import order_statistics
 from jobloom.operators.sessions import sessionize
 from jobloom.operators.slices import SLICE, Cuts
-from jobloom.operators.windows import OrderedGroups, Through, running_max, running_sum, tile, trailing_sums
+from jobloom.operators.window_functions import AGGREGATES
+from jobloom.operators.windows import ordered_lists, with_windows
 from jobloom.session import MIN_TASK_ROWS
 from tests.support import assert_same_rows, plan_of, settings_applied, small_table
 
@@ -52,54 +55,99 @@ def test_ranks(rows, any_cuts, keys):
         "last_tied": F.count("*").over(by_value),
         "group_size": F.count("*").over(Window.partitionBy(*keys)),
         "seventh": F.ntile(7).over(by_row),
+        "relative": F.percent_rank().over(by_value),
+        "share": F.cume_dist().over(by_value),
     }
-    ranked = OrderedGroups.of(rows, keys, ["value", "id"]).rank().result()
-    ranked = ranked.withColumn("seventh", tile(F.col("position"), F.col("group_size"), 7))
-    assert_same_rows(ranked.select("id", *expected), rows.select("id", *expected.values()))
+    functions = {
+        "position": WindowFunction("row_number"),
+        "place": WindowFunction("rank"),
+        "dense_place": WindowFunction("dense_rank"),
+        "last_tied": WindowFunction("count", through="ties"),
+        "group_size": WindowFunction("count", through="end"),
+        "seventh": WindowFunction("ntile", n=7),
+        "relative": WindowFunction("percent_rank"),
+        "share": WindowFunction("cume_dist"),
+    }
+    assert_same_rows(with_windows(rows, keys, ["value", "id"], functions), rows.withColumns(expected))
 
 
 @each_grouping
 def test_accumulations(rows, any_cuts, keys):
     group = Window.partitionBy(*keys)
-    frames = dict(zip(Through, (group.orderBy("value", "id"), group.orderBy("value"), group), strict=True))
-    pairs = {
-        f"{plain.__name__}_{through.name}": (running("amount", through), plain("amount").over(frame))
-        for running, plain in ((running_sum, F.sum), (running_max, F.max))
-        for through, frame in frames.items()
-    }
-    result = OrderedGroups.of(rows, keys, ["value", "id"]).accumulate(**{name: pair[0] for name, pair in pairs.items()})
-    assert_same_rows(result.result(), rows.withColumns({name: pair[1] for name, pair in pairs.items()}))
+    frames = {"row": group.orderBy("value", "id"), "ties": group.orderBy("value"), "end": group}
+    kinds = [(function, through) for function in AGGREGATES for through in frames]
+    result = with_windows(rows, keys, ["value", "id"], {f + t: WindowFunction(f, "amount", through=t) for f, t in kinds})
+    expected = rows.withColumns({f + t: F.expr(f"{f}(amount)").over(frames[t]) for f, t in kinds})
+    assert result.dtypes == expected.dtypes
+    assert_same_rows(result, expected)
 
 
 @each_grouping
-def test_neighbours_followed_by_an_accumulation(rows, any_cuts, keys):
-    def columns(window):
-        whole = window.rowsBetween(FIRST, LAST)
-        return {
-            "before": F.lag("id", 3).over(window),
-            "after": F.lead("amount").over(window),
-            "near": F.collect_list("id").over(window.rowsBetween(-3, 3)),
-            "third": F.nth_value("id", 3).over(whole),
-            "final": F.last("id").over(whole),
-        }
-
-    ordered = Window.partitionBy(*keys).orderBy("value", "id")
-    groups = OrderedGroups.of(rows, keys, ["value", "id"]).look_around(3, columns)
-    result = groups.accumulate(total=running_sum("amount")).result()
-    assert_same_rows(result, rows.withColumns(columns(ordered) | {"total": F.sum("amount").over(ordered)}))
+def test_neighbours_and_moving_aggregates_of_distinct_rows(rows, any_cuts, keys):
+    ordered, price = Window.partitionBy(*keys).orderBy("value", "id"), "CAST(amount + id / 100 AS DECIMAL(9, 2))"
+    whole, last_four = ordered.rowsBetween(FIRST, LAST), ordered.rowsBetween(-3, 0)
+    pairs = {
+        "before": (WindowFunction("lag", "id", 3), F.lag("id", 3).over(ordered)),
+        "after": (WindowFunction("lead", "amount"), F.lead("amount").over(ordered)),
+        "far_after": (WindowFunction("lead", "array(id)", 50), F.lead(F.array("id"), 50).over(ordered)),
+        "opening": (WindowFunction("first_value", "amount"), F.first("amount").over(whole)),
+        "third": (WindowFunction("nth_value", "id", 3), F.nth_value("id", 3).over(whole)),
+        "final": (WindowFunction("last_value", "id"), F.last("id").over(whole)),
+        "total": (WindowFunction("sum", "amount"), F.sum("amount").over(ordered)),
+        **{f: (WindowFunction(f, price, last_rows=4), F.expr(f"{f}({price})").over(last_four)) for f in AGGREGATES},
+    }
+    functions, expected = ({name: pair[side] for name, pair in pairs.items()} for side in (0, 1))
+    result = with_windows(rows.union(rows.where("id % 3 = 0")), keys, ["value", "id"], functions, distinct=True)
+    assert result.dtypes == rows.withColumns(expected).dtypes
+    assert_same_rows(result, rows.withColumns(expected))
 
 
 def test_lists(rows, any_cuts):
     in_order = F.sort_array(F.collect_list(F.struct("value", "id", "amount")))
     expected = rows.groupBy("key").agg(F.array_compact(in_order["amount"]))
-    assert_same_rows(OrderedGroups.of(rows, ["key"], ["value", "id"]).to_lists("amount", "amounts"), expected)
+    assert_same_rows(ordered_lists(rows, ["key"], ["value", "id"], {"amounts": "amount"}), expected)
 
 
 def test_trailing_sums(rows, any_cuts):
-    amount = F.col("amount")
-    result = trailing_sums(rows, ["key"], ["at", "id"], timedelta(minutes=30), {"recent": amount}, {"all": amount})
-    total = "sum(amount) OVER (PARTITION BY key ORDER BY at RANGE {} PRECEDING)"
-    assert_same_rows(result, rows.selectExpr("*", total.format("INTERVAL 30 MINUTES"), total.format("UNBOUNDED")))
+    functions = {
+        "recent": WindowFunction("sum", "amount", last_seconds=1800),
+        "all": WindowFunction("sum", "amount", through="ties"),
+        "n": WindowFunction("count", "amount", last_seconds=3600),
+    }
+    frames = [("sum", "INTERVAL 30 MINUTES"), ("sum", "UNBOUNDED"), ("count", "INTERVAL 1 HOUR")]
+    expected = (f"{function}(amount) OVER (PARTITION BY key ORDER BY at RANGE {span} PRECEDING)" for function, span in frames)
+    assert_same_rows(with_windows(rows, ["key"], ["at", "id"], functions), rows.selectExpr("*", *expected))
+
+
+def test_columns_named_like_helpers_are_left_alone(rows, any_cuts):
+    named = rows.toDF("_key", "_position", "_slice", "_local_0", "_span")
+    functions = {"_carried_0": WindowFunction("sum", "_local_0"), "_local_0": WindowFunction("lag", "_slice")}
+    ordered = Window.partitionBy("_key").orderBy("_position", "_slice")
+    expected = named.withColumns({"_carried_0": F.sum("_local_0").over(ordered), "_local_0": F.lag("_slice").over(ordered)})
+    result = with_windows(named, ["_key"], ["_position", "_slice"], functions)
+    assert result.columns == expected.columns
+    assert_same_rows(result, expected)
+
+
+def test_a_reduce_step_puts_aggregates_percentiles_and_lists_side_by_side(rows, any_cuts):
+    clauses = {"percentiles": Percentiles("amount", {"half": 0.5}), "lists": Lists(("-id",), {"ids": "id"})}
+    step = Reduce(input="rows", output="out", group_by=("key", "value"), aggregation={"n": "count(*)"}, **clauses)
+    plain = F.count("*"), F.median("amount"), F.sort_array(F.collect_list("id"), asc=False)
+    assert step.apply(rows).columns == ["key", "value", "n", "half", "ids"]
+    assert_same_rows(step.apply(rows), rows.groupBy("key", "value").agg(*plain))
+
+
+@pytest.mark.parametrize(
+    "fields",
+    [
+        *({"function": "median"}, {"function": "sum", "through": "all"}, {"function": "lag", "n": 0}),
+        *({"function": "rank", "last_rows": 2}, {"function": "max", "last_seconds": 5}),
+        {"function": "sum", "through": "end", "last_rows": 2},
+    ],
+)
+def test_a_window_function_that_makes_no_sense_is_refused(fields):
+    with pytest.raises(InvalidDocument):
+        WindowFunction.from_dict(fields)
 
 
 @each_grouping
@@ -115,6 +163,9 @@ def test_sessions(rows):
     expected = rows.groupBy("key", F.session_window("at", "30 minutes")).agg(F.sum("amount").alias("total"))
     result = sessionize(rows, ["key"], "at", timedelta(minutes=30), {"total": F.col("amount")})
     assert_same_rows(result, expected.select("key", "session_window.*", "total"))
+    declared = Flow("rows").summarise(["key"], Sessions("at", 1800, {"total": "amount"})).apply({"rows": rows})
+    assert declared.columns == result.columns
+    assert_same_rows(declared, result)
 
 
 @pytest.mark.parametrize("value", ["id", "7"], ids=["distinct values", "one value"])
