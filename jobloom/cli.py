@@ -85,7 +85,8 @@ def _text(path: str) -> str:
 
 def _outcome(result: JobResult) -> dict:
     outputs = [{"dataset": out.sink.input, "path": out.sink.path, "n_rows": out.n_rows} for out in result.outputs]
-    return {"job_id": result.job_id, "outputs": outputs}
+    earlier = [out.earlier_version for out in result.outputs if out.earlier_version]
+    return {"job_id": result.job_id, "outputs": outputs} | ({"earlier_versions": earlier} if earlier else {})
 
 
 def _pair(text: str) -> tuple[str, str]:

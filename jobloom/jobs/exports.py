@@ -182,13 +182,10 @@ def archive_inactive_people(spark: SparkSession, register: str, archive: str) ->
 
 
 def daily_arrivals_job(data_dir: str, output: str, before: str | None = None) -> Job:
-    """The job that keeps rows and amount per day of arrival in one JSON file, optionally only ``before`` a day.
-
-    A single file is replaced in one step, so readers see either the old totals or the new ones.
-    """
+    """The job that keeps rows and amount per day of arrival in a JSON folder, optionally only ``before`` a day."""
     arrived = ACTIVITY.filter(f"received_at < TIMESTAMP_NTZ '{before}'") if before else ACTIVITY
     totals = arrived.map(day="date(received_at)").reduce("day", n_rows="count(*)", total_amount="sum(amount)")
-    sink = Sink("totals", "json", output, single_file=True)
+    sink = Sink("totals", "json", output)
     return template_of(totals.named("totals")).bind([table_source(data_dir, "activity")], [sink])
 
 

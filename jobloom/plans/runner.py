@@ -44,6 +44,8 @@ def run_job(spark: SparkSession, job: Job | str, job_id: str | None = None) -> J
         outputs = write_sinks([(datasets[sink.input], sink) for sink in job.sinks], job_id)
     for output in outputs:
         _log.info("job %s wrote %d rows to %s", job_id, output.n_rows, output.sink.path)
+        if output.earlier_version:
+            _log.info("what %s held before is kept at %s", output.sink.path, output.earlier_version)
     return JobResult(job_id, tuple(outputs))
 
 

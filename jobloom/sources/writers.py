@@ -2,6 +2,9 @@
 
 Every sink of a run is first written to a hidden folder beside its path. Only when all have succeeded are they
 published. So a failed run leaves earlier outputs as they were, and a sink may replace one of the run's sources.
+
+Data is written once, and publishing only renames. A replaced folder is never deleted: it becomes an earlier version
+in the hidden folder ``.<name>.earlier`` beside it.
 """
 
 import hashlib
@@ -11,6 +14,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -21,17 +25,19 @@ from jobloom.storage import StagingFolder, StoragePath
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 
-# What Spark leaves in an output folder: parts, partition folders, checksums and bookkeeping.
-_OUTPUT_ENTRY = re.compile(r"\.?part-|\.?_|\.spark-staging-|[^=]+=")
+# The files that Spark leaves in an output folder, with their checksums, and the folders in which it drafts them.
+_OUTPUT_FILE = r"part-\d{5,}-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[-._][\w.-]+|_SUCCESS|_(common_)?metadata"
+_OUTPUT_ENTRY = re.compile(rf"{_OUTPUT_FILE}|\.({_OUTPUT_FILE})\.crc|_temporary|\.spark-staging-[0-9a-f-]+")
 
 
 @dataclass(frozen=True)
 class Written:
-    """What a sink received."""
+    """What a sink received, and where the folder that it replaced is now."""
 
     sink: Sink
     columns: tuple[str, ...]
     n_rows: int
+    earlier_version: str | None = None
 
 
 def write_sink(rows: DataFrame, sink: Sink, job_id: str | None = None) -> Written:
@@ -47,7 +53,7 @@ def write_sinks(results: Sequence[tuple[DataFrame, Sink]], job_id: str | None =
     job_id = job_id or uuid.uuid4().hex
     outputs = []
     for rows, sink in results:
-        outputs.append(_plan_output(rows, sink, job_id, outputs, alone=len(results) == 1))
+        outputs.append(_plan_output(rows, sink, f"{job_id}/{len(outputs)}", alone=len(results) == 1))
     with ExitStack() as on_failure:
         for output in outputs:
             # A folder that a killed run left becomes this run's own only once Spark has written over it.
@@ -55,23 +61,22 @@ def write_sinks(results: Sequence[tuple[DataFrame, Sink]], job_id: str | None =
                 on_failure.callback(output.staging.remove)
             output.stage()
         on_failure.pop_all()
-    _publish(outputs)
+    # Whatever a job archives at a new path is in place before a path that it read is replaced.
+    _publish(sorted(outputs, key=lambda output: output.target.exists()))
     return [output.written() for output in outputs]
 
 
 def _publish(outputs: Sequence["_Output"]) -> None:
-    # Renames go first: whatever a job archives is in place before a folder that it read is rewritten.
-    waiting = sorted(outputs, key=lambda output: isinstance(output, _RewrittenFolder))
-    for index, output in enumerate(waiting):
+    for index, output in enumerate(outputs):
         try:
             output.publish()
         except Exception as error:
-            kept = ", ".join(f"{left.sink.input} in {left.staging}" for left in waiting[index:])
+            kept = ", ".join(f"{left.sink.input} in {left.staging}" for left in outputs[index:])
             raise PublishFailed(f"could not publish {output.target}; complete results are kept: {kept}") from error
         output.staging.remove()
 
 
-def _plan_output(rows: DataFrame, sink: Sink, job_id: str, earlier: Sequence["_Output"], alone: bool) -> "_Output":
+def _plan_output(rows: DataFrame, sink: Sink, place_in_job: str, alone: bool) -> "_Output":
     if sink.is_format("jdbc"):
         raise InvalidDocument(f"sink {sink.input!r}: sinks write files, not database tables")
     if sink.is_format("xml") and not sink.option("rowTag"):
@@ -84,22 +89,25 @@ def _plan_output(rows: DataFrame, sink: Sink, job_id: str, earlier: Sequence["_O
         if target.is_folder():
             raise InvalidPath(f"{target} is a folder and cannot be replaced by a single file")
         kind = _SingleFile
-    elif not target.exists() and all(str(other.target) != str(target) for other in earlier):
-        kind = _NewFolder
-    elif alone and sink.partition_by and sink.option(_OVERWRITE_MODE, "").lower() == "dynamic":
-        kind = _ReplacedPartitions
+    elif not target.exists():
+        kind = _Folder
     else:
         _refuse_foreign_files(target)
-        kind = _RewrittenFolder
-    token = hashlib.sha256(f"{job_id}/{len(earlier)}/{target.name}".encode()).hexdigest()[:24]
+        is_dynamic = sink.partition_by and sink.option(_OVERWRITE_MODE, "").lower() == "dynamic"
+        kind = _Folder if not is_dynamic else _CommittedPartitions if alone else _StagedPartitions
+    token = hashlib.sha256(f"{place_in_job}/{target.name}".encode()).hexdigest()[:24]
     return kind(rows, sink, target, StagingFolder(target.parent, token))
 
 
-def _refuse_foreign_files(target: StoragePath) -> None:
-    """Only an earlier output is overwritten, so that a mistaken path cannot cost a folder of other files."""
-    for name in target.sizes() if target.is_folder() else ():
-        if not _OUTPUT_ENTRY.match(name):
-            raise InvalidPath(f"{target} is not overwritten, because {name} in it is no part of an earlier output")
+def _refuse_foreign_files(folder: StoragePath) -> None:
+    """Only an earlier output is replaced, so that a mistaken path cannot displace a folder of other files."""
+    names = folder.sizes() if folder.is_folder() else {}
+    for name in names:
+        if "=" in name and (folder / name).is_folder():
+            if "_SUCCESS" not in names:
+                _refuse_foreign_files(folder / name)
+        elif not _OUTPUT_ENTRY.fullmatch(name):
+            raise InvalidPath(f"{folder} is not replaced, because {name} in it is no part of an earlier output")
 
 
 class _Output(ABC):
@@ -108,6 +116,7 @@ class _Output(ABC):
     def __init__(self, rows: DataFrame, sink: Sink, target: StoragePath, staging: StagingFolder):
         self.rows, self.sink, self.target, self.staging = rows, sink, target, staging
         self._counter = Observation()
+        self._earlier_version: str | None = None
 
     @abstractmethod
     def stage(self) -> None:
@@ -118,7 +127,7 @@ class _Output(ABC):
         """Put the staged result at the sink's path."""
 
     def written(self) -> Written:
-        return Written(self.sink, tuple(self.rows.columns), self._counter.get["n_rows"])
+        return Written(self.sink, tuple(self.rows.columns), self._counter.get["n_rows"], self._earlier_version)
 
     def _counted(self, rows: DataFrame) -> DataFrame:
         return rows.observe(self._counter, F.count("*").alias("n_rows"))
@@ -133,45 +142,46 @@ class _Output(ABC):
         return self._writer(rows).option(_OVERWRITE_MODE, "static")
 
 
-class _NewFolder(_Output):
-    """A folder at a free path: written in parallel and renamed."""
+class _Folder(_Output):
+    """A folder, written in parallel and renamed into place."""
 
     def stage(self) -> None:
         self._staging_writer(self._counted(self.rows)).save(str(self.staging))
 
     def publish(self) -> None:
-        self.staging.move_to(self.target)
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}Z"
+        earlier = self.target.parent / f".{self.target.name}.earlier" / version
+        self._put_in_place(earlier)
+        self._earlier_version = str(earlier) if earlier.exists() else None
 
+    def _put_in_place(self, earlier: StoragePath) -> None:
+        _swap(self.staging, self.target, earlier)
 
-class _RewrittenFolder(_Output):
-    """A folder at a path that is taken.
 
-    No file system renames one full folder over another, and jobloom does not delete a caller's paths. The result
-    is staged as Parquet, which loses nothing, and Spark's overwrite mode then writes the output from that copy.
-    """
+class _StagedPartitions(_Folder):
+    """One of several sinks, in dynamic overwrite mode: only the partitions that have rows are replaced."""
 
-    def stage(self) -> None:
-        # Writing no rows shows whether the format accepts these columns and options.
-        self._staging_writer(self.rows.limit(0)).save(str(self.staging))
-        self._counted(self._storable()).write.mode("overwrite").parquet(str(self.staging))
+    def _put_in_place(self, earlier: StoragePath) -> None:
+        parts = ["."]
+        for _ in self.sink.partition_by:
+            parts = [f"{part}/{name}" for part in parts for name in (self.staging / part).sizes() if "=" in name]
+        for part in parts:
+            _swap(self.staging / part, self.target / part, earlier / part)
 
-    def publish(self) -> None:
-        # From here on the copy may be all that is left of the data, so it takes a name that no rerun writes over.
-        safe = StagingFolder(self.target.parent, uuid.uuid4().hex)
-        self.staging.move_to(safe)
-        self.staging = safe
-        copy = self.rows.sparkSession.read.schema(self._storable().schema).parquet(safe.as_pattern())
-        self._writer(copy.toDF(*self.rows.columns)).save(str(self.target))
-
-    def _storable(self) -> DataFrame:
-        """Parquet refuses the repeated column names that a join can leave and that CSV allows."""
-        names = self.rows.columns
-        if len({name.lower() for name in names}) == len(names):
-            return self.rows
-        return self.rows.toDF(*(f"{name}_{position}" for position, name in enumerate(names)))
-
-
-class _ReplacedPartitions(_Output):
+
+def _swap(staged: StoragePath, target: StoragePath, earlier: StoragePath) -> None:
+    """No file system renames one full folder over another. So the old one steps aside, and back if the new one fails."""
+    with ExitStack() as on_failure:
+        target.parent.make_folder()
+        if target.exists():
+            earlier.parent.make_folder()
+            target.move_to(earlier)
+            on_failure.callback(earlier.move_to, target)
+        staged.move_to(target)
+        on_failure.pop_all()
+
+
+class _CommittedPartitions(_Output):
     """A run's only sink, in dynamic overwrite mode: Spark stages the partitions itself and swaps them on commit."""
 
     def stage(self) -> None:

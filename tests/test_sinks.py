@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from pathlib import Path
@@ -14,8 +15,9 @@ from jobloom import Flow, Job, Sink, Source, cancel_job, run_job, template_of
 from jobloom.errors import InvalidDocument, InvalidPath, JobFailed, PublishFailed, UnknownDataset
 from jobloom.jobs.exports import archive_inactive_people
 from jobloom.jobs.tables import read_back
+from jobloom.plans.runner import running_as
 from jobloom.sources.formats import LOSSLESS_CSV
-from jobloom.sources.writers import write_sink, write_sinks
+from jobloom.sources.writers import Written, write_sink, write_sinks
 from jobloom.storage import StagingFolder, StoragePath
 from tests.support import assert_same_rows, settings_applied, small_table
 
@@ -50,6 +52,12 @@ def everything_under(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file() and "staging" not in str(path)}
 
 
+def entries(folder: Path, *outputs: Written) -> list[str]:
+    """All that a folder holds, but for the earlier versions that ``outputs`` report."""
+    reported = {Path(output.earlier_version).parent.name for output in outputs if output.earlier_version}
+    return sorted(set(os.listdir(folder)) - reported)
+
+
 @each_layout
 @pytest.mark.parametrize("name", FORMATS)
 def test_an_output_replaces_the_earlier_one(spark, rows, tmp_path, name, single_file):
@@ -58,7 +66,7 @@ def test_an_output_replaces_the_earlier_one(spark, rows, tmp_path, name, single_
         written = write_sink(content, sink)
         assert (written.columns, written.n_rows) == (("id", "name"), content.count())
         assert_same_rows(read_back(spark, sink, SCHEMA), content)
-        assert os.listdir(tmp_path / "new") == ["out"] and Path(sink.path).is_file() == single_file
+        assert entries(tmp_path / "new", written) == ["out"] and Path(sink.path).is_file() == single_file
 
 
 @each_layout
@@ -144,7 +152,7 @@ def test_a_failed_run_changes_no_output_and_its_rerun_leaves_nothing_over(spark,
 
     result = run_job(spark, job_of((ROWS, one), (ROWS, other)), "nightly")
     assert result.job_id == "nightly" and [output.n_rows for output in result.outputs] == [40, 40]
-    assert sorted(os.listdir(out)) == ["one", "other"] and read_back(spark, other).count() == 40
+    assert entries(out, *result.outputs) == ["one", "other"] and read_back(spark, other).count() == 40
 
 
 @each_layout
@@ -177,14 +185,66 @@ def test_a_result_that_cannot_be_published_is_kept(spark, rows, tmp_path, monkey
     assert_same_rows(spark.read.parquet(str(failure.value).split(" in ")[-1]), rows)
 
 
-def test_a_rerun_spares_the_copy_that_a_failed_rewrite_has_kept(spark, rows, tmp_path, monkeypatch):
+def test_the_old_rows_stay_at_their_path_when_publishing_fails(spark, rows, tmp_path, monkeypatch):
+    def refuse(path, target):
+        raise OSError("made to fail")
+
     sink = Sink("out", "json", str(tmp_path / "out"))
-    write_sink(rows.limit(1), sink)
+    write_sink(rows.where("id = 3"), sink)
     with monkeypatch.context() as broken, pytest.raises(PublishFailed) as failure:
-        broken.setattr(StagingFolder, "as_pattern", lambda folder: "/made/to/fail")
+        broken.setattr(StagingFolder, "move_to", refuse)
         write_sink(rows, sink, "nightly")
-    write_sink(rows.limit(2), sink, "nightly")
-    assert_same_rows(spark.read.parquet(str(failure.value).split(" in ")[-1]), rows)
+    assert_same_rows(read_back(spark, sink, SCHEMA), [(3, None)])
+    assert_same_rows(spark.read.json(str(failure.value).split(" in ")[-1], SCHEMA), rows)
+    assert entries(tmp_path, write_sink(rows, sink, "nightly")) == ["out"]
+
+
+def test_a_replaced_folder_is_kept_as_an_earlier_version(spark, rows, tmp_path):
+    sink = Sink("out", "parquet", str(tmp_path / "out[1]"))
+    assert write_sink(rows, sink).earlier_version is None
+    earlier = write_sink(rows.where("id = 3"), sink).earlier_version
+    assert_same_rows(read_back(spark, replace(sink, path=earlier)), rows)
+    assert_same_rows(read_back(spark, sink), [(3, None)])
+
+
+def test_a_value_that_the_format_refuses_costs_no_output(rows, tmp_path):
+    sink = Sink("out", "xml", str(tmp_path / "out"), FORMATS["xml"])
+    write_sink(rows, sink)
+    before = everything_under(tmp_path)
+    with pytest.raises(JobFailed), running_as(rows.sparkSession, "nul"):
+        write_sink(rows.selectExpr("id", "if(id = 39, chr(0), name) AS name"), sink)
+    assert everything_under(tmp_path) == before and os.listdir(tmp_path) == ["out"]
+
+
+def test_one_of_several_sinks_can_replace_single_partitions(spark, rows, tmp_path):
+    sink = Sink("out", "parquet", str(tmp_path / "out"), {"partitionOverwriteMode": "dynamic"}, partition_by=("a", "b"))
+    marked = rows.selectExpr("id", "id % 2 AS a", "id % 3 AS b")
+    write_sink(marked.where("b < 2"), sink)
+    write_sinks([(marked.where("id IN (1, 2)"), sink), (rows, Sink("other", "json", str(tmp_path / "other")))])
+    assert_same_rows(read_back(spark, sink), marked.where("id IN (1, 2) OR b = 0 OR (a = 0 AND b = 1)"))
+
+
+@pytest.mark.parametrize("options", [{}, {"partitionOverwriteMode": "dynamic"}])
+@pytest.mark.parametrize("name", ["office=a/day=1/orig.csv", "part-numbers.xlsx", "_notes.txt", "a=b.csv"])
+def test_files_that_only_resemble_an_output_are_never_replaced(rows, tmp_path, name, options):
+    (tmp_path / "out" / name).parent.mkdir(parents=True)
+    (tmp_path / "out" / name).write_text("kept")
+    with pytest.raises(InvalidPath):
+        sink = Sink("out", "csv", str(tmp_path / "out"), options, partition_by=("office",))
+        write_sink(rows.selectExpr("id", "'a' AS office"), sink)
+    assert everything_under(tmp_path) == {tmp_path / "out" / name: b"kept"}
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_all_sinks_of_a_run_see_one_time(spark, job_of, tmp_path, broadcast_bytes):
+    stamped = ROWS.join(ROWS.select("id"), "id").derive(at="current_timestamp()", text="'now()'")
+    flows = [stamped, stamped.filter("true"), ROWS.derive(at="/* ' */ CURRENT_TIMESTAMP", text='"now()"')]
+    flows.append(ROWS.map(current_date="'now()'").derive(at="now ( )", text="`current_date`"))
+    sinks = [Sink(str(number), "parquet", str(tmp_path / str(number))) for number in range(len(flows))]
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        run_job(spark, job_of(*zip(flows, sinks)))
+    ((at, text),) = {tuple(row) for sink in sinks for row in read_back(spark, sink).collect()}
+    assert text == "now()" and abs(at.timestamp() - time.time()) < 600
 
 
 def test_a_job_can_replace_its_own_source(spark, tmp_path):
@@ -192,7 +252,7 @@ def test_a_job_can_replace_its_own_source(spark, tmp_path):
     spark.sql("FROM VALUES (1, true), (1, true), (2, false), (3, NULL) t(id, active)").write.parquet(register)
     result = archive_inactive_people(spark, register, str(tmp_path / "archive"))
     assert_same_rows(result, [("kept", 1, True)] * 2 + [("archive", 2, False), ("archive", 3, None)])
-    assert sorted(os.listdir(tmp_path)) == ["archive", "register"]
+    assert sorted(os.listdir(tmp_path)) == [".register.earlier", "archive", "register"]
 
 
 @pytest.mark.parametrize(("flow", "name"), [(FAILING, "parquet"), (ROWS.map(nested="array(id)"), "csv")])
