@@ -8,6 +8,7 @@ from jobloom.plans.flow import Flow, template_of
 from jobloom.plans.runner import JobResult, run_job
 from jobloom.sources.endpoints import Sink, Source
 from jobloom.sources.readers import read_source
+from jobloom.storage import escape_wildcards
 
 SCHEMAS = {
     "people": """person_id bigint, first_name string, last_name string, age int, email string, city_code string,
@@ -63,7 +64,7 @@ def write_flows(spark: SparkSession, data_dir: str, *outputs: tuple[Flow, Sink])
 
 def read_back(spark: SparkSession, sink: Sink, schema: str | None = None) -> DataFrame:
     """What a sink holds now, read with the options that it was written with."""
-    return read_source(spark, Source(sink.input, sink.format, sink.path, sink.options, schema))
+    return read_source(spark, Source(sink.input, sink.format, escape_wildcards(sink.path), sink.options, schema))
 
 
 def document(name: str) -> str:

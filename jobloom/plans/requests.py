@@ -1,25 +1,35 @@
 """Running templates from requests that bind file paths to their datasets."""
 
+import itertools
+import json
 import logging
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobloom.documents import Document
-from jobloom.errors import InvalidPath, MissingSink, MissingSource, TemplateNotFound
+from jobloom.errors import InvalidDocument, InvalidPath, JobError, JobFailed, MissingSink, MissingSource, TemplateNotFound
 from jobloom.plans.job import Job, Template
 from jobloom.plans.runner import JobResult, run_job
+from jobloom.plans.steps import EXTENDED_FIELDS
 from jobloom.session import run_concurrently
 from jobloom.sources.endpoints import Sink, Source
 from jobloom.sources.formats import extension, format_of, under_root
+from jobloom.storage import escape_wildcards
+from jobloom.workspace import new_folder
 
 _log = logging.getLogger(__name__)
 
 # The extensions in which queued requests may ask for their results.
 RESULT_EXTENSIONS = ("csv", "json", "parquet", "orc")
 
+REQUESTS_PER_PAGE = 1000
+
 _STATUS_OF_ERROR = {TemplateNotFound: "not_found", MissingSource: "missing_source", MissingSink: "missing_sink"}
 
 _REPORT = pa.schema(
@@ -37,14 +47,14 @@ _REPORT = pa.schema(
 
 @dataclass(frozen=True)
 class FileBinding(Document):
-    """A path, relative to a storage root, for one dataset of a template."""
+    """A path, relative to a storage root, for one dataset of a template. It is taken literally, not as a pattern."""
 
     path: str
     dataset: str
 
     def as_source(self, root: str) -> Source:
-        file_format = format_of(self.path)
-        return Source(self.dataset, file_format.name, under_root(root, self.path), file_format.options)
+        file_format, path = format_of(self.path), escape_wildcards(under_root(root, self.path))
+        return Source(self.dataset, file_format.name, path, file_format.options)
 
     def as_sink(self, root: str, single_file: bool) -> Sink:
         file_format = format_of(self.path)
@@ -88,41 +98,72 @@ def run_request(
     return run_job(spark, Job(sources, template.transformations, sinks), job_id)
 
 
-def run_queued_requests(requests: DataFrame, templates: DataFrame, root: str, output_root: str) -> DataFrame:
+def run_queued_requests(
+    requests: DataFrame,
+    templates: DataFrame,
+    root: str,
+    output_root: str,
+    *,
+    single_files: bool = True,
+    extended_steps: bool = False,
+) -> DataFrame:
     """Run a table of requests against a table of stored templates, several at a time.
 
     ``requests`` has ``request_id``, ``template_id``, ``source_files`` and ``sink_files``; ``templates`` has ``id``
-    and ``json_definition``. Only these instructions are fetched; each request is a Spark job of its own that
-    writes to ``output_root/<request_id>``, and its failure never affects another.
+    and ``json_definition``. These instructions are fetched, and the report is written, a page at a time. Each request
+    is a Spark job of its own that writes to ``output_root/<request_id>``, and its failure never affects another.
+    Stored steps must keep to the basic format, unless ``extended_steps`` allows the ``EXTENDED_FIELDS``.
 
     The report has a row for each sink of a request whose ``status`` is ``ok``. Any other request has one row,
     with the status ``not_found``, ``missing_source``, ``missing_sink`` or ``failed`` and the ``error``.
     """
-    spark = requests.sparkSession
+    spark, n_pages = requests.sparkSession, math.ceil(requests.count() / REQUESTS_PER_PAGE)
+    if not n_pages:
+        return spark.createDataFrame(_REPORT.empty_table())
     definitions = templates.selectExpr("id AS template_id", "json_definition")
-    queue = requests.join(definitions, "template_id", "left").toLocalIterator()
+    queue = requests.join(definitions, "template_id", "left").repartition(n_pages).toLocalIterator()
 
     def report_on(entry: Row) -> list[dict]:
         try:
-            outcomes = _run_queued(spark, entry, root, f"{output_root}/{entry.request_id}")
+            template = _stored_template(entry, extended_steps)
+            outcomes = _run_queued(spark, template, entry, root, f"{output_root}/{entry.request_id}", single_files)
         except Exception as error:
-            _log.info("request %s did not run", entry.request_id, exc_info=True)
+            level = logging.INFO if _is_fault_of_request(error) else logging.ERROR
+            _log.log(level, "request %s did not run", entry.request_id, exc_info=True)
             outcomes = [{"status": _STATUS_OF_ERROR.get(type(error), "failed"), "error": str(error)}]
         return [{"request_id": entry.request_id, **outcome} for outcome in outcomes]
 
-    lines = [line for report in run_concurrently(spark, report_on, queue) for line in report]
-    return spark.createDataFrame(pa.Table.from_pylist(lines, _REPORT))
+    report = new_folder(spark, "report")
+    for page in itertools.batched(run_concurrently(spark, report_on, queue), REQUESTS_PER_PAGE):
+        lines = pa.Table.from_pylist(list(itertools.chain.from_iterable(page)), _REPORT)
+        spark.createDataFrame(lines).coalesce(1).write.mode("append").parquet(report)
+    return spark.read.schema(from_arrow_schema(_REPORT)).parquet(escape_wildcards(report))
 
 
-def _run_queued(spark: SparkSession, entry: Row, root: str, output_root: str) -> list[dict]:
+def _is_fault_of_request(error: Exception) -> bool:
+    """A job that Spark accepted may as well have failed because of the cluster."""
+    return isinstance(error.__cause__, AnalysisException) if isinstance(error, JobFailed) else isinstance(error, JobError)
+
+
+def _stored_template(entry: Row, extended_steps: bool) -> Template:
     if entry.json_definition is None:
         raise TemplateNotFound(f"there is no template {entry.template_id}")
     template = Template.from_json(entry.json_definition)
+    fields = {name for step in json.loads(entry.json_definition)["transformations"] for name in step}
+    if not extended_steps and (unknown := sorted(fields & EXTENDED_FIELDS)):
+        raise InvalidDocument(f"template {entry.template_id}: unknown fields {unknown}")
+    return template
+
+
+def _run_queued(
+    spark: SparkSession, template: Template, entry: Row, root: str, output_root: str, single_files: bool
+) -> list[dict]:
     request = RunRequest(_complete_bindings(entry.source_files), _complete_bindings(entry.sink_files))
     _, sink_files = request.bindings_for(template)
     if refused := [file.path for file in sink_files if extension(file.path) not in RESULT_EXTENSIONS]:
         raise InvalidPath(f"the extensions of {refused} are none of {', '.join(RESULT_EXTENSIONS)}")
-    result = run_request(spark, template, request, root, output_root=output_root, job_id=f"request-{entry.request_id}")
+    options = {"output_root": output_root, "single_files": single_files, "job_id": f"request-{entry.request_id}"}
+    result = run_request(spark, template, request, root, **options)
     return [
         {"status": "ok", **file.to_dict(), "column_names": ",".join(output.columns), "n_rows": output.n_rows}
         for file, output in zip(sink_files, result.outputs, strict=True)

@@ -1,8 +1,9 @@
 """Session settings. Library functions use the caller's session and never stop it."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ MIN_TASK_ROWS = "spark.jobloom.minTaskRows"
 _DEFAULT_MIN_TASK_ROWS = 25_000
 _PIECES_PER_PARTITION = 16
 _MAX_PIECES = 50_000
+_WAITING_PER_THREAD = 4
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -56,15 +58,20 @@ def max_pieces(spark: SparkSession) -> int:
 
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
-) -> list[Result]:
+) -> Iterator[Result]:
     """Submit one Spark action per item side by side, so that none leaves the cluster idle for the others.
 
-    Results come in the order of ``items``. An error is raised only after every started action has ended.
+    Results come in the order of ``items``, which are taken only a few ahead, so there may be any number of them. An
+    error is raised only after every started action has ended.
 
     Each action must build its own DataFrames. Spark's optimizer evaluates expressions that hold state, so frames
     with a common ancestor can give wrong rows when they are planned at the same time.
     """
+    waiting: deque[Future] = deque()
     with ThreadPoolExecutor(at_once) as pool:
-        # Each action is wrapped on its own, so that it gets its own copy of the caller's job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        for item in items:
+            # Each action is wrapped on its own, so that it gets its own copy of the caller's job group and tags.
+            waiting.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(waiting) >= _WAITING_PER_THREAD * at_once:
+                yield waiting.popleft().result()
+        yield from (future.result() for future in waiting)

@@ -1,5 +1,6 @@
 """Templates run from file bindings, from a queue of requests and from the command line."""
 
+import itertools
 import json
 import os
 
@@ -16,9 +17,10 @@ from jobloom import (
     template_of,
 )
 from jobloom.cli import main
-from jobloom.errors import InvalidDocument, InvalidPath, MissingSink, TemplateNotFound
+from jobloom.errors import InvalidDocument, InvalidPath, JobFailed, MissingSink, TemplateNotFound
 from jobloom.jobs import templates
 from jobloom.jobs.tables import document
+from jobloom.session import run_concurrently
 from tests.support import assert_same_rows, database, sample_tables
 
 PEOPLE_CSV = 'person_id,first_name,last_name,age\n1,Ada,"Groß, Jr.",036\n2,Bo,Lund,18\n3,Cy,,19\n4,Di,Roy,\n'
@@ -102,6 +104,65 @@ def test_each_queued_request_gets_the_first_status_that_applies(spark, root, tmp
     assert [path for path in (tmp_path / "out").rglob("*") if path.is_file()] == [tmp_path / "out" / "0" / "out.json"]
 
 
+def run_queue(spark, root, output, steps: list[dict], sources: list[str], **options):
+    """One request for each source file, all with a template of these steps."""
+    definition = json.dumps({"sources": [{"name": "data"}], "sinks": [{"name": "data"}], "transformations": steps})
+    files = "array<struct<path: string, dataset: string>>"
+    requests = spark.createDataFrame(
+        [(number, 1, [(source, "data")], [("out.json", "data")]) for number, source in enumerate(sources)],
+        f"request_id bigint, template_id bigint, source_files {files}, sink_files {files}",
+    )
+    stored = spark.createDataFrame([(1, definition)], "id bigint, json_definition string")
+    return run_queued_requests(requests, stored, str(root), str(output), **options).select("request_id", "status", "n_rows")
+
+
+def test_bound_paths_are_no_patterns(spark, root, tmp_path):
+    for path, text in [("../outside.csv", "a\n1\n"), ("data1.csv", "a\n1\n"), ("data[1].csv", "a\n1\n2\n")]:
+        (root / path).write_text(text)
+
+    def rows_from(path: str) -> int:
+        request = RunRequest((FileBinding(path, "data"),), (FileBinding("out.json", "data"),))
+        return run_request(spark, template_of(Flow("data")), request, str(root)).outputs[0].n_rows
+
+    assert rows_from("data[1].csv") == 2
+    with pytest.raises(JobFailed, match="PATH_NOT_FOUND"):
+        rows_from("{../outside,none}.csv")
+    report = run_queue(spark, root, tmp_path / "out", [], ["data[1].csv", "{../outside,none}.csv", "*.csv"])
+    assert_same_rows(report, [(0, "ok", 2), (1, "failed", None), (2, "failed", None)])
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        {"left": "data", "right": "data", "output": "data", "on": "person_id", "how": "semi", "skewed": False},
+        {"input": "data", "output": "data", "window": {"order_by": ["age"], "columns": {"n": {"function": "rank"}}}},
+    ],
+)
+def test_queued_templates_keep_to_the_basic_steps_unless_more_is_allowed(spark, root, tmp_path, step):
+    assert_same_rows(run_queue(spark, root, tmp_path, [step], ["data.csv"]), [(0, "failed", None)])
+    assert_same_rows(run_queue(spark, root, tmp_path, [step], ["data.csv"], extended_steps=True), [(0, "ok", 4)])
+
+
+def test_a_queue_of_several_pages_can_write_folders(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobloom.plans.requests.REQUESTS_PER_PAGE", 2)
+    report = run_queue(spark, root, tmp_path / "out", [], ["data.csv"] * 5, single_files=False)
+    assert_same_rows(report, [(number, "ok", 4) for number in range(5)])
+    assert len(report.inputFiles()) == 3 and (tmp_path / "out" / "4" / "out.json").is_dir()
+
+
+def test_an_endless_queue_is_taken_only_a_little_ahead(spark):
+    queue = itertools.count()
+    assert list(itertools.islice(run_concurrently(spark, abs, queue, at_once=2), 50)) == list(range(50))
+    assert next(queue) < 60
+
+
+def test_only_failures_that_may_be_the_clusters_are_logged_as_errors(spark, root, tmp_path, caplog):
+    dividing = {"input": "data", "output": "data", "new_column": "x", "expression": "1 / (age - 18)"}
+    run_queue(spark, root, tmp_path / "out", [dividing], ["absent.csv", "data.csv"])
+    errors = [record for record in caplog.records if record.name.startswith("jobloom") and record.levelname == "ERROR"]
+    assert [record.args for record in errors] == [(1,)]
+
+
 def test_the_sample_requests(spark, tmp_path):
     tables = sample_tables("sf0.001")
     spenders = "SELECT person_id FROM activity WHERE kind = 'order' GROUP BY 1 HAVING sum(amount) >= 166"
