@@ -3,6 +3,8 @@
 ``try_cast`` alone is too generous for typed-in data: it trims tabs, reads ``2025`` as a date and ``1d`` as a number.
 """
 
+import re
+
 from jobloom.functions.sql_text import matches
 
 WHOLE_NUMBER = "[+-]?[0-9]++"
@@ -24,6 +26,13 @@ def iso_date(text: str) -> str:
     return _cast_if(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")
 
 
+def formatted_date(text: str, layout: str) -> str:
+    """A real date, written exactly in a ``layout`` of yyyy, MM, dd and separators."""
+    parts = (f"substr({text}, {layout.index(part) + 1}, {len(part)})" for part in ("yyyy", "MM", "dd"))
+    in_iso_order = " || '-' || ".join(parts)
+    return f"CASE WHEN {matches(text, re.sub('[yMd]', '[0-9]', re.escape(layout)))} THEN {iso_date(in_iso_order)} END"
+
+
 def yes_no(text: str) -> str:
     """One of the usual words for yes and no, in any ASCII case."""
     is_yes, is_no = matches(text, "(?i)t|true|y|yes|1"), matches(text, "(?i)f|false|n|no|0")

@@ -1,56 +1,85 @@
 """Reading JSON text of uneven shape without guessing.
 
-Members are parsed as variants, which keep their JSON type, and are then taken only if that type is the wanted one.
-So ``"7"`` is no number, ``7`` is no text, and one mistyped member does not spoil the others.
+Spark's parser turns any value into text if asked, so that ``"7"`` and ``7`` look alike. Here every string is marked
+before parsing, and a member is taken only if its JSON type is the wanted one. One mistyped or repeated member does
+not spoil the others.
 """
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, FractionalType, IntegralType, MapType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StructType,
+)
 
-from jobloom.functions.sql_text import identifier, literal
+from jobloom.functions.sql_text import identifier, let, literal, matches
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_SEAL = "__jobloom_seal"
+_STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_MARK = "~"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STANDARD_QUOTING = r"""(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\[^'])*+")*+"""
 
 
-def is_object(text: str) -> str:
-    """Whether ``text`` is exactly one well-formed JSON object. Never null.
+def members(text: str, schema: StructType) -> str:
+    """The members that ``schema`` names, for :func:`typed`; null unless ``text`` is exactly one well-formed object.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside a list, followed
-    by its own hash, which comes out as the second element only if the text ended where it should.
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside a list, followed by
+    a seal, which comes out as the second element only if the text ended where it should. Being unmarked, the seal
+    cannot be forged. The parser also carries on after an error, so the rare text that caused one is checked again.
     """
-    sealed = f"""concat('[', {text}, ',{{"{_SEAL}":', xxhash64({text}), '}}]')"""
-    parsed = f"from_json({sealed}, 'array<struct<{_SEAL}: bigint>>', {_STANDARD_JSON})"
-    return f"({parsed} <=> array(named_struct('{_SEAL}', NULL), named_struct('{_SEAL}', xxhash64({text}))))"
+    marked = f"""regexp_replace({text}, {literal(_STRING)}, '"{_MARK}$1')"""
+    sealed = f"""concat('{{"list":[', {marked}, ',{{"seal":1}}]}}')"""
+    shape = f"list array<struct<seal: int, {_marked_fields(schema)}>>, error string"
+    parsed = f"from_json(sealed, {literal(shape)}, map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'error'))"
+    is_sealed = "size(parsed.list) = 2 AND get(parsed.list, 1).seal = 1"
+    is_well_formed = f"get_json_object(sealed, '$.list[1].seal') = '1' AND {matches('sealed', _STANDARD_QUOTING)}"
+    record = f"CASE WHEN {is_sealed} AND (parsed.error IS NULL OR {is_well_formed}) THEN parsed.list[0] END"
+    return let("sealed", sealed, let("parsed", parsed, record))
 
 
-def members(text: str, schema: StructType) -> str:
-    """The members that ``schema`` names, as a struct of variants; null unless ``text`` is a well-formed object."""
-    return f"CASE WHEN {is_object(text)} THEN from_json({text}, {literal(_with_variants(schema))}) END"
+def member(record: str, *path: str) -> str:
+    """A member, or a member's member, of the result of :func:`members`."""
+    return ".".join([record, *(identifier(_MARK + name) for name in path)])
 
 
 def typed(value: str, data_type: DataType) -> str:
-    """A part of the result of :func:`members` as ``data_type``; null if it is missing or of another JSON type."""
-    if isinstance(data_type, StructType):
-        fields = (f"{literal(f.name)}, {typed(f'{value}.{identifier(f.name)}', f.dataType)}" for f in data_type)
-        return f"CASE WHEN {value} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
-    if isinstance(data_type, ArrayType):
-        elements = f"try_cast({value} AS array<{_with_variants(data_type.elementType)}>)"
-        return f"transform({elements}, item -> {typed('item', data_type.elementType)})"
-    converted = f"try_cast({value} AS {data_type.simpleString()})"
-    return f"CASE WHEN schema_of_variant({value}) {_test_of_json_type(data_type)} THEN {converted} END"
-
-
-def _with_variants(data_type: DataType) -> str:
-    if not isinstance(data_type, StructType):
-        return "variant"
-    return f"struct<{', '.join(f'{identifier(f.name)}: {_with_variants(f.dataType)}' for f in data_type)}>"
-
-
-def _test_of_json_type(data_type: DataType) -> str:
-    tests = {
-        IntegralType: "= 'BIGINT'",
-        FractionalType: "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-        BooleanType: "= 'BOOLEAN'",
-        MapType: "LIKE 'OBJECT%'",
-    }
-    return next((test for family, test in tests.items() if isinstance(data_type, family)), "= 'STRING'")
+    """A :func:`member` as ``data_type``; null if it is missing or of another JSON type."""
+    match data_type:
+        case StructType():
+            fields = (f"{literal(f.name)}, {typed(member(value, f.name), f.dataType)}" for f in data_type)
+            return f"CASE WHEN {value} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
+        case ArrayType():
+            return f"transform({value}, item -> {typed('item', data_type.elementType)})"
+        case MapType():
+            entry = f"struct(substr(name, 2), {typed('entries[name]', data_type.valueType)})"
+            entries = let("entries", value, f"transform(array_distinct(map_keys(entries)), name -> {entry})")
+            return f"try_cast(map_from_entries({entries}) AS {data_type.simpleString()})"
+        case DecimalType():
+            return value
+        case IntegralType():
+            return f"CASE WHEN NOT contains({value}, '.') THEN try_cast({value} AS {data_type.simpleString()}) END"
+        case NumericType():
+            return f"try_cast({value} AS {data_type.simpleString()})"
+        case BooleanType():
+            return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"CASE WHEN startswith({value}, '{_MARK}') THEN try_cast(substr({value}, 2) AS {data_type.simpleString()}) END"
+
+
+def _marked_fields(schema: StructType) -> str:
+    return ", ".join(f"{identifier(_MARK + field.name)}: {_as_parsed(field.dataType)}" for field in schema)
+
+
+def _as_parsed(data_type: DataType) -> str:
+    """Single values are parsed as text, except decimals, whose digits would not all survive that."""
+    match data_type:
+        case StructType():
+            return f"struct<{_marked_fields(data_type)}>"
+        case ArrayType():
+            return f"array<{_as_parsed(data_type.elementType)}>"
+        case MapType():
+            return f"map<string, {_as_parsed(data_type.valueType)}>"
+    return data_type.simpleString() if isinstance(data_type, DecimalType) else "string"

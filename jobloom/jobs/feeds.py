@@ -33,8 +33,16 @@ _LEGACY_DIALECT = {
 
 def legacy_records(spark: SparkSession, root: str) -> DataFrame:
     """The well-formed records of the headerless, semicolon-separated ``.txt`` files."""
-    columns = "person_id bigint, first_name string, last_name string, age int, joined_on date"
-    records = read_source(spark, by_extension(Source("legacy", "csv", root, _LEGACY_DIALECT, columns), "txt"))
+    cells = "person_id string, first_name string, last_name string, age string, joined_on string"
+    source = by_extension(Source("legacy", "csv", root, _LEGACY_DIALECT, cells), "txt")
+    # Spark's reader would take digits of any script and the year 0, so the cells are converted here.
+    values = {
+        "person_id": F.expr(casts.whole_number("person_id", "BIGINT")),
+        "age": F.expr(casts.whole_number("age")),
+        "joined_on": F.expr(casts.formatted_date("joined_on", source.option("dateFormat"))),
+    }
+    misfits = [F.col(name).isNotNull() & value.isNull() for name, value in values.items()]
+    records = read_source(spark, source).where(~F.greatest(*misfits)).withColumns(values)
     # Spark checks only the cells that a query asks for. Stored, the records are the same for every later query.
     return materialize(records, "legacy")
 

@@ -1,7 +1,7 @@
 """Jobs that reach into lists, settings, JSON, URLs and records held as text, without changing the number of rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from jobloom.functions import csv_text, json_text, urls, xml_text
 from jobloom.functions.text import settings_map, tidy
@@ -87,18 +87,16 @@ def device_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Text that is not one whole object gives nothing, even if its beginning can be read.
     """
-    parsed = ACTIVITY.map(
-        members=json_text.members("attrs", StructType.fromDDL(_ATTRIBUTES)),
-        labels="try_cast(members.labels AS array<variant>)",
-    )
+    schema = StructType.fromDDL(_ATTRIBUTES)
+    parsed = ACTIVITY.map(members=json_text.members("attrs", schema), found=json_text.typed("members", schema))
     attributes = parsed.derive(
         "activity_id",
         is_object="members IS NOT NULL",
-        os=json_text.typed("members.device.os", StringType()),
-        os_version=json_text.typed("members.device.version", IntegerType()),
-        retries=json_text.typed("members.retries", IntegerType()),
-        n_labels="array_size(labels)",
-        first_label=json_text.typed("get(labels, 0)", StringType()),
+        os="found.device.os",
+        os_version="found.device.version",
+        retries="found.retries",
+        n_labels="array_size(found.labels)",
+        first_label="get(found.labels, 0)",
         summary="CASE WHEN is_object THEN to_json(struct(os_version, retries)) END",
     )
     return run_flow(spark, data_dir, attributes)

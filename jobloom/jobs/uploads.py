@@ -1,11 +1,15 @@
 """Jobs over the store of uploaded files."""
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.jobs.tables import document, read_back, read_table
 from jobloom.plans.job import Template
 from jobloom.plans.per_file import read_each_file, run_on_each_file
-from jobloom.sources.conversion import convert_stored_files, read_converted_values
+from jobloom.sources.conversion import convert_stored_files, read_converted_records, read_converted_values
 from jobloom.sources.file_store import describe_files, text_lines
 from jobloom.workspace import new_folder
 
@@ -38,6 +42,22 @@ def uploads_as_json(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_converted_values(spark, f"{folder}/records")
 
 
+def encoded_files_as_json(files: DataFrame, encodings: Sequence[str], output_dir: str | None = None) -> DataFrame:
+    """Convert the CSV files whose column ``encoding`` is one of ``encodings``, each to JSON in that same encoding.
+
+    Returns each record as it was written, with its header's ``names``, their ``cells`` and any ``surplus``.
+    """
+    folder = output_dir or new_folder(files.sparkSession, "converted")
+
+    def convert(encoding: str) -> DataFrame:
+        records, rejected = f"{folder}/{encoding}/records", f"{folder}/{encoding}/rejected"
+        convert_stored_files(files.where(F.col("encoding") == encoding), records, rejected, encoding=encoding)
+        written = read_converted_records(files.sparkSession, records, encoding=encoding)
+        return written.select("filename", F.lit(encoding).alias("encoding"), *written.columns[1:])
+
+    return functools.reduce(DataFrame.unionByName, map(convert, encodings))
+
+
 def full_names_per_upload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the full-name template on every upload, and set aside those that it cannot run on."""
     folder = output_dir or new_folder(spark, "names")

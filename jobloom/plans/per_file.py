@@ -4,27 +4,28 @@ One job per file would spend its time starting jobs. Here the records of all fil
 ``filename`` column, and the steps are adjusted so that files never mix.
 """
 
-import re
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from jobloom.errors import InvalidDocument
+from jobloom.estimates import has_operator
 from jobloom.functions import csv_text
 from jobloom.functions.sql_text import identifier, literal, matches
+from jobloom.operators.spread import spread_lookup
 from jobloom.plans.job import Template
-from jobloom.plans.steps import Join, Map, Reduce, Select, Step, apply_steps, check_names
+from jobloom.plans.steps import Join, Reduce, Select, Step, apply_steps, check_names
 from jobloom.sources.endpoints import Sink
 from jobloom.sources.file_store import IS_UTF8, TEXT_WITHOUT_BYTE_ORDER_MARK, cut_into_batches
 from jobloom.sources.writers import Written, write_sinks
+from jobloom.workspace import materialize_counted, temporary_folder
 
 FILENAME = "filename"
 
 _PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
-_WINDOW_CLAUSE = re.compile(r"\bover\s*\(", re.IGNORECASE)
 
 
 def run_on_each_file(files: DataFrame, template: Template, columns: str, output: str, failures: str) -> list[Written]:
@@ -38,41 +39,43 @@ def run_on_each_file(files: DataFrame, template: Template, columns: str, output:
         raise InvalidDocument("only a template with one source and one sink can run on each file")
     source, sink = template.sources[0].name, template.sinks[0].name
     check_names([source], template.transformations, [sink])
-    records, failed = read_each_file(files, columns)
-    result = apply_steps(within_files(template.transformations), {source: records})[sink]
-    return write_sinks([(result, Sink(sink, "parquet", output)), (failed, Sink("failures", "json", failures))])
+    steps = within_files(template.transformations)
+    with temporary_folder(files.sparkSession) as scratch:
+        records, failed = read_each_file(files, columns, scratch)
+        result = apply_steps(steps, {source: records})[sink]
+        if has_operator(result, "WINDOW"):
+            raise InvalidDocument("a window function would mix the rows of different files")
+        return write_sinks([(result, Sink(sink, "parquet", output)), (failed, Sink("failures", "json", failures))])
 
 
-def read_each_file(files: DataFrame, columns: str) -> tuple[DataFrame, DataFrame]:
+def read_each_file(files: DataFrame, columns: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The records of the readable files, and ``filename`` and ``reason`` of the others.
 
     A file is readable if it is UTF-8, its header has each of the columns exactly once, in any order and case, and
     all their cells fit the types. Empty and missing cells are null; nothing is trimmed.
+
+    Each file is parsed once, now. Both results read what is then stored in ``folder``, by default the shared one.
     """
     schema = StructType.fromDDL(columns)
-    small, batches = map(_with_cells, cut_into_batches(files, _header_and_body))
-    # A small file is judged within its own row. The generator keeps filters on the reason from repeating the parse.
-    small = small.withColumn("reason", F.expr(f"explode(array({_reason(schema)}))"))
-    # A large file fails if any batch does. Only the verdicts meet in one task; the batches stay where they are.
-    verdicts = batches.selectExpr(FILENAME, "offset", f"{_reason(schema)} AS reason")
-    verdicts = verdicts.withColumn("reason", F.min("reason").over(Window.partitionBy(FILENAME)))
-    readable = small.unionByName(batches.join(verdicts, [FILENAME, "offset"])).where("reason IS NULL")
-    failed = small.select(verdicts.columns).unionByName(verdicts).where("reason IS NOT NULL AND offset = 0")
-
-    # For a plain explode Spark would add a test for empty lists before the scan, and parse each file again for it.
-    rows = readable.select(FILENAME, "header", F.explode_outer("body").alias("cells")).where("cells IS NOT NULL")
-    values = (f"try_cast({_cell(f)} AS {f.dataType.simpleString()}) AS {identifier(f.name)}" for f in schema)
-    return rows.selectExpr(FILENAME, *values), failed.drop("offset")
+    batches = _with_cells(DataFrame.unionByName(*cut_into_batches(files, _header_and_body)))
+    values = ", ".join(f"try_cast({_cell(f)} AS {f.dataType.simpleString()}) AS {identifier(f.name)}" for f in schema)
+    judged = batches.selectExpr(
+        FILENAME, "offset", f"{_reason(schema)} AS reason", f"transform(body, cells -> struct({values})) AS records"
+    )
+    judged, totals = materialize_counted(judged, "parsed-files", folder, later_batches=F.count_if(F.col("offset") > 0))
+    readable, failed = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL").select(FILENAME, "reason")
+    if totals["later_batches"]:
+        # A large file fails if any of its batches does.
+        failed = failed.groupBy(FILENAME).agg(F.min("reason").alias("reason"))
+        readable = spread_lookup(readable, failed.select(FILENAME), FILENAME, "anti")
+    return readable.select(FILENAME, F.inline("records")), failed
 
 
 def within_files(steps: Iterable[Step]) -> list[Step]:
-    """The same steps, carrying the file name along and grouping by it.
-
-    Joins and window functions would look across files, and are refused.
-    """
+    """The same steps, carrying the file name along and grouping by it. Joins would look across files."""
     scoped = []
     for step in steps:
-        if isinstance(step, Join) or any(map(_WINDOW_CLAUSE.search, _expressions(step))):
+        if isinstance(step, Join):
             raise InvalidDocument(f"the step that gives {step.output!r} would mix the rows of different files")
         if isinstance(step, Select) and not {"*", FILENAME} & set(step.columns):
             step = replace(step, columns=(FILENAME, *step.columns))
@@ -82,12 +85,6 @@ def within_files(steps: Iterable[Step]) -> list[Step]:
     return scoped
 
 
-def _expressions(step: Step) -> list[str]:
-    if isinstance(step, Map) and step.enabled:
-        return [step.expression]
-    return list(step.aggregation.values()) if isinstance(step, Reduce) and step.enabled else []
-
-
 def _header_and_body(files: DataFrame) -> DataFrame:
     """The header's names in lower case, and the other records; ``body`` is null if the file is not text."""
     text = f"CASE WHEN {IS_UTF8} THEN {TEXT_WITHOUT_BYTE_ORDER_MARK} END"

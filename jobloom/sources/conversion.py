@@ -1,7 +1,8 @@
 """CSV to JSON Lines, with every value left as the text that it is.
 
 A record becomes an object keyed by its file's header. An empty cell is empty text and a missing one null, of repeated
-header names the last column counts, and cells beyond the header are listed under the member ``null``.
+header names the last column counts, and cells beyond the header are listed under the member ``null``. In a
+record with such a list, the header names ``null``, ``null_`` and so on get one more underscore, so no member is repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,20 @@ from pyspark.sql import functions as F
 
 from jobloom.errors import InvalidPath
 from jobloom.functions import csv_text
-from jobloom.functions.sql_text import let
+from jobloom.functions.encodings import Encoding, encoding_named
+from jobloom.functions.sql_text import let, literal, matches
 from jobloom.sources.csv_records import read_records
 from jobloom.sources.endpoints import Sink
-from jobloom.sources.file_store import IS_UTF8, TEXT, cut_into_batches
+from jobloom.sources.file_store import TEXT, cut_into_batches
 from jobloom.sources.writers import Written, write_sink, write_sinks
-from jobloom.storage import StoragePath
+from jobloom.storage import StoragePath, escape_wildcards
 from jobloom.workspace import temporary_folder
 
 _IS_FILLED = r"text RLIKE '[^\\r]'"
 _STRAY_RETURN = "'unquoted carriage return inside a line'"
-_REJECTION = f"""CASE
-    WHEN NOT {IS_UTF8} THEN 'not valid UTF-8'
-    WHEN {csv_text.has_stray_carriage_return(TEXT)} THEN {_STRAY_RETURN}
-END"""
+_CONVERTED_LINE = "filename string, record_no bigint, record map<string, variant>"
+_SURPLUS = "try_cast(record['null'] AS array<string>)"
+_IS_FIRST_OF_TASK = f"monotonically_increasing_id() % {1 << 33} = 0"
 
 
 def convert_csv_file(spark: SparkSession, csv_path: str, json_path: str, *, encoding: str = "UTF-8") -> Written:
@@ -40,16 +41,46 @@ def convert_csv_file(spark: SparkSession, csv_path: str, json_path: str, *, enco
         return write_sink(_with_objects(records).select("object"), Sink("records", "text", json_path))
 
 
-def convert_stored_files(files: DataFrame, json_path: str, rejected_path: str) -> list[Written]:
+def convert_stored_files(
+    files: DataFrame, json_path: str, rejected_path: str, *, encoding: str = "UTF-8"
+) -> list[Written]:
     """Convert many CSV files, given as ``filename`` and ``content``, and report those that cannot be read.
 
-    Each output line is ``{"filename": ..., "record_no": ..., "record": {...}}``.
+    Each output line is ``{"filename": ..., "record_no": ..., "record": {...}}``. The files are read, and the lines
+    written, in ``encoding``: UTF-8, UTF-16 or a code page with one byte per character.
     """
-    rejected = files.selectExpr("filename", f"{_REJECTION} AS reason").where("reason IS NOT NULL")
-    objects = _with_objects(_numbered_records(files.where(f"{_REJECTION} IS NULL")))
-    lines = objects.selectExpr(_with_member("to_json(struct(filename, record_no))", "record", "object") + " AS line")
-    return write_sinks(
-        [(lines, Sink("records", "text", json_path)), (rejected, Sink("rejected", "json", rejected_path))]
+    codec = encoding_named(encoding)
+    text = codec.decode("content")
+    rejection = f"""CASE WHEN NOT {codec.is_valid("content")} THEN {literal(f"not valid {encoding}")}
+        WHEN {csv_text.has_stray_carriage_return(text)} THEN {_STRAY_RETURN} END"""
+    rejected = files.selectExpr("filename", f"{rejection} AS reason").where("reason IS NOT NULL")
+    in_utf8 = f"CASE WHEN {codec.is_valid('content')} THEN CAST({text} AS BINARY) END AS content"
+    readable = files.where(f"{rejection} IS NULL")
+    objects = _with_objects(_numbered_records(readable if codec == Encoding() else readable.selectExpr("filename", in_utf8)))
+
+    # The text writer passes bytes through, and each of its files needs the encoding's mark.
+    line = codec.encode(_with_member("to_json(struct(filename, record_no))", "record", "object"))
+    line = f"concat(if({_IS_FIRST_OF_TASK}, X'{codec.mark.hex()}', X''), {line})" if codec.mark else line
+    sink = Sink("records", "text", json_path, {"encoding": codec.charset, "lineSep": "\n", "maxRecordsPerFile": "0"})
+    lines = objects.selectExpr(f"CAST({line} AS STRING) AS line")
+    return write_sinks([(lines, sink), (rejected, Sink("rejected", "json", rejected_path))])
+
+
+def read_converted_records(spark: SparkSession, json_path: str, *, encoding: str = "UTF-8") -> DataFrame:
+    """The output of :func:`convert_stored_files`: ``filename``, ``record_no``, ``names``, ``cells`` and ``surplus``."""
+    codec = encoding_named(encoding)
+    # In UTF-16, halves of two characters can look like a line feed, but not like a brace and a line feed.
+    lines = spark.read.options(encoding=codec.charset, lineSep="}\n").text(escape_wildcards(json_path))
+    line = f"{codec.decode('CAST(value AS BINARY)')} || '}}'"
+    records = lines.select(F.inline(F.array(F.from_json(F.expr(line), _CONVERTED_LINE))))
+    records = records.withColumn("surplus", F.expr(_SURPLUS))
+    named = "filter(map_entries(record), entry -> surplus IS NULL OR entry.key <> 'null')"
+    return records.selectExpr(
+        "filename",
+        "record_no",
+        f"transform({named}, entry -> {_header_name('entry.key', 'surplus')}) AS names",
+        f"transform({named}, entry -> CAST(entry.value AS STRING)) AS cells",
+        "surplus",
     )
 
 
@@ -58,13 +89,15 @@ def read_converted_values(spark: SparkSession, json_path: str) -> DataFrame:
 
     ``item`` is 0 for a named cell, and counts a record's surplus cells from 1.
     """
-    lines = spark.read.schema("filename string, record_no bigint, record map<string, variant>").json(json_path)
-    members = lines.selectExpr("filename", "record_no", "explode(record) AS (field, content)")
+    lines = spark.read.schema(_CONVERTED_LINE).json(escape_wildcards(json_path))
+    counted = lines.withColumn("n_surplus", F.array_size(F.expr(_SURPLUS)))
+    members = counted.selectExpr("filename", "record_no", "n_surplus", "explode(record) AS (member, content)")
     listed = members.withColumn("surplus", F.col("content").try_cast("array<string>"))
     values = F.coalesce("surplus", F.array(F.col("content").cast("string")))
     item = F.col("index") + F.col("surplus").isNotNull().cast("int")
     each = listed.select("*", F.posexplode_outer(values).alias("index", "value"))
-    return each.select("filename", "record_no", "field", item.alias("item"), "value")
+    field = F.expr(_header_name("member", "n_surplus")).alias("field")
+    return each.select("filename", "record_no", field, item.alias("item"), "value")
 
 
 def _numbered_records(files: DataFrame) -> DataFrame:
@@ -95,12 +128,19 @@ def _with_header_columns(rows: DataFrame) -> DataFrame:
 
 def _with_objects(records: DataFrame) -> DataFrame:
     """Add ``object``, the JSON text of each record."""
-    named = "to_json(map_from_arrays(names, transform(columns, place -> get(cells, place))))"
-    with_surplus = _with_member(named, "null", "to_json(slice(cells, width + 1, size(cells)))")
+    cells = "transform(columns, place -> get(cells, place))"
+    beside_list = f"transform(names, name -> if({matches('name', 'null_*')}, name || '_', name))"
+    named, renamed = (f"to_json(map_from_arrays({names}, {cells}))" for names in ("names", beside_list))
+    with_surplus = _with_member(renamed, "null", "to_json(slice(cells, width + 1, size(cells)))")
     split = records.withColumn("cells", F.expr(csv_text.cells("text")))
     return split.withColumn("object", F.expr(f"if(size(cells) > width, {with_surplus}, {named})"))
 
 
+def _header_name(member: str, surplus: str) -> str:
+    """Takes back the underscore that a member got in a record whose ``surplus`` is not null."""
+    return f"if({surplus} IS NOT NULL AND {matches(member, 'null_+')}, left({member}, length({member}) - 1), {member})"
+
+
 def _with_member(json_object: str, name: str, json_value: str) -> str:
     """An object's text with one more member. A map cannot do this, as it holds values of one type only."""
     opened = "left(closed, length(closed) - 1), if(closed = '{}', '', ',')"

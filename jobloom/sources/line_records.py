@@ -20,7 +20,7 @@ _WHITE_SPACE = " \t\r\n"
 
 def json_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse the column ``value``. Other columns, such as those from folder names, are kept."""
-    values = {field.name: json_text.typed(f"_record.{identifier(field.name)}", field.dataType) for field in schema}
+    values = {field.name: json_text.typed(json_text.member("_record", field.name), field.dataType) for field in schema}
     return _records(lines, json_text.members("value", schema), values)
 
 

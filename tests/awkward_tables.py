@@ -40,6 +40,8 @@ JSON_TEXTS = [
     *('{"device":"x","retries":2}', '{"device":[{"os":"a"}],"retries":2}', '{"device":null}', '{"device":{"os":5}}'),
     *('{"device":{"os":"\\u00e9\\n\\"","version":12},"labels":["a",null]}', '{"device":{"os":""},"labels":[]}'),
     *('{"labels":[null,"a"]}', '{"labels":[1]}', '{"labels":[["a"]]}', '{"labels":"a"}', '{"labels":{"0":"a"}}'),
+    *('{"labels":["a",{"k":1,"k":2}],"retries":1}', '{"labels":[[{"k":1,"k":1}]],"device":7,"retries":1}'),
+    *('{"device":{"os":{"k":1,"k":1},"version":2}}', '{"device":{"os":"a"}},{"seal":1}', '{"device":{"os":"a\\\'"}}'),
 ]
 CUSTOM_FIELDS = [
     *(None, "", " ", "007", " +7 ", "-0", "2.5", "-2.505", "-0.004", "1.", ".5", "1e3", "1,000", "\t7", "7\n", "٣"),
@@ -58,6 +60,7 @@ FEED_LINES = {
         *("", "# note;;;;", "1;A;B;20;29.02.2024", '2;"a;b";" c ""d"" ";NA;NA', "3;A;B;20", "4;A;B;20;01.01.2024;x"),
         *("5;A;B;ten;01.01.2024", "6;A;B;1;30.02.2024", "7;A;B;1;1.2.2024", ";;;;", 'NA; a ;"";007;', "8;na;\\;1.5;"),
         *("9;A;B;2147483648;", "x;A;B;1;", "10;A;B;-1;2024-01-01", "11;#;B;1;01.01.24"),
+        *("12;A;B;٣;", "٣;A;B;1;", "13;A;B;1;01.01.0000", "14;A;B;1;01x01x2024"),
     ],
     "json": [
         *(text for text in JSON_TEXTS if text is not None),
@@ -188,7 +191,11 @@ def _tables(chance: random.Random) -> dict[str, list[tuple]]:
             (number, maybe("".join(chance.choices(NAMES[1:], k=number % 5))), pick(NAMES), pick(NAMES), maybe(number))
             for number in range(200)
         ],
-        "customer": [(number, "name", 1, 0.0, pick([None, "", "A", "a"])) for number in range(8)],
+        "region": [(0, "North"), (1, None)],
+        "nation": [(0, "Aa", None), (1, "Bb", 0), (2, None, 7)],
+        "supplier": [(0, "name", None), (1, "name", 2)],
+        "part": [(1, "name", " brand ")],
+        "customer": [(number, "name", number % 4, 0.0, pick([None, "", "A", "a"])) for number in range(8)],
         "orders": [(number, maybe(number % 10), pick([*"FPOf", None]), pick(numbers)) for number in range(80)],
         "lineitem": [
             (number, 1, 1, 1, *(pick(numbers + numbers[3:]) for _ in range(4)), pick("RN"), pick(["O", None]))

@@ -7,10 +7,10 @@ import random
 
 import pytest
 
-from jobloom.errors import InvalidPath, JobFailed
+from jobloom.errors import InvalidDocument, InvalidPath, JobFailed
 from jobloom.plans.runner import running_as
-from jobloom.sources.conversion import convert_csv_file, convert_stored_files
-from tests.support import json_lines, settings_applied, small_table
+from jobloom.sources.conversion import convert_csv_file, convert_stored_files, read_converted_records
+from tests.support import assert_same_rows, json_lines, settings_applied, small_table
 
 
 def jumble(chance: random.Random, length: int, *extra: str) -> str:
@@ -63,6 +63,42 @@ def test_an_unreadable_file_gives_no_output(convert, tmp_path, content):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_column_named_null_does_not_collide_with_surplus_cells(convert):
+    assert convert(b"null,null_\n1,2\n1,2,3\n") == [{"null": "1", "null_": "2"}, {"null_": "1", "null__": "2", "null": ["3"]}]
+
+
+@pytest.mark.parametrize(
+    ("encoding", "letters", "undecodable"),
+    [
+        ("UTF-16", "\u0a05\u0100😀\u0d0a\ufeff", b"\xff\xfea\x00\x00\xd8"),
+        ("UTF-16BE", "\u0100\u0a05😀", b"\x00"),
+        ("ISO-8859-1", "é\x85ÿ", None),
+        ("windows-1252", "é€œ", b"a\n\x81"),
+        ("koi8-r", "жя", None),
+    ],
+)
+def test_stored_files_keep_their_encoding(spark, tmp_path, encoding, letters, undecodable):
+    text = f'{letters[0]},null\r\n"{letters}\n",2\n\n1,,{letters}\n3'
+    stored = [("a", text.encode(encoding)), ("b", text.encode(encoding)), ("bad", undecodable or b"")]
+    files = small_table(spark, stored, "filename string, content binary")
+    convert_stored_files(files, str(tmp_path / "out"), str(tmp_path / "rejected"), encoding=encoding)
+
+    parts = (part.read_bytes().decode(encoding) for part in (tmp_path / "out").glob("part-*"))
+    lines = [json.loads(line) for part in parts for line in part.split("\n")[:-1]]
+    assert [line["record"] for line in lines if line["record_no"] == 1] == dictionaries(text)[:1] * 2
+    records = [(1, [letters + "\n", "2"], None), (2, ["1", ""], [letters]), (3, ["3", None], None)]
+    expected = [(name, number, [letters[0], "null"], *cells) for name in "ab" for number, *cells in records]
+    assert_same_rows(read_converted_records(spark, str(tmp_path / "out"), encoding=encoding), expected)
+    rejected = [{"filename": "bad", "reason": f"not valid {encoding}"}] if undecodable else []
+    assert json_lines(tmp_path / "rejected") == rejected
+
+
+@pytest.mark.parametrize("encoding", ["shift_jis", "cp037", "unheard-of"])
+def test_an_encoding_that_cannot_be_checked_is_refused(spark, tmp_path, encoding):
+    with pytest.raises(InvalidDocument):
+        convert_stored_files(spark.range(0), str(tmp_path / "out"), str(tmp_path / "rejected"), encoding=encoding)
+
+
 def test_an_absent_file_is_refused(spark, tmp_path):
     with pytest.raises(InvalidPath):
         convert_csv_file(spark, str(tmp_path / "absent.csv"), str(tmp_path / "out"))

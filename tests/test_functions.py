@@ -1,6 +1,8 @@
 """The strict JSON and XML expressions against Python's parsers. The texts are damaged on purpose for these tests."""
 
 import random
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql.types import IntegerType, StringType, StructType
 
@@ -33,10 +35,23 @@ def test_damaged_json(spark):
     texts = damaged_copies('{"n":12,"o":{"s":"a\\n"},"x":[true,null,{}]}', ["", *'{}[]":,\\ \t\'0-.eN/', '"n":1,'])
     members = json_text.members("text", StructType.fromDDL("n int, o struct<s: string>"))
     parsed = small_table(spark, zip(texts), "text string").selectExpr("text", f"{members} AS m")
-    values = json_text.typed("m.n", IntegerType()), json_text.typed("m.o.s", StringType())
+    number, text = json_text.member("m", "n"), json_text.member("m", "o", "s")
+    values = json_text.typed(number, IntegerType()), json_text.typed(text, StringType())
     assert_same_rows(parsed.selectExpr("text", "m IS NOT NULL", *values), map(expected, texts))
 
 
+def test_a_member_is_taken_only_as_its_own_type(spark):
+    schema = StructType.fromDDL("b boolean, x double, d decimal(30,2), day date, m map<string, int>, n bigint")
+    texts = [
+        '{"b":true,"x":1e2,"d":12345678901234567890.12,"day":"2025-01-05","m":{"a":1,"a":1,"b":"2"},"n":-7}',
+        '{"b":"true","x":"1","d":"1","day":2025,"m":[1],"n":1e2}',
+    ]
+    parsed = small_table(spark, zip(texts), "text string").selectExpr(f"{json_text.members('text', schema)} AS record")
+    fitting, mistyped = (tuple(row[0]) for row in parsed.selectExpr(json_text.typed("record", schema)).collect())
+    assert fitting == (True, 100.0, Decimal("12345678901234567890.12"), date(2025, 1, 5), {"a": 1, "b": None}, -7)
+    assert mistyped == (None,) * 6
+
+
 def test_damaged_xml(spark):
     def expected(text: str) -> tuple:
         element = plain.xml_element(text, "p")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobloom import Flow, template_of
+from jobloom import Flow, WindowFunction, template_of
 from jobloom.errors import InvalidDocument
 from jobloom.plans.per_file import run_on_each_file
 from jobloom.session import MIN_TASK_ROWS
@@ -45,8 +45,17 @@ def test_groups_and_failures_stay_within_their_file(spark, run, batch_rows):
     assert_same_rows(failures, reasons.items())
 
 
+def test_text_that_looks_like_a_window_is_none(run):
+    labelled, _ = run(DATA.filter("age = 4").derive(label="if(age > 1, 'over (limit)', 'ok')"))
+    assert_same_rows(labelled, [("b", "over (limit)")])
+
+
 @pytest.mark.parametrize(
-    "flow", [DATA.join(DATA, "city"), DATA.map(n="count(*) Over ()"), DATA.merge(Flow("second source"))]
+    "flow",
+    [
+        *(DATA.join(DATA, "city"), DATA.merge(Flow("second source")), DATA.map(n="count(*) Over ()")),
+        *(DATA.map(n="sum(age) OVER /* all */ ()"), DATA.window([], ["age"], n=WindowFunction("rank"))),
+    ],
 )
 def test_templates_that_would_mix_files_are_refused(run, flow):
     with pytest.raises(InvalidDocument):
