@@ -9,10 +9,12 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 
-from jobloom.jobs import aggregates, expressions, nested, networks, reports, uploads
+from jobloom.jobs import aggregates, expressions, marts, nested, networks, reports, uploads
 from tests import plain_python as plain
-from tests.support import assert_same_rows, database, json_lines, sample_tables, table_rows
+from tests.awkward_tables import JSON_TEXTS
+from tests.support import assert_same_rows, database, json_lines, sample_tables, small_table, table_rows
 
 
 def test_device_attributes(spark, data_dir):
@@ -70,6 +72,40 @@ def test_url_buckets_depend_on_the_url_alone_and_are_even(spark):
     assert set(sizes) == set(range(64)) and max(sizes.values()) < 1.3 * len(buckets) / 64
 
 
+def test_campaign_attribution(spark, data_dir):
+    def campaign(row: dict) -> str:
+        pieces = (row["url"] or "").partition("#")[0].partition("?")[2].split("&")
+        return next((piece[4:] for piece in pieces if piece.startswith("ref=")), "")
+
+    activity, touches = {row["activity_id"]: row for row in table_rows(data_dir, "activity")}, defaultdict(list)
+    for row in activity.values():
+        if row["kind"] == "view" and campaign(row) and " " not in row["url"] and row["occurred_at"]:
+            touches[row["person_id"]].append((row["occurred_at"], row["activity_id"]))
+    touches.pop(None, None)
+
+    def expected(order: dict) -> tuple:
+        own, at = (order["activity_id"], order["person_id"], order["amount"]), order["occurred_at"]
+        recent = [touch for touch in touches[order["person_id"]] if at and at - timedelta(days=7) <= touch[0] <= at]
+        if not recent:
+            return *own, 0, None, None, None
+        last = activity[max(recent)[1]]
+        device = plain.of_type((plain.json_object(last["attrs"]) or {}).get("device"), dict) or {}
+        return *own, len(recent), last["activity_id"], campaign(last), plain.of_type(device.get("os"), str)
+
+    orders = (row for row in activity.values() if row["kind"] == "order")
+    assert_same_rows(marts.campaign_attribution(spark, data_dir), map(expected, orders))
+
+
+def test_every_kind_of_attributes_in_a_campaign_link(spark, tmp_path):
+    columns = "activity_id bigint, person_id bigint, kind string, url string, attrs string"
+    rows = [(2 * n + len(kind), n, kind, "?ref=a", text) for n, text in enumerate(JSON_TEXTS) for kind in ("view", "order")]
+    activity = small_table(spark, rows, columns).selectExpr("*", "TIMESTAMP_NTZ '2025-01-01' AS occurred_at", "1 AS amount")
+    activity.write.parquet(str(tmp_path / "activity.parquet"))
+    devices = (plain.of_type((plain.json_object(text) or {}).get("device"), dict) or {} for text in JSON_TEXTS)
+    expected = [(n, plain.of_type(device.get("os"), str)) for n, device in enumerate(devices)]
+    assert_same_rows(marts.campaign_attribution(spark, str(tmp_path)).select("person_id", "os"), expected)
+
+
 def test_upload_lines(spark, data_dir):
     expected = [
         (row["filename"], line.decode())
@@ -89,7 +125,9 @@ def test_uploads_as_json_equal_the_csv_modules_dictionaries(spark, data_dir, tmp
             rejected.add(name)
             continue
         for number, record in enumerate(records, 1):
-            objects[name, number] = json.loads(json.dumps(record))
+            beside_list = {"null": "null_"} if None in record else {}
+            members = {beside_list.get(field, field): value for field, value in record.items()}
+            objects[name, number] = json.loads(json.dumps(members))
             values += [(name, number, "null", item, value) for item, value in enumerate(record.pop(None, []), 1)]
             values += [(name, number, field, 0, value) for field, value in record.items()]
 
