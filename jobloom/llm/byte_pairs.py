@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.estimates import expected_bytes
 from jobloom.llm.arrays import list_array
 from jobloom.llm.corpus import Columns, map_batches, texts_of
 from jobloom.llm.distinct_words import WordIds, number_words
 from jobloom.llm.tokenizer_files import read_ranks
-from jobloom.workspace import expected_bytes
 
 # The split pattern of the rank files: contractions, letters, numbers, other signs, whitespace.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

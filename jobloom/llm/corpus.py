@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobloom.workspace import expected_bytes
+from jobloom.estimates import expected_bytes
 
 _LEAST_TASK_BYTES = 256 << 10
 _SMALL_BYTES_PER_CORE = 4 << 20
