@@ -21,9 +21,9 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, folde
     """
     known = labels.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int")).dropna()
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    present = known.groupBy("doc_id").agg(F.min("label").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
+    present = known.join(texts.select("doc_id").distinct(), "doc_id").groupBy("doc_id").min("label")
     # The chosen ids are few and are broadcast, so only their texts are shuffled.
-    chosen, _ = pin(present.orderBy(F.xxhash64("doc_id"), "doc_id"), max_examples)
+    chosen, _ = pin(present.toDF("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id"), max_examples)
     examples = texts.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     examples, totals = materialize_counted(examples, "examples", folder, n=F.count("*"))
     return examples, totals["n"]

@@ -29,7 +29,7 @@ def archive_pages(
     Of equal payloads with at least ``min_revisit_bytes``, that of the largest ``page_id`` is a response and the others
     are revisits of it. Smaller payloads are all responses.
 
-    Null html is empty, and a null URL is ``about:blank``. A null ``page_id`` is left out of its record and ranks lowest.
+    Null html is empty, and a null URL is ``about:blank``. A null ``page_id`` is not written, and ranks lowest.
     Rows that are equal in all three columns are one capture and get one record. Other ties go to the larger record id.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

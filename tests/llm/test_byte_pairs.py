@@ -18,10 +18,11 @@ FEW_MERGES = BYTES | {b"aa": 256, b"ta": 257, b"aaaa": 258, b" ta": 300}
 
 
 def assert_encodes_like_tiktoken(spark, ranks: dict[bytes, int], rows: list[tuple]) -> None:
-    codec, library = BytePairCodec(ranks), tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    result = codec.encode(documents(spark, rows)).select("doc_id", F.array_join(F.col("ids").cast("array<string>"), ","), codec.decode("ids"))
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec, ids = BytePairCodec(ranks), F.col("ids").cast("string")
+    result = codec.encode(documents(spark, rows)).select("doc_id", ids, codec.decode("ids").alias("bytes"))
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    assert_same_rows(result, [(n, ",".join(map(str, library.encode_ordinary(text))), text.encode()) for n, text in texts])
+    assert_same_rows(result, [(doc_id, str(library.encode_ordinary(text)), text.encode()) for doc_id, text in texts])
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
@@ -29,7 +30,8 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
     chance, signs = random.Random(1), list("".join(filter(None, ODD_TEXTS)))
     jumbled = ["".join(chance.choices(signs + [" "] * 30, k=n % 40)) for n in range(2000)]
     long_words = ["a" * 4001, "=" * 777, " " * 500 + "x", "日本語" * 200, "".join(made_up_words(chance, 300))]
-    assert_encodes_like_tiktoken(spark, read_ranks(tokenizer_path(name)), [*odd_rows(), *enumerate(jumbled + long_words)])
+    rows = [*odd_rows(), *enumerate(jumbled + long_words)]
+    assert_encodes_like_tiktoken(spark, read_ranks(tokenizer_path(name)), rows)
 
 
 def test_a_task_that_forgets_its_words_gives_the_same_ids(spark, monkeypatch):

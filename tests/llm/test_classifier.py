@@ -79,9 +79,9 @@ def test_without_examples_both_classes_are_equally_likely(spark):
 
 
 def test_the_sample_is_bounded_and_independent_of_the_partitioning(spark, tmp_path):
-    rows, labels = labelled(3, 200)
+    (rows, labels), folder = labelled(3, 200), str(tmp_path)
     samples = [
-        sample_examples(documents(spark, rows[:100] * n, n), small_table(spark, labels[::order], LABELS), 30, str(tmp_path))
+        sample_examples(documents(spark, rows[:100] * n, n), small_table(spark, labels[::order], LABELS), 30, folder)
         for n, order in ((1, 1), (5, -1))
     ]
     assert [n for _, n in samples] == [30, 30] and samples[0][0].agg(F.max("doc_id")).first()[0] < 100

@@ -38,7 +38,10 @@ def test_the_longest_of_texts_that_differ_in_whitespace_stays(spark, as_if_large
 
 @pytest.mark.parametrize("verify_texts", [False, True])
 def test_colliding_digests_do_not_join_different_texts(spark, rows, verify_texts):
-    result = verdicts(documents(spark, rows), digest=lambda text: F.substring(sha256(text), 1, 1), verify_texts=verify_texts)
+    def one_byte(text):
+        return F.substring(sha256(text), 1, 1)
+
+    result = verdicts(documents(spark, rows), digest=one_byte, verify_texts=verify_texts)
     assert_same_rows(result, grouped_by_hand(rows, str, lambda text: 0))
 
 

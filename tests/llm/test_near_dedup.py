@@ -6,24 +6,11 @@ import pytest
 
 from jobloom.llm.near_dedup import find_near_copies
 from jobloom.llm.shingles import CirculantMinHash
-from tests.llm.corpora import documents, lower, odd_rows, words_of
-from tests.plain_python import linked_groups
+from tests.llm.by_hand import compared_by_hand
+from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_rows
 
 
-def compared_by_hand(rows: list[tuple], size: int, percent: int) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
-        words = words_of(lower(text))
-        return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
-
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    pairs = itertools.combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2)
-    sizes = ((a, b, len(one & other), len(one) + len(other)) for (a, one), (b, other) in pairs)
-    links = [(a, b) for a, b, common, both in sizes if 100 * common >= percent * (both - common)]
-    smallest = {node: least for node, least, _ in linked_groups((end, link) for link in links for end in link)}
-    return [(n, len(own), smallest.get(n, n), smallest.get(n, n) == n) for n, own in sets]
-
-
 def unique_words(chance: random.Random, n: int) -> list[str]:
     return [f"w{chance.randrange(10**9)}" for _ in range(n)]
 
@@ -38,7 +25,7 @@ def families(seed: int) -> list[tuple]:
     chance = random.Random(seed)
     original, passage = unique_words(chance, 100), unique_words(chance, 70)
     texts = [edited(chance, original, chance.choice([1, 1, 2, 2, 3, 4])) for _ in range(120)]
-    texts += itertools.accumulate(range(40), lambda words, _: edited(chance, words, 1), initial=unique_words(chance, 60))
+    texts += itertools.accumulate(range(40), lambda last, _: edited(chance, last, 1), initial=unique_words(chance, 60))
     texts += [passage + unique_words(chance, 12) for _ in range(60)] + [passage[:9]] * 30
     return list(zip(chance.sample(range(100, 10_000), len(texts)), map(" ".join, texts)))
 

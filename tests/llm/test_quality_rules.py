@@ -1,25 +1,13 @@
 import random
 import statistics
-from collections import Counter
 
 import pytest
 
 from jobloom.llm.quality_rules import Signal, apply_quality_rules, judge, measure, merge_sketches, sketch, thresholds
-from tests.llm.corpora import documents, made_up_words, odd_rows, prose, words_of
+from tests.llm.by_hand import COUNTS, counted_by_hand
+from tests.llm.corpora import documents, made_up_words, odd_rows, prose
 from tests.support import assert_same_rows
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-
-
-def counted_by_hand(text: str | None) -> tuple:
-    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
-    times = Counter(windows)
-    repeated = {start + shift for start, window in enumerate(windows) if times[window] > 1 for shift in range(5)}
-    n_symbols = sum(map((text or "").count, "#*$%&|<>"))
-    failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
-
 
 def with_symbols(chance: random.Random) -> str:
     return " ".join(f"{word}|" for word in made_up_words(chance, 200))

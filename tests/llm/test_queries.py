@@ -10,10 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from jobloom.llm import queries
+from tests.llm.by_hand import COUNTS, compared_by_hand, counted_by_hand, digest
 from tests.llm.corpora import lower, words_of
-from tests.llm.test_near_dedup import compared_by_hand
-from tests.llm.test_quality_rules import COUNTS, counted_by_hand
-from tests.llm.test_warc import digest
 from tests.support import assert_matches_sql, assert_same_rows, sample_tables, table_rows
 
 
@@ -95,5 +93,6 @@ def test_scores_depend_on_neither_held_out_labels_nor_language_and_source(spark,
         return row | {name: 1 - row[name] for name in ("quality", "toxic") if remainder(row["doc_id"], 4) == 2}
 
     pq.write_table(pa.Table.from_pylist(list(map(flipped, table_rows(tables, "labels")))), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{tables}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    bare = pq.read_table(f"{tables}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(bare, tmp_path / "documents.parquet")
     assert_same_rows(report(spark, str(tmp_path)), report(spark, tables))

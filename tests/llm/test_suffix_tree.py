@@ -50,7 +50,8 @@ class TreeByHand:
         return own.get(token) or backoff * self.probability(context[1:], token)
 
     def diverges(self, context: tuple) -> bool:
-        pairs = [(self.probability(context, token), self.probability(context[1:], token)) for token in [*self.counts, None]]
+        tokens = [*self.counts, None]
+        pairs = [(self.probability(context, token), self.probability(context[1:], token)) for token in tokens]
         assert sum(own for own, _ in pairs) == pytest.approx(1)
         divergence = sum(own * math.log(own / inherited) for own, inherited in pairs)
         cost = SETTINGS.penalty * len(self.own(context)[0]) * math.log(self.n_tokens + 1) / 2
