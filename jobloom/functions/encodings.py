@@ -14,7 +14,7 @@ _LITTLE_ENDIAN = r"(?s)(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
 
 @dataclass(frozen=True)
 class Encoding:
-    """Builds SQL for UTF-8. ``charset`` is Spark's name for what :meth:`encode` gives, and a file starts with ``mark``."""
+    """Builds SQL for UTF-8. :meth:`encode` gives Spark's ``charset``, and a file starts with ``mark``."""
 
     charset: str = "UTF-8"
     mark: bytes = b""

@@ -66,7 +66,8 @@ def typed(value: str, data_type: DataType) -> str:
             return f"try_cast({value} AS {data_type.simpleString()})"
         case BooleanType():
             return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    return f"CASE WHEN startswith({value}, '{_MARK}') THEN try_cast(substr({value}, 2) AS {data_type.simpleString()}) END"
+    unmarked = f"try_cast(substr({value}, 2) AS {data_type.simpleString()})"
+    return f"CASE WHEN startswith({value}, '{_MARK}') THEN {unmarked} END"
 
 
 def _marked_fields(schema: StructType) -> str:

@@ -20,7 +20,7 @@ def run_document(spark: SparkSession, text: str, data_dir: str, output_dir: str
 
 
 def funnel_by_tier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per month and tier at their start: sessions, how many get to a view, a cart and an order, and their median length."""
+    """Sessions per month and tier: how many get to a view, a cart and an order, and their median length."""
     return run_document(spark, document("funnel_by_tier"), data_dir, output_dir)
 
 
@@ -58,7 +58,8 @@ def monthly_statements(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 MONTHLY_STATEMENTS_SQL = """
 SELECT person_id, date_trunc('month', occurred_at)::DATE AS month, count(*) AS n_entries,
-       first(total - amount ORDER BY place)::DECIMAL(22,2) AS opening_total, last(total ORDER BY place) AS closing_total,
+       first(total - amount ORDER BY place)::DECIMAL(22,2) AS opening_total,
+       last(total ORDER BY place) AS closing_total,
        max(total) AS peak_total, list(total ORDER BY place) FILTER (ends_day) AS day_totals
 FROM (SELECT *, (sum(amount) OVER timeline)::DECIMAL(22,2) AS total, row_number() OVER timeline AS place,
              occurred_at::DATE IS DISTINCT FROM lead(occurred_at::DATE) OVER timeline AS ends_day

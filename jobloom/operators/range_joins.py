@@ -139,7 +139,8 @@ def latest_range_join(
     spans = ranges.select(*names, identifier(since), identifier(until), F.struct(*map(identifier, details)))
     spans = spans.toDF(*places, "since", "until", "details").where("since IS NOT NULL")
     ending = range_join(moments, spans.where("until IS NOT NULL"), keys=places, at="at", low="since", high="until")
-    lasting = asof_join(moments, spans.where("until IS NULL"), keys=places, at="at", since="since", tie_breaker="details")
+    endless = spans.where("until IS NULL")
+    lasting = asof_join(moments, endless, keys=places, at="at", since="since", tie_breaker="details")
     chosen = ending.unionByName(lasting).groupBy(*places, "at").agg(F.max("details")).toDF(*keys, at, best)
     matched = spread_lookup(rows, chosen, [*keys, at], "left" if keep_unmatched else "inner")
     return matched.select(*names, *map(identifier, _other_columns(rows, keys)), f"{best}.*")

@@ -92,7 +92,8 @@ class _SlicedPlan:
     def _aggregate(self, function: WindowFunction) -> Column:
         if function.function == "avg":
             of = f"double({function.of})" if self._type(function) == DoubleType() else function.of
-            return F.try_divide(*(self._aggregate(replace(function, function=part, of=of)) for part in ("sum", "count")))
+            total, count = (self._aggregate(replace(function, function=part, of=of)) for part in ("sum", "count"))
+            return F.try_divide(total, count)
         (merge, combine), result_type = _MERGES[function.function], self._type(function)
         if function.last_rows:
             value = F.expr(function.of)

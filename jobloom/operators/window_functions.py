@@ -38,10 +38,11 @@ class WindowFunction(Document):
 
     def __post_init__(self) -> None:
         n_frames = (self.through != "row") + (self.last_rows is not None) + (self.last_seconds is not None)
+        numbers = [number for number in (self.n, self.last_rows, self.last_seconds) if number is not None]
         problems = {
             "the function is unknown": self.function not in RANKS + OFFSETS + AGGREGATES,
             "through must be row, ties or end": self.through not in ("row", "ties", "end"),
-            "numbers must be positive": any(n is not None and n < 1 for n in (self.n, self.last_rows, self.last_seconds)),
+            "numbers must be positive": min(numbers) < 1,
             "only an aggregate takes a frame, and only one": n_frames > (self.function in AGGREGATES),
             "only counts and sums take last_seconds": self.last_seconds and self.function not in ("count", "sum"),
         }

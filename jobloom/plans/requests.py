@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobloom.documents import Document
-from jobloom.errors import InvalidDocument, InvalidPath, JobError, JobFailed, MissingSink, MissingSource, TemplateNotFound
+from jobloom.errors import (
+    InvalidDocument,
+    InvalidPath,
+    JobError,
+    JobFailed,
+    MissingSink,
+    MissingSource,
+    TemplateNotFound,
+)
 from jobloom.plans.job import Job, Template
 from jobloom.plans.runner import JobResult, run_job
 from jobloom.plans.steps import EXTENDED_FIELDS
@@ -142,7 +150,7 @@ def run_queued_requests(
 
 def _is_fault_of_request(error: Exception) -> bool:
     """A job that Spark accepted may as well have failed because of the cluster."""
-    return isinstance(error.__cause__, AnalysisException) if isinstance(error, JobFailed) else isinstance(error, JobError)
+    return isinstance(error.__cause__ if isinstance(error, JobFailed) else error, AnalysisException | JobError)
 
 
 def _stored_template(entry: Row, extended_steps: bool) -> Template:

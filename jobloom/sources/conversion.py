@@ -2,7 +2,8 @@
 
 A record becomes an object keyed by its file's header. An empty cell is empty text and a missing one null, of repeated
 header names the last column counts, and cells beyond the header are listed under the member ``null``. In a
-record with such a list, the header names ``null``, ``null_`` and so on get one more underscore, so no member is repeated.
+record with such a list, the header names ``null``, ``null_`` and so on get one more underscore, so that no member is
+repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,9 @@ def convert_stored_files(
     rejected = files.selectExpr("filename", f"{rejection} AS reason").where("reason IS NOT NULL")
     in_utf8 = f"CASE WHEN {codec.is_valid('content')} THEN CAST({text} AS BINARY) END AS content"
     readable = files.where(f"{rejection} IS NULL")
-    objects = _with_objects(_numbered_records(readable if codec == Encoding() else readable.selectExpr("filename", in_utf8)))
+    if codec != Encoding():
+        readable = readable.selectExpr("filename", in_utf8)
+    objects = _with_objects(_numbered_records(readable))
 
     # The text writer passes bytes through, and each of its files needs the encoding's mark.
     line = codec.encode(_with_member("to_json(struct(filename, record_no))", "record", "object"))

@@ -170,7 +170,7 @@ class _StagedPartitions(_Folder):
 
 
 def _swap(staged: StoragePath, target: StoragePath, earlier: StoragePath) -> None:
-    """No file system renames one full folder over another. So the old one steps aside, and back if the new one fails."""
+    """A full folder cannot be renamed over another. So the old one steps aside, and back if the new one fails."""
     with ExitStack() as on_failure:
         target.parent.make_folder()
         if target.exists():

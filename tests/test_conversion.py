@@ -64,7 +64,8 @@ def test_an_unreadable_file_gives_no_output(convert, tmp_path, content):
 
 
 def test_a_column_named_null_does_not_collide_with_surplus_cells(convert):
-    assert convert(b"null,null_\n1,2\n1,2,3\n") == [{"null": "1", "null_": "2"}, {"null_": "1", "null__": "2", "null": ["3"]}]
+    expected = [{"null": "1", "null_": "2"}, {"null_": "1", "null__": "2", "null": ["3"]}]
+    assert convert(b"null,null_\n1,2\n1,2,3\n") == expected
 
 
 @pytest.mark.parametrize(

@@ -98,8 +98,9 @@ def test_campaign_attribution(spark, data_dir):
 
 def test_every_kind_of_attributes_in_a_campaign_link(spark, tmp_path):
     columns = "activity_id bigint, person_id bigint, kind string, url string, attrs string"
-    rows = [(2 * n + len(kind), n, kind, "?ref=a", text) for n, text in enumerate(JSON_TEXTS) for kind in ("view", "order")]
-    activity = small_table(spark, rows, columns).selectExpr("*", "TIMESTAMP_NTZ '2025-01-01' AS occurred_at", "1 AS amount")
+    rows = [(n, n // 2, ("view", "order")[n % 2], "?ref=a", JSON_TEXTS[n // 2]) for n in range(2 * len(JSON_TEXTS))]
+    others = "TIMESTAMP_NTZ '2025-01-01' AS occurred_at", "1 AS amount"
+    activity = small_table(spark, rows, columns).selectExpr("*", *others)
     activity.write.parquet(str(tmp_path / "activity.parquet"))
     devices = (plain.of_type((plain.json_object(text) or {}).get("device"), dict) or {} for text in JSON_TEXTS)
     expected = [(n, plain.of_type(device.get("os"), str)) for n, device in enumerate(devices)]

@@ -153,7 +153,8 @@ def test_rows_without_a_latest_match_can_be_kept(points_and_ranges, as_if_large,
     result = latest_range_join(points, ranges, until=until, **match) if until else asof_join(points, ranges, **match)
     known, expected = ranges.dropna(subset=["key", "low"]).collect(), []
     for point in points.collect():
-        begun = [(r.low, r.id, r.high) for r in known if point.at is not None and r.key == point.key and r.low <= point.at]
+        own = [span for span in known if span.key == point.key and point.at is not None]
+        begun = [(span.low, span.id, span.high) for span in own if span.low <= point.at]
         holding = [entry for entry in begun if not until or entry[2] is None or point.at < entry[2]]
         expected.append((*point, *max(holding, default=[None] * 3)))
     assert_same_rows(result, expected)

@@ -113,7 +113,8 @@ def run_queue(spark, root, output, steps: list[dict], sources: list[str], **opti
         f"request_id bigint, template_id bigint, source_files {files}, sink_files {files}",
     )
     stored = spark.createDataFrame([(1, definition)], "id bigint, json_definition string")
-    return run_queued_requests(requests, stored, str(root), str(output), **options).select("request_id", "status", "n_rows")
+    report = run_queued_requests(requests, stored, str(root), str(output), **options)
+    return report.select("request_id", "status", "n_rows")
 
 
 def test_bound_paths_are_no_patterns(spark, root, tmp_path):

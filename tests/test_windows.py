@@ -76,7 +76,8 @@ def test_accumulations(rows, any_cuts, keys):
     group = Window.partitionBy(*keys)
     frames = {"row": group.orderBy("value", "id"), "ties": group.orderBy("value"), "end": group}
     kinds = [(function, through) for function in AGGREGATES for through in frames]
-    result = with_windows(rows, keys, ["value", "id"], {f + t: WindowFunction(f, "amount", through=t) for f, t in kinds})
+    functions = {f + t: WindowFunction(f, "amount", through=t) for f, t in kinds}
+    result = with_windows(rows, keys, ["value", "id"], functions)
     expected = rows.withColumns({f + t: F.expr(f"{f}(amount)").over(frames[t]) for f, t in kinds})
     assert result.dtypes == expected.dtypes
     assert_same_rows(result, expected)
@@ -115,7 +116,7 @@ def test_trailing_sums(rows, any_cuts):
         "n": WindowFunction("count", "amount", last_seconds=3600),
     }
     frames = [("sum", "INTERVAL 30 MINUTES"), ("sum", "UNBOUNDED"), ("count", "INTERVAL 1 HOUR")]
-    expected = (f"{function}(amount) OVER (PARTITION BY key ORDER BY at RANGE {span} PRECEDING)" for function, span in frames)
+    expected = (f"{name}(amount) OVER (PARTITION BY key ORDER BY at RANGE {span} PRECEDING)" for name, span in frames)
     assert_same_rows(with_windows(rows, ["key"], ["at", "id"], functions), rows.selectExpr("*", *expected))
 
 
@@ -123,7 +124,8 @@ def test_columns_named_like_helpers_are_left_alone(rows, any_cuts):
     named = rows.toDF("_key", "_position", "_slice", "_local_0", "_span")
     functions = {"_carried_0": WindowFunction("sum", "_local_0"), "_local_0": WindowFunction("lag", "_slice")}
     ordered = Window.partitionBy("_key").orderBy("_position", "_slice")
-    expected = named.withColumns({"_carried_0": F.sum("_local_0").over(ordered), "_local_0": F.lag("_slice").over(ordered)})
+    plain = {"_carried_0": F.sum("_local_0").over(ordered), "_local_0": F.lag("_slice").over(ordered)}
+    expected = named.withColumns(plain)
     result = with_windows(named, ["_key"], ["_position", "_slice"], functions)
     assert result.columns == expected.columns
     assert_same_rows(result, expected)
