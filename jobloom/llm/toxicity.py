@@ -12,7 +12,7 @@ import functools
 import itertools
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,16 +110,17 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from up to ``max_examples`` whole documents whose ``label`` is 1 (toxic) or 0.
 
-    The ``max_terms`` words that are most typical of toxic examples are tried, and those stay that explain examples
-    which the others do not. Unless there are examples of both kinds, the lexicon is empty. See
-    :func:`sample_examples` for nulls and repeated rows.
+    The ``max_terms`` words that are most typical of toxic examples are tried. Those stay that are too typical for
+    chance, or that explain examples which the others do not. Unless there are examples of both kinds, the lexicon is
+    empty. See :func:`sample_examples` for nulls and repeated rows.
     """
     with temporary_folder(docs.sparkSession) as scratch:
         examples, _ = sample_examples(docs, labels.where(F.col("label").isin(0, 1)), max_examples, scratch)
         examples = texts_of(examples, "label")
-        tried = dataclasses.replace(Lexicon.of(_typical_words(examples, max_terms, scratch), window), edit_lengths=())
-        needed = _reweighted(tried, examples).weights[:, 0] >= _LEAST_WEIGHT
-        return _reweighted(Lexicon.of(list(itertools.compress(tried.terms, needed)), window), examples)
+        beliefs = _typical_words(examples, max_terms, scratch)
+        tried = dataclasses.replace(Lexicon.of(list(beliefs), window), edit_lengths=())
+        needed = list(itertools.compress(beliefs, _reweighted(tried, examples, beliefs).weights[:, 0] >= _LEAST_WEIGHT))
+        return _reweighted(Lexicon.of(needed, window), examples, beliefs)
 
 
 def _score(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -156,7 +157,7 @@ def _evidence(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         yield {"doc_id": batch["doc_id"], "label": batch["label"], **lists}
 
 
-def _reweighted(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+def _reweighted(lexicon: Lexicon, examples: DataFrame, beliefs: Mapping[str, float]) -> Lexicon:
     """Expectation maximisation: each toxic example credits its forms in proportion to what they add."""
     columns = "doc_id bigint, label int, form array<int>, strength array<double>"
     evidence = map_batches(examples, functools.partial(_evidence, lexicon), columns).toArrow().sort_by("doc_id")
@@ -166,13 +167,14 @@ def _reweighted(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     def per_form(values: np.ndarray) -> np.ndarray:
         return np.bincount(form, values, lexicon.weights.size).reshape(-1, 2)
 
+    prior = np.array([beliefs.get(term, 0.0) for term in lexicon.terms])
     weights, base, exposure = lexicon.weights, 0.1, per_form(strength)
     for _ in range(_FITTING_STEPS):
         sums = base + np.bincount(row, weights.ravel()[form] * strength, len(is_toxic))
         surprise = is_toxic / np.maximum(-np.expm1(-sums), 1e-12)
         credit = weights * per_form(strength * surprise[row])
-        # One imagined clean example holds back each exact form. Half an example draws misspellings towards it.
-        exact = credit[:, 0] / (exposure[:, 0] + 1)
+        # One imagined example draws each exact form to its prior, and half of one its misspellings to it.
+        exact = (credit[:, 0] + prior) / (exposure[:, 0] + 1)
         misspelled = (credit[:, 1] + 0.5 * _MISSPELLED_SHARE * exact) / (exposure[:, 1] + 0.5)
         weights = np.minimum(np.column_stack([exact, misspelled]), _MAX_WEIGHT)
         base = base * surprise.sum() / (len(is_toxic) + 1)
@@ -217,8 +219,8 @@ def _per_row(values: pa.Array, rows: pd.Series, n_rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
 
 
-def _typical_words(examples: DataFrame, max_terms: int, scratch: str) -> list[str]:
-    """Words that occur mostly in toxic examples, the least likely to do so by chance first.
+def _typical_words(examples: DataFrame, max_terms: int, scratch: str) -> dict[str, float]:
+    """Words that occur mostly in toxic examples, each with the belief that among so many words this is no chance.
 
     A word counts once per pair of neighbours, so that the copies of one toxic text do not make all its words typical.
     """
@@ -226,7 +228,8 @@ def _typical_words(examples: DataFrame, max_terms: int, scratch: str) -> list[st
     words = uses.groupBy("word").agg(
         F.least(F.count_distinct("neighbours"), F.sum("toxic")).alias("toxic"), F.sum("clean").alias("clean")
     )
-    words, totals = materialize_counted(words, "words", scratch, toxic=F.sum("toxic"), clean=F.sum("clean"))
+    sums = {"toxic": F.sum("toxic"), "clean": F.sum("clean"), "n_words": F.count("*")}
+    words, totals = materialize_counted(words, "words", scratch, **sums)
     if not (totals["toxic"] and totals["clean"]):
         return []
     n_uses, n_all = F.col("toxic") + F.col("clean"), totals["toxic"] + totals["clean"]
@@ -236,7 +239,8 @@ def _typical_words(examples: DataFrame, max_terms: int, scratch: str) -> list[st
     )
     typical = words.where(f"toxic >= 2 AND toxic >= 2 * clean AND length(word) BETWEEN 1 AND {_LONGEST_TERM}")
     typical = typical.where(F.col("toxic") / n_uses > totals["toxic"] / n_all)
-    return [row.word for row in typical.orderBy(surprise.desc(), "word").limit(max_terms).collect()]
+    belief = 1 / (1 + totals["n_words"] * F.exp(-surprise))
+    return dict(typical.orderBy(surprise.desc(), "word").limit(max_terms).select("word", belief).collect())
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
