@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 
 def sample_tables(size: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / size)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
