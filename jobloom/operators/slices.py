@@ -81,7 +81,11 @@ class Cuts:
         """
         own = helper_prefix(rows.columns)
         helpers = key, first, end, position = [f"{own}{word}" for word in ("key", "from", "to", "at")]
-        located = rows.join(F.broadcast(self._groups.toDF(key, first, end)), _group(self.keys) == F.col(key), "left")
+        if self.keys:
+            groups = F.broadcast(self._groups.toDF(key, first, end))
+            located = rows.join(groups, _group(self.keys) == F.col(key), "left")
+        else:
+            located = rows.withColumns({first: F.lit(0), end: F.lit(self._most_per_group)})
         is_cut = F.col(first).isNotNull()
         located = located.withColumns({name: F.col(first), position: F.when(is_cut, _position(self.order))})
 
