@@ -43,7 +43,7 @@ def scores_of(spark, lexicon: Lexicon, texts: list[str]) -> list[float]:
 def test_misspellings_are_caught_and_quotations_are_not(spark):
     abusive = [
         *("what a Dunce!", "you,dunce", "such a dunc3", "a d*nce indeed", "BLOKHEED", 'a "fine" dunce, and "more"'),
-        *('it opens "here', 'dunce" is in another text', 'he said "dunce", and he is a dunce', "don't, dunce, don't"),
+        *('it opens "here, dunce', 'dunce" is in another text', 'he said "dunce", and he is a dunce', "don't, dunce, don't"),
     ]
     harmless = ['she wrote "what a dunce!" there', "the word 'dunce'", "il a dit « dunce ».", "dunes and oats", "oar"]
     scores = scores_of(spark, Lexicon.of(["Blockhead", "dunce", "oaf"]), abusive + harmless)
