@@ -6,9 +6,9 @@ No pair of documents ever becomes a row, and no bucket is capped:
 2. All band buckets with the same smallest document form its neighbourhood. Every candidate pair lies in one.
 3. A neighbourhood is compared inside a task. A large one is divided into blocks, each with that smallest document,
    which connects a group of near copies of any size in one pass.
-4. Where a large neighbourhood still holds several components, documents that share too few shingles with other
-   components to reach the threshold are set aside; this settles common passages. The remaining blocks outside the
-   largest component then meet all other blocks, two at a time.
+4. A large neighbourhood may still have outsiders beside its largest component. Those that share too few shingles with
+   other components to reach the threshold are set aside, which settles common passages. Blocks of the remaining
+   outsiders then meet all other blocks, two at a time.
 """
 
 import functools
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import list_array, owners, segment_sums, text_slices
-from jobloom.llm.corpus import Columns, map_batches, text_hash, texts_of
+from jobloom.llm.corpus import Columns, columns_of, map_batches, text_hash, texts_of
 from jobloom.llm.shingles import CirculantMinHash, Shingles, join_similar
 from jobloom.operators.graphs import connected_components
 from jobloom.operators.spread import spread_lookup
@@ -89,7 +89,7 @@ class _Search:
             return labels
         crowded = spread_lookup(members, large.select("pivot"), "pivot", "semi").join(labels, "doc_id", "left")
         undecided = self._undecided(self._store(crowded.withColumn("label", F.coalesce("label", "doc_id"))), texts)
-        if undecided.isEmpty():
+        if undecided.where("is_outsider").isEmpty():
             return labels
         return self._connect(labels.union(self._compare(self._block_pairs(undecided), texts)))
 
@@ -118,34 +118,37 @@ class _Search:
         return sized.select("pivot", block.alias("tile"), "doc_id", F.col("doc_id").alias("label"))
 
     def _undecided(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members that could still be linked with another component. Hash collisions only keep more of them."""
-        members = self._store(spread_lookup(members, self._with_several_labels(members, "pivot"), "pivot", "semi"))
+        """The largest component of each neighbourhood that has several, and the outsiders that may have more links."""
+        components = members.groupBy("pivot", "label").agg(F.sum("blocks").alias("blocks"))
+        mixed = components.groupBy("pivot").agg(F.max_by("label", "blocks").alias("largest"), F.count("*").alias("n"))
+        members = spread_lookup(members, self._store(mixed.where("n > 1").drop("n")), "pivot")
+        members = self._store(members.withColumn("is_outsider", F.col("label") != F.col("largest")))
         if members.isEmpty():
             return members
-        labelled = texts.join(members.select("doc_id", "label").distinct(), "doc_id")
-        work = functools.partial(_list_shingles, self.shingle_words)
-        shingles = map_batches(labelled, work, "doc_id bigint, label bigint, n_shingles bigint, shingle bigint")
-        shingles = self._store(shingles)
-        foreign = spread_lookup(shingles, self._with_several_labels(shingles, "shingle"), "shingle", "semi")
-        enough = F.col("count") * self.threshold.denominator >= F.col("n_shingles") * self.threshold.numerator
-        return self._store(members.join(foreign.groupBy("doc_id", "n_shingles").count().where(enough), "doc_id", "semi"))
+        roles = members.groupBy("doc_id", "label").agg(F.bool_or("is_outsider").alias("is_outsider"))
+        hopeful = members.where("is_outsider").join(self._hopeful(texts.join(roles, "doc_id")), "doc_id", "semi")
+        return self._store(hopeful).unionByName(members.where("NOT is_outsider"))
 
-    def _with_several_labels(self, rows: DataFrame, key: str) -> DataFrame:
-        groups = rows.groupBy(key).agg((F.min("label") < F.max("label")).alias("mixed"))
-        return self._store(groups.where("mixed").select(key))
+    def _hopeful(self, texts: DataFrame) -> DataFrame:
+        """The outsiders of whose shingles enough occur in other components. Hash collisions only keep more of them."""
+        work = functools.partial(_list_shingles, self.shingle_words)
+        shingles = self._store(map_batches(texts, work, "label bigint, shingle bigint, doc_id bigint, size bigint"))
+        holders = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AND count(doc_id) > 0 AS is_shared"))
+        shared = self._store(holders.where("is_shared").select("shingle"))
+        found = spread_lookup(shingles.where("doc_id IS NOT NULL"), shared, "shingle", "semi")
+        enough = F.col("count") * self.threshold.denominator >= F.col("size") * self.threshold.numerator
+        return found.groupBy("doc_id", "size").count().where(enough)
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """A tile for each block outside a neighbourhood's largest component and each other block."""
-        components = members.groupBy("pivot", "label").agg(F.sum("blocks").alias("blocks"))
-        shapes = components.groupBy("pivot").agg(
-            F.max_by("label", "blocks").alias("largest"),
-            F.ceil(F.max("blocks")).alias("n_inner"),
-            F.ceil(F.sum("blocks") - F.max("blocks")).alias("n_outer"),
+        """A tile for each block of outsiders with each block of its neighbourhood."""
+        shapes = members.groupBy("pivot").agg(
+            F.expr("ceil(sum(blocks) FILTER (WHERE is_outsider)) AS n_outer"),
+            F.expr("ceil(sum(blocks) FILTER (WHERE NOT is_outsider)) AS n_inner"),
         )
         shaped = spread_lookup(members, self._store(shapes.where("n_outer > 0")), "pivot")
-        is_inner, n_outer = F.col("label") == F.col("largest"), F.col("n_outer")
-        block = F.when(is_inner, n_outer + _dealt("n_inner")).otherwise(_dealt("n_outer"))
-        n_partners = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
+        is_outsider, n_outer = F.col("is_outsider"), F.col("n_outer")
+        block = F.when(is_outsider, _dealt("n_outer")).otherwise(n_outer + _dealt("n_inner"))
+        n_partners = F.when(is_outsider, n_outer + F.col("n_inner")).otherwise(n_outer)
         paired = shaped.withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))})
         return paired.select("pivot", F.sort_array(F.array("block", "partner")).alias("tile"), "doc_id", "label")
 
@@ -188,13 +191,14 @@ def _sign(shingle_words: int, minhash: CirculantMinHash, batches: Iterator[pa.Re
 
 
 def _list_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The shingles of each outsider. The other texts list theirs once per component, without a ``doc_id``."""
     for batch in text_slices(batches):
         shingles = Shingles(batch["text"], shingle_words)
-        is_first = shingles.is_first()
-        row = owners(shingles.offsets)[is_first]
-        yield {
-            "doc_id": batch["doc_id"].take(row),
-            "label": batch["label"].take(row),
-            "n_shingles": segment_sums(is_first, shingles.offsets)[row],
-            "shingle": shingles.hashes()[is_first].view(np.int64),
-        }
+        is_first, hashes, row = shingles.is_first(), shingles.hashes().view(np.int64), owners(shingles.offsets)
+        label, is_outsider = (batch[name].to_numpy(zero_copy_only=False)[row] for name in ("label", "is_outsider"))
+        own = is_outsider & is_first
+        size = segment_sums(is_first, shingles.offsets)[row[own]]
+        yield {"label": label[own], "shingle": hashes[own], "doc_id": batch["doc_id"].take(row[own]), "size": size}
+        inner = pa.table({"label": label, "shingle": hashes}).filter(~is_outsider)
+        for pooled in inner.group_by(inner.column_names, use_threads=False).aggregate([]).to_batches():
+            yield {**columns_of(pooled), "doc_id": pa.nulls(len(pooled)), "size": pa.nulls(len(pooled))}
