@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.estimates import expected_bytes
-from jobloom.llm.arrays import list_array
+from jobloom.llm.arrays import binary_array, list_array, raw_bytes
 from jobloom.llm.corpus import Columns, map_batches, texts_of
 from jobloom.llm.distinct_words import WordIds, number_words
 from jobloom.llm.tokenizer_files import read_ranks
@@ -26,11 +26,11 @@ from jobloom.llm.tokenizer_files import read_ranks
 # The split pattern of the rank files: contractions, letters, numbers, other signs, whitespace.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_COLUMNS = "doc_ids array<bigint>, first_new int, new_words array<binary>, numbers binary, offsets array<bigint>"
-_RANK_BUCKETS = 8191
+# A row is either a new word with its number, or a document as the numbers of its words.
+_NUMBERED_COLUMNS = "number int, word binary, doc_id bigint, numbers binary"
 _LONG_WORD = 48
 _TASK_BYTES = 96 << 20
-_TO_THE_END = 1 << 30
+_MAX_TASKS = 1 << 30
 
 
 class BytePairCodec:
@@ -40,7 +40,6 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
-        self._n_ids = max(ranks.values()) + 1
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairCodec":
@@ -53,9 +52,9 @@ class BytePairCodec:
         """
         # The more text a task has, the more often its words repeat, so small splits are combined.
         n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, expected_bytes(docs) // _TASK_BYTES)
-        blocks = map_batches(texts_of(docs).coalesce(min(n_tasks, _TO_THE_END)), _number, _BLOCK_COLUMNS)
-        merged = F.transform("new_words", lambda word: self.ids_of(word.cast("string")))
-        return map_batches(blocks.withColumn("new_words", merged), _spell, "doc_id bigint, ids array<int>")
+        rows = map_batches(texts_of(docs).coalesce(min(n_tasks, _MAX_TASKS)), _number, _NUMBERED_COLUMNS)
+        merged = rows.select("number", self.ids_of(F.col("word").cast("string")).alias("ids"), "doc_id", "numbers")
+        return map_batches(merged, _spell, "doc_id bigint, ids array<int>")
 
     def ids_of(self, text: Column) -> Column:
         """The ids of a text as one expression. It merges every occurrence of a word; :meth:`encode` does not."""
@@ -65,7 +64,7 @@ class BytePairCodec:
     def decode(self, ids: Column | str) -> Column:
         """The bytes of the tokens end to end, which need not be whole characters. Null for null; unknown ids fail."""
         tokens = {rank: token for token, rank in self._ranks.items()}
-        in_order = [tokens[rank].decode("latin-1") if rank in tokens else None for rank in range(self._n_ids)]
+        in_order = [tokens[rank].decode("latin-1") if rank in tokens else None for rank in range(max(tokens) + 1)]
         # In Latin-1 a character is a byte, so pieces can be joined as text in one pass.
         pieces = _literal(in_order, "array<string>")
         found = F.transform(ids, lambda rank: F.coalesce(F.get(pieces, rank), F.raise_error("unknown token id")))
@@ -75,39 +74,40 @@ class BytePairCodec:
         """Start from the ids of the bytes. A word of n bytes is finished after n - 1 merges at the latest."""
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<int>")
         ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
-        return F.aggregate(
-            F.array_repeat(F.lit(0), F.length(word) - 1),
-            _state(ids, finished=False),
-            lambda state, _: F.when(state["finished"], state).otherwise(self._merge_best(state["ids"])),
-            lambda state: state["ids"],
-        )
+
+        def step(state: Column, _: Column) -> Column:
+            return _either(state["finished"], state, self._merge_best(state["ids"]))
+
+        def steps(state: Column, power: Column) -> Column:
+            count = F.least(F.call_function("shiftleft", F.lit(1), power), F.size(state["ids"]) - 1)
+            return _either(state["finished"], state, F.aggregate(F.array_repeat(F.lit(0), count), state, step))
+
+        # A fold cannot stop early, and even an idle step copies the word. So steps come in runs that double in length.
+        powers = F.sequence(F.lit(4), F.greatest(F.lit(4), F.ceil(F.log2(F.length(word))).cast("int")))
+        return F.aggregate(powers, _state(ids, finished=False), steps, lambda state: state["ids"])
 
     def _merge_best(self, ids: Column) -> Column:
-        def merge(ranks: Column, at: Column) -> Column:
-            rank = ranks[at - 1]
-            leftmost = F.concat(F.slice(ids, 1, at - 1), F.array(rank), F.slice(ids, at + 2, _TO_THE_END))
-            merged = F.when(F.size(ids) < _LONG_WORD, leftmost).otherwise(_merge_everywhere(ids, at, rank))
-            return F.when(at.isNull(), _state(ids, finished=True)).otherwise(_state(merged, finished=False))
+        def merge(rank: Column, right: Column) -> Column:
+            shorter = F.filter(ids, lambda _, index: index != right)
+            first = _let(right - 1, lambda left: F.transform(shorter, lambda old, at: _either(at == left, rank, old)))
+            return _either(F.size(ids) < _LONG_WORD, first, _merge_everywhere(ids, F.slice(ids, right, 2), rank))
 
-        return _let(
-            F.transform(ids, lambda left, index: self._rank(left, F.get(ids, index + 1))),
-            lambda ranks: _let(F.array_position(ranks, F.array_min(ranks)).cast("int"), lambda at: merge(ranks, at)),
-        )
+        def step(ranks: Column, best: Column) -> Column:
+            merged = _let(F.array_position(ranks, best).cast("int"), functools.partial(merge, best))
+            return _either(best.isNull(), _state(ids, finished=True), _state(merged, finished=False))
 
-    def _rank(self, left: Column, right: Column) -> Column:
-        pair = left.cast("bigint") * self._n_ids + right
-        return self._rank_map[pair % _RANK_BUCKETS][pair]
+        pairs = F.transform(ids, lambda left, at: self._rank_map[left.bitwiseXOR(F.get(ids, at + 1))][left])
+        return _let(pairs, lambda ranks: _let(F.array_min(ranks), functools.partial(step, ranks)))
 
     @functools.cached_property
     def _rank_map(self) -> Column:
-        """From a pair of ids to the rank of their merge. Spark searches a map entry by entry, so it is in buckets."""
-        buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
+        """The rank of merging two ids, at ``[left ^ right][left]``. Spark would search one large map entry by entry."""
+        buckets: list[dict[int, int]] = [{} for _ in range(1 << max(self._ranks.values()).bit_length())]
         for token, rank in self._ranks.items():
             if len(token) > 1:
-                left, right = _halves(token, self._ranks)
-                pair = self._ranks[left] * self._n_ids + self._ranks[right]
-                buckets[pair % _RANK_BUCKETS][pair] = rank
-        return _literal(buckets, "array<map<string, int>>").cast("array<map<bigint, int>>")
+                left, right = (self._ranks[half] for half in _halves(token, self._ranks))
+                buckets[left ^ right][left] = rank
+        return _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
 
 
 def _halves(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
@@ -121,13 +121,13 @@ def _halves(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _merge_everywhere(ids: Column, at: Column, rank: Column) -> Column:
-    """All occurrences of the pair at ``at``, from the left. A long word so takes a step per rank, not per merge."""
+def _merge_everywhere(ids: Column, pair: Column, rank: Column) -> Column:
+    """All occurrences of ``pair``, from the left. A long word so takes a step per rank, not per merge."""
 
     def written(some: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(some.cast("array<string>"), "  "), F.lit(" "))
 
-    replaced = F.replace(written(ids), written(F.slice(ids, at, 2)), written(F.array(rank)))
+    replaced = F.replace(written(ids), written(pair), written(F.array(rank)))
     return F.split(F.trim(replaced), "  ").cast("array<int>")
 
 
@@ -137,7 +137,11 @@ def _state(ids: Column, *, finished: bool) -> Column:
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Inside a lambda Spark would evaluate it again for each mention."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
+
+
+def _either(condition: Column, then: Column, otherwise: Column) -> Column:
+    return F.call_function("if", condition, then, otherwise)
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -147,21 +151,23 @@ def _literal(value: list, data_type: str) -> Column:
 
 def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for texts in number_words(batches):
-        yield {
-            "doc_ids": list_array(texts.doc_ids, [0, len(texts.doc_ids)]),
-            "first_new": [texts.first_new],
-            "new_words": list_array(texts.new_words, [0, len(texts.new_words)]),
-            "numbers": [texts.numbers.tobytes()],
-            "offsets": [texts.offsets],
-        }
+        none, number = pa.nulls(len(texts.new_words)), texts.first_new + np.arange(len(texts.new_words))
+        yield {"number": number, "word": texts.new_words, "doc_id": none, "numbers": none}
+        none, numbers = pa.nulls(len(texts.doc_ids)), binary_array(texts.numbers, texts.offsets)
+        yield {"number": none, "word": none, "doc_id": texts.doc_ids, "numbers": numbers}
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Runs in the same task as :func:`_number`, and gets its blocks in order."""
+    """Runs in the same task as :func:`_number`, so each word arrives before the documents that hold it."""
     word_ids = WordIds()
-    for block in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
-        if len(new_words := block["new_words"].values):
-            word_ids.learn(block["first_new"].as_py(), new_words.flatten().to_numpy(), new_words.offsets.to_numpy())
-        numbers = np.frombuffer(block["numbers"].as_py(), np.int32)
-        ids, offsets = word_ids.spell(numbers, block["offsets"].values.to_numpy())
-        yield {"doc_id": block["doc_ids"].values, "ids": list_array(ids.view(np.int32), offsets)}
+    for batch in filter(len, batches):
+        is_word = batch["number"].is_valid().to_numpy(zero_copy_only=False)
+        for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(is_word)) + 1, len(batch)]):
+            rows = batch[start:end]
+            if is_word[start]:
+                merged = rows["ids"]
+                word_ids.learn(rows["number"][0].as_py(), merged.flatten().to_numpy(), merged.offsets.to_numpy())
+            else:
+                numbers, byte_offsets = raw_bytes(rows["numbers"])
+                ids, offsets = word_ids.spell(numbers.view(np.int32), byte_offsets // 4)
+                yield {"doc_id": rows["doc_id"], "ids": list_array(ids.view(np.int32), offsets)}

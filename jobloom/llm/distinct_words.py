@@ -1,9 +1,10 @@
 """Encoding each distinct word once per task, and spelling texts from the results.
 
-The usual byte-level split pattern always starts a new match at a whitespace character that a visible one follows. So
-a text can be cut there into words, each with that character in front, and its ids are those of its words end to end.
+The usual byte-level split pattern always starts a new match at a whitespace character that a visible one follows, and
+at punctuation that follows a letter. So a text can be cut there into words, and its ids are theirs end to end.
 """
 
+import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from jobloom.llm.arrays import WHITESPACE, binary_array, numbered, offsets_of, r
 
 _BYTES = np.arange(256)
 _IS_BLANK = np.isin(_BYTES, list(WHITESPACE.encode()))
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(_BYTES, list(string.punctuation.encode()))
 # In UTF-8, all whitespace beyond ASCII starts with one of these four bytes.
 _IS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -74,9 +77,10 @@ class WordIds:
 
 def _cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     data, offsets = raw_bytes(texts)
-    low = np.flatnonzero(data[:-1] <= 0x20)
+    at = 1 + np.flatnonzero(data[1:-1] < ord("A"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[low] = _IS_BLANK[data[low]] & _IS_VISIBLE[data[low + 1]]
+    before, byte, after = data[at - 1], data[at], data[at + 1]
+    is_cut[at] = (_IS_BLANK[byte] & _IS_VISIBLE[after]) | (_IS_LETTER[before] & _IS_PUNCTUATION[byte])
     # What follows the last byte of a text belongs to another.
     is_cut[offsets[1:] - 1] = False
     is_cut[offsets] = True

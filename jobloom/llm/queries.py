@@ -79,7 +79,7 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.encode(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
 
@@ -136,7 +136,8 @@ def _label_is_held_out() -> Column:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, "labels").where(~_label_is_held_out()).select("doc_id", F.col(name).alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~_label_is_held_out())
+    return labels.select("doc_id", F.col(name).alias("label"))
 
 
 def _predictions(scores: DataFrame, threshold: float, *more: str) -> DataFrame:
