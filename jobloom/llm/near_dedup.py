@@ -13,26 +13,30 @@ No pair of documents ever becomes a row, and no bucket is capped:
 
 import functools
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import list_array, owners, segment_sums, text_slices
-from jobloom.llm.corpus import Columns, columns_of, map_batches, text_hash, texts_of
+from jobloom.llm.corpus import Columns, map_batches, text_hash, texts_of
 from jobloom.llm.shingles import CirculantMinHash, Shingles, join_similar
 from jobloom.operators.graphs import connected_components
 from jobloom.operators.spread import spread_lookup
 from jobloom.workspace import materialize, materialize_counted, temporary_folder
 
 _SIGNED_COLUMNS = "doc_id bigint, text_hash bigint, n_shingles bigint, wording binary, buckets array<bigint>"
+_HELD_COLUMNS = "low bigint, high bigint, is_private boolean, text_hash bigint, size bigint, shingle bigint"
 # A document takes one place in a block, and one more for each so many shingles.
 _SHINGLES_PER_PLACE = 2000
+_SHINGLES_PER_SHARD = 250_000
 
 
 def find_near_copies(
@@ -122,22 +126,24 @@ class _Search:
         components = members.groupBy("pivot", "label").agg(F.sum("blocks").alias("blocks"))
         mixed = components.groupBy("pivot").agg(F.max_by("label", "blocks").alias("largest"), F.count("*").alias("n"))
         members = spread_lookup(members, self._store(mixed.where("n > 1").drop("n")), "pivot")
-        members = self._store(members.withColumn("is_outsider", F.col("label") != F.col("largest")))
-        if members.isEmpty():
+        members = members.withColumn("is_outsider", F.col("label") != F.col("largest"))
+        members, totals = materialize_counted(members, "mixed", self.scratch, shingles=F.sum("n_shingles"))
+        if not totals["shingles"]:
             return members
         roles = members.groupBy("doc_id", "label").agg(F.bool_or("is_outsider").alias("is_outsider"))
-        hopeful = members.where("is_outsider").join(self._hopeful(texts.join(roles, "doc_id")), "doc_id", "semi")
+        texts = texts.select("*", text_hash())
+        hopeless = self._hopeless(texts.join(roles, "doc_id"), math.ceil(totals["shingles"] / _SHINGLES_PER_SHARD))
+        hopeful = members.where("is_outsider").join(texts.join(hopeless, "text_hash", "anti"), "doc_id", "semi")
         return self._store(hopeful).unionByName(members.where("NOT is_outsider"))
 
-    def _hopeful(self, texts: DataFrame) -> DataFrame:
-        """The outsiders of whose shingles enough occur in other components. Hash collisions only keep more of them."""
-        work = functools.partial(_list_shingles, self.shingle_words)
-        shingles = self._store(map_batches(texts, work, "label bigint, shingle bigint, doc_id bigint, size bigint"))
-        holders = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AND count(doc_id) > 0 AS is_shared"))
-        shared = self._store(holders.where("is_shared").select("shingle"))
-        found = spread_lookup(shingles.where("doc_id IS NOT NULL"), shared, "shingle", "semi")
-        enough = F.col("count") * self.threshold.denominator >= F.col("size") * self.threshold.numerator
-        return found.groupBy("doc_id", "size").count().where(enough)
+    def _hopeless(self, texts: DataFrame, n_shards: int) -> DataFrame:
+        """The outsiders with too many shingles that no other component has. Hash collisions only make them fewer."""
+        work = functools.partial(_list_shingles, self.shingle_words, n_shards)
+        shards = map_batches(texts, work, f"shard bigint, held array<struct<{_HELD_COLUMNS}>>").groupBy("shard")
+        counts = shards.applyInArrow(_count_private, "text_hash bigint, size bigint, count bigint")
+        shared = counts.groupBy("text_hash", "size").agg((F.col("size") - F.sum("count")).alias("n_shared"))
+        too_few = F.col("n_shared") * self.threshold.denominator < F.col("size") * self.threshold.numerator
+        return self._store(shared.where(too_few).select("text_hash"))
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """A tile for each block of outsiders with each block of its neighbourhood."""
@@ -190,15 +196,33 @@ def _sign(shingle_words: int, minhash: CirculantMinHash, batches: Iterator[pa.Re
         }
 
 
-def _list_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The shingles of each outsider. The other texts list theirs once per component, without a ``doc_id``."""
+def _list_shingles(shingle_words: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in text_slices(batches):
         shingles = Shingles(batch["text"], shingle_words)
-        is_first, hashes, row = shingles.is_first(), shingles.hashes().view(np.int64), owners(shingles.offsets)
-        label, is_outsider = (batch[name].to_numpy(zero_copy_only=False)[row] for name in ("label", "is_outsider"))
-        own = is_outsider & is_first
-        size = segment_sums(is_first, shingles.offsets)[row[own]]
-        yield {"label": label[own], "shingle": hashes[own], "doc_id": batch["doc_id"].take(row[own]), "size": size}
-        inner = pa.table({"label": label, "shingle": hashes}).filter(~is_outsider)
-        for pooled in inner.group_by(inner.column_names, use_threads=False).aggregate([]).to_batches():
-            yield {**columns_of(pooled), "doc_id": pa.nulls(len(pooled)), "size": pa.nulls(len(pooled))}
+        is_first = shingles.is_first()
+        of_texts = {
+            "low": batch["label"],
+            "high": batch["label"],
+            "is_private": batch["is_outsider"],
+            "text_hash": batch["text_hash"],
+            "size": segment_sums(is_first, shingles.offsets),
+        }
+        held = pa.table(of_texts).take(owners(shingles.offsets)[is_first]).to_pandas()
+        held = _pooled(held.assign(shingle=shingles.hashes()[is_first].view(np.int64)))
+        for shard, part in held.groupby(held["shingle"] % n_shards):
+            entries = pa.RecordBatch.from_pandas(part, preserve_index=False).to_struct_array()
+            yield {"shard": [shard], "held": list_array(entries, [0, len(entries)])}
+
+
+def _count_private(shard: pa.Table) -> pa.Table:
+    held = _pooled(pa.Table.from_struct_array(pc.list_flatten(shard["held"])).to_pandas())
+    counts = held[held["is_private"]].value_counts(["text_hash", "size"]).reset_index()
+    return pa.Table.from_pandas(counts, preserve_index=False)
+
+
+def _pooled(held: pd.DataFrame) -> pd.DataFrame:
+    """One entry per shingle with its lowest and highest label, and more only for outsiders that may have it alone."""
+    holders = held.groupby("shingle")
+    held = held.assign(low=holders["low"].transform("min"), high=holders["high"].transform("max"))
+    held["is_private"] &= held["low"] == held["high"]
+    return held[held["is_private"] | ~held.duplicated("shingle")]
