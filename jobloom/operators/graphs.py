@@ -4,7 +4,6 @@ Each pass is stored, so a lost executor costs one pass at most. Only the result
 """
 
 import functools
-import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,19 +85,24 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
     al., "Connected components in MapReduce and beyond", 2014). Links never multiply, and a node's neighbours are only
     aggregated, never gathered. The result reads a table in the folder ``scratch``.
     """
-    for number in itertools.count():
+    is_small_star = False
+    while True:
         ordered = links.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
         edges = materialize(ordered.distinct(), "edges", scratch)
         neighbours = edges.selectExpr("stack(2, low, high, high, low) AS (id, near)")
         nodes = neighbours.groupBy("id").agg(
             F.least(F.min("near"), "id").alias("label"),
-            F.expr("min(near) < id AND min(near) < max(near)").alias("unsettled"),
+            F.expr("count_if(near < id) > 1").alias("is_fork"),
+            F.expr("min(near) < id AND id < max(near)").alias("is_inner"),
         )
-        nodes, counts = materialize_counted(nodes, "nodes", scratch, unsettled=F.count_if("unsettled"))
+        unsettled = {"forks": F.count_if("is_fork"), "inner": F.count_if("is_inner")}
+        nodes, counts = materialize_counted(nodes, "nodes", scratch, **unsettled)
         labels = nodes.select("id", "label")
-        if counts["unsettled"] == 0:
+        if not any(counts.values()):
             return labels
-        if number % 2:
-            links = spread_lookup(edges.toDF("id", "near"), labels, "id").select("near", "label")
-        else:
+        # A small-star pass changes nothing unless some node has two smaller neighbours.
+        is_small_star = counts["forks"] > 0 and not is_small_star
+        if is_small_star:
             links = spread_lookup(edges.toDF("near", "id"), labels, "id").select("near", "label").union(labels)
+        else:
+            links = spread_lookup(edges.toDF("id", "near"), labels, "id").select("near", "label")

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, small_table
 
 @pytest.fixture
 def stored_passes(monkeypatch) -> Mock:
-    monkeypatch.setattr(graphs, "materialize", counted := Mock(wraps=graphs.materialize))
+    monkeypatch.setattr(graphs, "materialize_counted", counted := Mock(wraps=graphs.materialize_counted))
     return counted
 
 
@@ -39,4 +39,4 @@ def test_linked_groups_take_few_passes_for_a_long_chain(spark, stored_passes):
     members = chain + hub + tangle + [(-5, None), (-6, None), (-7, "own"), (-7, "own")]
     groups = graphs.linked_groups(small_table(spark, members, "node bigint, value string"), "node", "value")
     assert_same_rows(groups, [row for row in plain.linked_groups(members) if row[2] > 1])
-    assert stored_passes.call_count <= 22
+    assert stored_passes.call_count <= 20
