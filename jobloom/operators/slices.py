@@ -99,7 +99,7 @@ class Cuts:
                 located = located.withColumn(name, F.when(is_past, further).otherwise(F.col(name)))
             # A generator starts a new compiled method and keeps filters out, which would double in size at each step.
             located = located.withColumn(name, F.explode(F.array(name)))
-        uncut = -1 - F.pmod(F.xxhash64(_group(self.keys)), F.lit(1 << 62))
+        uncut = F.xxhash64(_group(self.keys)).bitwiseOR(-1 << 63)
         return located.withColumn(name, F.coalesce(F.col(first) + F.col(name), uncut)).drop(*helpers)
 
 

@@ -85,7 +85,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after ``collect()``, the one that adaptive execution settled on."""
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def _frozen(value):

@@ -119,7 +119,8 @@ def test_only_costly_results_on_the_way_to_several_sinks_are_cached(spark):
     assert cached(orders, totals) == cached(totals.filter("n > 1").merge(totals)) == []
     assert cached(orders, totals, totals.filter("n > 1")) == [totals.name]
     assert cached(looked_up, looked_up.select("kind"), paired, paired.select("kind")) == [looked_up.name, paired.name]
-    assert cached(drawn := orders.map(lot="rand()"), drawn.select("lot")) == [drawn.name]
+    drawn = orders.map(lot="rand()")
+    assert cached(drawn, drawn.select("lot")) == [drawn.name]
 
 
 def test_only_what_is_known_to_be_small_fits_a_broadcast(spark):
