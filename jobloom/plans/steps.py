@@ -61,7 +61,7 @@ class Step(Document, ABC):
     def field_problem(cls, content: Mapping[str, Any]) -> str | None:
         given = {name for name, value in content.items() if value is not None}
         missing = [name for name, others in cls.needed_unless.items() if given.isdisjoint([name, *others])]
-        return super().field_problem(content) or (f"missing fields {missing}" if missing else None)
+        return f"missing fields {missing}" if missing else super().field_problem(content)
 
     def to_dict(self) -> dict[str, Any]:
         return {"operation": type(self).__name__, **super().to_dict()}
