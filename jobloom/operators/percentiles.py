@@ -1,11 +1,12 @@
 """Exact order statistics of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.errors import InvalidDocument
+from jobloom.estimates import fits_one_task
 from jobloom.functions.sql_text import identifier
 from jobloom.operators.window_functions import WindowFunction
 from jobloom.operators.windows import with_windows
@@ -25,28 +26,56 @@ def order_statistics(
 
     Of equally common values the smallest counts. Spark's own ``percentile`` and ``mode`` hold all distinct values
     of a group in one task's memory. Here the values are counted, the counts are accumulated in slices, and each
-    percentile is read from the one or two values that cover its position.
+    percentile is read from the one or two values that cover its position. An input that fits one task is just sorted.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise InvalidDocument(f"percentiles are given as fractions from 0 to 1, not as {list(fractions.values())}")
     places = [f"key_{index}" for index in range(len(keys))]
     values = rows.selectExpr(*map(identifier, keys), value).toDF(*places, "value")
-    counts = values.groupBy(*places, "value").agg(F.count("value").alias("copies"))
-    ladder = with_windows(counts, places, ["value"], _LADDER)
+    found = (_by_sorting if fits_one_task(values) else _by_counting)(values, places, fractions.values())
+
+    def percentile(number: int, fraction: float) -> Column:
+        below, above, position = F.col("ends")[2 * number], F.col("ends")[2 * number + 1], _position(fraction)
+        return F.when(below == above, below).otherwise(below + (above - below) * (position - F.floor(position)))
+
+    measures = [
+        (count, F.col("n")),
+        *((name, percentile(number, fraction)) for number, (name, fraction) in enumerate(fractions.items())),
+        (mode, F.col("mode")),
+    ]
+    wanted = {name: column for name, column in measures if name}
+    return found.select(*places, *wanted.values()).toDF(*keys, *wanted)
+
+
+def _by_counting(values: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """Per group ``n``, the ``mode`` and ``ends``: the values below and above each fraction's position."""
+    counts = values.groupBy(*keys, "value").agg(F.count("value").alias("copies"))
 
     def value_at(index: Column) -> Column:
         covers = (F.col("end") - F.col("copies") <= index) & (index < F.col("end"))
         return F.max(F.when(covers, F.col("value").cast("double")))
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("n") - 1) * float(fraction)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return F.when(below == above, below).otherwise(below + (above - below) * F.max(position - F.floor(position)))
+    return with_windows(counts, keys, ["value"], _LADDER).groupBy(keys).agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        F.min_by("value", F.struct(-F.col("copies"), "value")).alias("mode"),
+        F.array(*map(value_at, _indexes(fractions))).alias("ends"),
+    )
 
-    measures = [
-        (count, F.max("n")),
-        *((name, percentile(fraction)) for name, fraction in fractions.items()),
-        (mode, F.min_by("value", F.struct(-F.col("copies"), "value"))),
-    ]
-    names, columns = zip(*(measure for measure in measures if measure[0]), strict=True)
-    return ladder.groupBy(places).agg(*(column.alias("measure") for column in columns)).toDF(*keys, *names)
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """The same as :func:`_by_counting`, for which the two zeros of a floating-point type are one value."""
+    value = F.expr("if(value = 0, abs(value), value)")
+    groups = values.groupBy(keys).agg(
+        F.count(value).alias("n"),
+        F.mode(value, deterministic=True).alias("mode"),
+        F.sort_array(F.collect_list(value.cast("double"))).alias("sorted"),
+    )
+    return groups.withColumn("ends", F.array(*(F.get("sorted", index.cast("int")) for index in _indexes(fractions))))
+
+
+def _position(fraction: float) -> Column:
+    return (F.col("n") - 1) * float(fraction)
+
+
+def _indexes(fractions: Iterable[float]) -> list[Column]:
+    return [end(_position(fraction)) for fraction in fractions for end in (F.floor, F.ceil)]

@@ -5,7 +5,6 @@ A window gives a whole group to one task. Partitioning by the slice instead give
 and only balance the work: results are exact wherever they fall.
 """
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -90,15 +89,12 @@ class Cuts:
         located = located.withColumns({name: F.col(first), position: F.when(is_cut, _position(self.order))})
 
         # A binary search. The cuts are a constant of the query; as a column they would be copied into every row.
-        steps = [1 << bit for bit in reversed(range(self._most_per_group.bit_length()))]
-        for some_steps in itertools.batched(steps, _STEPS_PER_METHOD):
-            for step in some_steps:
-                further = F.col(name) + step
-                cut = F.try_element_at(self._positions.scalar(), further)
-                is_past = (further <= F.col(end)) & (cut <= F.col(position))
-                located = located.withColumn(name, F.when(is_past, further).otherwise(F.col(name)))
+        for bit in reversed(range(self._most_per_group.bit_length())):
+            further = F.col(name) + (1 << bit)
+            is_past = (further <= F.col(end)) & (F.try_element_at(self._positions.scalar(), further) <= F.col(position))
+            found = F.call_function("if", is_past, further, F.col(name))
             # A generator starts a new compiled method and keeps filters out, which would double in size at each step.
-            located = located.withColumn(name, F.explode(F.array(name)))
+            located = located.withColumn(name, found if bit % _STEPS_PER_METHOD else F.explode(F.array(found)))
         uncut = F.xxhash64(_group(self.keys)).bitwiseOR(-1 << 63)
         return located.withColumn(name, F.coalesce(F.col(first) + F.col(name), uncut)).drop(*helpers)
 
