@@ -153,3 +153,26 @@ def test_sessions_can_be_declared_with_map_and_reduce(spark):
     sessions = Flow("times").map(s="session_window(t, '10 minutes')").reduce("k", "s", n="count(*)")
     expected = [(datetime(2025, 1, 1, 0, 0), 2), (datetime(2025, 1, 1, 0, 30), 1)]
     assert_same_rows(sessions.select("s.start", "n").apply({"times": times}), expected)
+
+
+@pytest.mark.parametrize(
+    ("expression", "expected"),
+    [
+        ("get_json_object(json, '$.a[1]')", "2"),
+        ("variant_get(parse_json(json), '$.a[0]', 'int')", 1),
+        ("parse_url('http://a.test/?q=' || n, 'QUERY', 'q')", "7"),
+        ("from_csv(n || ',x', 'a int, b string').b", "x"),
+        ("xpath_string('<a><b>' || n || '</b></a>', 'a/b')", "7"),
+        ("str_to_map('k:' || n)['k']", "7"),
+        ("zip_with(array(n), array(1), (a, b) -> a + b)[0]", 8),
+        ("to_number('$' || n, '$9')", 7),
+    ],
+)
+def test_steps_take_sparks_built_in_functions(spark, expression, expected):
+    rows = small_table(spark, [(7, '{"a":[1,2]}')] * 2, "n int, json string")
+    measures = {"listed": "listagg(string(n), '+')", "kinds": "approx_count_distinct(n)"}
+    steps = [
+        Map(input="rows", output="rows", new_column="value", expression=expression),
+        Reduce(input="rows", output="out", group_by=("value",), aggregation=measures),
+    ]
+    assert_same_rows(apply_steps(steps, {"rows": rows})["out"], [(expected, "7+7", 1)])
