@@ -37,7 +37,8 @@ _TABLES = ("references", "counts", "filters")
 _REFERENCE_COLUMNS = "high bigint, low bigint, doc_id bigint, text_hash bigint, lines array<int>"
 _FILTER_COLUMNS = "shard int, fingerprints binary"
 _FILTER_SCHEMA = pa.schema([("shard", pa.int32()), ("fingerprints", pa.binary())])
-_PROBES_PER_LANE = 200_000
+# Lanes are hashed to tasks, so a task needs several for the load to be even.
+_LANES_PER_TASK, _FEWEST_PROBES, _MOST_PROBES = 4, 200, 200_000
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,9 @@ class LineIndex:
     def _screened(self, references: DataFrame) -> DataFrame:
         """The references that their shard's filter knows. A busy shard's filter is copied to several lanes."""
         probes = _sharded(references, self.n_shards)
-        load = probes.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_LANE).alias("n_lanes"))
+        even_share = references.count() // (_LANES_PER_TASK * shuffle_partitions(references.sparkSession))
+        lane_probes = max(_FEWEST_PROBES, min(even_share, _MOST_PROBES))
+        load = probes.groupBy("shard").agg(F.ceil(F.count("*") / lane_probes).alias("n_lanes"))
         (lanes, _), names = pin(load, self.n_shards), references.columns
         probes = probes.join(lanes, "shard").selectExpr("shard", "pmod(xxhash64(doc_id), n_lanes) AS lane", *names)
         filters = self.filters.join(lanes, "shard").selectExpr(
