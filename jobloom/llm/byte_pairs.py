@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from jobloom.estimates import expected_bytes
 from jobloom.llm.arrays import binary_array, list_array, raw_bytes
@@ -31,6 +33,8 @@ _NUMBERED_COLUMNS = "number int, word binary, doc_id bigint, numbers binary"
 _LONG_WORD = 48
 _TASK_BYTES = 96 << 20
 _MAX_TASKS = 1 << 30
+# The four planes of Unicode that hold letters and numbers, without the surrogates.
+_SCRIPT_CODE_POINTS = range(0xD800), range(0xE000, 0x40000)
 
 
 class BytePairCodec:
@@ -58,7 +62,9 @@ class BytePairCodec:
 
     def ids_of(self, text: Column) -> Column:
         """The ids of a text as one expression. It merges every occurrence of a word; :meth:`encode` does not."""
-        matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+        patterns = SPLIT_PATTERN, _pattern_with_newer_characters()
+        plain, newer = (F.regexp_extract_all(text, F.lit(f"(?U){pattern}"), 0) for pattern in patterns)
+        matches = _either(text.rlike(r"\p{Cn}"), newer, plain)
         return F.flatten(F.transform(matches, lambda match: self._fold(match.cast("binary"))))
 
     def decode(self, ids: Column | str) -> Column:
@@ -110,6 +116,17 @@ class BytePairCodec:
         return _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
 
 
+@functools.cache
+def _pattern_with_newer_characters() -> str:
+    """The split pattern, extended by the letters and numbers that are unassigned in the JVM's older Unicode."""
+    pattern, every = SPLIT_PATTERN, "".join(map(chr, itertools.chain(*_SCRIPT_CODE_POINTS)))
+    for category in (r"\p{L}", r"\p{N}"):
+        runs = Replace(Regex(f"[^{category}]+"), " ").normalize_str(every).split()
+        listed = "".join(f"{run[0]}-{run[-1]}" for run in runs)
+        pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{listed}]]]")
+    return pattern
+
+
 def _halves(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """The two tokens whose merge makes ``token``. A rank file lists only the results of its merges."""
     parts = [bytes([byte]) for byte in token]

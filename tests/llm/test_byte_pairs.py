@@ -1,4 +1,5 @@
 import functools
+import itertools
 import random
 
 import pytest
@@ -34,6 +35,15 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
     assert_encodes_like_tiktoken(spark, read_ranks(tokenizer_path(name)), rows)
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(spark):
+    """A letter, a digit or a sign merges with the next byte only if both lie in one match."""
+    pairs = [bytes([first, byte]) for first in b"a1!" for byte in range(0xC2, 0xF5)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 101)]
+    texts = ("".join(f"a{sign} 1{sign} !{sign} " for sign in some) for some in itertools.batched(map(chr, points), 100))
+    assert_encodes_like_tiktoken(spark, ranks, list(enumerate(texts)))
+
+
 def test_a_task_that_forgets_its_words_gives_the_same_ids(spark, monkeypatch):
     monkeypatch.setattr(byte_pairs, "number_words", functools.partial(number_words, memory_bytes=20_000))
     chance = random.Random(2)
