@@ -51,9 +51,13 @@ class _Part(NamedTuple):
 
 def into_chunks(payload: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """Generates ``chunk_no`` and ``data`` from a binary column. An empty payload is one empty chunk."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(payload), F.lit(1)), F.lit(chunk_bytes))
-    chunks = F.transform(starts, lambda start: F.substring(payload, start, F.lit(chunk_bytes)))
-    return F.posexplode(chunks).alias("chunk_no", "data")
+
+    def chunks(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(whole, start, F.lit(chunk_bytes)))
+
+    # As a lambda's variable the payload is read from its row once. As a column it would be copied for every chunk.
+    return F.posexplode(F.transform(F.array(payload), chunks)[0]).alias("chunk_no", "data")
 
 
 def write_archives(heads: DataFrame, chunks: DataFrame, folder: str) -> int:
