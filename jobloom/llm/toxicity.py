@@ -106,13 +106,16 @@ def learn_lexicon(
     *,
     max_examples: int = 30_000,
     max_terms: int = 2000,
+    doubt: int = 5,
     window: ContextWindow = ContextWindow(),
 ) -> Lexicon:
     """Learn terms and weights from up to ``max_examples`` whole documents whose ``label`` is 1 (toxic) or 0.
 
     The ``max_terms`` words that are most typical of toxic examples are tried. Those stay that are too typical for
-    chance, or that explain examples which the others do not. Unless there are examples of both kinds, the lexicon is
-    empty. See :func:`sample_examples` for nulls and repeated rows.
+    chance, or that explain examples which the others do not. As the same examples choose a term and weigh it, a rare
+    one looks stronger than it is. So a term that n toxic examples hold keeps ``n / (n + doubt)`` of its weight.
+
+    Unless there are examples of both kinds, the lexicon is empty. See :func:`sample_examples` for nulls and repeats.
     """
     with temporary_folder(docs.sparkSession) as scratch:
         examples, _ = sample_examples(docs, labels.where(F.col("label").isin(0, 1)), max_examples, scratch)
@@ -120,7 +123,7 @@ def learn_lexicon(
         beliefs = _typical_words(examples, max_terms, scratch)
         tried = dataclasses.replace(Lexicon.of(list(beliefs), window), edit_lengths=())
         needed = list(itertools.compress(beliefs, _reweighted(tried, examples, beliefs).weights[:, 0] >= _LEAST_WEIGHT))
-        return _reweighted(Lexicon.of(needed, window), examples, beliefs)
+        return _reweighted(Lexicon.of(needed, window), examples, beliefs, doubt)
 
 
 def _score(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -157,7 +160,7 @@ def _evidence(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         yield {"doc_id": batch["doc_id"], "label": batch["label"], **lists}
 
 
-def _reweighted(lexicon: Lexicon, examples: DataFrame, beliefs: Mapping[str, float]) -> Lexicon:
+def _reweighted(lexicon: Lexicon, examples: DataFrame, beliefs: Mapping[str, float], doubt: int = 0) -> Lexicon:
     """Expectation maximisation: each toxic example credits its forms in proportion to what they add."""
     columns = "doc_id bigint, label int, form array<int>, strength array<double>"
     evidence = map_batches(examples, functools.partial(_evidence, lexicon), columns).toArrow().sort_by("doc_id")
@@ -178,7 +181,8 @@ def _reweighted(lexicon: Lexicon, examples: DataFrame, beliefs: Mapping[str, flo
         misspelled = (credit[:, 1] + 0.5 * _MISSPELLED_SHARE * exact) / (exposure[:, 1] + 0.5)
         weights = np.minimum(np.column_stack([exact, misspelled]), _MAX_WEIGHT)
         base = base * surprise.sum() / (len(is_toxic) + 1)
-    return dataclasses.replace(lexicon, weights=weights, base=float(base))
+    support = per_form(is_toxic[row])[:, :1]
+    return dataclasses.replace(lexicon, weights=weights * support / np.maximum(support + doubt, 1), base=float(base))
 
 
 class _Tokens:
@@ -231,7 +235,7 @@ def _typical_words(examples: DataFrame, max_terms: int, scratch: str) -> dict[st
     sums = {"toxic": F.sum("toxic"), "clean": F.sum("clean"), "n_words": F.count("*")}
     words, totals = materialize_counted(words, "words", scratch, **sums)
     if not (totals["toxic"] and totals["clean"]):
-        return []
+        return {}
     n_uses, n_all = F.col("toxic") + F.col("clean"), totals["toxic"] + totals["clean"]
     surprise = sum(
         F.col(kind) * (F.log(F.greatest(kind, F.lit(1)) / n_uses) - math.log(totals[kind] / n_all))

@@ -75,6 +75,19 @@ def test_a_lexicon_is_learned_from_labels(spark):
     assert [int(score >= 0.3) for score in scores] == [*(label for _, label in labels[600:]), 1, 0]
 
 
+def test_a_word_that_two_toxic_examples_happen_to_share_flags_nothing_alone(spark):
+    chance = random.Random(3)
+    endings = [*["dunce"] * 40, *["teapot"] * 2, *[""] * 300]
+    rows = [(doc_id, f"{prose(chance, 30)} {ending} w{doc_id}") for doc_id, ending in enumerate([*endings, "teapot"])]
+    labels = small_table(spark, [(doc_id, int(doc_id < 42)) for doc_id, _ in rows], LABELS)
+
+    def flagged(**options) -> list[bool]:
+        lexicon = learn_lexicon(documents(spark, rows), labels, **options)
+        return [score >= 0.3 for score in scores_of(spark, lexicon, ["a dunce", "a teapot"])]
+
+    assert flagged(doubt=0) == [True, True] and flagged() == [True, False]
+
+
 def test_odd_rows_and_a_term_at_the_end_of_a_very_long_text(spark):
     rows = [*odd_rows(long_words=10), (99, prose(random.Random(2), 600_000) + " dunce dunse")]
     result = score_toxicity(documents(spark, rows), Lexicon.of(INSULTS)).selectExpr("doc_id", "score > 0", "terms")
