@@ -20,6 +20,7 @@ MAX_BROADCAST_KEYS = 100_000
 
 _BITS_PER_SCALE = 3
 _UNDIVIDED = -1
+_SCALES = [_UNDIVIDED, *range(0, 64, _BITS_PER_SCALE)]
 
 
 def range_join(
@@ -56,7 +57,7 @@ def range_join(
     bits = F.floor(F.log2(F.greatest(end.cast("double") - start, F.lit(1))) / _BITS_PER_SCALE) * _BITS_PER_SCALE
     own_scale = F.when(lower.isNull() | upper.isNull(), _UNDIVIDED).otherwise(bits.cast("int"))
 
-    on, crowded = keys, _crowded_keys(ranges, keys, own_scale, scales)
+    on, crowded = keys, _crowded_keys(ranges.coalesce(1) if is_lookup else ranges, keys, own_scale, scales)
     if crowded is not None:
         on = [*keys, scale, bucket]
         if keys:
@@ -155,8 +156,12 @@ def _crowded_keys(ranges: DataFrame, keys: Sequence[str], scale: Column, name: s
     """The keys that need buckets, with the scales that their ranges use. Without keys, buckets are the only key."""
     spark, places = ranges.sparkSession, [f"key_{index}" for index in range(len(keys))]
     scaled = ranges.select(*map(identifier, keys), scale).toDF(*places, "scale")
-    in_use = scaled.groupBy(places).agg(F.collect_set("scale").alias("scales"), F.count("*").alias("n"))
-    crowded = in_use.where(F.col("n") > (few_partners(spark) if keys else -1)).drop("n").toDF(*keys, name)
+    # A set would make Spark sort the ranges. One bit per scale fits its compiled hash aggregate.
+    every = f"array({', '.join(map(str, _SCALES))})"
+    bits = F.expr(f"bit_or(shiftleft(1, int(array_position({every}, scale)) - 1)) AS bits")
+    counted = scaled.groupBy(places).agg(bits, F.count("*").alias("n"))
+    in_use = counted.where(F.col("n") > (few_partners(spark) if keys else -1))
+    crowded = in_use.selectExpr(*places, f"filter({every}, (scale, i) -> getbit(bits, i) = 1)").toDF(*keys, name)
     table = fetch(crowded, MAX_BROADCAST_KEYS + 1)
     if table.num_rows > MAX_BROADCAST_KEYS:
         return crowded
