@@ -1,20 +1,20 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
 Tokens are the words of a text, with A to Z in lower case, and then one end. The root predicts them from their counts,
-plus one. Its vocabulary grows with the corpus, so it stays a table that is joined.
-
-Deeper nodes are contexts: the last one, two or more tokens. Each depth is counted exactly in one pass over all texts.
-A context stays if what follows it diverges from what follows its next shorter suffix, and a token is scored in the
-longest context that stayed. Contexts and their successors must make up a least share of all tokens, which bounds the
-tree at one over that share per depth, whatever the size of the corpus. Every task can therefore hold it.
+plus one. Deeper nodes are contexts: the last one, two or more tokens. Each depth is counted exactly in one pass over
+all texts. A context stays if what follows it diverges from what follows its next shorter suffix, and a token is scored
+in the longest context that stayed.
+
+The tree grows with the corpus, so it is a table of grams that is joined. Every suffix of a context that stayed stays
+too, so a token's log probability is that at the root plus one step for each of them. The step is the context's backoff,
+corrected if the token is one of its successors. A text's score is thus a sum over the grams in it: each adds its
+backoff as a context, and its correction as a context with a successor.
 """
 
-import dataclasses
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import list_array, offsets_of, segment_sums, split_words, text_slices
+from jobloom.llm.arrays import list_array, offsets_of, text_slices
 from jobloom.llm.corpus import Columns, map_batches, texts_of
+from jobloom.llm.ngrams import GramFilter, Tokens, count_grams, count_words
 from jobloom.operators.spread import spread_lookup
-from jobloom.workspace import materialize, materialize_counted
-
-# No word is empty, so the empty string can stand for the end. It is symbol 0, and the context of a first word.
-END = ""
+from jobloom.workspace import materialize, materialize_counted, shuffles_released, temporary_folder
 
-_LONGEST_SYMBOL_BYTES = 64
-_SLICE_BYTES = 4 << 20
+_LONGEST_HOT_BYTES = 64
+_SUMMED = ("n_known", "log_count", "gain")
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context needs ``min_context_share`` of the tokens, a successor ``min_share``, and both ``min_count``.
+    """A context, and a successor in it, must each be seen ``min_count`` times.
 
     A context stays if its count times its Kullback-Leibler divergence from its parent reaches ``penalty`` times half
     the logarithm of the number of tokens for each successor; at 1 that is the Bayesian information criterion.
@@ -44,219 +42,151 @@ class TreeSettings:
     """
 
     max_depth: int = 3
-    min_context_share: float = 5e-5
-    min_share: float = 2e-6
     min_count: int = 5
     penalty: float = 0.5
     discount: float = 0.75
 
 
-class Visit(NamedTuple):
-    """The ``places`` that contexts of one depth precede, those ``contexts``, and the edges taken there, or -1."""
-
-    places: np.ndarray
-    contexts: np.ndarray
-    edges: np.ndarray
-
-
 @dataclass(frozen=True)
-class ContextTree:
-    """Contexts are numbered by depth from the root, 0. An edge is a context with one of its successors.
-
-    Edges are sorted by their key, ``context * len(symbols) + symbol``, so the root's come first. An edge
-    ``leads_to`` the context that is one token longer, or to -1. A context's parent lacks its first token.
-    """
-
-    symbols: pa.Array
-    keys: np.ndarray
-    counts: np.ndarray
-    leads_to: np.ndarray
-    context_counts: np.ndarray
-    parents: np.ndarray
-
-    @classmethod
-    def root(cls, symbols: pa.Array, counts: np.ndarray, n_tokens: int) -> "ContextTree":
-        keys = np.arange(len(symbols))
-        return cls(symbols, keys, counts, np.full(len(keys), -1), np.array([n_tokens]), np.zeros(1, np.int64))
-
-    def find(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        keys = contexts * len(self.symbols) + symbols
-        edges = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where((symbols >= 0) & (self.keys[edges] == keys), edges, -1)
-
-    def parent_edges(self) -> np.ndarray:
-        """Each edge's symbol in the parent context. It is there, because a suffix is at least as frequent."""
-        contexts, symbols = np.divmod(self.keys, len(self.symbols))
-        return self.find(self.parents[contexts], symbols)
-
-    def with_contexts(self, min_count: float) -> "ContextTree":
-        """Make a context of every frequent edge that has none yet. No context reaches back into another text."""
-        ends_text = (self.keys % len(self.symbols) == 0) & (self.keys > 0)
-        edges = np.flatnonzero((self.counts >= min_count) & (self.leads_to < 0) & ~ends_text)
-        parents = np.where(edges < len(self.symbols), 0, self.leads_to[self.parent_edges()[edges]])
-        leads_to = self.leads_to.copy()
-        leads_to[edges] = len(self.parents) + np.arange(len(edges))
-        return dataclasses.replace(
-            self,
-            leads_to=leads_to,
-            context_counts=np.append(self.context_counts, self.counts[edges]),
-            parents=np.append(self.parents, parents),
-        )
-
-    def with_edges(self, keys: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        return dataclasses.replace(
-            self,
-            keys=np.append(self.keys, keys),
-            counts=np.append(self.counts, counts),
-            leads_to=np.append(self.leads_to, np.full(len(keys), -1)),
-        )
-
-    def walk(self, symbols: np.ndarray) -> Iterator[Visit]:
-        """Visit each depth. The texts' ``symbols`` are read as a ring, so that an end precedes the first one too."""
-        places, edges = np.arange(len(symbols)), symbols
-        while len(places):
-            contexts = np.where(edges >= 0, self.leads_to[edges], -1)
-            places, contexts = (places[contexts >= 0] + 1) % len(symbols), contexts[contexts >= 0]
-            edges = self.find(contexts, symbols[places])
-            yield Visit(places, contexts, edges)
-
-
-@dataclass(frozen=True)
-class SmoothedTree:
-    """The tree with its probabilities, as log10 ratios.
+class SuffixTreeModel:
+    """``vocabulary`` has the ``word`` and count ``n`` of all ``n_distinct`` among the ``n_tokens`` training tokens.
 
-    ``lifts`` compare each edge with the root, and ``backoffs`` the other symbols of each context with its parent.
+    ``contexts`` has each ``context`` that stayed. ``grams`` has ``n_grams`` rows: a ``gram``, its ``length`` and count
+    ``n``, and what each use adds to a text's ``n_known`` words, their ``log_count`` and the ``gain`` over the root.
     """
 
-    tree: ContextTree
-    retained: np.ndarray
-    lifts: np.ndarray
-    backoffs: np.ndarray
-
-    @classmethod
-    def of(cls, tree: ContextTree, n_distinct: int, settings: TreeSettings) -> "SmoothedTree":
-        n_tokens = int(tree.context_counts[0])
-        contexts, symbols = np.divmod(tree.keys, len(tree.symbols))
-        at_root = (tree.counts + 1) / (n_tokens + n_distinct + 1)
-        own = at_root.copy()
-        deep = contexts > 0
-        own[deep] = (tree.counts[deep] - settings.discount) / tree.context_counts[contexts[deep]]
-        inherited = own[tree.parent_edges()]
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts[deep], values[deep], len(tree.parents))
-
-        rest = 1 - per_context(own)
-        backoffs = np.log(rest / (1 - per_context(inherited)))
-        divergence = per_context(own * np.log(own / inherited)) + rest * backoffs
-        cost = settings.penalty * per_context(np.ones(len(own))) * math.log(n_tokens + 1) / 2
-        retained = tree.context_counts * divergence > cost
-        for _ in range(settings.max_depth):
-            retained[tree.parents[retained]] = True
-        return cls(tree, retained, np.log10(own / at_root[symbols]), backoffs / math.log(10))
-
-    def gains(self, symbols: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its probability in the longest retained context over that at the root."""
-        gains = np.zeros(len(symbols))
-        for visit in self.tree.walk(symbols):
-            places, contexts, edges = (column[self.retained[visit.contexts]] for column in visit)
-            gains[places] = np.where(edges >= 0, self.lifts[edges], gains[places] + self.backoffs[contexts])
-        return gains
-
-
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """``vocabulary`` has the ``word`` and count ``n`` of all ``n_distinct`` among the ``n_tokens`` training tokens."""
-
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    smoothed: SmoothedTree
+    contexts: DataFrame
+    grams: DataFrame
+    n_grams: int
+    max_depth: int
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTreeModel":
         """Learn from every row, repeated ones each time. Without rows, every token has the probability 1."""
         texts = texts_of(docs).select("text")
-        counted = map_batches(texts, _count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-        vocabulary, totals = materialize_counted(counted, "vocabulary", tokens=F.sum("n"), distinct=F.count("*"))
-        n_tokens = totals["tokens"] or 0
-        least = max(settings.min_count, settings.min_share * n_tokens)
-
-        tree = _root(vocabulary, least, n_tokens)
-        for _ in range(settings.max_depth):
-            first_new, tree = len(tree.parents), tree.with_contexts(max(least, settings.min_context_share * n_tokens))
-            if len(tree.parents) == first_new:
-                break
-            work = functools.partial(_count_successors, tree, first_new)
-            successors = map_batches(texts, work, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-            frequent = successors.where(F.col("n") >= least).toArrow().sort_by("key")
-            tree = tree.with_edges(frequent["key"].to_numpy(), frequent["n"].to_numpy())
-        return cls(vocabulary, n_tokens, totals["distinct"], SmoothedTree.of(tree, totals["distinct"], settings))
-
-    def score(self, docs: DataFrame) -> DataFrame:
+        sums = {"tokens": F.sum("n"), "distinct": F.count("*")}
+        vocabulary, totals = materialize_counted(count_words(texts), "vocabulary", **sums)
+        n_tokens, n_distinct = totals["tokens"] or 0, totals["distinct"]
+        words = vocabulary.selectExpr("word AS gram", "n", "1 AS length")
+
+        with shuffles_released(docs.sparkSession), temporary_folder(docs.sparkSession) as scratch:
+            counts = _frequent_grams(texts, words, n_tokens, settings, scratch)
+            edges = _edges(counts, n_tokens + n_distinct + 1, settings, scratch)
+            contexts = materialize(_retained_contexts(edges, n_tokens, settings, scratch), "contexts")
+            grams, totals = materialize_counted(_weighted_grams(words, edges, contexts), "grams", n=F.count("*"))
+        return cls(vocabulary, n_tokens, n_distinct, contexts, grams, totals["n"], settings.max_depth)
+
+    def score(self, docs: DataFrame, hot_grams: int = 500_000) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
 
         ``score`` is the tree's, and ``base_score`` that of the root alone. A null or empty text is just an end. Rows
         with a null or repeated id are scored like any other.
+
+        Tasks hold the most frequent grams, at most ``hot_grams`` of each length, and all others are joined. That only
+        divides the work: scores are the same for any number.
         """
-        work = functools.partial(_score, self.smoothed)
-        columns = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, gain double, rare array<string>"
+        is_hot = (F.col("n") * float(hot_grams) >= self.n_tokens) & (F.octet_length("gram") <= _LONGEST_HOT_BYTES)
+        hot = self.grams.where(is_hot).select("gram", "length", *_SUMMED).toArrow()
+        weighted, lengths = GramFilter.of(self.grams.where("length > 1"), self.n_grams), range(1, self.max_depth + 2)
+        work = functools.partial(_score, {n: hot.filter(pc.equal(hot["length"], n)) for n in lengths}, weighted)
+        columns = "doc_id bigint, n_tokens bigint, n_known bigint, log_count double, gain double"
+        columns += "".join(f", rare_{length} array<string>" for length in lengths)
         numbered = map_batches(texts_of(docs), work, columns).withColumn("row", F.monotonically_increasing_id())
-        scanned = materialize(numbered, "scanned")
-        known = spread_lookup(scanned.select("row", F.explode("rare").alias("word")), self.vocabulary, "word")
-        rare = known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
-        log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-        base_score = log_counts - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
+        # One length is joined at a time, so that the disks hold only its shuffles.
+        with shuffles_released(docs.sparkSession):
+            scanned = materialize(numbered, "scanned", compression="zstd")
+            found = functools.reduce(DataFrame.union, (self._rare_sums(scanned, length) for length in lengths))
+        rare = found.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMMED))
+        n_known, log_count, gain = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _SUMMED)
+        base_score = log_count - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
         return scanned.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+            n_known.alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + gain).alias("score"),
         )
 
+    def _rare_sums(self, scanned: DataFrame, length: int) -> DataFrame:
+        wanted = scanned.select("row", F.explode(f"rare_{length}").alias("gram"))
+        found = spread_lookup(wanted, self.grams.where(F.col("length") == length).select("gram", *_SUMMED), "gram")
+        return materialize(found.groupBy("row").agg(*(F.sum(name).alias(name) for name in _SUMMED)), "sums")
+
+
+def _frequent_grams(
+    texts: DataFrame, words: DataFrame, n_tokens: int, settings: TreeSettings, scratch: str
+) -> DataFrame:
+    """``gram``, ``n`` and ``length`` of all that were seen often enough, up to a longest context with its successor."""
+    tables = [words.where(F.col("n") >= settings.min_count)]
+    for length in range(2, settings.max_depth + 2):
+        if not (n_shorter := tables[-1].count()):
+            break
+        counted = count_grams(texts, length, settings.min_count, GramFilter.of(tables[-1], n_shorter), n_tokens)
+        tables.append(materialize(counted, "counts", scratch).withColumn("length", F.lit(length)))
+    return functools.reduce(DataFrame.unionByName, tables)
 
-def _root(vocabulary: DataFrame, min_count: float, n_tokens: int) -> ContextTree:
-    is_symbol = (F.col("n") >= min_count) & (F.octet_length("word") <= _LONGEST_SYMBOL_BYTES)
-    symbols = vocabulary.where(is_symbol | (F.col("word") == END)).toArrow().sort_by("word")
-    if not symbols.num_rows:
-        symbols = pa.table({"word": [END], "n": [0]})
-    return ContextTree.root(symbols["word"].combine_chunks(), symbols["n"].to_numpy(), n_tokens)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        words, counts = pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0]).flatten()
-        yield {"word": words, "n": counts}
-        yield {"word": [END], "n": [batch.num_rows]}
-
-
-def _tokens(texts: pa.Array, tree: ContextTree) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """The symbols of all tokens with -1 for a rare word, the offsets of each text's, and its rare words."""
-    words, offsets = split_words(pc.ascii_lower(texts))
-    symbols = pc.index_in(words, tree.symbols).fill_null(-1).to_numpy()
-    rare = list_array(words.filter(symbols < 0), offsets_of(symbols < 0)[offsets])
-    return np.insert(symbols, offsets[1:], 0), offsets + np.arange(len(offsets)), rare
-
-
-def _count_successors(tree: ContextTree, first_context: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        symbols, _, _ = _tokens(batch["text"], tree)
-        for places, contexts, _ in tree.walk(symbols):
-            wanted = (contexts >= first_context) & (symbols[places] >= 0)
-            keys, counts = np.unique(contexts[wanted] * len(tree.symbols) + symbols[places[wanted]], return_counts=True)
-            yield {"key": keys, "n": counts}
-
-
-def _score(smoothed: SmoothedTree, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        symbols, offsets, rare = _tokens(batch["text"], smoothed.tree)
-        counts = np.where(symbols >= 0, smoothed.tree.counts[symbols], 0)
-        yield {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
-            "n_known": segment_sums(counts > 0, offsets),
-            "log_counts": segment_sums(np.log10(counts + 1), offsets),
-            "gain": segment_sums(smoothed.gains(symbols), offsets),
-            "rare": rare,
-        }
+
+def _edges(counts: DataFrame, root_total: int, settings: TreeSettings, scratch: str) -> DataFrame:
+    """Each gram as a ``context`` with a successor, whose probability is ``own`` there and ``inherited`` in the parent.
+
+    Both joins find every row, because the parts of a gram are at least as frequent as it is.
+    """
+    shorter = F.col("length") <= settings.max_depth
+    edges = counts.where("length > 1").selectExpr("*", "substring_index(gram, ' ', length - 1) AS context")
+    edges = spread_lookup(edges, counts.where(shorter).selectExpr("gram AS context", "n AS n_context"), "context")
+    own = ((F.col("n") - settings.discount) / F.col("n_context")).alias("own")
+    edges = materialize(edges.select("gram", "length", "n", "n_context", own), "edges", scratch)
+
+    at_root = counts.where("length = 1").select("gram", (F.col("n") + 1) / root_total)
+    parents = at_root.union(edges.where(shorter).select("gram", "own")).toDF("suffix", "inherited")
+    edges = spread_lookup(edges.selectExpr("*", "substring_index(gram, ' ', 1 - length) AS suffix"), parents, "suffix")
+    edges = materialize(edges.drop("suffix"), "edges", scratch)
+    return edges.selectExpr("*", "substring_index(gram, ' ', length - 1) AS context")
+
+
+def _retained_contexts(edges: DataFrame, n_tokens: int, settings: TreeSettings, scratch: str) -> DataFrame:
+    """The contexts that diverge and their suffixes. ``backoff`` is the log10 ratio of other tokens to the parent."""
+    rest = 1 - F.sum("own")
+    backoff = F.log(rest / (1 - F.sum("inherited")))
+    divergence = F.sum(F.col("own") * F.log(F.col("own") / F.col("inherited"))) + rest * backoff
+    cost = settings.penalty * F.count("*") * math.log(n_tokens + 1) / 2
+    tested = edges.groupBy("context", (F.col("length") - 1).alias("depth"), "n_context").agg(
+        (backoff / math.log(10)).alias("backoff"), (F.col("n_context") * divergence > cost).alias("diverges")
+    )
+    tested = materialize(tested, "tested", scratch)
+    suffixes = "explode(transform(sequence(1, depth), n -> substring_index(context, ' ', -n))) AS context"
+    return tested.join(tested.where("diverges").selectExpr(suffixes).distinct(), "context", "semi").drop("diverges")
+
+
+def _weighted_grams(words: DataFrame, edges: DataFrame, contexts: DataFrame) -> DataFrame:
+    successors = spread_lookup(edges, contexts.select("context", "backoff"), "context")
+    gains = (
+        successors.selectExpr("gram", "length", "n", "log10(own / inherited) - backoff AS gain")
+        .union(contexts.select("context", "depth", "n_context", "backoff"))
+        .union(words.select("gram", "length", "n", F.lit(0.0)))
+    )
+    grams = gains.groupBy("gram", "length", "n").agg(F.sum("gain").alias("gain"))
+    return grams.selectExpr("*", "if(length = 1, 1, 0) AS n_known", "if(length = 1, log10(n + 1), 0) AS log_count")
+
+
+def _score(hot: Mapping[int, pa.Table], weighted: GramFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each text's sums over the ``hot`` grams of every length, and the rare ones that remain to be looked up."""
+    for batch in text_slices(batches):
+        tokens, sums, rare = Tokens(batch["text"]), {name: np.zeros(batch.num_rows) for name in _SUMMED}, {}
+        for length, table in hot.items():
+            rows, numbers, grams = tokens.row, tokens.numbers, tokens.words
+            if length > 1:
+                places = np.flatnonzero(weighted.passes(tokens.hashes(length)) & tokens.has_gram(length))
+                numbers, examples = tokens.distinct(places, length)
+                rows, grams = rows[places], tokens.spelled(examples, length)
+            held = pc.index_in(grams, table["gram"].combine_chunks()).fill_null(-1).to_numpy()[numbers]
+            n_rare = np.bincount(rows[held < 0], minlength=batch.num_rows)
+            rare[f"rare_{length}"] = list_array(grams.take(numbers[held < 0]), offsets_of(n_rare))
+            rows, held = rows[held >= 0], held[held >= 0]
+            for name in _SUMMED:
+                sums[name] += np.bincount(rows, table[name].to_numpy()[held], batch.num_rows)
+        sums["n_known"] = sums["n_known"].astype(np.int64)
+        yield {"doc_id": batch["doc_id"], "n_tokens": np.diff(tokens.offsets), **sums, **rare}

@@ -20,6 +20,7 @@ from jobloom.storage import StagingFolder, StoragePath
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _MAX_FETCHED_ROW_BYTES = 1024
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +55,18 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """In the block, Spark frees an action's shuffles when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialize(rows: DataFrame, purpose: str, within: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder or ``within`` another, and continue from that.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also gives the
@@ -62,7 +74,7 @@ def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> Dat
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose, within)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(StoragePath(spark, path).as_pattern())
 
 

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from jobloom.llm.suffix_tree import END, SuffixTreeModel, TreeSettings
+from jobloom.llm import ngrams
+from jobloom.llm.ngrams import END
+from jobloom.llm.suffix_tree import SuffixTreeModel, TreeSettings
 from tests.llm.corpora import documents, lower, made_up_words, odd_rows, words_of
 from tests.support import assert_same_rows
 
-SETTINGS = TreeSettings(max_depth=3, min_context_share=0.002, min_count=3)
+SETTINGS = TreeSettings(max_depth=3, min_count=3)
 
 
 def sentences(seed: int, n: int) -> list[str]:
@@ -27,9 +29,8 @@ class TreeByHand:
             for start in range(len(history) + 1):
                 self.follows[history[start:]][token] += 1
         self.counts, self.n_tokens = self.follows[()], self.follows[()].total()
-        least = max(SETTINGS.min_count, SETTINGS.min_context_share * self.n_tokens)
-        frequent = [c for c, after in self.follows.items() if c and after.total() >= least and max(map(len, c)) <= 64]
-        self.retained = {c[start:] for c in frequent if self.diverges(c) for start in range(len(c) + 1)} | {()}
+        self.frequent = [c for c, after in self.follows.items() if c and after.total() >= SETTINGS.min_count]
+        self.retained = {c[start:] for c in self.frequent if self.diverges(c) for start in range(len(c) + 1)} | {()}
 
     @staticmethod
     def steps(text: str | None) -> list[tuple[tuple, str]]:
@@ -39,7 +40,7 @@ class TreeByHand:
     @functools.cache
     def own(self, context: tuple) -> tuple[dict[str, float], float]:
         after = self.follows[context]
-        frequent = {token: n for token, n in after.items() if n >= SETTINGS.min_count and len(token) <= 64}
+        frequent = {token: n for token, n in after.items() if n >= SETTINGS.min_count}
         own = {token: (n - SETTINGS.discount) / after.total() for token, n in frequent.items()}
         return own, (1 - sum(own.values())) / (1 - sum(self.probability(context[1:], token) for token in own))
 
@@ -75,10 +76,27 @@ def model(spark, training_rows):
     return SuffixTreeModel.fit(documents(spark, training_rows), SETTINGS)
 
 
-def test_scores_equal_those_of_a_tree_built_by_hand(spark, as_if_large, model, training_rows):
+@pytest.mark.parametrize("options", [{}, {"hot_grams": 100}, {"hot_grams": 0}], ids=["held", "mixed", "joined"])
+def test_scores_equal_those_of_a_tree_built_by_hand(spark, as_if_large, model, training_rows, options):
     by_hand, rows = TreeByHand([text for _, text in training_rows]), [*odd_rows(), *enumerate(sentences(2, 100))]
-    assert ("red", "of", "the") in by_hand.retained and len(by_hand.retained) < len(model.smoothed.retained)
-    assert_same_rows(model.score(documents(spark, rows)), [(doc_id, *by_hand.score(text)) for doc_id, text in rows])
+    assert ("red", "of", "the") in by_hand.retained and len(by_hand.retained) < len(by_hand.frequent)
+    assert_same_rows(model.contexts.select("context"), [(" ".join(context),) for context in by_hand.retained - {()}])
+    scores = model.score(documents(spark, rows), **options)
+    assert_same_rows(scores, [(doc_id, *by_hand.score(text)) for doc_id, text in rows])
+
+
+def test_an_overfull_filter_changes_no_score(spark, as_if_large, training_rows, monkeypatch):
+    monkeypatch.setattr(ngrams, "_MAX_SLOTS", 1)
+    by_hand, docs = TreeByHand([text for _, text in training_rows]), documents(spark, training_rows)
+    scores = SuffixTreeModel.fit(docs, SETTINGS).score(docs)
+    assert_same_rows(scores, [(doc_id, *by_hand.score(text)) for doc_id, text in training_rows])
+
+
+def test_phrases_seen_five_times_are_learned_among_millions_of_tokens(spark):
+    texts = [*["filler " * 100_000] * 30, *["red apple", "blue sea"] * 5]
+    model = SuffixTreeModel.fit(documents(spark, enumerate(texts)))
+    right, wrong = model.score(documents(spark, [(1, "red apple"), (2, "red sea")])).orderBy("doc_id").collect()
+    assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 3
 
 
 def test_long_contexts_tell_apart_what_the_root_cannot(spark, model):
