@@ -111,7 +111,13 @@ FROM (SELECT person_id, age, joined_on, balance, active FROM people WHERE age >
 """
 
 
-def request_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every queued request with its stored template on the tables, and report what each one wrote."""
+def request_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_files: bool = False
+) -> DataFrame:
+    """Run every queued request with its stored template on the tables, and report what each one wrote.
+
+    Each result is a folder of parts that the tasks write, unless ``single_files`` asks for them to be joined.
+    """
     requests, templates = (read_table(spark, data_dir, table) for table in ("run_requests", "job_templates"))
-    return run_queued_requests(requests, templates, data_dir, output_dir or new_folder(spark, "requests")).drop("error")
+    folder = output_dir or new_folder(spark, "requests")
+    return run_queued_requests(requests, templates, data_dir, folder, single_files=single_files).drop("error")

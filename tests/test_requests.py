@@ -180,7 +180,7 @@ def test_the_sample_requests(spark, tmp_path):
                                 QUALIFY rank() OVER (PARTITION BY region_name ORDER BY balance DESC NULLS LAST) <= 2""",
         (14, "tags.json"): "SELECT DISTINCT unnest(tags) FROM profiles",
     }
-    report = templates.request_outcomes(spark, tables, str(tmp_path)).collect()
+    report = templates.request_outcomes(spark, tables, str(tmp_path), single_files=True).collect()
 
     written = {(row.request_id, row.path): row.n_rows for row in report if row.status == "ok"}
     assert written == {key: len(database(tables).sql(sql).fetchall()) for key, sql in sql_of_output.items()}
@@ -190,6 +190,14 @@ def test_the_sample_requests(spark, tmp_path):
     assert others == failed | {7: "not_found", 13: "missing_sink", 15: "missing_source"}
 
 
+def test_queued_results_are_folders_of_parts_with_the_same_report(spark, tmp_path):
+    tables, parts = sample_tables("sf0.001"), tmp_path / "parts"
+    report = templates.request_outcomes(spark, tables, str(parts))
+    results = [parts / str(row.request_id) / row.path for row in report.where("status = 'ok'").collect()]
+    assert results and all(result.is_dir() and any(result.glob("part-*")) for result in results)
+    assert_same_rows(report, templates.request_outcomes(spark, tables, str(tmp_path / "files"), single_files=True))
+
+
 def test_stored_templates_have_ids_and_names_of_their_own(spark, tmp_path):
     store, template = TemplateStore(spark, str(tmp_path / "new")), Template.from_json(document("full_names"))
     assert (store.ids(), store.add(template), store.get(1), store.ids()) == ([], 1, template, [1])
