@@ -107,6 +107,7 @@ def learn_lexicon(
     max_examples: int = 30_000,
     max_terms: int = 2000,
     doubt: int = 5,
+    edit_lengths: Sequence[int] = (1, 9),
     window: ContextWindow = ContextWindow(),
 ) -> Lexicon:
     """Learn terms and weights from up to ``max_examples`` whole documents whose ``label`` is 1 (toxic) or 0.
@@ -115,6 +116,9 @@ def learn_lexicon(
     chance, or that explain examples which the others do not. As the same examples choose a term and weigh it, a rare
     one looks stronger than it is. So a term that n toxic examples hold keeps ``n / (n + doubt)`` of its weight.
 
+    By default every term allows one edit, and two from nine letters on (``edit_lengths``, see :class:`Lexicon`). Short
+    terms have many ordinary neighbours, and the examples that hold those lower the weight of their misspellings.
+
     Unless there are examples of both kinds, the lexicon is empty. See :func:`sample_examples` for nulls and repeats.
     """
     with temporary_folder(docs.sparkSession) as scratch:
@@ -123,7 +127,8 @@ def learn_lexicon(
         beliefs = _typical_words(examples, max_terms, scratch)
         tried = dataclasses.replace(Lexicon.of(list(beliefs), window), edit_lengths=())
         needed = list(itertools.compress(beliefs, _reweighted(tried, examples, beliefs).weights[:, 0] >= _LEAST_WEIGHT))
-        return _reweighted(Lexicon.of(needed, window), examples, beliefs, doubt)
+        tolerant = dataclasses.replace(Lexicon.of(needed, window), edit_lengths=edit_lengths)
+        return _reweighted(tolerant, examples, beliefs, doubt)
 
 
 def _score(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

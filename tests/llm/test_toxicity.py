@@ -75,6 +75,17 @@ def test_a_lexicon_is_learned_from_labels(spark):
     assert [int(score >= 0.3) for score in scores] == [*(label for _, label in labels[600:]), 1, 0]
 
 
+def test_short_learned_terms_are_caught_when_misspelled_and_their_ordinary_neighbours_are_not(spark):
+    chance = random.Random(4)
+    endings = [*["scum", "oaf", "twit"] * 40, *["twig"] * 60, *[""] * 300]
+    rows = [(doc_id, f"{prose(chance, 30)} {ending} w{doc_id}") for doc_id, ending in enumerate(endings)]
+    labels = small_table(spark, [(doc_id, int(doc_id < 120)) for doc_id, _ in rows], LABELS)
+    # The disguised spellings are made up for the test.
+    abusive, harmless = ["such sc*m", "such scuum", "such an o*f", "such a twit"], ["such a twig", "such a day"]
+    scores = scores_of(spark, learn_lexicon(documents(spark, rows), labels), abusive + harmless)
+    assert [text for text, score in zip(abusive + harmless, scores) if score >= 0.3] == abusive
+
+
 def test_a_word_that_two_toxic_examples_happen_to_share_flags_nothing_alone(spark):
     chance = random.Random(3)
     endings = [*["dunce"] * 40, *["teapot"] * 2, *[""] * 300]
