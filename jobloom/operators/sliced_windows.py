@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
 from jobloom.operators.keys import helper_prefix
-from jobloom.operators.slices import Cuts
+from jobloom.operators.slices import Cuts, dealt_by
 from jobloom.operators.window_functions import AGGREGATES, FIRST, LAST, OFFSETS, WindowFunction
 
 _ROW_NUMBER, _SIZE = WindowFunction("row_number"), WindowFunction("count", through="end")
@@ -26,9 +26,11 @@ def _plus(one: Column, other: Column) -> Column:
 _MERGES = {"count": (F.sum, _plus), "sum": (F.sum, _plus), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
-def sliced_windows(rows: DataFrame, cuts: Cuts, functions: Mapping[str, WindowFunction], distinct: bool) -> DataFrame:
+def sliced_windows(
+    rows: DataFrame, n_rows: int, cuts: Cuts, functions: Mapping[str, WindowFunction], distinct: bool
+) -> DataFrame:
     plan = _SlicedPlan(rows, cuts, helper_prefix(rows.columns, functions))
-    return plan.build({name: plan.column(function) for name, function in functions.items()}, distinct)
+    return plan.build({name: plan.column(function) for name, function in functions.items()}, n_rows, distinct)
 
 
 def tile(position: Column, size: Column, tiles: int) -> Column:
@@ -52,14 +54,14 @@ class _SlicedPlan:
         kind = self._aggregate if function.function in AGGREGATES else self._rank
         return (self._offset if function.function in OFFSETS else kind)(function).cast(self._type(function))
 
-    def build(self, columns: dict[str, Column], distinct: bool) -> DataFrame:
+    def build(self, columns: dict[str, Column], n_rows: int, distinct: bool) -> DataFrame:
         groups = [self._slice, *self._cuts.keys]
         local = {name: function.over(groups, self._cuts.order) for function, name in self._locals.items()}
 
         def within_slices(rows: DataFrame) -> DataFrame:
             return (rows.distinct() if distinct else rows).withColumns(local)
 
-        shuffled = self._cuts.number(self._rows, self._slice).repartition(self._slice)
+        shuffled = dealt_by(self._cuts.number(self._rows, self._slice), n_rows, self._slice)
         # Removing copies needs every column, so the summary can then read the same shuffle if its filter stays above
         # it, as one on the task's number does. Otherwise it shuffles just its few columns of the cut groups.
         lowest = F.least(F.spark_partition_id(), F.lit(0)) if distinct else F.lit(0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobloom.operators.keys import helper_prefix
-from jobloom.session import max_pieces, min_task_rows
+from jobloom.session import max_pieces, min_task_rows, shuffle_partitions, window_tasks
 from jobloom.workspace import fetch, materialize_counted, temporary_folder
 
 SLICE = "_slice"
@@ -41,15 +41,22 @@ class Cuts:
     @classmethod
     def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
         """Sample the keys and order of ``rows`` in one pass. Returns None if no group is large enough to need a cut."""
+        return cls.choose_and_count(rows, keys, order)[0]
+
+    @classmethod
+    def choose_and_count(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "tuple[Cuts | None, int]":
+        """Like :meth:`choose`, and estimates the number of rows from the same sample."""
         spark = rows.sparkSession
-        stride, most = min(_SAMPLES_PER_SLICE, min_task_rows(spark)), max_pieces(spark)
+        stride = min(_SAMPLES_PER_SLICE, min_task_rows(spark))
         sample = rows.select(_group(keys).alias("key"), _position(order).alias("position"))
         with temporary_folder(spark) as scratch:
             sample = sample.sample(stride / min_task_rows(spark), seed=1)
             sample, totals = materialize_counted(sample, "sample", scratch, n=F.count("*"))
+            n_rows = totals["n"] * min_task_rows(spark) // stride
             if totals["n"] < stride:
-                return None
+                return None, n_rows
             # Thinning makes slices grow with the data, so that their number stays within the bound.
+            most = max_pieces(spark, window_tasks(spark, n_rows))
             thinned = sample.sample(min(1.0, stride * most / totals["n"]), seed=2)
             in_group = Window.partitionBy("key").orderBy("position")
             chosen = thinned.withColumn("number", F.row_number().over(in_group)).where(f"number % {stride} = 0")
@@ -57,7 +64,7 @@ class Cuts:
             cuts = chosen.select("key", around.alias("position")).withColumn("number", F.row_number().over(in_group))
             table = fetch(cuts.orderBy("key", "number"), most * len(_SIDES))
         if not table.num_rows:
-            return None
+            return None, n_rows
 
         firsts = [index for index, number in enumerate(table["number"].to_pylist()) if number == 1]
         ends = [*firsts[1:], table.num_rows]
@@ -65,13 +72,14 @@ class Cuts:
         positions = pa.ListArray.from_arrays([0, table.num_rows], table["position"].combine_chunks())
         positions_type = StructType().add("cuts", ArrayType(cuts.schema["position"].dataType))
         groups_type = StructType([cuts.schema["key"]]).add("first", "integer").add("end", "integer")
-        return cls(
+        found = cls(
             keys,
             order,
             spark.createDataFrame(pa.table({"cuts": positions}), positions_type),
             spark.createDataFrame(groups, groups_type),
             max(end - first for first, end in zip(firsts, ends, strict=True)),
         )
+        return found, n_rows
 
     def number(self, rows: DataFrame, name: str = SLICE) -> DataFrame:
         """Add the slice. Those of a cut group have rising numbers from 0 up that no other group has.
@@ -99,6 +107,23 @@ class Cuts:
         return located.withColumn(name, F.coalesce(F.col(first) + F.col(name), uncut)).drop(*helpers)
 
 
+def needs_more_tasks(rows: DataFrame, n_rows: int) -> bool:
+    """Whether the tasks that Spark chooses for a window over about ``n_rows`` could each get too many of them.
+
+    Spark merges shuffle partitions by their compressed size, down to one per core, and never adds any. Rows that are
+    hashed and sorted take many times that size.
+    """
+    spark = rows.sparkSession
+    return window_tasks(spark, n_rows) > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def dealt_by(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
+    """``rows``, about ``n_rows``, partitioned by ``keys`` into enough tasks for a window."""
+    if not needs_more_tasks(rows, n_rows):
+        return rows.repartition(*keys)
+    return rows.repartition(window_tasks(rows.sparkSession, n_rows), *keys)
+
+
 def _group(keys: Sequence[str]) -> Column:
     return F.struct(*(F.expr(key).alias(f"key_{index}") for index, key in enumerate(keys or ["0"])))
 

@@ -11,7 +11,7 @@ from jobloom.estimates import fits_one_task
 from jobloom.functions.sql_text import identifier
 from jobloom.operators.keys import helper_prefix
 from jobloom.operators.sliced_windows import sliced_windows, undivided
-from jobloom.operators.slices import Cuts
+from jobloom.operators.slices import Cuts, dealt_by, needs_more_tasks
 from jobloom.operators.window_functions import WindowFunction
 from jobloom.workspace import cheap_to_reread
 
@@ -29,17 +29,20 @@ def with_windows(
     Both are SQL. The order is ascending with nulls first, so write ``-amount`` for the largest first; where it leaves
     ties, the place of a row among them is arbitrary. ``distinct`` first drops repeated rows, in the same shuffle.
 
-    Unless the input is small, its keys are sampled now. Groups that would overload a task are then cut into slices.
+    Unless the input is small, its keys are sampled now. Groups that would overload a task are then cut into slices,
+    and the number of tasks follows the number of rows.
     """
     if not order or not functions:
         raise InvalidDocument("a window needs an order and at least one column")
     if any(function.last_seconds for function in functions.values()):
         return _with_trailing_sums(rows, keys, order, functions, distinct)
-    rows, cuts = _cut(rows, keys, order)
+    rows, cuts, n_rows = _cut(rows, keys, order)
     if cuts:
-        return sliced_windows(rows, cuts, functions, distinct)
+        return sliced_windows(rows, n_rows, cuts, functions, distinct)
+    if keys and (distinct or needs_more_tasks(rows, n_rows)):
+        rows = dealt_by(rows, n_rows, *map(F.expr, keys))
     if distinct:
-        rows = (rows.repartition(*map(F.expr, keys)) if keys else rows).distinct()
+        rows = rows.distinct()
     return rows.withColumns({name: undivided(function, keys, order) for name, function in functions.items()})
 
 
@@ -55,16 +58,17 @@ def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
 
     keys, part = [identifier(key) for key in keys], f"{helper_prefix(rows.columns, lists)}slice"
     gathered = [in_order(F.expr(sql), order).alias(name) for name, sql in lists.items()]
-    rows, cuts = _cut(rows, keys, order)
+    rows, cuts, _ = _cut(rows, keys, order)
     if not cuts:
         return rows.groupBy(keys).agg(*gathered)
     joined = (F.flatten(in_order(F.col(identifier(name)), [part])).alias(name) for name in lists)
     return cuts.number(rows, part).groupBy(*keys, part).agg(*gathered).groupBy(keys).agg(*joined)
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Cuts | None]:
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Cuts | None, int]:
+    """The rows to continue from, their cuts, and about how many they are; 0 if they are too few to be sampled."""
     rows = cheap_to_reread(rows)
-    return rows, None if fits_one_task(rows) else Cuts.choose(rows, keys, order)
+    return (rows, None, 0) if fits_one_task(rows) else (rows, *Cuts.choose_and_count(rows, keys, order))
 
 
 def _with_trailing_sums(

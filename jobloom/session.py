@@ -10,7 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MIN_TASK_ROWS = "spark.jobloom.minTaskRows"
+WINDOW_TASK_ROWS = "spark.jobloom.windowTaskRows"
 _DEFAULT_MIN_TASK_ROWS = 25_000
+_DEFAULT_WINDOW_TASK_ROWS = 500_000
 _PIECES_PER_PARTITION = 16
 _MAX_PIECES = 50_000
 _WAITING_PER_THREAD = 4
@@ -48,14 +50,19 @@ def min_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_TASK_ROWS, str(_DEFAULT_MIN_TASK_ROWS)))
 
 
+def window_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks a window over ``n_rows`` needs, so that what each holds in memory does not grow with them."""
+    return math.ceil(n_rows / int(spark.conf.get(WINDOW_TASK_ROWS, str(_DEFAULT_WINDOW_TASK_ROWS))))
+
+
 def few_partners(spark: SparkSession) -> int:
     """A key needs more rows than this on each side of a join for its pairs to be worth splitting."""
     return math.isqrt(min_task_rows(spark))
 
 
-def max_pieces(spark: SparkSession) -> int:
+def max_pieces(spark: SparkSession, least_partitions: int = 1) -> int:
     """How many pieces hot groups are split into at most: enough for hashing to fill all partitions evenly."""
-    return min(_PIECES_PER_PARTITION * shuffle_partitions(spark), _MAX_PIECES)
+    return min(_PIECES_PER_PARTITION * max(shuffle_partitions(spark), least_partitions), _MAX_PIECES)
 
 
 def run_concurrently(

@@ -1,6 +1,7 @@
 """Sliced windows, sessions and percentiles against Spark's own undivided ones, wherever the cuts fall."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -179,6 +180,19 @@ def test_a_key_with_a_third_of_all_rows_is_spread_evenly(spark, value):
     assert_same_rows(divided.select("key"), [(-1,)])
 
 
+@pytest.mark.parametrize("distinct", [True, False], ids=["distinct", "all rows"])
+@pytest.mark.parametrize("key", ["if(id % 3 = 0, -1, id % 5000)", "id % 5000"], ids=["a hot key", "even keys"])
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, key, distinct):
+    rows = spark.range(30_000).selectExpr(f"{key} AS key", "timestamp_seconds(id) AS at", "id")
+    functions = {"recent": WindowFunction("sum", "id", last_seconds=60)}
+    with settings_applied(spark, {MIN_TASK_ROWS: "200", "spark.jobloom.windowTaskRows": "2000"}):
+        result = with_windows(rows, ["key"], ["at", "id"], functions, distinct=distinct)
+        placed = result.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) <= 2000
+    expected = rows.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY at RANGE INTERVAL 1 MINUTE PRECEDING)")
+    assert_same_rows([row[:-1] for row in placed], expected)
+
+
 def test_thousands_of_cuts_keep_the_plan_small_under_a_filter(spark):
     rows = spark.range(200_000).selectExpr("id % 2 AS key", "id")
     with settings_applied(spark, {MIN_TASK_ROWS: "10", "spark.sql.shuffle.partitions": "2000"}):
