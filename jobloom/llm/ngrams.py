@@ -1,7 +1,8 @@
 """Exact counts of all frequent word n-grams, as tables.
 
 Tokens are the words of a text, with A to Z in lower case, and then one end. A gram is spelled as its tokens with a
-space between them. It may start with the end that precedes its text, but reaches no further back.
+space between them. It may start with the end that precedes its text, but reaches no further back. As a line, it is
+followed by a line feed.
 """
 
 import functools
@@ -11,37 +12,46 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import hashes_of, list_array, mixed, numbered, offsets_of, owners, split_words, text_slices
+from jobloom.estimates import expected_bytes
+from jobloom.llm.arrays import hashes_of, list_array, mixed, numbered, owners, raw_bytes, split_words, text_slices
 from jobloom.llm.corpus import Columns, map_batches
+from jobloom.llm.packets import LINE_FEED, hash_order, packed_lines, shard_of, shard_runs, strings_of, unpacked_lines
 from jobloom.session import shuffle_partitions
 
 # No word is empty, so the empty string can stand for the end.
 END = ""
 
 _SLICE_BYTES = 4 << 20
-_SHARD_TOKENS = 500_000
+_SHARD_GRAMS = 500_000
+# Before tokens are counted, Spark's estimate stands in. It is huge where the size is unknown.
+_BYTES_PER_TOKEN, _MAX_EXPECTED_BYTES = 8, 1 << 36
 _SHARDS_PER_PARTITION = 4
-_GRAMS_PER_SLOT, _BITS_PER_GRAM, _MAX_SLOTS = 8, 4, 1 << 22
+_GRAMS_PER_SLOT, _MAX_SLOTS = 8, 1 << 22
+_TWO_BITS = np.uint64([1 << one | 1 << other for one in range(64) for other in range(64)]).view(np.int64)
+_FIRST_BYTES = np.uint64([(1 << 8 * n) - 1 for n in range(9)])
 
 
 class Tokens:
-    """For each token of some texts its ``row`` and its number among ``words``. A gram's place is that of its last."""
+    """For each token of some texts its ``row``. A gram's place is that of its last token."""
 
     def __init__(self, texts: pa.Array):
         words, offsets = split_words(pc.ascii_lower(texts))
-        numbers, words = numbered(words)
-        self.words = pa.concat_arrays([words, pa.array([END], words.type)])
-        self.numbers = np.insert(numbers, offsets[1:], len(words))
+        data, starts = raw_bytes(words)
+        starts = np.insert(starts, offsets, starts[offsets])
+        # These also have the end that precedes the first text.
+        tokens = strings_of(data, starts)
+        joined = pc.binary_join(list_array(tokens, [0, len(tokens)]), pa.scalar(" ", tokens.type))
+        self._spaced = np.append(raw_bytes(joined)[0], np.uint8(ord(" ")))
+        self._starts = starts + np.arange(len(starts))
         self.offsets = offsets + np.arange(len(offsets))
         self.row = owners(self.offsets)
-        self._n_before = np.arange(len(self.numbers)) - self.offsets[self.row]
-        self._hashes = [hashes_of(self.words)[self.numbers]]
+        self._hashes = [_word_hashes(tokens[1:])]
 
     def has_gram(self, length: int) -> np.ndarray:
-        return self._n_before >= length - 2
+        return np.arange(len(self.row)) >= np.repeat(self.offsets[:-1] + length - 2, np.diff(self.offsets))
 
     def hashes(self, length: int) -> np.ndarray:
         """The hash of the gram at each place. The texts are read as a ring, so that an end precedes the first too."""
@@ -49,18 +59,25 @@ class Tokens:
             self._hashes.append(mixed(np.roll(self._hashes[-1], 1), self._hashes[0]))
         return self._hashes[length - 1]
 
-    def distinct(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each of the ``places`` its number among the distinct grams there, and one place of each of those."""
-        numbers = self.numbers[places]
-        for back in range(1, length):
-            numbers, _ = numbered(numbers.astype(np.int64) * len(self.words) + self.numbers[places - back])
-        examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
-        examples[numbers] = places
-        return numbers, examples
+    def grouped(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The ``places`` in the order of their hashes, the offsets of the runs of equal grams, and each run's line.
 
-    def spelled(self, places: np.ndarray, length: int) -> pa.Array:
-        words = (self.words.take(self.numbers[places - back]) for back in reversed(range(length)))
-        return pc.binary_join_element_wise(*words, pa.scalar(" ", self.words.type))
+        Grams are compared by their spelling. Where hashes collide, a gram may have more than one run.
+        """
+        places = places[hash_order(self.hashes(length)[places])]
+        lines, is_first = self._lines(places, length), np.ones(len(places) + 1, bool)
+        is_first[1:-1] = pc.not_equal(lines[1:], lines[:-1])
+        return places, np.flatnonzero(is_first), lines.filter(is_first[:-1])
+
+    def _lines(self, places: np.ndarray, length: int) -> pa.Array:
+        """Grams overlap, so they are taken from ``length`` copies of the texts that are cut at different tokens."""
+        cuts = [self._starts[copy::length] + copy * len(self._spaced) for copy in range(length)]
+        number, copy = np.divmod(places + 2 - length, length)
+        grams = strings_of(np.tile(self._spaced, length), np.concatenate(cuts))
+        data, offsets = raw_bytes(grams.take(np.cumsum([0, *map(len, cuts)])[copy] + number))
+        data = np.require(data, requirements="W")
+        data[offsets[1:] - 1] = LINE_FEED
+        return strings_of(data, offsets)
 
 
 @dataclass(frozen=True)
@@ -86,70 +103,79 @@ class GramFilter:
         return self.slots[slots] & bits == bits
 
 
+def gram_hashes(grams: pa.Array) -> np.ndarray:
+    """What :meth:`Tokens.hashes` gives, from the spelling."""
+    tokens = pc.split_pattern(grams, " ")
+    of_tokens, offsets = _word_hashes(tokens.flatten()), tokens.offsets.to_numpy()
+    hashes, lengths = of_tokens[offsets[:-1]], np.diff(offsets)
+    for at in range(1, lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > at)
+        hashes[longer] = mixed(hashes[longer], of_tokens[offsets[longer] + at])
+    return hashes
+
+
+def shards_for(spark: SparkSession, n_grams: int) -> int:
+    """Enough shards to fill all partitions, and for each to stay small among ``n_grams``."""
+    return max(_SHARDS_PER_PARTITION * shuffle_partitions(spark), n_grams // _SHARD_GRAMS)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """Every token of the column ``text`` as a ``word``, with its count ``n``."""
-    return map_batches(texts, _count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    n_tokens = min(expected_bytes(texts), _MAX_EXPECTED_BYTES) // _BYTES_PER_TOKEN
+    return count_grams(texts, 1, 1, None, n_tokens).withColumnRenamed("gram", "word")
 
 
-def count_grams(texts: DataFrame, length: int, min_count: int, shorter: GramFilter, n_tokens: int) -> DataFrame:
-    """Every ``gram`` of ``length`` tokens, two or more, whose count ``n`` reaches ``min_count``.
+def count_grams(texts: DataFrame, length: int, min_count: int, shorter: GramFilter | None, n_tokens: int) -> DataFrame:
+    """Every ``gram`` of ``length`` tokens whose count ``n`` reaches ``min_count``.
 
     ``shorter`` holds those with one token less, as a gram is no more frequent than its parts. Partial counts travel
-    packed into one row per shard, and there are enough shards for each to stay small among ``n_tokens``.
+    compressed in one row per shard, and there are enough shards for each to stay small among ``n_tokens``.
     """
-    n_shards = max(_SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession), n_tokens // _SHARD_TOKENS)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        grams = pc.split_pattern(shard["grams"].cast(pa.large_string()), "\n")
-        numbers, grams = numbered(pc.list_flatten(grams).combine_chunks())
+        numbers, grams = numbered(unpacked_lines(shard["grams"].combine_chunks()))
         counts = np.bincount(numbers, pc.list_flatten(shard["counts"]).to_numpy()).astype(np.int64)
-        return pa.table({"gram": grams.filter(counts >= min_count).cast(pa.string()), "n": counts[counts >= min_count]})
+        frequent = pc.ascii_rtrim(grams.filter(counts >= min_count), "\n").cast(pa.string())
+        return pa.table({"gram": frequent, "n": counts[counts >= min_count]})
 
-    work = functools.partial(_count_grams, length, shorter, n_shards)
-    packed = map_batches(texts, work, "shard bigint, grams string, counts array<int>")
+    work = functools.partial(_count_grams, length, shorter, shards_for(texts.sparkSession, n_tokens))
+    packed = map_batches(texts, work, "shard bigint, grams binary, counts array<int>")
     return packed.groupBy("shard").applyInArrow(add_up, "gram string, n bigint")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        words, counts = pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0]).flatten()
-        yield {"word": words, "n": counts}
-        yield {"word": [END], "n": [batch.num_rows]}
-
-
 def _count_grams(
-    length: int, shorter: GramFilter, n_shards: int, batches: Iterator[pa.RecordBatch]
+    length: int, shorter: GramFilter | None, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in text_slices(batches, _SLICE_BYTES):
         tokens = Tokens(batch["text"])
-        frequent = shorter.passes(tokens.hashes(length - 1))
-        candidates = np.flatnonzero(frequent & np.roll(frequent, 1) & tokens.has_gram(length))
-        numbers, places = tokens.distinct(candidates, length)
-        shard, shards = numbered((tokens.hashes(length)[places] % np.uint64(n_shards)).astype(np.int64))
-        order, offsets = pc.sort_indices(pa.array(shard)).to_numpy(), offsets_of(np.bincount(shard))
-        grams = tokens.spelled(places[order], length)
-        yield {
-            "shard": shards,
-            "grams": pc.binary_join(list_array(grams, offsets), pa.scalar("\n", grams.type)),
-            "counts": list_array(np.bincount(numbers).astype(np.int32)[order], offsets),
-        }
+        is_candidate = tokens.has_gram(length)
+        if shorter:
+            frequent = shorter.passes(tokens.hashes(length - 1))
+            is_candidate &= frequent & np.roll(frequent, 1)
+        places, runs, lines = tokens.grouped(np.flatnonzero(is_candidate), length)
+        shards, offsets = shard_runs(tokens.hashes(length)[places[runs[:-1]]], n_shards)
+        counts = list_array(np.diff(runs).astype(np.int32), offsets)
+        yield {"shard": shards, "grams": packed_lines(lines, offsets), "counts": counts}
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Most words are covered by their first and last eight bytes, which are read for all at once."""
+    data, offsets = raw_bytes(words)
+    eights, lengths = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,)), np.diff(offsets)
+    hashes = eights[offsets[:-1]] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    long, longer = np.flatnonzero(lengths > 8), np.flatnonzero(lengths > 16)
+    hashes[long] = mixed(hashes[long], eights[offsets[long + 1] - 8])
+    hashes[longer] = hashes_of(words.take(longer))
+    return mixed(hashes, lengths + 1)
 
 
 def _marks(hashes: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The upper half of a hash chooses a slot, and the lower half some of its 64 bits."""
-    chosen = (np.uint64(1) << (hashes >> np.uint64(6 * bit) & np.uint64(63)) for bit in range(_BITS_PER_GRAM))
-    slots = (hashes >> np.uint64(32)) * np.uint64(n_slots) >> np.uint64(32)
-    return slots.view(np.int64), functools.reduce(np.bitwise_or, chosen).view(np.int64)
+    """The upper half of a hash chooses a slot, and the lower half four of its 64 bits."""
+    signed = hashes.view(np.int64)
+    return shard_of(hashes, n_slots), _TWO_BITS[signed & 4095] | _TWO_BITS[signed >> 12 & 4095]
 
 
 def _mark(n_slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        grams = pc.split_pattern(batch["gram"], " ")
-        numbers, words = numbered(grams.flatten())
-        of_tokens, offsets = hashes_of(words)[numbers], grams.offsets.to_numpy()
-        hashes, lengths = of_tokens[offsets[:-1]], np.diff(offsets)
-        for at in range(1, lengths.max(initial=0)):
-            longer = np.flatnonzero(lengths > at)
-            hashes[longer] = mixed(hashes[longer], of_tokens[offsets[longer] + at])
-        slots, bits = _marks(hashes, n_slots)
+        slots, bits = _marks(gram_hashes(batch["gram"]), n_slots)
         yield {"slot": slots.astype(np.int32), "bits": bits}

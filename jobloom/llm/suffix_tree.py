@@ -13,23 +13,18 @@ backoff as a context, and its correction as a context with a successor.
 
 import functools
 import math
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import list_array, offsets_of, text_slices
-from jobloom.llm.corpus import Columns, map_batches, texts_of
-from jobloom.llm.ngrams import GramFilter, Tokens, count_grams, count_words
+from jobloom.llm.corpus import texts_of
+from jobloom.llm.gram_sums import gram_sums
+from jobloom.llm.ngrams import GramFilter, count_grams, count_words
 from jobloom.operators.spread import spread_lookup
 from jobloom.workspace import materialize, materialize_counted, shuffles_released, temporary_folder
 
 _LONGEST_HOT_BYTES = 64
-_SUMMED = ("n_known", "log_count", "gain")
 
 
 @dataclass(frozen=True)
@@ -68,7 +63,8 @@ class SuffixTreeModel:
         """Learn from every row, repeated ones each time. Without rows, every token has the probability 1."""
         texts = texts_of(docs).select("text")
         sums = {"tokens": F.sum("n"), "distinct": F.count("*")}
-        vocabulary, totals = materialize_counted(count_words(texts), "vocabulary", **sums)
+        with shuffles_released(docs.sparkSession):
+            vocabulary, totals = materialize_counted(count_words(texts), "vocabulary", **sums)
         n_tokens, n_distinct = totals["tokens"] or 0, totals["distinct"]
         words = vocabulary.selectExpr("word AS gram", "n", "1 AS length")
 
@@ -89,31 +85,10 @@ class SuffixTreeModel:
         divides the work: scores are the same for any number.
         """
         is_hot = (F.col("n") * float(hot_grams) >= self.n_tokens) & (F.octet_length("gram") <= _LONGEST_HOT_BYTES)
-        hot = self.grams.where(is_hot).select("gram", "length", *_SUMMED).toArrow()
-        weighted, lengths = GramFilter.of(self.grams.where("length > 1"), self.n_grams), range(1, self.max_depth + 2)
-        work = functools.partial(_score, {n: hot.filter(pc.equal(hot["length"], n)) for n in lengths}, weighted)
-        columns = "doc_id bigint, n_tokens bigint, n_known bigint, log_count double, gain double"
-        columns += "".join(f", rare_{length} array<string>" for length in lengths)
-        numbered = map_batches(texts_of(docs), work, columns).withColumn("row", F.monotonically_increasing_id())
-        # One length is joined at a time, so that the disks hold only its shuffles.
-        with shuffles_released(docs.sparkSession):
-            scanned = materialize(numbered, "scanned", compression="zstd")
-            found = functools.reduce(DataFrame.union, (self._rare_sums(scanned, length) for length in lengths))
-        rare = found.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMMED))
-        n_known, log_count, gain = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _SUMMED)
-        base_score = log_count - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
-        return scanned.join(rare, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            n_known.alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + gain).alias("score"),
-        )
-
-    def _rare_sums(self, scanned: DataFrame, length: int) -> DataFrame:
-        wanted = scanned.select("row", F.explode(f"rare_{length}").alias("gram"))
-        found = spread_lookup(wanted, self.grams.where(F.col("length") == length).select("gram", *_SUMMED), "gram")
-        return materialize(found.groupBy("row").agg(*(F.sum(name).alias(name) for name in _SUMMED)), "sums")
+        sums = gram_sums(docs, self.grams, self.n_grams, self.max_depth + 1, is_hot)
+        base_score = F.col("log_count") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
+        scores = base_score.alias("base_score"), (base_score + F.col("gain")).alias("score")
+        return sums.select("doc_id", "n_tokens", "n_known", *scores)
 
 
 def _frequent_grams(
@@ -170,23 +145,3 @@ def _weighted_grams(words: DataFrame, edges: DataFrame, contexts: DataFrame) ->
     )
     grams = gains.groupBy("gram", "length", "n").agg(F.sum("gain").alias("gain"))
     return grams.selectExpr("*", "if(length = 1, 1, 0) AS n_known", "if(length = 1, log10(n + 1), 0) AS log_count")
-
-
-def _score(hot: Mapping[int, pa.Table], weighted: GramFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each text's sums over the ``hot`` grams of every length, and the rare ones that remain to be looked up."""
-    for batch in text_slices(batches):
-        tokens, sums, rare = Tokens(batch["text"]), {name: np.zeros(batch.num_rows) for name in _SUMMED}, {}
-        for length, table in hot.items():
-            rows, numbers, grams = tokens.row, tokens.numbers, tokens.words
-            if length > 1:
-                places = np.flatnonzero(weighted.passes(tokens.hashes(length)) & tokens.has_gram(length))
-                numbers, examples = tokens.distinct(places, length)
-                rows, grams = rows[places], tokens.spelled(examples, length)
-            held = pc.index_in(grams, table["gram"].combine_chunks()).fill_null(-1).to_numpy()[numbers]
-            n_rare = np.bincount(rows[held < 0], minlength=batch.num_rows)
-            rare[f"rare_{length}"] = list_array(grams.take(numbers[held < 0]), offsets_of(n_rare))
-            rows, held = rows[held >= 0], held[held >= 0]
-            for name in _SUMMED:
-                sums[name] += np.bincount(rows, table[name].to_numpy()[held], batch.num_rows)
-        sums["n_known"] = sums["n_known"].astype(np.int64)
-        yield {"doc_id": batch["doc_id"], "n_tokens": np.diff(tokens.offsets), **sums, **rare}

@@ -3,8 +3,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from jobloom import workspace
 from jobloom.llm import ngrams
 from jobloom.llm.ngrams import END
 from jobloom.llm.suffix_tree import SuffixTreeModel, TreeSettings
@@ -92,6 +95,24 @@ def test_an_overfull_filter_changes_no_score(spark, as_if_large, training_rows,
     assert_same_rows(scores, [(doc_id, *by_hand.score(text)) for doc_id, text in training_rows])
 
 
+def test_scoring_leaves_sums_on_disk_and_not_the_grams_of_the_texts(spark, model, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    texts = [" ".join(chance.randbytes(4).hex() for _ in range(5000)) for _ in range(40)]
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    assert [row.n_tokens for row in model.score(documents(spark, enumerate(texts))).collect()] == [5001] * 40
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file())
+    assert 0 < stored < sum(map(len, texts)) / 20
+
+
+def test_grams_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr(ngrams, "_word_hashes", lambda words: np.zeros(len(words), np.uint64))
+    tokens, counts = ngrams.Tokens(pa.array(["A b\ta  b a", "", "é"])), Counter()
+    _, runs, lines = tokens.grouped(np.flatnonzero(tokens.has_gram(3)), 3)
+    for line, n in zip(lines.to_pylist(), np.diff(runs), strict=True):
+        counts[line] += n
+    assert counts == {" a b\n": 1, "a b a\n": 2, "b a b\n": 1, "b a \n": 1, " é \n": 1}
+
+
 def test_phrases_seen_five_times_are_learned_among_millions_of_tokens(spark):
     texts = [*["filler " * 100_000] * 30, *["red apple", "blue sea"] * 5]
     model = SuffixTreeModel.fit(documents(spark, enumerate(texts)))
